@@ -2,14 +2,19 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
-from datetime import UTC, datetime, timedelta
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom import schemas
@@ -83,3 +88,51 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
         expected = connection.sql(statement)
         assert result.columns == expected.columns
         assert_same_rows(rows_of(result), expected.fetchall())
+
+
+def make_bars(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
+    return settings_frame(spark, [bar(*row) for row in rows], schemas.BARS)
+
+
+def bar(market: str, day: str, period_type: str, *prices: object) -> tuple:
+    return (market, date.fromisoformat(day), period_type, *map(money, prices))
+
+
+def tick_rows(ticks: DataFrame) -> list[tuple]:
+    return rows_of(ticks, *schemas.TICK_COLUMNS)
+
+
+def new_york_date(epoch_ms: int) -> date:
+    return instant(epoch_ms).astimezone(ZoneInfo("America/New_York")).date()
+
+
+def grouped(rows: Iterable[tuple], key: Callable[[tuple], Hashable]) -> dict[Hashable, list[tuple]]:
+    groups = defaultdict(list)
+    for row in rows:
+        groups[key(row)].append(row)
+    return groups
+
+
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+class Stopped(RuntimeError):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopped_at(target: object, method: str, call: int = 1, after: bool = False) -> Iterator[None]:
+    """Stop the enclosed job just before, or just after, a given call of a method."""
+    original = getattr(target, method)
+    calls = count(1)
+
+    def interrupted(*args: object, **kwargs: object) -> object:
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped("stopped on purpose")
+
+    with patch.object(target, method, interrupted), pytest.raises(Exception, match="stopped on purpose"):
+        yield

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK, local_date
-from tickloom.operators.days import DaySelection, requested_days, review_requests
+from tickloom.operators.days import requested_days, review_requests, selected_spans
 from tickloom.operators.gaps import GAP_ENDS, MAX_PAUSE_MS, find_gaps, ticks_in_gaps
 from tickloom.operators.series import merge_intervals
 from tickloom.operators.ticks import absent_from
@@ -58,7 +58,7 @@ def preview_requests(
     Ticks are counted once per market and day; requests only ever meet those counts.
     """
     reviewed = materialize(review_requests(requests, zone))
-    requested = DaySelection.of(reviewed, zone).spans.coarsened().holds()
+    requested = selected_spans(reviewed, zone).holds()
     stored = local.where(requested).select(*TICK_KEY, F.lit(True).alias("stored"))
     daily = materialize(
         remote.where(requested)

@@ -62,7 +62,7 @@ def smooth_regimes(moves: np.ndarray, scales: np.ndarray, transitions: np.ndarra
 
     flows = forward[:, None, :-1] * steps[..., 1:]
     likelihood = np.log(steps[0, :, 0].sum()) + np.log(flows.sum(axis=(0, 1))).sum() + exponents.max(axis=0).sum()
-    flows = flows * backward
+    flows[..., :-1] *= backward[:, 1:]
     flows /= flows.sum(axis=(0, 1))
     return np.column_stack([flows.sum(axis=1), forward[:, -1]]), flows.sum(axis=-1), likelihood
 

@@ -4,6 +4,8 @@ Every function takes the columns ``seq``, ``market_id``, ``received_at`` and ``f
 but :func:`triage_frames` work on streams as well.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from tickloom.runtime import materialize
 TICK = "tick"
 MALFORMED = ("bad_json", "not_object")
 
+# Nine frames in ten have exactly this form. Cutting out their fields is several times faster than parsing them.
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*"'
+_USUAL_FRAME = rf'\A\{{"type":"value","id":{_PLAIN_TEXT},"value":{_PLAIN_TEXT},"time":[1-9]\d{{0,17}}\}}\z'
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -25,45 +31,66 @@ _STRICT_JSON = {
 _FIELDS = "struct<type: string, id: variant, time: variant, value: variant, seal: bigint>"
 
 
-def _parse_sealed(frame: Column, seal: Column, item_type: str) -> Column:
+def _seal(frame: Column) -> Column:
+    return F.concat(F.lit('{"seal":'), F.xxhash64(frame).cast("string"), F.lit("}"))
+
+
+def _parse_sealed(frame: Column, item_type: str) -> Column:
     """Parse a frame as the first of two array items.
 
-    Spark's JSON reader stops after one value and overlooks what follows. The second item is the
+    Spark's JSON reader stops after one value and overlooks what follows. The second item holds the
     frame's own hash, which the reader only finds in that place if the frame is exactly one value.
     """
-    document = F.concat(F.lit('{"items":['), frame, F.lit(","), seal, F.lit("]}"))
+    document = F.concat(F.lit('{"items":['), frame, F.lit(","), _seal(frame), F.lit("]}"))
     return F.from_json(document, f"items array<{item_type}>, unreadable string", _STRICT_JSON)
 
 
-def _evaluated_once(frames: DataFrame, *columns: Column) -> DataFrame:
-    """Add columns through a generator, below which no filter can be pushed to repeat the parsing."""
-    return frames.select("seq", "market_id", "received_at", "frame", F.inline(F.array(F.struct(*columns))))
+def _evaluated_once(frames: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add columns behind a generator, below which no filter can be pushed to repeat the parsing."""
+    added = F.inline(F.array(F.struct(*columns)))
+    return frames.withColumns(dict(columns)).select("seq", "market_id", "received_at", "frame", added)
 
 
-def decode_frames(frames: DataFrame) -> DataFrame:
-    """Add each frame's ``shape`` (object, not_object or bad_json) and its top-level fields as text."""
-    frame = F.col("frame")
-    seal = F.xxhash64(frame)
-    seal_text = seal.cast("string")
-    parsed = frames.withColumn(
-        "parsed", _parse_sealed(frame, F.concat(F.lit('{"seal":'), seal_text, F.lit("}")), _FIELDS)
-    )
-    parsed = _evaluated_once(parsed, F.col("parsed"))
+def _cut_fields(frame: Column) -> dict[str, Column]:
+    """The fields of a frame in the usual form."""
 
-    fields = F.get("parsed.items", 0)
-    is_object = fields.isNotNull() & F.get("parsed.items", 1)["seal"].eqNullSafe(seal)
-    is_other_value = F.get(_parse_sealed(frame, seal_text, "string")["items"], 1) == seal_text
-    # An object with a repeated key cannot become a variant; it must not pass for a missing value.
-    value = F.coalesce(fields["value"].try_cast("string"), F.when(F.col("parsed.unreadable").isNotNull(), "{}"))
+    def before_quote(number: int) -> Column:
+        return F.substring_index(F.substring_index(frame, '"', number), '"', -1)
+
+    return {
+        "shape": F.lit("object"),
+        "frame_type": F.lit("value"),
+        "frame_id": before_quote(8),
+        "time_text": F.substring_index(F.substring_index(frame, ":", -1), "}", 1),
+        "value_text": before_quote(12),
+    }
+
+
+def _parsed_fields(frame: Column, parsed: Column) -> dict[str, Column]:
+    """The fields of any other frame, given the attempt to parse it as an object."""
+    fields = F.get(parsed["items"], 0)
+    is_object = fields.isNotNull() & (F.get(parsed["items"], 1)["seal"] == F.xxhash64(frame))
+    is_other_value = F.get(_parse_sealed(frame, "string")["items"], 1) == _seal(frame)
     id_is_text = F.schema_of_variant(fields["id"]) == "STRING"
-    return _evaluated_once(
-        parsed,
-        F.when(is_object, "object").when(is_other_value, "not_object").otherwise("bad_json").alias("shape"),
-        F.when(is_object, fields["type"]).alias("frame_type"),
-        F.when(is_object & id_is_text, fields["id"].try_cast("string")).alias("frame_id"),
-        F.when(is_object, fields["time"].try_cast("string")).alias("time_text"),
-        F.when(is_object, value).alias("value_text"),
+    # An object with a repeated key cannot become a variant; it must not pass for a missing value.
+    value = F.coalesce(fields["value"].try_cast("string"), F.when(parsed["unreadable"].isNotNull(), "{}"))
+    return {
+        "shape": F.when(is_object, "object").when(is_other_value, "not_object").otherwise("bad_json"),
+        "frame_type": F.when(is_object, fields["type"]),
+        "frame_id": F.when(is_object & id_is_text, fields["id"].try_cast("string")),
+        "time_text": F.when(is_object, fields["time"].try_cast("string")),
+        "value_text": F.when(is_object, value),
+    }
+
+
+def decode_frames(frames: DataFrame) -> DataFrame:
+    """Add each frame's ``shape`` (object, not_object or bad_json) and its top-level fields as text."""
+    frame, usual = F.col("frame"), F.col("usual")
+    parsed = frames.withColumn("usual", frame.rlike(_USUAL_FRAME)).withColumn(
+        "parsed", F.when(~usual, _parse_sealed(frame, _FIELDS))
     )
+    cut, other = _cut_fields(frame), _parsed_fields(frame, F.col("parsed"))
+    return _evaluated_once(parsed, {name: F.when(usual, cut[name]).otherwise(other[name]) for name in cut})
 
 
 def value_updates(frames: DataFrame) -> DataFrame:
@@ -85,9 +112,11 @@ def classify_frames(frames: DataFrame) -> DataFrame:
     is_tick = F.col("outcome") == TICK
     return _evaluated_once(
         typed.withColumn("outcome", outcome),
-        F.col("outcome"),
-        F.when(is_tick, F.col("time")).alias("time_raw"),
-        F.when(is_tick, F.col("value")).alias("price"),
+        {
+            "outcome": F.col("outcome"),
+            "time_raw": F.when(is_tick, F.col("time")),
+            "price": F.when(is_tick, F.col("value")),
+        },
     )
 
 

@@ -1,5 +1,6 @@
 """A short list of time ranges that can be pushed down into a file scan or a database query."""
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,8 +12,10 @@ from tickloom.functions.clock import DAY_MS, floor_to, on_calendar
 EARLIEST_MS = -(2**63)
 LATEST_MS = 2**63 - 1
 
-# Longer filters cost more to push down and evaluate than the rows that they skip.
-PUSHDOWN_SPANS = 64
+# Dozens of comparisons in one filter make a generated method so long that the JVM never compiles it.
+PUSHDOWN_SPANS = 8
+
+_MAX_GRID_CELLS = 20_000
 
 
 @dataclass(frozen=True)
@@ -61,8 +64,16 @@ class TimeSpans:
         return any(own_start < end and start < own_end for own_start, own_end in self.spans)
 
     def holds(self, time: str = "time_raw") -> Column:
-        """A predicate for the rows inside the spans, balanced so that long lists nest little."""
-        tests = [F.col(time).between(start, end - 1) for start, end in self.spans] or [F.lit(False)]
-        while len(tests) > 1:
-            tests = [*tests[2:], tests[0] | tests[1]]
-        return tests[0]
+        """A predicate for the rows inside the spans. A short cover of them reaches the scan."""
+        cover = self.coarsened()
+        test = " OR ".join(f"`{time}` >= {start}L AND `{time}` <= {end - 1}L" for start, end in cover.spans)
+        return F.expr(test or "false") if cover == self else F.expr(f"({test}) AND {self._exact_test(time)}")
+
+    def _exact_test(self, time: str) -> str:
+        """Spans on a common grid, such as whole days, are looked up in a hash set; others are searched."""
+        grid_ms = math.gcd(*(edge for span in self.spans for edge in span))
+        if sum(end - start for start, end in self.spans) <= grid_ms * _MAX_GRID_CELLS:
+            cells = ", ".join(f"{cell}L" for start, end in self.spans for cell in range(start, end, grid_ms))
+            return f"`{time}` - pmod(`{time}`, {grid_ms}L) IN ({cells})"
+        spans = ", ".join(f"array({start}L, {end - 1}L)" for start, end in self.spans)
+        return f"exists(array({spans}), span -> `{time}` >= span[0] AND `{time}` <= span[1])"

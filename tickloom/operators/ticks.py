@@ -80,9 +80,17 @@ def first_arrivals(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*TICK_KEY).agg(F.min_by("price", "seq").alias("price"), F.min("seq").alias("seq"))
 
 
-def absent_from(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming ticks whose key is not stored yet."""
-    return incoming.join(stored.select(*TICK_KEY), TICK_KEY, "left_anti")
+def absent_from(incoming: DataFrame, stored: DataFrame, sparse: bool = False) -> DataFrame:
+    """The incoming ticks whose key is not stored yet.
+
+    An anti join cannot broadcast its left side. If the incoming ticks are ``sparse`` among the
+    stored ones, as a stream's are, the stored keys are first sifted by them: Spark then broadcasts
+    the incoming keys if their size allows, and the stored ticks are scanned but not shuffled.
+    """
+    keys = stored.select(*TICK_KEY)
+    if sparse:
+        keys = keys.join(incoming.select(*TICK_KEY), TICK_KEY, "left_semi")
+    return incoming.join(keys, TICK_KEY, "left_anti")
 
 
 def count_per_market(**tables: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.days import DaySelection, review_requests
+from tickloom.operators.days import review_requests, selected_spans
 from tickloom.operators.ranges import prices_as_of, ticks_in_ranges
 from tickloom.operators.ticks import absent_from, in_time_order, inventory, key_problems, normalize_archive, with_local_time
 from tickloom.plans import sql_parts as sql
@@ -98,7 +98,7 @@ TIME_RANGE_FILTER_SQL = """
 def calendar_day_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The remote ticks on the New York days that any valid sync request names."""
     data = Dataset(spark, data_dir)
-    return DaySelection.of(review_requests(data["sync_requests"])).filter(data["remote_ticks"])
+    return data["remote_ticks"].where(selected_spans(review_requests(data["sync_requests"])).holds())
 
 
 CALENDAR_DAY_FILTER_SQL = f"SELECT * FROM {sql.SELECTED_TICKS}"

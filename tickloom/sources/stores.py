@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.functions.clock import NEW_YORK
 from tickloom.operators.spans import TimeSpans
 from tickloom.operators.ticks import absent_from, with_local_time
-from tickloom.schemas import BAR_COLUMNS, BARS, TICK_KEY, TICKS
+from tickloom.runtime import materialize
+from tickloom.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICK_KEY, TICKS
 from tickloom.sources.table import Snapshot, Table, WriteConflict
 
 
@@ -22,7 +23,13 @@ class TickSource(Protocol):
 
 
 class TickStore(TickSource, Protocol):
-    def insert_absent(self, ticks: DataFrame, within: TimeSpans | None = None) -> DataFrame: ...
+    def insert_absent(self, ticks: DataFrame, within: TimeSpans | None = None, sparse: bool = False) -> DataFrame: ...
+
+
+def read_once(source: TickSource, within: TimeSpans | None = None) -> DataFrame:
+    """Ticks that a job may use several times: those of a changing source are fetched just once."""
+    ticks = source.read(within).select(*TICK_COLUMNS)
+    return ticks if source.repeatable else materialize(ticks)
 
 
 @dataclass(frozen=True)
@@ -53,13 +60,13 @@ class TickTable(Table):
     def read(self, within: TimeSpans | None = None) -> DataFrame:
         return with_local_time(super().read(within), self.zone)
 
-    def insert_absent(self, ticks: DataFrame, within: TimeSpans | None = None) -> DataFrame:
+    def insert_absent(self, ticks: DataFrame, within: TimeSpans | None = None, sparse: bool = False) -> DataFrame:
         """Store those of ``ticks``, one per key, whose key is new, and return them as written.
 
         ``within`` must hold all of ``ticks``; only that part of the table is searched for their keys.
         """
         base = self.snapshot()
-        return self.insert_new(absent_from(ticks, self.scan(base.parts, within)), base)
+        return self.insert_new(absent_from(ticks, self.scan(base.parts, within), sparse), base)
 
     def insert_new(self, ticks: DataFrame, base: Snapshot) -> DataFrame:
         """Store ticks that version ``base`` lacks, less any that another writer adds meanwhile."""

@@ -200,7 +200,7 @@ class Table:
         used = {part.folder for part in self.snapshot().parts}
         unused = []
         for write in data.names() if data.exists() else []:
-            months = [f"data/{write}/{name}" for name in (data / write).names()] if self.time else []
+            months = [f"data/{write}/{name}" for name in (data / write).names() if name.startswith(f"{MONTH}=")]
             in_use = used.intersection(months)
             unused += [folder for folder in (months if in_use else [f"data/{write}"]) if folder not in used]
         return [self.root.resolve(folder) for folder in unused]

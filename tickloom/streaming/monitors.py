@@ -19,8 +19,9 @@ from tickloom.streaming.job import FeedJob
 class FeedHealth(FeedJob):
     """Frames, usable ticks, garbage and the worst delay per connection and hour of arrival.
 
-    The state is one small row per market and hour. If arrival stamps are known never to lag by
-    more than ``arrival_disorder`` (such as ``"1 day"``), older hours are released from it.
+    The state is one small row per market and hour, and by default every frame counts. Setting
+    ``arrival_disorder`` (such as ``"1 day"``) adds a watermark that releases older hours; frames
+    whose arrival stamp lags further than that, or lies before 1970, are then ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, arrival_disorder: str | None = None):
@@ -119,7 +120,7 @@ class PriceAmendments(FeedJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             spans = TimeSpans.covering(rows)
-            self.seen.insert_absent(first_arrivals(rows), spans)
+            self.seen.insert_absent(first_arrivals(rows), spans, sparse=True)
             kept = self.seen.read(spans).withColumnsRenamed({"seq": "first_seq", "price": "kept_price"})
             replays = rows.withColumnRenamed("price", "ignored_price").join(kept, TICK_KEY)
             self.output.append(replays.where(~F.col("ignored_price").eqNullSafe(F.col("kept_price"))), batch)

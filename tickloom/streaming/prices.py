@@ -44,7 +44,7 @@ class MinuteBars(FeedJob):
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             minutes = TimeSpans.covering(rows).aligned(MINUTE_MS)
-            self.seen.insert_absent(first_arrivals(rows), minutes)
+            self.seen.insert_absent(first_arrivals(rows), minutes, sparse=True)
             bars = fixed_width_bars(self.seen.read(minutes), MINUTE_MS)
             touched = _with_minute(rows).select(*_MINUTE_KEY).distinct()
             self.output.upsert(bars.join(touched, _MINUTE_KEY, "left_semi"), batch)
@@ -81,6 +81,8 @@ class CrossRates(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, lead: str, max_delay_ms: int = MINUTE_MS):
         super().__init__(spark, folder)
+        if lead is None:
+            raise ValueError("cross rates need a lead market")
         self.lead = lead
         self.max_delay_ms = max_delay_ms
         self.closes = _MinuteCloses(spark, f"{folder}/closes")
