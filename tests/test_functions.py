@@ -4,11 +4,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import at, make_ticks, money, rows_of
+from tests.support import make_ticks, money, rows_of
 from tickloom.functions import clock
-from tickloom.functions.clock import HOUR_MS, NEW_YORK
+from tickloom.functions.clock import EARLIEST_MS, HOUR_MS, LATEST_MS, NEW_YORK
 from tickloom.functions.numbers import from_cents, parse_price, parse_whole, to_cents
-from tickloom.operators.spans import EARLIEST_MS, LATEST_MS, TimeSpans
+from tickloom.operators.spans import TimeSpans
 from tickloom.runtime import settings_frame
 
 ranges = st.lists(st.tuples(st.integers(-60, 60), st.integers(-60, 60)), max_size=12)
@@ -85,7 +85,6 @@ def test_coarser_spans_lose_no_instant(bounds, limit):
     spans = TimeSpans.of(bounds)
     assert len(spans.coarsened(limit).spans) <= limit
     assert instants(spans.coarsened(limit).spans) >= instants(bounds)
-    assert instants(spans.aligned(7).spans) == {time - time % 7 + step for time in instants(bounds) for step in range(7)}
 
 
 def test_span_predicate_is_exact_for_few_many_and_irregular_spans(spark):
@@ -94,9 +93,3 @@ def test_span_predicate_is_exact_for_few_many_and_irregular_spans(spark):
     for bounds in ([], [(-5, 3), (0, 9)], on_grid, [*on_grid, (295, 10**30)], [(-(10**30), 10**30)]):
         inside = [(time,) for time in range(-300, 300) if any(start <= time < end for start, end in bounds)]
         assert rows_of(ticks.where(TimeSpans.of(bounds).holds()), "time_raw") == inside
-
-
-def test_covering_spans_hold_every_tick(spark):
-    times = [EARLIEST_MS, LATEST_MS, -1, *(at(f"2025-01-{day:02} 12:00") for day in range(1, 29))]
-    ticks = make_ticks(spark, [("A", time, 1) for time in times])
-    assert ticks.where(TimeSpans.covering(ticks).holds()).count() == len(times)

@@ -129,8 +129,10 @@ def test_volatility_fits_are_consistent_and_beat_a_grid(spark, folder, daily_ret
         assert fit.log_likelihood >= max(garch_one_by_one(returns, *pair)[0] for pair in grid) - 1e-9
 
 
-@pytest.mark.parametrize("markets", [None, ["VORQA_USD", "ZELQA_USD"], ["VORQA_USD"]])
-def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets):
+@pytest.mark.parametrize(
+    ("markets", "max_dense_markets"), [(None, 100), (None, 10), (["VORQA_USD", "ZELQA_USD"], 100), (["VORQA_USD"], 100)]
+)
+def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets, max_dense_markets):
     returns = daily_returns.loc[:, (daily_returns.count() >= 30) & (daily_returns.nunique() > 1)]
     if markets:
         ticks, returns = ticks.where(F.col("market_id").isin(markets)), returns[markets]
@@ -138,7 +140,8 @@ def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets):
     products = (scores.T @ scores).to_numpy()
     eigenvalues = np.linalg.eigvalsh(products)[::-1]
 
-    factors = extract_factors(ticks).toPandas().sort_values("market_id").groupby("factor_no")
+    result = extract_factors(ticks, max_dense_markets=max_dense_markets)
+    factors = result.toPandas().sort_values("market_id").groupby("factor_no")
     assert list(factors.groups) == list(range(1, min(3, len(products)) + 1))
     for (_, factor), eigenvalue in zip(factors, eigenvalues):
         loadings = factor["loading"].to_numpy()

@@ -1,24 +1,42 @@
 """Every plan that SQL can express gives the same rows as that SQL does in DuckDB."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, data_folder
 from tickloom.plans.catalog import PLANS, expected_sql
 
-PLANS_WITH_SQL = [name for name in PLANS if expected_sql(name)]
+CASES = [
+    *((tables, name) for tables in ("sample", "awkward") for name in PLANS if expected_sql(name)),
+    *(("empty", name) for name in PLANS),
+]
+
+
+@pytest.fixture(scope="module")
+def check(spark, awkward_folder, empty_folder) -> Callable[[str, str], None]:
+    folders = {"sample": data_folder("sf0.001"), "awkward": awkward_folder, "empty": empty_folder}
 
+    def run(tables: str, name: str) -> None:
+        result = PLANS[name](spark, folders[tables])
+        if tables == "empty":
+            assert result.collect() == []
+        else:
+            assert_matches_sql(result, expected_sql(name), folders[tables])
 
-@pytest.mark.parametrize("name", PLANS_WITH_SQL)
-def test_plan_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(PLANS[name](spark, folder), expected_sql(name), folder)
+    return run
 
 
-@pytest.mark.parametrize("name", PLANS_WITH_SQL)
-def test_plan_on_awkward_tables(spark, awkward_folder, name):
-    assert_matches_sql(PLANS[name](spark, awkward_folder), expected_sql(name), awkward_folder)
+@pytest.fixture(scope="module")
+def outcomes(request, check) -> Iterator[dict[tuple[str, str], Future]]:
+    """On small tables a plan leaves most cores idle, so the selected cases run side by side."""
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(check, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", PLANS)
-def test_plan_on_empty_tables(spark, empty_folder, name):
-    assert PLANS[name](spark, empty_folder).collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_plan(outcomes, case):
+    outcomes[case].result()

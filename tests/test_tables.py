@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, grouped, make_ticks, physical_plan, rows_of, stopped_at, table_rows, tick_rows
-from tickloom.functions.clock import HOUR_MS
+from tickloom.functions.clock import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from tickloom.jobs.compact import compact
-from tickloom.operators.spans import LATEST_MS, TimeSpans
+from tickloom.operators.spans import Footprint, TimeSpans
 from tickloom.runtime import broadcast_if_small, shared_folder
 from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources import table as table_module
@@ -34,7 +34,7 @@ def test_the_first_write_of_a_key_wins_even_if_null(spark, ticks):
     ticks.insert_absent(make_ticks(spark, [("A", 1, 10), ("A", 2, None)]))
     incoming = make_ticks(spark, [("A", 1, 99), ("A", 2, 20), ("A", 3, 30), ("B", 1, 40)])
     assert tick_rows(ticks.insert_absent(incoming)) == [("A", 3, 30), ("B", 1, 40)]
-    assert tick_rows(ticks.insert_absent(incoming, sparse=True)) == []
+    assert tick_rows(ticks.insert_absent(incoming, Footprint.of_batch(incoming))) == []
     assert tick_rows(ticks.read()) == [("A", 1, 10), ("A", 2, None), ("A", 3, 30), ("B", 1, 40)]
 
 
@@ -45,10 +45,20 @@ def test_a_read_lists_only_the_months_that_it_needs(spark, ticks):
     assert [Path(file).parent.name for file in february.inputFiles()] == ["local_month=2025-02-01"]
 
 
+def test_a_scattered_batch_reads_exactly_the_minutes_that_it_touches(spark, ticks):
+    minutes = [at("2024-01-01 00:00") + step * 13 * DAY_MS for step in range(40)]
+    far = [("A", EARLIEST_MS, 1), ("A", -1, 1), ("A", LATEST_MS, 1)]
+    touched = [*far, *(("A", start + offset, 1) for start in minutes for offset in (0, MINUTE_MS - 1))]
+    others = [(market, start + offset, 1) for start in minutes for market, offset in (("A", -1), ("B", 0))]
+    ticks.insert_absent(make_ticks(spark, touched + others))
+    batch = make_ticks(spark, [*far, *(("A", start + 5, 1) for start in minutes)])
+    assert tick_rows(ticks.read(Footprint.of_batch(batch))) == sorted(touched)
+
+
 def test_a_time_beyond_the_calendar_is_stored_and_found(spark, ticks):
     far = make_ticks(spark, [("A", LATEST_MS, 1)])
     for _ in range(2):
-        ticks.insert_absent(far, TimeSpans.covering(far))
+        ticks.insert_absent(far, Footprint.of_batch(far))
     assert rows_of(ticks.read()) == [("A", LATEST_MS, 1, None)]
 
 

@@ -11,7 +11,7 @@ from tickloom.operators.gaps import GAP_ENDS, MAX_PAUSE_MS, find_gaps, ticks_in_
 from tickloom.operators.series import merge_intervals
 from tickloom.operators.ticks import absent_from
 from tickloom.runtime import materialize
-from tickloom.schemas import TICK_KEY
+from tickloom.schemas import TICK_JOIN_KEY, TICK_KEY
 
 
 def reconcile(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) -> DataFrame:
@@ -24,7 +24,7 @@ def reconcile(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) -> Data
     same = F.col("local_price").eqNullSafe(F.col("remote_price"))
     return (
         side(local, "local")
-        .join(side(remote, "remote"), TICK_KEY, "full")
+        .join(side(remote, "remote"), TICK_JOIN_KEY, "full")
         .groupBy("market_id", local_date("time_raw", zone).alias("local_date"))
         .agg(
             F.count_if(F.col("in_remote").isNull()).alias("only_local"),
@@ -62,7 +62,7 @@ def preview_requests(
     stored = local.where(requested).select(*TICK_KEY, F.lit(True).alias("stored"))
     daily = materialize(
         remote.where(requested)
-        .join(stored, TICK_KEY, "left")
+        .join(stored, TICK_JOIN_KEY, "left")
         .groupBy("market_id", local_date("time_raw", zone).alias("local_date"))
         .agg(F.count("*").alias("ticks"), F.count_if(F.col("stored").isNull()).alias("missing"))
     )

@@ -4,10 +4,11 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.ticks import ArchiveLayoutError
+from tickloom.runtime import SPARK_ERRORS
 from tickloom.schemas import TICK_KEY
 from tickloom.sources.archives import Archive, open_archives, read_archives
 from tickloom.sources.markets import Market
@@ -49,7 +50,8 @@ def _not_due(market: Market, opened: FileNotFoundError | ArchiveLayoutError | No
     return LoadOutcome(market.market_id, SKIPPED, reason=reason)
 
 
-def _validate(rows: DataFrame, archives: Sequence[Archive]) -> list[LoadOutcome]:
+def _check_rows(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:
+    rows = read_archives(spark, archives)
     keys = rows.groupBy(*TICK_KEY).agg(
         F.count("*").alias("copies"), F.count_if(F.col("status") == "bad_price").alias("bad_prices")
     )
@@ -71,6 +73,20 @@ def _validate(rows: DataFrame, archives: Sequence[Archive]) -> list[LoadOutcome]
     return list(outcomes.values())
 
 
+def _validate(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:
+    """Check all archives in one job. If that job fails, halve them until the damaged ones stand alone."""
+    if not archives:
+        return []
+    try:
+        return _check_rows(spark, archives)
+    except SPARK_ERRORS:
+        if len(archives) == 1:
+            log.exception("%s cannot be read", archives[0].path)
+            return [LoadOutcome(archives[0].market_id, FAILED, reason="the archive cannot be read to its end")]
+    half = len(archives) // 2
+    return _validate(spark, archives[:half]) + _validate(spark, archives[half:])
+
+
 def load_archives(table: TickTable, markets: Sequence[Market], archive_root: str) -> LoadResult:
     """Load the archive of every market that has no tick yet; ``parquet_file`` is found from ``archive_root``.
 
@@ -87,7 +103,7 @@ def load_archives(table: TickTable, markets: Sequence[Market], archive_root: str
     archives = [item for item in opened.values() if isinstance(item, Archive)]
     due = {archive.market_id for archive in archives}
     outcomes = [_not_due(market, opened.get(market.market_id)) for market in markets if market.market_id not in due]
-    outcomes += _validate(read_archives(spark, archives), archives)
+    outcomes += _validate(spark, archives)
 
     sound = {outcome.market_id for outcome in outcomes if outcome.status == LOADED}
     loaded = table.insert_new(read_archives(spark, [item for item in archives if item.market_id in sound]), base)

@@ -1,16 +1,19 @@
 """The common factors behind the markets' daily moves, by principal component analysis."""
 
+import numpy as np
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import daily_returns
 from tickloom.functions.clock import NEW_YORK
-from tickloom.runtime import materialize, settings_frame
+from tickloom.runtime import cached, materialize, settings_frame
 
-# The market-by-market matrix is decomposed in one process; at this size it takes 512 MB.
-MAX_MARKETS = 8192
+# Up to here the market-by-market matrix, of 32 MB, is summed in one pass. Beyond, it is never formed.
+MAX_DENSE_MARKETS = 2048
 
 _LOADINGS = "market_id string, factor_no int, loading double, explained_share double"
 
@@ -26,14 +29,38 @@ def _standardised(returns: DataFrame, min_returns: int) -> DataFrame:
 def _day_vectors(scores: DataFrame, markets: list[str]) -> DataFrame:
     """One row per day with every market's score in its place, and 0 where it has none."""
     places = settings_frame(scores.sparkSession, enumerate(markets), "place int, market_id string")
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count)
+
     skipped = F.col("place") - F.lag("place", default=-1).over(Window.partitionBy("step").orderBy("place")) - 1
-    pieces = scores.join(places, "market_id").withColumn("piece", F.array_append(F.array_repeat(F.lit(0.0), skipped), F.col("score")))
+    pieces = scores.join(places, "market_id").withColumn("piece", F.array_append(zeros(skipped), F.col("score")))
     filled = F.flatten(F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"])
-    rest = F.array_repeat(F.lit(0.0), len(markets) - 1 - F.max("place"))
-    return pieces.groupBy("step").agg(array_to_vector(F.concat(filled, rest)).alias("scores"))
+    vector = array_to_vector(F.concat(filled, zeros(len(markets) - 1 - F.max("place"))))
+    return pieces.groupBy("step").agg(vector.alias("scores")).select("scores")
+
+
+def _dense_factors(days: DataFrame, factors: int) -> tuple[np.ndarray, np.ndarray]:
+    model = PCA(k=factors, inputCol="scores").fit(days)
+    return model.pc.toArray(), model.explainedVariance.toArray()
+
+
+def _iterated_factors(days: DataFrame, factors: int, total_variance: float) -> tuple[np.ndarray, np.ndarray]:
+    """A truncated SVD by repeated products with the distributed rows; factors of no variance are filled in."""
+    with cached(MLUtils.convertVectorColumnsFromML(days)) as rows:
+        decomposition = RowMatrix(rows).computeSVD(factors)
+        found, shares = decomposition.V.toArray(), decomposition.s.toArray() ** 2 / total_variance
+    vectors = np.linalg.qr(np.hstack([found, np.eye(len(found), factors)]))[0][:, :factors]
+    return vectors, np.pad(shares, (0, factors - len(shares)))
 
 
-def extract_factors(ticks: DataFrame, factors: int = 3, min_returns: int = 30, zone: str = NEW_YORK) -> DataFrame:
+def extract_factors(
+    ticks: DataFrame,
+    factors: int = 3,
+    min_returns: int = 30,
+    zone: str = NEW_YORK,
+    max_dense_markets: int = MAX_DENSE_MARKETS,
+) -> DataFrame:
     """Each market's loading on the leading factors of standardised daily returns.
 
     A factor is signed so that its largest loading is positive; ``explained_share`` is its part
@@ -41,15 +68,18 @@ def extract_factors(ticks: DataFrame, factors: int = 3, min_returns: int = 30, z
     """
     spark = ticks.sparkSession
     scores = materialize(_standardised(daily_returns(ticks, zone), min_returns))
-    markets = sorted(row.market_id for row in scores.select("market_id").distinct().take(MAX_MARKETS + 1))
-    if len(markets) > MAX_MARKETS:
-        raise ValueError(f"factors can be extracted for at most {MAX_MARKETS} markets")
+    days_per_market = dict(scores.groupBy("market_id").count().collect())
+    markets = sorted(days_per_market)
     if not markets:
         return settings_frame(spark, [], _LOADINGS)
 
-    model = PCA(k=min(factors, len(markets)), inputCol="scores").fit(_day_vectors(scores, markets))
+    days, factors = _day_vectors(scores, markets), min(factors, len(markets))
+    if len(markets) <= max_dense_markets:
+        vectors, shares = _dense_factors(days, factors)
+    else:
+        vectors, shares = _iterated_factors(days, factors, sum(days_per_market.values()))
     rows = []
-    for number, (vector, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance.toArray()), start=1):
+    for number, (vector, share) in enumerate(zip(vectors.T, shares), start=1):
         signed = vector if max(vector, key=abs) > 0 else -vector
         rows += [(market, number, loading, share) for market, loading in zip(markets, signed)]
     return settings_frame(spark, rows, _LOADINGS)

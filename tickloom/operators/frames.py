@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import LATEST_MS
 from tickloom.functions.numbers import parse_price, parse_whole
-from tickloom.operators.spans import LATEST_MS
 from tickloom.operators.ticks import first_arrivals
 from tickloom.runtime import materialize
 

@@ -1,16 +1,14 @@
-"""A short list of time ranges that can be pushed down into a file scan or a database query."""
+"""Short lists of time ranges that can be pushed down into a file scan or a database query."""
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, floor_to, on_calendar
-
-EARLIEST_MS = -(2**63)
-LATEST_MS = 2**63 - 1
+from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS, MINUTE_MS, floor_to, on_calendar
+from tickloom.runtime import BROADCAST_ROWS
 
 # Dozens of comparisons in one filter make a generated method so long that the JVM never compiles it.
 PUSHDOWN_SPANS = 8
@@ -24,8 +22,8 @@ class TimeSpans:
 
     spans: tuple[tuple[int, int], ...]
 
-    @classmethod
-    def of(cls, ranges: Iterable[Sequence[int]]) -> "TimeSpans":
+    @staticmethod
+    def of(ranges: Iterable[Sequence[int]]) -> "TimeSpans":
         """Merge ranges that overlap or touch, and leave out empty and reversed ones."""
         merged: list[tuple[int, int]] = []
         for start, end in sorted((max(start, EARLIEST_MS), min(end, LATEST_MS + 1)) for start, end in ranges):
@@ -35,17 +33,10 @@ class TimeSpans:
                 merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
             else:
                 merged.append((start, end))
-        return cls(tuple(merged))
-
-    @classmethod
-    def covering(cls, rows: DataFrame, time: str = "time_raw") -> "TimeSpans":
-        """A few spans that hold every row, found from one pair of bounds per calendar day.
+        return TimeSpans(tuple(merged))
 
-        Times off the calendar share one pair before it and one after it.
-        """
-        day = F.when(on_calendar(time), floor_to(time, DAY_MS))
-        bounds = rows.groupBy(day, F.col(time) < 0).agg(F.min(time).alias("first"), F.max(time).alias("last"))
-        return cls.of((row["first"], row["last"] + 1) for row in bounds.collect()).coarsened()
+    def overlapping(self, start: int, end: int) -> "TimeSpans":
+        return TimeSpans(tuple(span for span in self.spans if span[0] < end and start < span[1]))
 
     def coarsened(self, max_spans: int = PUSHDOWN_SPANS) -> "TimeSpans":
         """At most ``max_spans`` spans that cover these, made by closing the narrowest gaps."""
@@ -56,18 +47,14 @@ class TimeSpans:
         edges = [starts[0], *sorted(edge for gap in gaps[: max_spans - 1] for edge in gap), ends[-1]]
         return TimeSpans(tuple(zip(edges[::2], edges[1::2])))
 
-    def aligned(self, width_ms: int) -> "TimeSpans":
-        """Widen every span to whole multiples of ``width_ms``."""
-        return TimeSpans.of((start - start % width_ms, end + -end % width_ms) for start, end in self.spans)
-
-    def overlaps(self, start: int, end: int) -> bool:
-        return any(own_start < end and start < own_end for own_start, own_end in self.spans)
-
     def holds(self, time: str = "time_raw") -> Column:
-        """A predicate for the rows inside the spans. A short cover of them reaches the scan."""
+        """A predicate for exactly the rows inside the spans. A short cover of them reaches the scan."""
         cover = self.coarsened()
         test = " OR ".join(f"`{time}` >= {start}L AND `{time}` <= {end - 1}L" for start, end in cover.spans)
-        return F.expr(test or "false") if cover == self else F.expr(f"({test}) AND {self._exact_test(time)}")
+        return F.expr(test or "false") if cover is self else F.expr(f"({test}) AND {self._exact_test(time)}")
+
+    def keep(self, rows: DataFrame, time: str = "time_raw") -> DataFrame:
+        return rows.where(self.holds(time))
 
     def _exact_test(self, time: str) -> str:
         """Spans on a common grid, such as whole days, are looked up in a hash set; others are searched."""
@@ -77,3 +64,36 @@ class TimeSpans:
             return f"`{time}` - pmod(`{time}`, {grid_ms}L) IN ({cells})"
         spans = ", ".join(f"array({start}L, {end - 1}L)" for start, end in self.spans)
         return f"exists(array({spans}), span -> `{time}` >= span[0] AND `{time}` <= span[1])"
+
+
+@dataclass(frozen=True)
+class Footprint(TimeSpans):
+    """The minutes that a stream's batch touches, which stand for its spans wherever those are accepted.
+
+    Late ticks scatter a batch over months. Its spans let a scan skip files and pages, and a join
+    with its minutes drops the other stored rows before any shuffle.
+    """
+
+    minutes: DataFrame = field(compare=False)
+
+    @staticmethod
+    def of_batch(rows: DataFrame, keys: Sequence[str] = ("market_id",), time: str = "time_raw") -> "Footprint":
+        """Collects one pair of bounds per calendar day, and one each for the times before and after it."""
+        day = F.when(on_calendar(time), floor_to(time, DAY_MS))
+        extent = F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows")
+        days = rows.groupBy(day, F.col(time) < 0).agg(*extent).collect()
+        whole_minutes = TimeSpans.of(
+            (day.first // MINUTE_MS * MINUTE_MS, (day.last // MINUTE_MS + 1) * MINUTE_MS) for day in days
+        )
+        minutes = rows.select(*keys, _minute(time).alias("minute")).distinct()
+        if sum(day.rows for day in days) <= BROADCAST_ROWS or minutes.count() <= BROADCAST_ROWS:
+            minutes = F.broadcast(minutes)
+        return Footprint(whole_minutes.spans, minutes)
+
+    def keep(self, rows: DataFrame, time: str = "time_raw") -> DataFrame:
+        touched = rows.withColumn("minute", _minute(time)).join(self.minutes, self.minutes.columns, "left_semi")
+        return touched.select(*rows.columns)
+
+
+def _minute(time: str) -> Column:
+    return F.coalesce(floor_to(time, MINUTE_MS), F.lit(EARLIEST_MS))

@@ -1,12 +1,14 @@
 """Typing, checking and merging of ticks. A tick's key is its market and its millisecond."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
 from tickloom.functions.clock import NEW_YORK, local_time
 from tickloom.operators.series import in_blocks, running
-from tickloom.schemas import PRICE, TICK_COLUMNS, TICK_KEY
+from tickloom.schemas import PRICE, TICK_COLUMNS, TICK_JOIN_KEY, TICK_KEY
 
 
 class ArchiveLayoutError(ValueError):
@@ -80,26 +82,16 @@ def first_arrivals(ticks: DataFrame) -> DataFrame:
     return ticks.groupBy(*TICK_KEY).agg(F.min_by("price", "seq").alias("price"), F.min("seq").alias("seq"))
 
 
-def absent_from(incoming: DataFrame, stored: DataFrame, sparse: bool = False) -> DataFrame:
-    """The incoming ticks whose key is not stored yet.
-
-    An anti join cannot broadcast its left side. If the incoming ticks are ``sparse`` among the
-    stored ones, as a stream's are, the stored keys are first sifted by them: Spark then broadcasts
-    the incoming keys if their size allows, and the stored ticks are scanned but not shuffled.
-    """
-    keys = stored.select(*TICK_KEY)
-    if sparse:
-        keys = keys.join(incoming.select(*TICK_KEY), TICK_KEY, "left_semi")
-    return incoming.join(keys, TICK_KEY, "left_anti")
+def absent_from(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming ticks whose key is not stored yet."""
+    return incoming.join(stored.select(*TICK_KEY), TICK_JOIN_KEY, "left_anti").select(*incoming.columns)
 
 
 def count_per_market(**tables: DataFrame) -> DataFrame:
     """Count the rows of several tables side by side: one column per table, one row per market."""
     labelled = [rows.select("market_id", F.lit(name).alias("counted_as")) for name, rows in tables.items()]
-    together = labelled[0]
-    for rows in labelled[1:]:
-        together = together.unionByName(rows)
-    return together.groupBy("market_id").agg(*(F.count_if(F.col("counted_as") == name).alias(name) for name in tables))
+    counts = [F.count_if(F.col("counted_as") == name).alias(name) for name in tables]
+    return reduce(DataFrame.unionByName, labelled).groupBy("market_id").agg(*counts)
 
 
 def in_time_order(ticks: DataFrame) -> DataFrame:

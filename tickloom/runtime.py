@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +16,9 @@ from pyspark.sql.types import StructType
 
 BROADCAST_ROWS = 200_000
 
+# What a failed Spark job raises.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[[^\]]*\])?")
 
 
@@ -23,6 +28,8 @@ def build_session(app_name: str = "tickloom", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.adaptive.enabled": "true",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()

@@ -3,6 +3,8 @@
 PRICE = "decimal(18,2)"
 
 TICK_KEY = ["market_id", "time_raw"]
+# A sort-merge join is fastest when its first key column tells most rows apart.
+TICK_JOIN_KEY = ["time_raw", "market_id"]
 TICK_COLUMNS = [*TICK_KEY, "price"]
 TICKS = f"market_id string, time_raw bigint, price {PRICE}"
 

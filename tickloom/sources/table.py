@@ -7,21 +7,24 @@ Nothing is ever overwritten or deleted; :meth:`Table.unused_folders` names what
 """
 
 import json
+import math
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
+from functools import reduce
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY_MS, NEW_YORK, local_month
-from tickloom.operators.spans import TimeSpans
+from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS, NEW_YORK, local_month
+from tickloom.operators.spans import PUSHDOWN_SPANS, TimeSpans
 from tickloom.runtime import settings_frame
 from tickloom.sources.files import Location
 
@@ -31,6 +34,7 @@ MONTH = "local_month"
 SMALL_PART_BYTES = 64 * 2**20
 SMALL_PARTS_PER_MONTH = 24
 
+_MAX_SCANS = 12
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 _PUBLISHING = threading.Lock()
 
@@ -49,11 +53,13 @@ class Part:
     small: bool = False
     compacted: bool = False
 
-    def may_hold(self, spans: TimeSpans) -> bool:
+    @property
+    def bounds(self) -> tuple[int, int]:
+        """Instants between which the rows lie, in whichever zone the month was taken."""
         if self.month is None:
-            return True
+            return EARLIEST_MS, LATEST_MS + 1
         first_day = (date.fromisoformat(self.month) - date(1970, 1, 1)).days
-        return spans.overlaps((first_day - 1) * DAY_MS, (first_day + 32) * DAY_MS)
+        return (first_day - 1) * DAY_MS, (first_day + 32) * DAY_MS
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,21 @@ class Snapshot:
         return batch is not None and batch <= self.marks.get("batch", -1)
 
 
+def _group_by_cover(parts: Iterable[Part], within: TimeSpans) -> Iterator[tuple[list[Part], TimeSpans]]:
+    """The parts that ``within`` touches, in a few groups of months with a filter short enough to push down.
+
+    One filter for all months would have to bridge the weeks between scattered spans.
+    """
+    months = defaultdict(list)
+    for part in parts:
+        if within.overlapping(*part.bounds).spans:
+            months[part.bounds].append(part)
+    scans = 1 if len(within.spans) <= PUSHDOWN_SPANS else _MAX_SCANS
+    for group in batched(sorted(months), math.ceil(len(months) / scans) or 1):
+        spans = TimeSpans.of(span for bounds in group for span in within.overlapping(*bounds).spans)
+        yield [part for bounds in group for part in months[bounds]], spans.coarsened()
+
+
 class Table:
     """A table at ``path``. With a ``time`` column of epoch milliseconds it has a folder per month."""
 
@@ -91,12 +112,14 @@ class Table:
         return Snapshot(stored["version"], tuple(Part(**part) for part in stored["parts"]), stored["marks"])
 
     def scan(self, parts: Iterable[Part], within: TimeSpans | None = None) -> DataFrame:
-        """The stored rows of some parts; months outside ``within`` are not even listed."""
-        folders = [self.root.resolve(part.folder) for part in parts if within is None or part.may_hold(within)]
+        """The stored rows of some parts. Months outside ``within`` are not even listed."""
+        if within is not None:
+            scans = [self.scan(group).where(cover.holds(self.time)) for group, cover in _group_by_cover(parts, within)]
+            return within.keep(reduce(DataFrame.union, scans or [self.scan([])]), self.time)
+        folders = [self.root.resolve(part.folder) for part in parts]
         if not folders:
             return settings_frame(self.spark, [], self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(*folders)
-        return rows if within is None else rows.where(within.holds(self.time))
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def read(self, within: TimeSpans | None = None) -> DataFrame:
         return self.resolve(self.scan(self.snapshot().parts, within))

@@ -7,7 +7,7 @@ from tickloom.functions.clock import MINUTE_MS, floor_to
 from tickloom.operators.arrivals import in_arrival_blocks, with_newest_earlier_time
 from tickloom.operators.frames import MALFORMED, TICK, arrival_delay, classify_frames, feed_ticks
 from tickloom.operators.series import merge_intervals
-from tickloom.operators.spans import TimeSpans
+from tickloom.operators.spans import Footprint
 from tickloom.operators.ticks import first_arrivals
 from tickloom.runtime import cached
 from tickloom.schemas import PRICE, TICK_KEY, TICKS
@@ -119,8 +119,8 @@ class PriceAmendments(FeedJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            spans = TimeSpans.covering(rows)
-            self.seen.insert_absent(first_arrivals(rows), spans, sparse=True)
-            kept = self.seen.read(spans).withColumnsRenamed({"seq": "first_seq", "price": "kept_price"})
+            touched = Footprint.of_batch(rows)
+            self.seen.insert_absent(first_arrivals(rows), touched)
+            kept = self.seen.read(touched).withColumnsRenamed({"seq": "first_seq", "price": "kept_price"})
             replays = rows.withColumnRenamed("price", "ignored_price").join(kept, TICK_KEY)
             self.output.append(replays.where(~F.col("ignored_price").eqNullSafe(F.col("kept_price"))), batch)

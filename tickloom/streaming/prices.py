@@ -7,7 +7,7 @@ from tickloom.functions.clock import MINUTE_MS, floor_to
 from tickloom.functions.numbers import ratio
 from tickloom.operators.bars import fixed_width_bars
 from tickloom.operators.frames import feed_ticks
-from tickloom.operators.spans import TimeSpans
+from tickloom.operators.spans import Footprint
 from tickloom.operators.ticks import first_arrivals
 from tickloom.runtime import cached
 from tickloom.schemas import OHLC, PRICE, TICKS
@@ -43,11 +43,9 @@ class MinuteBars(FeedJob):
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
-            minutes = TimeSpans.covering(rows).aligned(MINUTE_MS)
-            self.seen.insert_absent(first_arrivals(rows), minutes, sparse=True)
-            bars = fixed_width_bars(self.seen.read(minutes), MINUTE_MS)
-            touched = _with_minute(rows).select(*_MINUTE_KEY).distinct()
-            self.output.upsert(bars.join(touched, _MINUTE_KEY, "left_semi"), batch)
+            touched = Footprint.of_batch(rows)
+            self.seen.insert_absent(first_arrivals(rows), touched)
+            self.output.upsert(fixed_width_bars(self.seen.read(touched), MINUTE_MS), batch)
 
 
 class LatestPrices(FeedJob):
@@ -94,11 +92,10 @@ class CrossRates(FeedJob):
         return _with_minute(feed_ticks(frames).where(timely & (F.col("price") > 0)))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
+        is_lead = F.col("market_id") == self.lead
         with cached(_newest(rows, *_MINUTE_KEY)) as arrived:
-            minutes = TimeSpans.covering(arrived, "start_ms")
             self.closes.append(arrived, batch)
-        closes = self.closes.read(minutes)
-        is_lead = F.col("market_id") == self.lead
-        lead = closes.where(is_lead).select("start_ms", F.col("price").alias("lead_price"))
-        rates = closes.where(~is_lead).join(lead, "start_ms").withColumn("rate", ratio("price", "lead_price"))
-        self.output.upsert(rates, batch)
+            closes = self.closes.read(Footprint.of_batch(arrived, keys=(), time="start_ms"))
+            lead = closes.where(is_lead).select("start_ms", F.col("price").alias("lead_price"))
+            rates = closes.where(~is_lead).join(lead, "start_ms").withColumn("rate", ratio("price", "lead_price"))
+            self.output.upsert(rates, batch)
