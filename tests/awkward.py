@@ -33,6 +33,7 @@ MARKETS = {
     "unlisted": (300, 3, 1),
 }
 MAX_CENTS = 10**18 - 1
+ARCHIVE_SCHEMA = "market_id string, time_raw bigint, price double, origin string"
 
 EDGES = [
     at("2024-11-03 00:00"),
@@ -80,7 +81,8 @@ def _frames(rng: random.Random, ticks: list[tuple]) -> Iterator[tuple]:
         seq += rng.choice((1, 1, 10**12))
         fields = {"type": "value", "id": market, "value": None if price is None else str(price), "time": time}
         if rng.random() < 0.05:
-            fields |= rng.choice([{"id": 5}, {"time": None}, {"time": f"{time}.5"}, {"value": "n/a"}, {"type": "Value"}])
+            quirks = [{"id": 5}, {"time": None}, {"time": f"{time}.5"}, {"value": "n/a"}, {"type": "Value"}]
+            fields |= rng.choice(quirks)
         frame = json.dumps(fields, separators=rng.choice([(",", ":"), (", ", ": ")]))
         yield seq, market, instant(arrival), rng.choice(junk) if rng.random() < 0.05 else frame
 
@@ -98,7 +100,7 @@ def _ranges(rng: random.Random, ticks: list[tuple]) -> Iterator[tuple]:
 def _history_lines() -> Iterator[tuple]:
     # Deliberately broken lines, made up for the tests.
     lines = [
-        "﻿date,open,high,low,close",
+        "\ufeffdate,open,high,low,close",
         "2024-11-04,1,n/a,1,2",
         '"2024-11-04","1.005","",-1.005,2e1',
         "2024-11-04,9,9,9,9",
@@ -126,7 +128,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         for market, time, price in [*ticks, *(("remote only", time, Decimal(4)) for time in EDGES)]
         if rng.random() < 0.8
     ]
-    archive = [(market, time, None if price is None else float(price) / 2, "dump") for market, time, price in ticks[::7]]
+    archive = [
+        (market, time, None if price is None else float(price) / 2, "dump") for market, time, price in ticks[::7]
+    ]
     faults = {
         "sound": [(1, 1.005), (2, -1.005), (3, float("nan")), (4, None), (-4, 2.675)],
         "repeats": [(1, 1.0)] * 200 + [(2, 0.0), (2, -0.0), (2, 3.0), (2, float("nan"))],
@@ -139,9 +143,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
     def some_price() -> Decimal | None:
         return rng.choice([None, Decimal(1), Decimal(2), Decimal(50_000)])
 
-    selections = [None, "", " ", "TODAY:2024-11-5", "2024-11-03,\t2024-11-20 : 2024-11-22,,", "2024-11-21", "2025-03-09"]
+    selections = [None, "", " ", "TODAY:2024-11-5", "2024-11-03,\t2024-11-20 : 2024-11-22,,"]
+    selections += ["2024-11-21", "2025-03-09"]
     selections += ["2024-12-02:2024-12-01", "2024-12-03:2024-12-01, 2024-12-05", "2024-11-31", "1969-12-31", "a:b:c"]
     selections.append(", ".join(str(date(2024, 10, 1) + timedelta(3 * step)) for step in range(30)))
+    late_evening = instant(at("2024-11-02 23:30"))
     listed = [*(market for market in MARKETS if market != "unlisted"), *faults, "old", "unpriced", "no data"]
     return {
         "markets": [
@@ -159,14 +165,14 @@ def awkward_tables() -> dict[str, list[tuple]]:
             for kind in ("DAILY", "WEEKLY", "MONTHLY", "daily")
         ],
         "bar_history_lines": list(_history_lines()),
-        "sync_requests": [(50 - number, instant(at("2024-11-02 23:30")), text) for number, text in enumerate(selections)],
+        "sync_requests": [(50 - number, late_evening, text) for number, text in enumerate(selections)],
         "time_ranges": [(number, *bounds) for number, bounds in enumerate(_ranges(rng, local))],
     }
 
 
 def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, ddl in TABLE_SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl or "market_id string, time_raw bigint, price double, origin string"))
+        schema = to_arrow_schema(StructType.fromDDL(ddl or ARCHIVE_SCHEMA))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
         random.Random(0).shuffle(rows)
         pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")

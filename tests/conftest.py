@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_folder, write_empty_folder
+from tests.support import setting
 from tickloom.runtime import build_session
 
 
@@ -36,6 +37,5 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture
 def tiny_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """Make every group of a Python kernel straddle several batches."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
-    yield
-    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        yield

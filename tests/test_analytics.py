@@ -165,7 +165,8 @@ def test_delay_quantiles_are_delays_of_their_market(spark, awkward_folder):
 
 
 def test_small_numbers_of_distinct_ticks_are_exact(spark, awkward_folder):
-    sources = " UNION ALL ".join(f"SELECT market_id, time_raw FROM {name}_ticks" for name in ("local", "remote", "archive"))
+    tables = ("local_ticks", "remote_ticks", "archive_ticks")
+    sources = " UNION ALL ".join(f"SELECT market_id, time_raw FROM {table}" for table in tables)
     statement = f"""
         SELECT market_id, label, count(*), count(DISTINCT time_raw)
         FROM (SELECT *, unnest([strftime({sql_parts.LOCAL_DATE}, '%Y-%m'), 'ALL']) AS label FROM ({sources}))

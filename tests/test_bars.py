@@ -100,7 +100,8 @@ def test_incremental_refresh_equals_recomputing_everything(spark, tmp_path):
     ticks = TickTable(spark, f"{tmp_path}/ticks")
     stepwise, whole = (BarTable(spark, f"{tmp_path}/{name}").create(f"{tmp_path}/seeds") for name in "ab")
 
-    for arrivals in (CALENDAR_EDGES[2:4], CALENDAR_EDGES[:6], [*CALENDAR_EDGES[6:], ("A", at("2024-01-07 13:00"), None)]):
+    null_close = ("A", at("2024-01-07 13:00"), None)
+    for arrivals in (CALENDAR_EDGES[2:4], CALENDAR_EDGES[:6], [*CALENDAR_EDGES[6:], null_close]):
         ticks.insert_absent(make_ticks(spark, arrivals))
         if len(arrivals) == 6:
             compact(ticks)

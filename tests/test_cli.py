@@ -14,7 +14,8 @@ NOON = at("2025-01-06 12:00")
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``~`` stands for a folder with settings, an archive, frames and history."""
-    (tmp_path / "markets.csv").write_text("market_id,table_name,parquet_file,run_aggregation\nA,a_prices,a.parquet,true\n")
+    settings = ["market_id,table_name,parquet_file,run_aggregation", "A,a_prices,a.parquet,true"]
+    (tmp_path / "markets.csv").write_text("\n".join(settings))
     pq.write_table(pa.table({"time_raw": [NOON], "price": [1.0], "market_id": ["A"]}), tmp_path / "a.parquet")
     frame = json.dumps({"type": "value", "id": "A", "value": "2", "time": NOON + 7_200_000})
     (tmp_path / "feed").mkdir()

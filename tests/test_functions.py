@@ -15,7 +15,8 @@ ranges = st.lists(st.tuples(st.integers(-60, 60), st.integers(-60, 60)), max_siz
 
 
 def evaluate(spark, data_type, inputs, expression) -> dict:
-    return dict(rows_of(settings_frame(spark, [(value,) for value in inputs], f"x {data_type}").select("x", expression)))
+    values = settings_frame(spark, [(value,) for value in inputs], f"x {data_type}")
+    return dict(rows_of(values.select("x", expression)))
 
 
 def instants(spans) -> set[int]:

@@ -55,8 +55,8 @@ def query(folder, statement) -> list[tuple]:
 
 
 def with_another_future(ticks, from_ms):
-    altered = (F.col("price") * (1 + F.col("time_raw") % 3)).cast("decimal(18,2)")
-    return ticks.withColumn("price", F.when(F.col("time_raw") < from_ms, F.col("price")).otherwise(altered)).repartition(5)
+    factor = F.when(F.col("time_raw") < from_ms, 1).otherwise(1 + F.col("time_raw") % 3)
+    return ticks.withColumn("price", (F.col("price") * factor).cast("decimal(18,2)")).repartition(5)
 
 
 def test_range_forecasts_beat_the_previous_day_and_never_look_ahead(spark, folder, ticks):
@@ -86,9 +86,9 @@ def test_direction_is_no_worse_than_the_base_rate_and_never_looks_ahead(spark, f
     assert log_loss(probability) < log_loss(base_rate)
 
     change = at("2025-02-20 15:00")
-    altered = predict_hourly_direction(with_another_future(ticks, change), BACKTEST_START_MS).where(f"start_ms <= {change}")
+    altered = predict_hourly_direction(with_another_future(ticks, change), BACKTEST_START_MS)
     expected = [(row[0], row[1], row[3]) for row in result if row[1] <= change]
-    assert rows_of(altered, "market_id", "start_ms", "up_probability") == expected
+    assert rows_of(altered.where(f"start_ms <= {change}"), "market_id", "start_ms", "up_probability") == expected
 
 
 def test_forecasts_without_training_data_fall_back(spark):
@@ -102,7 +102,8 @@ def test_forecasts_without_training_data_fall_back(spark):
 def test_forecasts_for_a_price_that_never_moves(spark):
     ticks = make_ticks(spark, [("A", BACKTEST_START_MS + hour * HOUR_MS, 1) for hour in range(-24 * 31, 30)])
     assert rows_of(forecast_daily_ranges(ticks, BACKTEST_START), "forecast_range") == [(0.0,), (0.0,)]
-    assert all(0 < chance < 0.01 for (chance,) in rows_of(predict_hourly_direction(ticks, BACKTEST_START_MS), "up_probability"))
+    chances = rows_of(predict_hourly_direction(ticks, BACKTEST_START_MS), "up_probability")
+    assert all(0 < chance < 0.01 for (chance,) in chances)
 
 
 def garch_one_by_one(returns, alpha, beta):
@@ -117,7 +118,8 @@ def garch_one_by_one(returns, alpha, beta):
 def test_volatility_fits_are_consistent_and_beat_a_grid(spark, folder, daily_returns):
     fits = learning.volatility_model_fit(spark, folder).collect()
     series = {market: values.dropna().tolist() for market, values in daily_returns.items()}
-    assert {fit.market_id for fit in fits} == {market for market, values in series.items() if len(values) >= 60 and any(values)}
+    eligible = {market for market, values in series.items() if len(values) >= 60 and any(values)}
+    assert {fit.market_id for fit in fits} == eligible
     grid = [(alpha / 50, beta / 50) for alpha in range(50) for beta in range(50 - alpha)]
     for fit in fits:
         returns = series[fit.market_id]
@@ -171,11 +173,11 @@ def test_shape_clusters_are_settled_and_repeatable(spark, folder, ticks):
     assert rows_of(cluster_bar_shapes(ticks.repartition(7))) == rows
 
 
-@pytest.mark.parametrize(("opens", "clusters"), [([1000, 1000, 1000, 2000, 2999], 3), ([1000 + step for step in range(8)], 6)])
+@pytest.mark.parametrize(("opens", "clusters"), [([1000, 1000, 1000, 2000, 2999], 3), (range(1000, 1008), 6)])
 def test_few_or_nearly_equal_shapes(spark, opens, clusters):
     days = [(day * DAY_MS, [opening, 0, 3000, 1000]) for day, opening in enumerate(opens)]
-    ticks = make_ticks(spark, [("A", START + day + step, price) for day, prices in days for step, price in enumerate(prices)])
-    assert_settled_clusters(rows_of(cluster_bar_shapes(ticks)), clusters)
+    rows = [("A", START + day + step, price) for day, prices in days for step, price in enumerate(prices)]
+    assert_settled_clusters(rows_of(cluster_bar_shapes(make_ticks(spark, rows))), clusters)
 
 
 def test_regime_chances_match_a_sum_over_all_paths():
@@ -227,7 +229,7 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert worst("A", "anomaly_score")["time_raw"] == times[500]
     assert times[900] <= worst("B", "disagreement_score")["time_raw"] <= times[905]
     assert worst("C", "silence_score")["time_raw"] == times[400]
-    assert (worst("D", "missing_score")["time_raw"], worst("D", "missing_score")["main_signal"]) == (times[700], "missing")
+    assert list(worst("D", "missing_score")[["time_raw", "main_signal"]]) == [times[700], "missing"]
 
 
 def test_open_ended_models_cope_with_awkward_ticks(spark, awkward_folder):

@@ -53,4 +53,4 @@ def test_only_keys_are_read_to_find_missing_ticks(spark):
 
 
 def test_filters_do_not_repeat_the_parsing_of_frames(spark):
-    assert plan_of(spark, "tick_dedup_first").count("from_json") == plan_of(spark, "feed_decode").count("from_json") == 2
+    assert [plan_of(spark, name).count("from_json") for name in ("feed_decode", "tick_dedup_first")] == [2, 2]

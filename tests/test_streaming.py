@@ -177,10 +177,9 @@ def moves_one_by_one(prices, threshold):
 @given(st.lists(st.one_of(st.integers(95, 105), st.integers(1, 10**18 - 1)), min_size=1, max_size=70))
 def test_next_moves_match_a_plain_scan(prices):
     threshold = Fraction(2, 100)
-    expected = [
-        start + next(moves_one_by_one(prices[start:], threshold), (len(prices) - start,))[0] for start in range(len(prices))
-    ]
-    assert next_moves(np.array(prices), threshold).tolist() == expected
+    for start, following in enumerate(next_moves(np.array(prices), threshold)):
+        moves = [start + index for index, _ in moves_one_by_one(prices[start:], threshold)]
+        assert following == min(moves, default=len(prices))
 
 
 @pytest.mark.parametrize("block_size", [1, 9, 200])
@@ -192,7 +191,7 @@ def test_block_wise_moves_match_a_plain_scan(spark, tiny_arrow_batches, block_si
         "zigzag": [100, 103, 100, 97] * 60,
         "flat": [7] * 50,
     }
-    rows = [(market, seq // block_size, seq, seq, cents) for market in series for seq, cents in enumerate(series[market])]
+    rows = [(name, seq // block_size, seq, seq, cents) for name in series for seq, cents in enumerate(series[name])]
     ticks = settings_frame(spark, rows, "market_id string, block int, seq bigint, time_raw bigint, cents bigint")
     moves = anchor_moves(ticks, block_anchors(ticks, threshold), threshold)
     expected = sorted((market, *move) for market in series for move in moves_one_by_one(series[market], threshold))

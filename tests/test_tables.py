@@ -5,7 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, grouped, make_ticks, physical_plan, rows_of, stopped_at, table_rows, tick_rows
+from tests.support import at, grouped, make_ticks, physical_plan, rows_of, setting, stopped_at, table_rows, tick_rows
 from tickloom.functions.clock import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from tickloom.jobs.compact import compact
 from tickloom.operators.spans import Footprint, TimeSpans
@@ -24,7 +24,8 @@ def ticks(spark, tmp_path) -> TickTable:
 @pytest.fixture
 def fragmented(spark, ticks) -> TickTable:
     start = at("2025-01-25 00:00")
-    rows = [(market, start + hour * HOUR_MS, hour) for market, step in (("hot", 1), ("B", 7)) for hour in range(0, 300, step)]
+    hours = {"hot": range(300), "B": range(0, 300, 7)}
+    rows = [(market, start + hour * HOUR_MS, hour) for market in hours for hour in hours[market]]
     for append in range(3):
         ticks.insert_absent(make_ticks(spark, [*rows[append::3], ("once", start, None)]))
     return ticks
@@ -144,11 +145,9 @@ def test_unused_folders_are_all_but_the_current_files(fragmented):
 
 
 def test_only_a_side_that_is_counted_to_be_small_is_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plans = [physical_plan(spark.range(50).join(broadcast_if_small(spark.range(size), 10), "id")) for size in (10, 11)]
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    sides = [broadcast_if_small(spark.range(size), max_rows=10) for size in (10, 11)]
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        plans = [physical_plan(spark.range(50).join(side, "id")) for side in sides]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,12 +28,16 @@ def downsample(ticks: DataFrame, pixels: int = 1000) -> DataFrame:
     fits_bigint = F.try_subtract("last", "first") < 2**62 // pixels
     pixel = F.when(fits_bigint, pixel_in("bigint")).otherwise(pixel_in("decimal(20,0)")).cast("int")
 
-    kept = F.array(
-        F.struct(F.min("time_raw").alias("time_raw"), F.min_by("price", "time_raw").alias("price")),
-        F.struct(F.max("time_raw").alias("time_raw"), F.max_by("price", "time_raw").alias("price")),
-        F.struct(F.min(F.struct("price", "time_raw"))["time_raw"].alias("time_raw"), F.min("price").alias("price")),
-        F.struct(F.min(F.struct(-F.col("price"), "time_raw"))["time_raw"].alias("time_raw"), F.max("price").alias("price")),
-    )
+    def earliest_by(rank: Column) -> Column:
+        return F.min(F.struct(rank, "time_raw"))["time_raw"]
+
+    roles = [
+        (F.min("time_raw"), F.min_by("price", "time_raw")),
+        (F.max("time_raw"), F.max_by("price", "time_raw")),
+        (earliest_by(F.col("price")), F.min("price")),
+        (earliest_by(-F.col("price")), F.max("price")),
+    ]
+    kept = F.array(*(F.struct(time.alias("time_raw"), price.alias("price")) for time, price in roles))
     return (
         ticks.join(broadcast_if_small(extent), "market_id")
         .groupBy("market_id", pixel.alias("pixel"))
@@ -42,44 +47,46 @@ def downsample(ticks: DataFrame, pixels: int = 1000) -> DataFrame:
     )
 
 
+def _number_bars(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Give each sorted tick the number of its bar, and say whether it completes it; ``position`` 1 starts a day."""
+    numerator, denominator = threshold.as_integer_ratio()
+    number = low = high = reach = 0
+    complete = True
+    for batch in batches:
+        numbers, completes = [], []
+        for position, cents in zip(batch["position"].to_numpy().tolist(), batch["cents"].to_numpy().tolist()):
+            if complete or position == 1:
+                number = 1 if position == 1 else number + 1
+                low = high = cents
+                reach = (cents * numerator + denominator - 1) // denominator
+            elif cents > high:
+                high = cents
+            elif cents < low:
+                low = cents
+            complete = high - low >= reach
+            numbers.append(number)
+            completes.append(complete)
+        batch = batch.append_column("bar_no", pa.array(numbers, pa.int64()))
+        yield batch.append_column("complete", pa.array(completes, pa.bool_()))
+
+
 def movement_bars(ticks: DataFrame, threshold: Fraction = Fraction(5, 1000), zone: str = NEW_YORK) -> DataFrame:
     """Cut each market's day into bars that close once their range reaches ``threshold`` of their open.
 
     Where a bar ends depends on all bars before it that day. The sorted ticks stream through a
     counter that holds only the open bar, and Spark aggregates by the numbers it hands out.
     """
-    numerator, denominator = threshold.as_integer_ratio()
-
-    def number_bars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = low = high = reach = 0
-        complete = True
-        for batch in batches:
-            numbers, completes = [], []
-            for position, cents in zip(batch["position"].to_numpy().tolist(), batch["cents"].to_numpy().tolist()):
-                if complete or position == 1:
-                    number = 1 if position == 1 else number + 1
-                    low = high = cents
-                    reach = -(-cents * numerator // denominator)
-                elif cents > high:
-                    high = cents
-                elif cents < low:
-                    low = cents
-                complete = high - low >= reach
-                numbers.append(number)
-                completes.append(complete)
-            yield batch.append_column("bar_no", pa.array(numbers, pa.int64())).append_column(
-                "complete", pa.array(completes, pa.bool_())
-            )
-
     day = ["market_id", "local_date"]
     in_order = (
         positive(ticks)
-        .select("market_id", local_date("time_raw", zone).alias("local_date"), "time_raw", to_cents("price").alias("cents"))
+        .withColumns({"local_date": local_date("time_raw", zone), "cents": to_cents("price")})
+        .drop("price")
         .withColumn("position", F.row_number().over(Window.partitionBy(*day).orderBy("time_raw")))
         .sortWithinPartitions(*day, "time_raw")
     )
+    schema = f"{in_order.schema.toDDL()}, bar_no bigint, complete boolean"
     return (
-        in_order.mapInArrow(number_bars, f"{in_order.schema.toDDL()}, bar_no bigint, complete boolean")
+        in_order.mapInArrow(partial(_number_bars, threshold), schema)
         .groupBy(*day, "bar_no")
         .agg(*ohlc_of_ticks("time_raw", "cents"), F.max("complete").alias("complete"))
         .select(

@@ -70,12 +70,13 @@ def pair_correlations(returns: DataFrame, min_shared: int, markets_per_panel: in
 
     ``returns`` has one ``value`` per ``series``, ``market_id`` and ``step``; each series is treated alone.
     """
-    returns = materialize(returns)
+    returns = materialize(returns.select("series", "market_id", "step", "value"))
     panels = max(1, math.ceil(returns.select("market_id").distinct().count() / markets_per_panel))
     tiles = (
         returns.withColumn("panel", F.pmod(F.hash("market_id"), F.lit(panels)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(panels - 1))))
-        .groupBy("series", floor_to("step", STEPS_PER_TILE), F.least("panel", "partner"), F.greatest("panel", "partner"))
+        .withColumn("stretch", floor_to("step", STEPS_PER_TILE))
+        .groupBy("series", "stretch", F.least("panel", "partner"), F.greatest("panel", "partner"))
         .applyInPandas(_tile_moments, _MOMENTS)
     )
 
@@ -99,7 +100,9 @@ def correlate_returns(ticks: DataFrame, widths_hours: Sequence[int] = (1, 24), m
     hourly_closes = fixed_width_bars(positive(ticks), HOUR_MS).select(
         "market_id", F.col("start_ms").alias("time_raw"), F.col("close").alias("price")
     )
-    series = [bucket_returns(hourly_closes, hours * HOUR_MS).withColumn("series", F.lit(hours)) for hours in set(widths_hours)]
+    series = [
+        bucket_returns(hourly_closes, hours * HOUR_MS).withColumn("series", F.lit(hours)) for hours in set(widths_hours)
+    ]
     return pair_correlations(reduce(DataFrame.unionByName, series), min_shared).select(
         F.col("series").alias("width_hours"),
         "market_a",
@@ -109,16 +112,25 @@ def correlate_returns(ticks: DataFrame, widths_hours: Sequence[int] = (1, 24), m
     )
 
 
-def group_markets(ticks: DataFrame, min_correlation: float = 0.7, min_days: int = 30, zone: str = NEW_YORK) -> DataFrame:
+def linked_markets(returns: DataFrame, min_correlation: float, min_shared: int) -> DataFrame:
+    """The markets that chains of correlated returns connect to a lesser one, with the least as ``group_id``."""
+    pairs = pair_correlations(returns.withColumn("series", F.lit(0)), min_shared)
+    links = pairs.where(F.round("correlation", 6) >= min_correlation)
+    return connected_components(links, "market_a", "market_b").toDF("market_id", "group_id")
+
+
+def with_group(rows: DataFrame, linked: DataFrame) -> DataFrame:
+    """Add ``group_id`` from :func:`linked_markets`; every other market heads its own group."""
+    return rows.join(linked, "market_id", "left").withColumn("group_id", F.coalesce("group_id", "market_id"))
+
+
+def group_markets(
+    ticks: DataFrame, min_correlation: float = 0.7, min_days: int = 30, zone: str = NEW_YORK
+) -> DataFrame:
     """Group markets that chains of closely correlated daily returns connect; a lone market is its own group."""
-    pairs = pair_correlations(daily_returns(ticks, zone).withColumn("series", F.lit(0)), min_days)
-    roots = connected_components(pairs.where(F.round("correlation", 6) >= min_correlation), "market_a", "market_b")
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.count("*").alias("others"))
+    linked = linked_markets(daily_returns(ticks, zone), min_correlation, min_days)
     return (
-        ticks.select("market_id")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "market_id"), "market_id", "left")
-        .withColumn("group_id", F.coalesce("root", "market_id"))
-        .join(sizes, "group_id", "left")
+        with_group(ticks.select("market_id").distinct(), linked)
+        .join(linked.groupBy("group_id").agg(F.count("*").alias("others")), "group_id", "left")
         .select("market_id", "group_id", (F.zeroifnull("others") + 1).alias("group_size"))
     )

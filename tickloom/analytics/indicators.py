@@ -31,7 +31,9 @@ def moving_bands(ticks: DataFrame, bars: int = 20, deviations: float = 2.0, zone
     )
 
 
-def trend_indicators(ticks: DataFrame, fast: int = 12, slow: int = 26, strength: int = 14, zone: str = NEW_YORK) -> DataFrame:
+def trend_indicators(
+    ticks: DataFrame, fast: int = 12, slow: int = 26, strength: int = 14, zone: str = NEW_YORK
+) -> DataFrame:
     """Two exponential averages of the close and the relative strength index, each named after its span."""
 
     def indicators(days: pd.DataFrame) -> pd.DataFrame:

@@ -73,7 +73,9 @@ def coverage_by_day(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     )
 
 
-def find_spikes(ticks: DataFrame, min_share: Decimal = Decimal("0.05"), min_step: Decimal = Decimal("0.01")) -> DataFrame:
+def find_spikes(
+    ticks: DataFrame, min_share: Decimal = Decimal("0.05"), min_step: Decimal = Decimal("0.01")
+) -> DataFrame:
     """Ticks further from the median of the five around them than both ``min_step`` and ``min_share`` of it."""
     around = {"before_2": ("price", -2), "before_1": ("price", -1), "after_1": ("price", 1), "after_2": ("price", 2)}
     # The middle two of the four neighbours, in either order; the median is the price held between them.

@@ -69,8 +69,8 @@ def preview_requests(
 
     days = requested_days(reviewed, daily.select("local_date").distinct())
     first_askers = days.groupBy("local_date").agg(F.min("request_id").alias("first_asker"))
-    transfers = days.join(daily.join(first_askers, "local_date"), "local_date").select(
-        "request_id", "market_id", "ticks", F.when(F.col("request_id") == F.col("first_asker"), F.col("missing")).alias("new")
+    transfers = days.join(daily.join(first_askers, "local_date"), "local_date").withColumn(
+        "new", F.when(F.col("request_id") == F.col("first_asker"), F.col("missing"))
     )
     report_lines = reviewed.select(
         "request_id",

@@ -93,4 +93,5 @@ def rates_to_lead(ticks: DataFrame, lead: str, max_age_ms: int = HOUR_MS) -> Dat
 
 def daily_rate_bars(ticks: DataFrame, lead: str, max_age_ms: int = HOUR_MS, zone: str = NEW_YORK) -> DataFrame:
     """Daily bars of :func:`rates_to_lead`."""
-    return daily_bars(rates_to_lead(ticks, lead, max_age_ms), zone).select("market_id", "period_date", *BAR_PRICES, "ticks")
+    bars = daily_bars(rates_to_lead(ticks, lead, max_age_ms), zone)
+    return bars.select("market_id", "period_date", *BAR_PRICES, "ticks")

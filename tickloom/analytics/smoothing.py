@@ -28,19 +28,13 @@ def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
 
     def totals(part: str, member: Column, order: WindowSpec) -> dict[str, Column]:
         price = F.when(member, F.col("price"))
-        return {
-            f"{part}_{name}": total.over(up_to_current(order))
-            for name, total in {
-                "count": F.count(price),
-                "sum": F.sum(price),
-                "high": F.max(price),
-                "low": F.min(price),
-            }.items()
-        }
+        aggregates = {"count": F.count(price), "sum": F.sum(price), "high": F.max(price), "low": F.min(price)}
+        return {f"{part}_{name}": value.over(up_to_current(order)) for name, value in aggregates.items()}
 
     in_cell = Window.partitionBy("market_id", "cell")
     is_head = F.col("is_head")
     count = F.col("head_count") + F.col("tail_count")
+    total = F.zeroifnull("head_sum") + F.zeroifnull("tail_sum")
     return (
         rows.withColumns(totals("tail", ~is_head, in_cell.orderBy(F.desc("offset"), F.desc("is_head"))))
         .where(is_head)
@@ -48,7 +42,7 @@ def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
         .select(
             *TICK_KEY,
             count.alias("window_ticks"),
-            F.try_divide((F.zeroifnull("head_sum") + F.zeroifnull("tail_sum")).cast("double"), count).alias("mean_price"),
+            F.try_divide(total.cast("double"), count).alias("mean_price"),
             F.greatest("head_high", "tail_high").alias("high"),
             F.least("head_low", "tail_low").alias("low"),
         )

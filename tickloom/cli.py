@@ -24,8 +24,8 @@ from tickloom.jobs.sync import migrate, sync_and_refresh, sync_days
 from tickloom.plans.catalog import PLANS
 from tickloom.runtime import build_session
 from tickloom.schemas import MARKETS
-from tickloom.sources.archives import FORMATS
 from tickloom.sources.database import DatabaseTicks
+from tickloom.sources.exports import FORMATS
 from tickloom.sources.feed import read_frames
 from tickloom.sources.history import read_history_lines
 from tickloom.sources.markets import Market, market_settings
@@ -132,7 +132,8 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archive of each market that is still empty, all or nothing."""
-    result = load_archives(TickTable(spark, args.ticks, args.zone).create(), _markets(spark, args.markets), args.archives)
+    table = TickTable(spark, args.ticks, args.zone).create()
+    result = load_archives(table, _markets(spark, args.markets), args.archives)
     if result.failures:
         raise ValueError(f"not loaded: {', '.join(failure.market_id for failure in result.failures)}")
 
@@ -193,7 +194,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a tick table, another store and archive rows into one series that records each tick's origin."""
     local, remote = _existing(TickTable(spark, args.ticks, args.zone)), _source(spark, args.source, args.zone)
-    merged, dropped = consolidated_table(spark, f"{args.folder}/ticks"), dropped_rows_table(spark, f"{args.folder}/dropped")
+    merged = consolidated_table(spark, f"{args.folder}/ticks")
+    dropped = dropped_rows_table(spark, f"{args.folder}/dropped")
     consolidate(local.read(), remote.read(), spark.read.parquet(args.archive_rows), merged, dropped)
 
 

@@ -41,7 +41,8 @@ def _with_slice(ticks: DataFrame, usage: DataFrame, ticks_per_file: int) -> Data
     )
     earlier = F.sum("count").over(before_current(Window.partitionBy(*_GROUP).orderBy("block")))
     hours = in_blocks(ticks).groupBy(*_GROUP, "block").count().join(large, _GROUP)
-    slices = hours.select(*_GROUP, "block", quotient(F.zeroifnull(earlier) * F.col("slices"), F.col("ticks")).alias("slice"))
+    number = quotient(F.zeroifnull(earlier) * F.col("slices"), F.col("ticks"))
+    slices = hours.select(*_GROUP, "block", number.alias("slice"))
     return in_blocks(ticks).join(broadcast_if_small(slices), [*_GROUP, "block"], "left")
 
 

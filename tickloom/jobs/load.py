@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators.ticks import ArchiveLayoutError
@@ -50,27 +50,29 @@ def _not_due(market: Market, opened: FileNotFoundError | ArchiveLayoutError | No
     return LoadOutcome(market.market_id, SKIPPED, reason=reason)
 
 
+def _verdict(market_id: str, counts: Row | None) -> LoadOutcome:
+    if counts is None:
+        return LoadOutcome(market_id, SKIPPED, reason="the archive is empty")
+    faults = ", ".join(f"{fault}: {number}" for fault, number in counts.faults.asDict().items() if number)
+    return LoadOutcome(market_id, FAILED, reason=faults) if faults else LoadOutcome(market_id, LOADED, counts.rows)
+
+
 def _check_rows(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:
-    rows = read_archives(spark, archives)
-    keys = rows.groupBy(*TICK_KEY).agg(
-        F.count("*").alias("copies"), F.count_if(F.col("status") == "bad_price").alias("bad_prices")
-    )
     no_time = F.col("time_raw").isNull()
-    per_market = keys.groupBy("market_id").agg(
-        F.sum("copies").alias("rows"),
+    faults = F.struct(
         F.sum(F.when(no_time, F.col("copies"))).alias("null times"),
         F.count_if(~no_time & (F.col("copies") > 1)).alias("repeated times"),
         F.sum("bad_prices").alias("prices out of range"),
     )
-    outcomes = {
-        archive.market_id: LoadOutcome(archive.market_id, SKIPPED, reason="the archive is empty") for archive in archives
-    }
-    for row in per_market.collect():
-        faults = ", ".join(f"{fault}: {row[fault]}" for fault in per_market.columns[2:] if row[fault])
-        outcomes[row.market_id] = (
-            LoadOutcome(row.market_id, FAILED, reason=faults) if faults else LoadOutcome(row.market_id, LOADED, row.rows)
-        )
-    return list(outcomes.values())
+    per_market = (
+        read_archives(spark, archives)
+        .groupBy(*TICK_KEY)
+        .agg(F.count("*").alias("copies"), F.count_if(F.col("status") == "bad_price").alias("bad_prices"))
+        .groupBy("market_id")
+        .agg(F.sum("copies").alias("rows"), faults.alias("faults"))
+    )
+    counts = {row.market_id: row for row in per_market.collect()}
+    return [_verdict(archive.market_id, counts.get(archive.market_id)) for archive in archives]
 
 
 def _validate(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:

@@ -42,8 +42,8 @@ def merge_sources(local: DataFrame, remote: DataFrame, archive: DataFrame) -> Da
     A source that repeats a key counts once, with its lowest price. One aggregation does the
     work of two outer joins.
     """
-    ranks = range(len(SOURCES))
-    tagged = [rows.select(*TICK_COLUMNS, F.lit(rank).alias("rank")) for rank, rows in zip(ranks, (local, remote, archive))]
+    tables = (local, remote, archive)
+    tagged = [rows.select(*TICK_COLUMNS, F.lit(rank).alias("rank")) for rank, rows in enumerate(tables)]
 
     def price_in(rank: int) -> Column:
         return F.min(F.when(F.col("rank") == rank, F.col("price")))
@@ -54,7 +54,7 @@ def merge_sources(local: DataFrame, remote: DataFrame, archive: DataFrame) -> Da
         .agg(
             F.min("rank").alias("best"),
             F.bit_or(F.expr("shiftleft(1, rank)")).alias("holders"),
-            F.array(*map(price_in, ranks)).alias("prices"),
+            F.array(*map(price_in, range(len(tables)))).alias("prices"),
         )
     )
     return keys.select(

@@ -5,13 +5,12 @@ as a histogram, and a tick scores the surprise of its values: minus the logarith
 the market's ticks that are at least as extreme. No threshold has to suit all markets.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.analytics.comovement import pair_correlations
+from tickloom.analytics.comovement import linked_markets, with_group
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS
 from tickloom.functions.numbers import clamp, quotient, ratio
-from tickloom.operators.graph import connected_components
 from tickloom.operators.series import in_blocks, with_neighbours
 from tickloom.operators.ticks import priced
 from tickloom.runtime import broadcast_if_small, materialize
@@ -25,6 +24,7 @@ SIGNALS = ("jump", "reversal", "silence", "haste", "disagreement", "missing")
 _BINS = 128
 _BINS_PER_DOUBLING = 2
 _MAX_STANDARD_MOVE = 4.0
+_MIN_SHARED_HOURS = 24
 _MAX_BROADCAST_MARKETS = 5_000
 
 
@@ -35,47 +35,47 @@ def _relative_move(price: Column, base: Column) -> Column:
 
 
 def _hourly_moves(ticks: DataFrame) -> DataFrame:
-    """Each hour's move from the hour before in units of the market's usual one, untouched by single spikes."""
+    """Each hour's move (``value``) from the hour before (``base``) in units of the market's ``usual`` one.
+
+    An hour's price leaves out its highest and lowest tick, and moves are capped, so that the
+    faults to be found do not shape the model.
+    """
     count, total = F.count("*"), F.sum("price")
-    trimmed_mean = F.when(count > 2, ratio(total - F.max("price") - F.min("price"), count - 2)).otherwise(ratio(total, count))
+    trimmed_mean = ratio(total - F.max("price") - F.min("price"), count - 2)
     market = Window.partitionBy("market_id")
     along_market = market.orderBy("step")
     follows = F.lag("step").over(along_market) == F.col("step") - 1
+    standard_move = clamp(F.col("move") / F.col("usual"), -_MAX_STANDARD_MOVE, _MAX_STANDARD_MOVE)
     return (
         ticks.groupBy("market_id", "block")
-        .agg(trimmed_mean.alias("level"))
+        .agg(F.when(count > 2, trimmed_mean).otherwise(ratio(total, count)).alias("level"))
         .withColumn("step", quotient(F.col("block"), HOUR_MS))
         .withColumn("base", F.when(follows, F.lag("level").over(along_market)))
         .where(F.col("base").isNotNull())
         .withColumn("move", _relative_move(F.col("level"), F.col("base")))
         .withColumn("usual", F.median(F.nullif(F.abs("move"), F.lit(0.0))).over(market))
-        .withColumn("value", F.coalesce(clamp(F.col("move") / F.col("usual"), -_MAX_STANDARD_MOVE, _MAX_STANDARD_MOVE), F.lit(0.0)))
-        .select("market_id", "block", "step", "base", "usual", "value")
+        .select("market_id", "block", "step", "base", "usual", F.zeroifnull(standard_move).alias("value"))
     )
 
 
 def _expected_prices(ticks: DataFrame, min_correlation: float) -> DataFrame:
-    """Per market and hour, the last hour's price moved as the markets that it is related to have moved."""
+    """Per market and hour, the last hour's price moved as the other markets of its group have moved."""
     hours = materialize(_hourly_moves(ticks))
-    pairs = pair_correlations(hours.withColumn("series", F.lit(0)), min_shared=24)
-    roots = connected_components(pairs.where(F.round("correlation", 6) >= min_correlation), "market_a", "market_b")
-    members = hours.join(roots.withColumnRenamed("node", "market_id"), "market_id", "left").withColumn(
-        "group", F.coalesce("root", "market_id")
-    )
+    value, others = F.col("value"), F.col("others")
+
+    def whole(partition: WindowSpec) -> WindowSpec:
+        return partition.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
-    same_hour = Window.partitionBy("group", "step")
-    exact_value = F.col("value").cast("decimal(12,9)")
-    others = F.try_divide((F.sum(exact_value).over(same_hour) - exact_value).cast("double"), F.count("*").over(same_hour) - 1)
-    history = Window.partitionBy("market_id").orderBy("step").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    exposure = F.try_divide(F.sum(F.col("value") * F.col("others")).over(history), F.sum(F.col("others") ** 2).over(history))
+    same_hour = whole(Window.partitionBy("group_id", "step").orderBy("market_id"))
+    history = whole(Window.partitionBy("market_id").orderBy("step"))
+    mean_of_others = F.try_divide(F.sum(value).over(same_hour) - value, F.count("*").over(same_hour) - 1)
+    exposure = F.try_divide(F.sum(value * others).over(history), F.sum(others * others).over(history))
+    expected = F.col("base") + F.abs("base") * exposure * others * F.col("usual")
     return (
-        members.withColumn("others", others)
-        .where(F.col("others").isNotNull())
-        .select(
-            "market_id",
-            "block",
-            (F.col("base") + F.abs("base") * exposure * F.col("others") * F.col("usual")).alias("expected"),
-        )
+        with_group(hours, linked_markets(hours, min_correlation, _MIN_SHARED_HOURS))
+        .withColumn("others", mean_of_others)
+        .where(others.isNotNull())
+        .select("market_id", "block", expected.alias("expected"))
     )
 
 

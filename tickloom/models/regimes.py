@@ -49,7 +49,9 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
     return products
 
 
-def smooth_regimes(moves: np.ndarray, scales: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+def smooth_regimes(
+    moves: np.ndarray, scales: np.ndarray, transitions: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, float]:
     """Forward-backward pass: each hour's regime chances, the expected transitions and the log-likelihood."""
     exponents = -moves / scales[:, None] - np.log(2 * scales[:, None])
     emissions = np.exp(exponents - exponents.max(axis=0))

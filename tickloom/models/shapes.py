@@ -90,8 +90,10 @@ def _fit_centres(shapes: DataFrame, clusters: int, tolerance: float) -> np.ndarr
     raise RuntimeError(f"the clusters did not settle within {_MAX_PASSES} passes")
 
 
-def cluster_bar_shapes(ticks: DataFrame, clusters: int = 6, tolerance: float = 0.005, zone: str = NEW_YORK) -> DataFrame:
-    """Label each daily bar that has a range with its nearest centre, which is within ``tolerance`` of its cluster's mean."""
+def cluster_bar_shapes(
+    ticks: DataFrame, clusters: int = 6, tolerance: float = 0.005, zone: str = NEW_YORK
+) -> DataFrame:
+    """Label each daily bar that has a range with its nearest centre; a centre is within ``tolerance`` of its mean."""
     width = F.col("high") - F.col("low")
     shapes = materialize(
         daily_bars(priced(ticks), zone)

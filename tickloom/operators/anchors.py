@@ -99,11 +99,10 @@ def block_anchors(ticks: DataFrame, threshold: Fraction) -> DataFrame:
             )
 
     position = "market_id string, block int, seq bigint"
-    outlines = map_sorted_groups(
-        ticks.select(*_BLOCK, "seq", "cents"), _BLOCK, "seq", outline_blocks, f"{position}, cents bigint, leaves_at bigint"
-    )
+    outline = f"{position}, cents bigint, leaves_at bigint"
     return (
-        outlines.repartition("market_id")
+        map_sorted_groups(ticks.select(*_BLOCK, "seq", "cents"), _BLOCK, "seq", outline_blocks, outline)
+        .repartition("market_id")
         .sortWithinPartitions(*_BLOCK, "seq")
         .mapInArrow(hand_over, f"{position}, entry bigint, anchor bigint")
         .groupBy(*_BLOCK)

@@ -23,10 +23,11 @@ PERIOD_RETURN_RANKING_SQL = f"""
             CAST(c.close - p.close AS DOUBLE) / CAST(p.close AS DOUBLE) AS period_return
         FROM bars c JOIN bars p USING (market_id, period_type)
         WHERE c.period_date = p.period_date
-            + CASE period_type WHEN 'DAILY' THEN INTERVAL 1 DAY WHEN 'WEEKLY' THEN INTERVAL 7 DAY ELSE INTERVAL 1 MONTH END)
-    SELECT *, CAST(rank() OVER (PARTITION BY period_type, period_date ORDER BY round(period_return, 10) DESC) AS INTEGER)
-        AS return_rank
-    FROM returns"""
+            + CASE period_type WHEN 'DAILY' THEN INTERVAL 1 DAY WHEN 'WEEKLY' THEN INTERVAL 7 DAY
+              ELSE INTERVAL 1 MONTH END)
+    SELECT *, CAST(rank() OVER w AS INTEGER) AS return_rank
+    FROM returns
+    WINDOW w AS (PARTITION BY period_type, period_date ORDER BY round(period_return, 10) DESC)"""
 
 
 def bar_moving_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ BAR_TREND_INDICATORS_SQL = f"""
             CAST(CAST(close AS DECIMAL(19, 2)) - lag(close) OVER w AS DOUBLE) AS change
         FROM {sql.daily_bars(sql.PRICED_TICKS)} WINDOW w AS (PARTITION BY market_id ORDER BY period_date)),
     walk AS (
-        SELECT *, close::DOUBLE AS ema_12, close::DOUBLE AS ema_26, 0::DOUBLE AS gain, 0::DOUBLE AS loss FROM days WHERE n = 1
+        SELECT *, close::DOUBLE AS ema_12, close::DOUBLE AS ema_26, 0::DOUBLE AS gain, 0::DOUBLE AS loss
+        FROM days WHERE n = 1
         UNION ALL
         SELECT d.*, ema_12 + (d.close - ema_12) * 2 / 13, ema_26 + (d.close - ema_26) * 2 / 27,
             gain + (greatest(d.change, 0) - gain) / if(d.n = 2, 1, 14),
@@ -76,7 +78,8 @@ REALIZED_VOLATILITY_SQL = f"""
             CAST(last(price ORDER BY time_raw) AS DOUBLE) AS price
         FROM {sql.POSITIVE_TICKS} GROUP BY 1, 2, 3)
     SELECT market_id, local_date, count(value) AS return_count, sqrt(sum(value * value)) AS volatility
-    FROM (SELECT *, ln(price / lag(price) OVER (PARTITION BY market_id, local_date ORDER BY start_ms)) AS value FROM buckets)
+    FROM (SELECT *, ln(price / lag(price) OVER (PARTITION BY market_id, local_date ORDER BY start_ms)) AS value
+          FROM buckets)
     GROUP BY 1, 2
     HAVING return_count > 0"""
 
@@ -90,7 +93,8 @@ MAX_DRAWDOWN_SQL = f"""
     WITH troughs AS (
         SELECT market_id, peak_price, time_raw AS trough_time_raw, price AS trough_price,
             CAST(peak_price - price AS DOUBLE) / CAST(peak_price AS DOUBLE) AS drawdown
-        FROM (SELECT *, max(price) OVER (PARTITION BY market_id ORDER BY time_raw) AS peak_price FROM {sql.POSITIVE_TICKS})
+        FROM (SELECT *, max(price) OVER (PARTITION BY market_id ORDER BY time_raw) AS peak_price
+              FROM {sql.POSITIVE_TICKS})
         QUALIFY 1 = row_number() OVER (PARTITION BY market_id ORDER BY
             (price::DECIMAL(22, 2) * 100)::HUGEINT * {10**20} // (peak_price::DECIMAL(22, 2) * 100)::HUGEINT, time_raw))
     SELECT market_id, min(time_raw) AS peak_time_raw, peak_price, trough_time_raw, trough_price, drawdown,

@@ -102,7 +102,8 @@ def ohlc_for_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 OHLC_FOR_RANGES_SQL = f"""
     SELECT range_id, count(time_raw) AS ticks, {sql.ohlc("time_raw")}
-    FROM time_ranges r LEFT JOIN local_ticks t ON t.market_id = r.market_id AND time_raw >= start_ms AND time_raw < end_ms
+    FROM time_ranges r
+    LEFT JOIN local_ticks t ON t.market_id = r.market_id AND time_raw >= start_ms AND time_raw < end_ms
     GROUP BY range_id"""
 
 

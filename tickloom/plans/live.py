@@ -108,7 +108,8 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FEED_SESSIONS_SQL = """
-    WITH arrivals AS (SELECT market_id, epoch_ms(received_at) AS arrival_ms, count(*) AS frames FROM feed_frames GROUP BY 1, 2),
+    WITH arrivals AS (
+        SELECT market_id, epoch_ms(received_at) AS arrival_ms, count(*) AS frames FROM feed_frames GROUP BY 1, 2),
     pauses AS (
         SELECT *, arrival_ms - lag(arrival_ms) OVER (PARTITION BY market_id ORDER BY arrival_ms) AS pause FROM arrivals)
     SELECT market_id, min(arrival_ms) AS first_ms, max(arrival_ms) AS last_ms, CAST(sum(frames) AS BIGINT) AS frames
@@ -149,6 +150,7 @@ STREAM_CROSS_RATE_SQL = f"""
         SELECT market_id, {sql.floor_to("time_raw", 60000)} AS start_ms, last(price ORDER BY time_raw) AS price
         FROM (SELECT * FROM {sql.FEED_TICKS} WHERE price > 0 AND abs(arrival_ms - time_raw) <= 60000 {sql.FIRST_OF_KEY})
         GROUP BY 1, 2)
-    SELECT c.market_id, start_ms, c.price, l.price AS lead_price, CAST(c.price AS DOUBLE) / CAST(l.price AS DOUBLE) AS rate
+    SELECT c.market_id, start_ms, c.price, l.price AS lead_price,
+        CAST(c.price AS DOUBLE) / CAST(l.price AS DOUBLE) AS rate
     FROM closes c JOIN closes l USING (start_ms)
     WHERE l.market_id = '{LEAD_MARKET}' AND c.market_id <> l.market_id"""

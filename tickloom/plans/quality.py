@@ -19,7 +19,8 @@ def sync_transfer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SYNC_TRANSFER_COUNTS_SQL = f"""
     WITH fetched AS (
-        SELECT r.*, l.time_raw IS NULL AND request_id = min(request_id) OVER (PARTITION BY market_id, time_raw) AS is_new
+        SELECT r.*,
+            l.time_raw IS NULL AND request_id = min(request_id) OVER (PARTITION BY market_id, time_raw) AS is_new
         FROM {sql.REQUESTED_TICKS} r LEFT JOIN local_ticks l USING (market_id, time_raw)),
     lines AS (SELECT request_id, unnest((SELECT list(market_id) FROM markets)) AS market_id FROM sync_requests)
     SELECT request_id, market_id, request_id IN (SELECT request_id FROM {sql.VALID_REQUEST_RANGES}) AS valid,
@@ -101,7 +102,8 @@ def daily_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 DAILY_COVERAGE_SQL = f"""
     WITH ticks AS (SELECT *, {sql.LOCAL_DATE} AS local_date FROM local_ticks),
     days AS (
-        SELECT market_id, CAST(unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY)) AS DATE) AS local_date
+        SELECT market_id,
+            CAST(unnest(generate_series(min(local_date), max(local_date), INTERVAL 1 DAY)) AS DATE) AS local_date
         FROM ticks GROUP BY market_id)
     SELECT market_id, local_date,
         CAST((epoch(timezone('America/New_York', CAST(local_date + 1 AS TIMESTAMP)))
@@ -121,7 +123,8 @@ PRICE_SPIKES_SQL = f"""
     SELECT *, list_sort(list(price) OVER w)[3] AS local_median
     FROM {sql.PRICED_TICKS}
     WINDOW w AS (PARTITION BY market_id ORDER BY time_raw ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING)
-    QUALIFY count(*) OVER w = 5 AND abs(CAST(price AS DECIMAL(24, 2)) - local_median) * 20 > greatest(0.20, abs(local_median))"""
+    QUALIFY count(*) OVER w = 5
+        AND abs(CAST(price AS DECIMAL(24, 2)) - local_median) * 20 > greatest(0.20, abs(local_median))"""
 
 
 def frozen_price_runs(spark: SparkSession, data_dir: str) -> DataFrame:

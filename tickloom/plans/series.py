@@ -79,13 +79,14 @@ def chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 CHART_DOWNSAMPLE_SQL = f"""
     SELECT * FROM (
         SELECT market_id, time_raw,
-            CAST((time_raw - min(time_raw) OVER m) * 1000 // (max(time_raw) OVER m - min(time_raw) OVER m + 1) AS INTEGER)
-                AS pixel,
+            CAST((time_raw - min(time_raw) OVER m) * 1000
+                 // (max(time_raw) OVER m - min(time_raw) OVER m + 1) AS INTEGER) AS pixel,
             price
         FROM {sql.PRICED_TICKS} WINDOW m AS (PARTITION BY market_id))
     WINDOW p AS (PARTITION BY market_id, pixel)
-    QUALIFY 1 IN (row_number() OVER (p ORDER BY time_raw), row_number() OVER (p ORDER BY time_raw DESC),
-                  row_number() OVER (p ORDER BY price, time_raw), row_number() OVER (p ORDER BY price DESC, time_raw))"""
+    QUALIFY 1 IN (
+        row_number() OVER (p ORDER BY time_raw), row_number() OVER (p ORDER BY time_raw DESC),
+        row_number() OVER (p ORDER BY price, time_raw), row_number() OVER (p ORDER BY price DESC, time_raw))"""
 
 
 def tick_decayed_average(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def price_range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_RANGE_BARS_SQL = f"""
     WITH RECURSIVE ticks AS MATERIALIZED (
-        SELECT *, {sql.LOCAL_DATE} AS local_date, row_number() OVER (PARTITION BY market_id, local_date ORDER BY time_raw) AS n
+        SELECT *, {sql.LOCAL_DATE} AS local_date,
+            row_number() OVER (PARTITION BY market_id, local_date ORDER BY time_raw) AS n
         FROM {sql.POSITIVE_TICKS}),
     walk AS (
         SELECT *, CAST(1 AS BIGINT) AS bar_no, price AS bar_open, price AS top, price AS bottom, false AS done

@@ -123,10 +123,12 @@ HISTORY_BARS = rf"""(
             [regexp_replace(field, '^"(.*)"$', '\1') FOR field IN string_split(line, ',')] AS fields
         FROM bar_history_lines WHERE file_name IN ('daily.csv', 'weekly.csv', 'monthly.csv')),
     typed AS (
-        SELECT *, if(regexp_full_match(fields[1], '\d{{4}}-\d\d-\d\d'), try_cast(fields[1] AS DATE), NULL) AS period_date,
+        SELECT *,
+            if(regexp_full_match(fields[1], '\d{{4}}-\d\d-\d\d'), try_cast(fields[1] AS DATE), NULL) AS period_date,
             [{number("field", "DECIMAL(18, 2)")} FOR field IN fields] AS prices
         FROM split WHERE len(fields) = 5)
-    SELECT market_id, period_date, period_type, prices[2] AS open, prices[3] AS high, prices[4] AS low, prices[5] AS close
+    SELECT market_id, period_date, period_type,
+        prices[2] AS open, prices[3] AS high, prices[4] AS low, prices[5] AS close
     FROM typed
     WHERE period_date IS NOT NULL AND list_bool_and([fields[i] = '' OR prices[i] IS NOT NULL FOR i IN [2, 3, 4, 5]])
     QUALIFY row_number() OVER (PARTITION BY market_id, period_date, period_type ORDER BY line_no) = 1)"""

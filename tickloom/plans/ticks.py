@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators.days import review_requests, selected_spans
 from tickloom.operators.ranges import prices_as_of, ticks_in_ranges
-from tickloom.operators.ticks import absent_from, in_time_order, inventory, key_problems, normalize_archive, with_local_time
+from tickloom.operators.ticks import (
+    absent_from,
+    in_time_order,
+    inventory,
+    key_problems,
+    normalize_archive,
+    with_local_time,
+)
 from tickloom.plans import sql_parts as sql
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.dataset import Dataset

@@ -17,7 +17,7 @@ LINE_COLUMNS = ["market_id", "file_name", "line_no", "line"]
 _FIELDS = "date string, open string, high string, low string, close string"
 _FIELD = r'("[^",\r\n]*"|[^",\r\n]*)'
 _FIVE_FIELDS = rf"\A{_FIELD}(,{_FIELD}){{4}}\z"
-_HEADER_OR_BLANK = r'\A﻿?("?date"?,"?open"?,"?high"?,"?low"?,"?close"?|\s*)\z'
+_HEADER_OR_BLANK = r'\A\uFEFF?("?date"?,"?open"?,"?high"?,"?low"?,"?close"?|\s*)\z'
 _DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 

@@ -64,7 +64,7 @@ class Collector:
             return load_archives(self.ticks, self.markets, archive_root).outcomes
         except Exception:
             log.exception("the history import failed as a whole; starting the feed without it")
-            return [LoadOutcome(market.market_id, FAILED if market.parquet_file else SKIPPED) for market in self.markets]
+        return [LoadOutcome(market.market_id, FAILED if market.parquet_file else SKIPPED) for market in self.markets]
 
     def _report(self, outcomes: Sequence[LoadOutcome], before_feed: DataFrame) -> DataFrame:
         imports = settings_frame(
@@ -72,7 +72,8 @@ class Collector:
             [(outcome.market_id, outcome.status, outcome.rows) for outcome in outcomes],
             "market_id string, import_status string, imported bigint",
         )
-        stored = self.ticks.read().groupBy("market_id").agg(F.count("*").alias("ticks"), F.max("time_raw").alias("last"))
+        ticks = self.ticks.read()
+        stored = ticks.groupBy("market_id").agg(F.count("*").alias("ticks"), F.max("time_raw").alias("last"))
         counts = count_per_market(before_feed=before_feed, bars=self.bars.read())
         return (
             imports.join(stored, "market_id", "left")

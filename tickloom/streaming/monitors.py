@@ -58,7 +58,8 @@ class FeedSessions(FeedJob):
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, folder)
         self.max_pause_ms = max_pause_ms
-        self.output = Table(spark, f"{folder}/output", "market_id string, first_ms bigint, last_ms bigint, frames bigint")
+        schema = "market_id string, first_ms bigint, last_ms bigint, frames bigint"
+        self.output = Table(spark, f"{folder}/output", schema)
 
     def transform(self, frames: DataFrame) -> DataFrame:
         return frames.select("market_id", F.unix_millis("received_at").alias("arrival_ms"))
