@@ -197,7 +197,7 @@ def test_planted_regimes_are_recovered_despite_bad_prints(spark):
     rng = np.random.default_rng(5)
     turbulent = np.repeat(rng.random(20) < 0.35, 100)
     prices = 50_000 * np.exp(np.cumsum(rng.normal(size=len(turbulent)) * np.where(turbulent, 0.012, 0.003)))
-    prices[::400] *= 10
+    prices[20::40] *= 10
     rows = [("A", START + hour * HOUR_MS, price) for hour, price in enumerate(prices)]
     labels = rows_of(label_regimes(make_ticks(spark, rows)), "start_ms", "regime")
     assert np.mean([regime == "turbulent" for _, regime in labels] == turbulent[1:]) > 0.95
@@ -232,6 +232,15 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert list(worst("D", "missing_score")[["time_raw", "main_signal"]]) == [times[700], "missing"]
 
 
+def test_bad_prints_stand_out_even_where_they_are_common(spark):
+    rng = np.random.default_rng(2)
+    prices = {market: 1000 * np.exp(np.cumsum(rng.normal(scale=0.002, size=2000))) for market in ("clean", "faulty")}
+    prices["faulty"][10::40] /= 10
+    rows = [(market, step * MINUTE_MS, price) for market in prices for step, price in enumerate(prices[market])]
+    worst = score_ticks(make_ticks(spark, rows)).orderBy(F.desc("anomaly_score")).limit(50)
+    assert rows_of(worst, "market_id", "time_raw") == [("faulty", step * MINUTE_MS) for step in range(10, 2000, 40)]
+
+
 def test_open_ended_models_cope_with_awkward_ticks(spark, awkward_folder):
     scores = learning.tick_anomaly_scores(spark, awkward_folder)
     assert tick_rows(scores) == tick_rows(Dataset(spark, awkward_folder)["local_ticks"])

@@ -5,6 +5,8 @@ as a histogram, and a tick scores the surprise of its values: minus the logarith
 the market's ticks that are at least as extreme. No threshold has to suit all markets.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ from tickloom.schemas import TICK_COLUMNS
 # that related markets suggest. missing: there is no price.
 SIGNALS = ("jump", "reversal", "silence", "haste", "disagreement", "missing")
 
+# Genuine price moves thin out with the cube of their size (Gopikrishnan et al., 1998). Beyond the bulk
+# of a market's moves that law sets the least surprise, so a fault stands out even where it is frequent.
+_PRICE_SIGNALS = ("jump", "reversal", "disagreement")
+_TAIL_EXPONENT = 3
+_TAIL_SHARE = 0.1
+
 _BINS = 128
 _BINS_PER_DOUBLING = 2
 _MAX_STANDARD_MOVE = 4.0
@@ -116,7 +124,21 @@ def _learn_surprises(binned: DataFrame) -> DataFrame:
         .count()
     )
     signal = Window.partitionBy("market_id", "signal")
-    surprise = F.log(F.sum("count").over(signal) / F.sum("count").over(signal.orderBy(F.desc("bin"))))
+    tails = counts.repartition("market_id").withColumns(
+        {
+            "all": F.sum("count").over(signal),
+            "above_zero": F.sum(F.when(F.col("bin") > 0, F.col("count"))).over(signal),
+            "as_extreme": F.sum("count").over(signal.orderBy(F.desc("bin"))),
+        }
+    )
+    observed = F.log(F.col("all") / F.col("as_extreme"))
+
+    def at_end_of_bulk(value: Column) -> Column:
+        return F.max(F.when(F.col("as_extreme") >= _TAIL_SHARE * F.col("above_zero"), value)).over(signal)
+
+    doublings = (F.col("bin") - at_end_of_bulk(F.col("bin"))) / _BINS_PER_DOUBLING
+    by_law = at_end_of_bulk(observed) + doublings * (_TAIL_EXPONENT * math.log(2))
+    surprise = F.greatest(observed, F.when(F.col("signal").isin(*_PRICE_SIGNALS) & (doublings > 0), by_law))
     by_bin = (
         F.map_from_entries(F.collect_list(F.when(F.col("signal") == name, F.struct("bin", "surprise")))).alias(name)
         for name in SIGNALS
@@ -126,8 +148,7 @@ def _learn_surprises(binned: DataFrame) -> DataFrame:
         return F.transform(F.sequence(F.lit(0), F.lit(_BINS - 1)), lambda index: F.try_element_at(name, index))
 
     return (
-        counts.repartition("market_id")
-        .withColumn("surprise", surprise)
+        tails.withColumn("surprise", surprise)
         .groupBy("market_id")
         .agg(*by_bin)
         .select("market_id", *(as_array(name).alias(f"{name}_surprises") for name in SIGNALS))

@@ -16,9 +16,11 @@ from tickloom.functions.clock import HOUR_MS
 _MAX_ITERATIONS = 100
 _TOLERANCE = 1e-5
 
-# Imagined transitions that favour regimes of a day or more, and the share of the largest moves
-# that is capped. Both keep a few bad prints from becoming a regime of their own.
+# Imagined transitions that favour regimes of a day or more.
 _PRIOR_TRANSITIONS = np.array([[48.0, 1.0], [1.0, 48.0]])
+
+# A move of so many median moves that the next hour takes back is a bad print.
+_BAD_PRINT_MEDIANS = 10
 _CAPPED_SHARE = 0.01
 
 # The calm scale is kept above this share of the mean move, as many returns may be exactly zero.
@@ -69,11 +71,20 @@ def smooth_regimes(
     return np.column_stack([flows.sum(axis=1), forward[:, -1]]), flows.sum(axis=-1), likelihood
 
 
+def _genuine_moves(returns: np.ndarray) -> np.ndarray:
+    """The sizes of the returns, with bad prints netted out and the largest capped, lest they become a regime."""
+    moves = np.abs(returns)
+    if not moves.any():
+        return moves
+    net, lesser = np.abs(returns[:-1] + returns[1:]), np.minimum(moves[:-1], moves[1:])
+    bad_prints = np.flatnonzero((lesser > _BAD_PRINT_MEDIANS * np.median(moves[moves > 0])) & (net < lesser / 2))
+    moves[bad_prints] = moves[bad_prints + 1] = net[bad_prints] / np.sqrt(2)
+    return np.minimum(moves, np.quantile(moves[moves > 0], 1 - _CAPPED_SHARE)) if moves.any() else moves
+
+
 def fit_regimes(returns: np.ndarray) -> RegimeFit:
     """Fit by Baum-Welch. A series that two regimes explain no better than one, by BIC, is calm throughout."""
-    moves = np.abs(returns)
-    if moves.any():
-        moves = np.minimum(moves, np.quantile(moves[moves > 0], 1 - _CAPPED_SHARE))
+    moves = _genuine_moves(returns)
     mean = moves.mean()
     single = RegimeFit(np.zeros(len(moves)), np.array([mean, np.nan]), np.full(2, np.nan))
     if mean == 0 or len(moves) < 2:

@@ -91,8 +91,8 @@ class Footprint(TimeSpans):
         return Footprint(whole_minutes.spans, minutes)
 
     def keep(self, rows: DataFrame, time: str = "time_raw") -> DataFrame:
-        touched = rows.withColumn("minute", _minute(time)).join(self.minutes, self.minutes.columns, "left_semi")
-        return touched.select(*rows.columns)
+        # A semi join would be pushed into every scan of a union, and the minutes computed for each.
+        return rows.withColumn("minute", _minute(time)).join(self.minutes, self.minutes.columns).select(*rows.columns)
 
 
 def _minute(time: str) -> Column:
