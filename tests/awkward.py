@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tests.support import at, instant
-from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
+from tickloom.functions.clock import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from tickloom.plans.workspace import LEAD_MARKET
 from tickloom.sources.dataset import TABLE_SCHEMAS
 
@@ -183,5 +183,22 @@ def write_awkward_folder(folder: Path) -> str:
     return _write(folder, awkward_tables())
 
 
+def write_extreme_folder(folder: Path) -> str:
+    """The awkward tables plus times at and near both ends of the bigint range, where arithmetic overflows."""
+    tables = awkward_tables()
+    times = [EARLIEST_MS, EARLIEST_MS + 1, EARLIEST_MS + DAY_MS, -(10**17), 10**15, LATEST_MS - 1, LATEST_MS]
+    prices = [Decimal(cents).scaleb(-2) for cents in (MAX_CENTS, 1, 1, -MAX_CENTS, 1, MAX_CENTS, 1)]
+    ticks = [(market, time, price) for market in (LEAD_MARKET, "spread", "far") for time, price in zip(times, prices)]
+    ticks += [("both ends", EARLIEST_MS, Decimal(1)), ("both ends", LATEST_MS, Decimal(1))]
+    tables["local_ticks"] += ticks
+    tables["remote_ticks"] += [(market, time - (time > 0) + (time < 0), price) for market, time, price in ticks]
+    tables["archive_ticks"] += [(market, time, 1.0, None) for market, time, _ in ticks]
+    for number, (market, time, price) in enumerate(reversed(ticks)):
+        frame = json.dumps({"type": "value", "id": market, "value": str(price), "time": time})
+        tables["feed_frames"].append((LATEST_MS - len(ticks) + 1 + number, market, instant(0), frame))
+        tables["time_ranges"].append((-1 - number, market, time, LATEST_MS))
+    return _write(folder, tables)
+
+
 def write_empty_folder(folder: Path) -> str:
     return _write(folder, {})

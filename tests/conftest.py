@@ -3,9 +3,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_folder, write_empty_folder
-from tests.support import setting
-from tickloom.runtime import build_session
+from tests.awkward import write_awkward_folder, write_empty_folder, write_extreme_folder
+from tickloom.runtime import build_session, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +28,11 @@ def awkward_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def extreme_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_extreme_folder(tmp_path_factory.mktemp("extreme"))
+
+
 @pytest.fixture(scope="session")
 def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_empty_folder(tmp_path_factory.mktemp("empty"))
@@ -37,5 +41,5 @@ def empty_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory)
 @pytest.fixture
 def tiny_arrow_batches(spark: SparkSession) -> Iterator[None]:
     """Make every group of a Python kernel straddle several batches."""
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield

@@ -1,7 +1,8 @@
 import pytest
 
-from tests.support import bar, make_bars, rows_of, setting, stopped_at
+from tests.support import bar, make_bars, rows_of, stopped_at
 from tickloom.jobs.history import import_history, rejected_lines_table
+from tickloom.runtime import session_settings
 from tickloom.sources.history import read_history_lines
 from tickloom.sources.stores import BarTable
 
@@ -30,7 +31,7 @@ def folder(tmp_path) -> str:
 
 
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, folder):
-    with setting(spark, "spark.sql.files.maxPartitionBytes", "40"):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "40"}):
         lines = rows_of(read_history_lines(spark, folder).where("file_name = 'daily.csv'"), "line_no", "line")
     assert lines[1:] == list(enumerate(DAILY_LINES, start=1))[1:]
 

@@ -1,4 +1,4 @@
-"""Every plan that SQL can express gives the same rows as that SQL does in DuckDB."""
+"""Every plan gives the rows of its SQL in DuckDB, gives none on empty tables, and survives extreme times."""
 
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -10,18 +10,25 @@ from tickloom.plans.catalog import PLANS, expected_sql
 
 CASES = [
     *((tables, name) for tables in ("sample", "awkward") for name in PLANS if expected_sql(name)),
-    *(("empty", name) for name in PLANS),
+    *((tables, name) for tables in ("empty", "extreme") for name in PLANS),
 ]
 
 
 @pytest.fixture(scope="module")
-def check(spark, awkward_folder, empty_folder) -> Callable[[str, str], None]:
-    folders = {"sample": data_folder("sf0.001"), "awkward": awkward_folder, "empty": empty_folder}
+def check(spark, awkward_folder, empty_folder, extreme_folder) -> Callable[[str, str], None]:
+    folders = {
+        "sample": data_folder("sf0.001"),
+        "awkward": awkward_folder,
+        "empty": empty_folder,
+        "extreme": extreme_folder,
+    }
 
     def run(tables: str, name: str) -> None:
         result = PLANS[name](spark, folders[tables])
         if tables == "empty":
             assert result.collect() == []
+        elif tables == "extreme":
+            result.collect()
         else:
             assert_matches_sql(result, expected_sql(name), folders[tables])
 

@@ -40,8 +40,8 @@ def test_ticks_are_only_shuffled_by_time_block_and_stay_in_the_jvm(spark, name):
     plan = plan_of(spark, name)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|SinglePartition", plan)
     for above_a_scan in plan.split("local_ticks")[:-1]:
-        first_shuffle = above_a_scan.rsplit("Exchange", 1)[1]
-        assert "partial_" in first_shuffle or re.match(r" hashpartitioning\([^)]*(block|cell)#", first_shuffle)
+        _, shuffled, first_shuffle = above_a_scan.rpartition("- Exchange")
+        assert not shuffled or "partial_" in first_shuffle or re.match(r" hashpartitioning\([^)]*block#", first_shuffle)
 
 
 def test_selected_days_reach_the_scan(spark):

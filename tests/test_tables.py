@@ -5,11 +5,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, grouped, make_ticks, physical_plan, rows_of, setting, stopped_at, table_rows, tick_rows
+from tests.support import at, grouped, make_ticks, physical_plan, rows_of, stopped_at, table_rows, tick_rows
 from tickloom.functions.clock import DAY_MS, EARLIEST_MS, HOUR_MS, LATEST_MS, MINUTE_MS
 from tickloom.jobs.compact import compact
 from tickloom.operators.spans import Footprint, TimeSpans
-from tickloom.runtime import broadcast_if_small, shared_folder
+from tickloom.runtime import broadcast_if_small, session_settings, shared_folder
 from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources import table as table_module
 from tickloom.sources.stores import TickTable
@@ -146,7 +146,7 @@ def test_unused_folders_are_all_but_the_current_files(fragmented):
 
 def test_only_a_side_that_is_counted_to_be_small_is_broadcast(spark):
     sides = [broadcast_if_small(spark.range(size), max_rows=10) for size in (10, 11)]
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plans = [physical_plan(spark.range(50).join(side, "id")) for side in sides]
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE_MS, NEW_YORK, local_date, previous_period_start
 from tickloom.functions.numbers import log_return, quotient, ratio, to_cents
 from tickloom.operators.bars import calendar_bars, daily_bars, fixed_width_bars
-from tickloom.operators.series import in_blocks, running
+from tickloom.operators.series import BLOCK_KEY, before_current, in_blocks, up_to_current
 from tickloom.operators.ticks import positive
 from tickloom.runtime import broadcast_if_small
 
+# Floating point only picks contenders, with room for its own error; they are then compared exactly.
+_SLACK = 1 + 1e-12
+
 
 def _returns_between_adjacent(closes: DataFrame) -> DataFrame:
     along_market = Window.partitionBy("market_id").orderBy("step")
@@ -65,17 +68,38 @@ def _exact_share(part: str, whole: str) -> Column:
     return F.array(quotient(scaled, divisor), quotient((scaled % divisor).cast("decimal(18,0)") * scale, divisor))
 
 
+def _contending_blocks(ticks: DataFrame) -> DataFrame:
+    """The blocks that may hold their market's deepest fall, each with the ``earlier_peak`` before it.
+
+    A block's low has fallen at least from the earlier peak, and at most from the block's own high.
+    """
+    market = Window.partitionBy("market_id")
+    surely_reached = F.min(ratio("low", "earlier_peak")).over(market)
+    return (
+        ticks.groupBy(*BLOCK_KEY)
+        .agg(F.max("price").alias("high"), F.min("price").alias("low"))
+        .withColumn("earlier_peak", F.max("high").over(before_current(market.orderBy("block"))))
+        .withColumn("share_to_beat", F.least(surely_reached, F.lit(1.0)))
+        .where(ratio("low", F.greatest("high", "earlier_peak")) <= F.col("share_to_beat") * _SLACK)
+        .select(*BLOCK_KEY, "earlier_peak")
+    )
+
+
 def deepest_drawdowns(ticks: DataFrame) -> DataFrame:
-    """Each market's deepest fall from an earlier peak, and the first later tick back at that peak."""
-    ticks = positive(ticks)
-    peaked = running(in_blocks(ticks).withColumn("peak_price", F.col("price")), {"peak_price": F.max("peak_price")})
+    """Each market's deepest fall from an earlier peak, and the first later tick back at that peak.
 
-    # Floating point picks each block's contenders; only these are compared exactly.
+    Hourly highs and lows rule out all but a few hours, so only their ticks are put in order.
+    """
+    ticks = in_blocks(positive(ticks))
+    block = Window.partitionBy(*BLOCK_KEY)
+    block_peak = F.max("price").over(up_to_current(block.orderBy("time_raw")))
     share = ratio("price", "peak_price")
     contenders = (
-        peaked.withColumn("least_share", F.min(share).over(Window.partitionBy("market_id", "block")))
-        .where(share <= F.col("least_share") * (1 + 1e-12))
-        .groupBy("market_id", "block", "peak_price", F.col("price").alias("trough_price"))
+        ticks.join(broadcast_if_small(_contending_blocks(ticks)), BLOCK_KEY)
+        .withColumn("peak_price", F.greatest("earlier_peak", block_peak))
+        .withColumn("least_share", F.min(share).over(block))
+        .where(share <= F.col("least_share") * _SLACK)
+        .groupBy(*BLOCK_KEY, "peak_price", F.col("price").alias("trough_price"))
         .agg(F.min("time_raw").alias("trough_time_raw"))
     )
     depth = F.struct(_exact_share("trough_price", "peak_price"), "trough_time_raw", "trough_price", "peak_price")

@@ -7,11 +7,32 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tickloom.operators.groups import map_sorted_groups
-from tickloom.operators.series import in_blocks, up_to_current
+from tickloom.operators.series import BLOCK_KEY, in_blocks, up_to_current
 from tickloom.operators.ticks import priced
 from tickloom.schemas import TICK_COLUMNS, TICK_KEY
 
 
+def _heads_and_tails(ticks: DataFrame, window_ms: int) -> DataFrame:
+    """Each tick twice: in its own ``cell`` as a head, and in the next cell as a tail.
+
+    Cells are shuffled in blocks and the rows doubled afterwards, so only a block's last cell travels twice.
+    """
+    block_ms = window_ms * max(1, HOUR_MS // window_ms)
+    cell = floor_to("time_raw", window_ms)
+    next_cell = F.try_add(cell, F.lit(window_ms))
+    blocks = F.array_distinct(F.array(floor_to(cell, block_ms), floor_to(next_cell, block_ms)))
+    roles = F.array(
+        F.struct(cell.alias("cell"), F.lit(True).alias("is_head")),
+        F.struct(next_cell.alias("cell"), F.lit(False).alias("is_head")),
+    )
+    return (
+        ticks.select(*TICK_COLUMNS, F.explode(blocks).alias("block"))
+        .repartition(*BLOCK_KEY)
+        .select("*", F.pmod("time_raw", F.lit(window_ms)).alias("offset"), F.inline(roles))
+        .where(floor_to("cell", block_ms).eqNullSafe(F.col("block")))
+    )
+
+
 def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     """Count, mean, high and low of the prices in the ``window_ms`` up to and including each tick.
 
@@ -19,24 +40,19 @@ def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     is cut into cells of the window's width. A window is then the head of its tick's cell plus
     the tail of the cell before, and both are plain running aggregates.
     """
-    cell = floor_to("time_raw", window_ms)
-    roles = F.array(
-        F.struct(cell.alias("cell"), F.lit(True).alias("is_head")),
-        F.struct(F.try_add(cell, F.lit(window_ms)).alias("cell"), F.lit(False).alias("is_head")),
-    )
-    rows = ticks.select(*TICK_COLUMNS, F.inline(roles)).withColumn("offset", F.pmod("time_raw", F.lit(window_ms)))
 
     def totals(part: str, member: Column, order: WindowSpec) -> dict[str, Column]:
         price = F.when(member, F.col("price"))
         aggregates = {"count": F.count(price), "sum": F.sum(price), "high": F.max(price), "low": F.min(price)}
         return {f"{part}_{name}": value.over(up_to_current(order)) for name, value in aggregates.items()}
 
-    in_cell = Window.partitionBy("market_id", "cell")
+    in_cell = Window.partitionBy("cell", *BLOCK_KEY)
     is_head = F.col("is_head")
     count = F.col("head_count") + F.col("tail_count")
     total = F.zeroifnull("head_sum") + F.zeroifnull("tail_sum")
     return (
-        rows.withColumns(totals("tail", ~is_head, in_cell.orderBy(F.desc("offset"), F.desc("is_head"))))
+        _heads_and_tails(ticks, window_ms)
+        .withColumns(totals("tail", ~is_head, in_cell.orderBy(F.desc("offset"), F.desc("is_head"))))
         .where(is_head)
         .withColumns(totals("head", is_head, in_cell.orderBy("offset")))
         .select(
@@ -57,20 +73,21 @@ def decayed_average(ticks: DataFrame, half_life_ms: int = HOUR_MS) -> DataFrame:
     is then carried along the market. A constant price thus gives exactly that price.
     """
     block_ms = min(HOUR_MS, 16 * half_life_ms)
-    block = ["market_id", "block"]
-    in_block = Window.partitionBy(*block).orderBy("time_raw")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("time_raw")
 
     def growth(time: Column) -> Column:
         return F.exp((time - F.col("block")) * (np.log(2) / half_life_ms))
 
     change = (F.col("price") - F.lag("price").over(in_block)) * growth(F.lag("time_raw").over(in_block))
+    # The join at the end implies non-null keys. Saying so here lets both uses of the rows share one shuffle.
     rows = (
         in_blocks(priced(ticks), block_ms=block_ms)
+        .where(F.col("market_id").isNotNull() & F.col("time_raw").isNotNull() & F.col("block").isNotNull())
         .withColumn("price", F.col("price").cast("double"))
         .withColumn("change", F.coalesce(change, F.lit(0.0)))
         .withColumn("changes", F.sum("change").over(up_to_current(in_block)))
     )
-    summaries = rows.groupBy(*block).agg(
+    summaries = rows.groupBy(*BLOCK_KEY).agg(
         F.min_by("price", "time_raw").alias("first_price"),
         F.max_by("price", "time_raw").alias("last_price"),
         F.max_by("changes", "time_raw").alias("changes"),
@@ -85,9 +102,9 @@ def decayed_average(ticks: DataFrame, half_life_ms: int = HOUR_MS) -> DataFrame:
         carried = [0.0]
         for amount, factor in zip(handed_on.tolist(), decay.tolist()):
             carried.append((carried[-1] + amount) * factor)
-        return blocks.select(block).append_column("earlier_changes", [carried])
+        return blocks.select(BLOCK_KEY).append_column("earlier_changes", [carried])
 
     schema = "market_id string, block bigint, earlier_changes double"
     carried = map_sorted_groups(summaries, ["market_id"], "block", carry, schema)
     lag = (F.col("earlier_changes") + F.col("changes")) / growth(F.col("time_raw"))
-    return rows.join(carried, block).select(*TICK_KEY, (F.col("price") - lag).alias("decayed_average"))
+    return rows.join(carried, BLOCK_KEY).select(*TICK_KEY, (F.col("price") - lag).alias("decayed_average"))

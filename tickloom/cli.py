@@ -30,7 +30,7 @@ from tickloom.sources.feed import read_frames
 from tickloom.sources.history import read_history_lines
 from tickloom.sources.markets import Market, market_settings
 from tickloom.sources.stores import BarTable, ParquetTicks, TickSource, TickStore, TickTable, read_once
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, WriteConflict
 from tickloom.sql import register_bars
 from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.collector import Collector
@@ -268,7 +268,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, RestoreError) as error:
+    except (ValueError, RestoreError, WriteConflict) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -33,9 +33,10 @@ _OFFSET_SLOTS = 4096
 
 
 def floor_to(time: Column | str, width_ms: int) -> Column:
-    """The greatest multiple of ``width_ms`` at or before ``time``, also before 1970."""
+    """The greatest multiple of ``width_ms`` at or before ``time``, or the least bigint if there is none."""
     time = as_column(time)
-    return F.try_subtract(time, F.pmod(time, F.lit(width_ms)))
+    least_multiple = EARLIEST_MS + -EARLIEST_MS % width_ms
+    return F.when(time < least_multiple, EARLIEST_MS).otherwise(time - F.pmod(time, F.lit(width_ms)))
 
 
 def ceil_to(time: Column | str, width_ms: int) -> Column:

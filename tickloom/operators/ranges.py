@@ -4,13 +4,13 @@ A range has ``range_id``, ``market_id``, ``start_ms`` (included) and ``end_ms``
 operator here pairs a tick with each range that holds it, so overlap costs nothing extra.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.ohlc import ohlc_of_bars, ohlc_of_ticks
-from tickloom.operators.series import in_blocks, running
+from tickloom.operators.series import BLOCK_KEY, before_current, in_blocks, running, up_to_current
 from tickloom.operators.ticks import priced
-from tickloom.runtime import materialize
+from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import BAR_PRICES, TICK_COLUMNS, TICK_KEY
 
 
@@ -28,16 +28,33 @@ def _bounds(ranges: DataFrame) -> DataFrame:
 
 
 def _sweep(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Interleave ticks and bounds, a bound first on a tie, and add up the ``step`` so far."""
-    rows = bounds.withColumn("is_tick", F.lit(False)).unionByName(
-        ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick")), allowMissingColumns=True
+    """The ticks and bounds at which the sum of ``step`` so far, a bound first on a tie, is above zero.
+
+    That sum is constant in a block without bounds, so only blocks with bounds are shuffled and sorted.
+    """
+    ticks = in_blocks(ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick")))
+    bounds = in_blocks(bounds.withColumn("is_tick", F.lit(False)))
+    rows = bounds.unionByName(ticks, allowMissingColumns=True)
+
+    earlier_blocks = before_current(Window.partitionBy("market_id").orderBy("block"))
+    blocks = broadcast_if_small(
+        rows.groupBy(*BLOCK_KEY)
+        .agg(F.sum("step").alias("steps"), (F.count("step") > 0).alias("has_bounds"))
+        .select(*BLOCK_KEY, "has_bounds", F.zeroifnull(F.sum("steps").over(earlier_blocks)).alias("carried"))
+        .where(F.col("has_bounds") | (F.col("carried") > 0))
+    )
+
+    block_so_far = up_to_current(Window.partitionBy(*BLOCK_KEY).orderBy("time_raw", "is_tick"))
+    whole = ticks.join(blocks.where(~F.col("has_bounds")), BLOCK_KEY).withColumn("step", F.col("carried"))
+    cut = rows.join(blocks.where("has_bounds"), BLOCK_KEY).withColumn(
+        "step", F.col("carried") + F.zeroifnull(F.sum("step").over(block_so_far))
     )
-    return running(in_blocks(rows), {"step": F.sum("step")}, order=("time_raw", "is_tick"))
+    return whole.unionByName(cut).where(F.col("step") > 0)
 
 
 def ticks_in_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each tick that lies in a range of its market, once: where more ranges have begun than ended."""
-    return _sweep(ticks, _bounds(ranges)).where(F.col("is_tick") & (F.col("step") > 0)).select(*TICK_COLUMNS)
+    return _sweep(ticks, _bounds(ranges)).where("is_tick").select(*TICK_COLUMNS)
 
 
 def _segments(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -47,11 +64,7 @@ def _segments(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
     ``is_tick`` set for the bar of its ticks, if it has any.
     """
     swept = _sweep(ticks, _bounds(ranges).withColumn("step", F.lit(1)))
-    return (
-        swept.where(F.col("step").isNotNull())
-        .groupBy("market_id", F.col("step").alias("segment"), "is_tick")
-        .agg(*ohlc_of_ticks("time_raw"))
-    )
+    return swept.groupBy("market_id", F.col("step").alias("segment"), "is_tick").agg(*ohlc_of_ticks("time_raw"))
 
 
 def _node(segment: Column) -> Column:
@@ -108,11 +121,16 @@ def range_bars(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
 def prices_as_of(ticks: DataFrame, probes: DataFrame, moment: str) -> DataFrame:
     """Add to each probe its market's last priced tick at or before ``moment``, however old.
 
-    Equal probes are looked up once, so a popular moment does not swell its block.
+    Equal probes are looked up once, so a popular moment does not swell its block. Of a block
+    without probes only the last tick is passed on.
     """
-    moments = probes.select("market_id", moment).dropna().distinct().withColumn("is_probe", F.lit(True))
-    known = priced(ticks).withColumns({moment: F.col("time_raw"), "is_probe": F.lit(False)})
-    latest = {"time_raw": F.max("time_raw"), "price": F.max_by("price", "time_raw")}
-    rows = in_blocks(known.unionByName(moments, allowMissingColumns=True), moment)
-    answers = running(rows, latest, order=(moment, "is_probe")).where("is_probe").drop("is_probe", "block")
+    moments = in_blocks(probes.select("market_id", moment).dropna(), moment)
+    known = in_blocks(priced(ticks)).withColumns({moment: F.col("time_raw"), "is_probe": F.lit(False)})
+    answers = running(
+        known.unionByName(moments.distinct().withColumn("is_probe", F.lit(True)), allowMissingColumns=True),
+        {"time_raw": F.max("time_raw"), "price": F.max_by("price", "time_raw")},
+        order=(moment, "is_probe"),
+        wanted_blocks=broadcast_if_small(moments.select(*BLOCK_KEY).distinct()),
+    )
+    answers = answers.where("is_probe").drop("is_probe", "block")
     return probes.join(answers, ["market_id", moment], "left").withColumn("age_ms", F.try_subtract(moment, "time_raw"))

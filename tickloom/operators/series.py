@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR_MS, floor_to
 
 BY_MARKET = ("market_id",)
+BLOCK_KEY = ["market_id", "block"]
 
 
 def in_blocks(rows: DataFrame, time: str = "time_raw", block_ms: int = HOUR_MS) -> DataFrame:
@@ -35,24 +36,26 @@ def running(
     order: Sequence[str] = ("time_raw",),
     keys: Sequence[str] = BY_MARKET,
     include_current: bool = True,
+    wanted_blocks: DataFrame | None = None,
 ) -> DataFrame:
     """Replace each column named in ``totals`` by its running aggregate along the series.
 
     An aggregate must give the same answer when fed its own partial results, as ``sum``, ``max``
     and ``max_by`` do. Each block is then led by one extra row that stands for all earlier blocks.
-    ``block`` must not decrease along ``order``, and ``order`` must not be null.
+    ``block`` must not decrease along ``order``, and ``order`` must not be null. With
+    ``wanted_blocks``, other blocks count towards the totals but are neither shuffled nor returned.
     """
     summaries = rows.groupBy(*keys, "block").agg(*(total.alias(name) for name, total in totals.items()))
     earlier_blocks = before_current(Window.partitionBy(*keys).orderBy("block"))
     carried = summaries.withColumns({name: total.over(earlier_blocks) for name, total in totals.items()})
+    rows = rows.unionByName(carried, allowMissingColumns=True)
+    if wanted_blocks is not None:
+        rows = rows.join(wanted_blocks, [*keys, "block"])
 
     in_block = Window.partitionBy(*keys, "block").orderBy(*map(F.asc_nulls_first, order))
     frame = up_to_current(in_block) if include_current else before_current(in_block)
-    return (
-        rows.unionByName(carried, allowMissingColumns=True)
-        .withColumns({name: total.over(frame) for name, total in totals.items()})
-        .where(F.col(order[0]).isNotNull())
-    )
+    is_real_row = F.col(order[0]).isNotNull()
+    return rows.withColumns({name: total.over(frame) for name, total in totals.items()}).where(is_real_row)
 
 
 def with_neighbours(

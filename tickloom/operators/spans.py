@@ -85,15 +85,12 @@ class Footprint(TimeSpans):
         whole_minutes = TimeSpans.of(
             (day.first // MINUTE_MS * MINUTE_MS, (day.last // MINUTE_MS + 1) * MINUTE_MS) for day in days
         )
-        minutes = rows.select(*keys, _minute(time).alias("minute")).distinct()
+        minutes = rows.select(*keys, floor_to(time, MINUTE_MS).alias("minute")).distinct()
         if sum(day.rows for day in days) <= BROADCAST_ROWS or minutes.count() <= BROADCAST_ROWS:
             minutes = F.broadcast(minutes)
         return Footprint(whole_minutes.spans, minutes)
 
     def keep(self, rows: DataFrame, time: str = "time_raw") -> DataFrame:
         # A semi join would be pushed into every scan of a union, and the minutes computed for each.
-        return rows.withColumn("minute", _minute(time)).join(self.minutes, self.minutes.columns).select(*rows.columns)
-
-
-def _minute(time: str) -> Column:
-    return F.coalesce(floor_to(time, MINUTE_MS), F.lit(EARLIEST_MS))
+        touched = rows.withColumn("minute", floor_to(time, MINUTE_MS)).join(self.minutes, self.minutes.columns)
+        return touched.select(*rows.columns)

@@ -2,8 +2,9 @@
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_ROWS = 200_000
+# So many rows of a few keys and numbers make a hash table of some tens of megabytes.
+BROADCAST_ROWS = 500_000
 
 # What a failed Spark job raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
+_CHANGING_SETTINGS = threading.RLock()
 _SINGLE_PROCESS_MASTER = re.compile(r"local(\[[^\]]*\])?")
 
 
@@ -35,6 +38,20 @@ def build_session(app_name: str = "tickloom", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings for a while and then put the earlier values back."""
+    with _CHANGING_SETTINGS:
+        earlier = {name: spark.conf.get(name) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

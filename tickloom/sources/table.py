@@ -180,8 +180,8 @@ class Table:
         removed = set(removed)
         parts = [part for part in base.parts if part not in removed]
         parts += [replace(part, version=part.version or version) for part in added]
-        marks = {**base.marks, **{name: mark for name, mark in marks.items() if mark is not None}}
-        snapshot = Snapshot(version, tuple(parts), marks)
+        new_marks = {name: mark for name, mark in marks.items() if mark is not None}
+        snapshot = Snapshot(version, tuple(parts), {"table_id": uuid.uuid4().hex, **base.marks, **new_marks})
 
         draft = self._versions / f"_{uuid.uuid4().hex}.draft"
         draft.create(json.dumps(asdict(snapshot)).encode())

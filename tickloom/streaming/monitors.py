@@ -24,6 +24,8 @@ class FeedHealth(FeedJob):
     whose arrival stamp lags further than that, or lies before 1970, are then ignored.
     """
 
+    state_partitions = 8
+
     def __init__(self, spark: SparkSession, folder: str, arrival_disorder: str | None = None):
         super().__init__(spark, folder)
         self.arrival_disorder = arrival_disorder

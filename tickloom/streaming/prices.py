@@ -51,6 +51,8 @@ class MinuteBars(FeedJob):
 class LatestPrices(FeedJob):
     """Each market's newest price. Its state is one row per market, which late ticks cannot set back."""
 
+    state_partitions = 4
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.output = RevisedTable(spark, f"{folder}/output", f"{TICKS}, seq bigint", ["market_id"])
