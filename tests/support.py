@@ -4,6 +4,7 @@ import math
 import os
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
@@ -117,6 +118,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, check: Callable[[Hashable], None]) -> Iterator[dict[Hashable, Future]]:
+    """Run ``check`` for the ``case`` of every selected test that uses the requesting fixture.
+
+    On small tables one job leaves most cores idle.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    try:
+        yield {case: pool.submit(check, case) for case in (test.callspec.params["case"] for test in tests)}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 class Stopped(RuntimeError):
     """Stands for a job being killed."""
 

@@ -1,11 +1,8 @@
 """Every plan gives the rows of its SQL in DuckDB, gives none on empty tables, and survives extreme times."""
 
-from collections.abc import Callable, Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.support import assert_matches_sql, data_folder
+from tests.support import assert_matches_sql, data_folder, side_by_side
 from tickloom.plans.catalog import PLANS, expected_sql
 
 CASES = [
@@ -15,35 +12,22 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def check(spark, awkward_folder, empty_folder, extreme_folder) -> Callable[[str, str], None]:
-    folders = {
-        "sample": data_folder("sf0.001"),
-        "awkward": awkward_folder,
-        "empty": empty_folder,
-        "extreme": extreme_folder,
-    }
-
-    def run(tables: str, name: str) -> None:
-        result = PLANS[name](spark, folders[tables])
+def plan_checks(request, spark, awkward_folder, empty_folder, extreme_folder):
+    compared = {"sample": data_folder("sf0.001"), "awkward": awkward_folder}
+
+    def check(case):
+        tables, name = case
         if tables == "empty":
-            assert result.collect() == []
+            assert PLANS[name](spark, empty_folder).collect() == []
         elif tables == "extreme":
-            result.collect()
+            PLANS[name](spark, extreme_folder).collect()
         else:
-            assert_matches_sql(result, expected_sql(name), folders[tables])
-
-    return run
+            assert_matches_sql(PLANS[name](spark, compared[tables]), expected_sql(name), compared[tables])
 
-
-@pytest.fixture(scope="module")
-def outcomes(request, check) -> Iterator[dict[tuple[str, str], Future]]:
-    """On small tables a plan leaves most cores idle, so the selected cases run side by side."""
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {case: pool.submit(check, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+    with side_by_side(request, check) as outcomes:
+        yield outcomes
 
 
 @pytest.mark.parametrize("case", CASES, ids="-".join)
-def test_plan(outcomes, case):
-    outcomes[case].result()
+def test_plan(plan_checks, case):
+    plan_checks[case].result()

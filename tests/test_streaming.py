@@ -2,6 +2,7 @@ import json
 import logging
 import random
 from fractions import Fraction
+from functools import partial
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,7 +12,17 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.support import assert_matches_sql, at, data_folder, grouped, instant, make_ticks, rows_of, stopped_at
+from tests.support import (
+    assert_matches_sql,
+    at,
+    data_folder,
+    grouped,
+    instant,
+    make_ticks,
+    rows_of,
+    side_by_side,
+    stopped_at,
+)
 from tickloom.jobs.refresh import refresh_bars
 from tickloom.operators.anchors import anchor_moves, block_anchors, next_moves
 from tickloom.operators.arrivals import in_arrival_blocks
@@ -63,21 +74,29 @@ class Landing:
         return read_frames(self.spark, self.folder)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_stops_within_and_after_a_batch_do_not_change_the_result(spark, awkward_folder, tmp_path, name):
-    make_job, expected = JOBS[name]
-    frames = replay_frames(Dataset(spark, awkward_folder)["feed_frames"], f"{tmp_path}/replay", min_batches=3)
-
-    job = make_job(spark, f"{tmp_path}/job")
-    with stopped_at(job.output, "publish", call=2, after=True):
-        job.catch_up(frames)
-    job = make_job(spark, f"{tmp_path}/job")
-    with stopped_at(job, "write_batch", after=True):
-        job.catch_up(frames)
-    job = make_job(spark, f"{tmp_path}/job")
-    with stopped_at(job.output, "publish"):
-        job.catch_up(frames)
-    assert_matches_sql(make_job(spark, f"{tmp_path}/job").catch_up(frames), expected, awkward_folder)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_folder, tmp_path_factory):
+    root = tmp_path_factory.mktemp("interrupted")
+    frames = replay_frames(Dataset(spark, awkward_folder)["feed_frames"], f"{root}/replay", min_batches=3)
+
+    def check(case):
+        make_job, expected = JOBS[case]
+        restart = partial(make_job, spark, f"{root}/{case}")
+        with stopped_at((job := restart()).output, "publish", call=2, after=True):
+            job.catch_up(frames)
+        with stopped_at(job := restart(), "write_batch", after=True):
+            job.catch_up(frames)
+        with stopped_at((job := restart()).output, "publish"):
+            job.catch_up(frames)
+        assert_matches_sql(restart().catch_up(frames), expected, awkward_folder)
+
+    with side_by_side(request, check) as outcomes:
+        yield outcomes
+
+
+@pytest.mark.parametrize("case", JOBS)
+def test_stops_within_and_after_a_batch_do_not_change_the_result(interrupted_runs, case):
+    interrupted_runs[case].result()
 
 
 def test_a_watermark_releases_old_hours_of_an_orderly_feed_and_keeps_its_counts(spark, tmp_path):

@@ -1,3 +1,5 @@
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +15,8 @@ from tickloom.runtime import broadcast_if_small, session_settings, shared_folder
 from tickloom.schemas import TICK_KEY, TICKS
 from tickloom.sources import table as table_module
 from tickloom.sources.stores import TickTable
-from tickloom.sources.table import RevisedTable, Table, WriteConflict
+from tickloom.sources.table import RevisedTable, Table
+from tickloom.sources.versions import Part, WriteConflict
 
 
 @pytest.fixture
@@ -88,6 +91,20 @@ def test_an_overwrite_from_a_stale_version_is_refused(spark, tmp_path):
     assert table.read().count() == 1
 
 
+def test_racing_writers_lose_no_version(spark, tmp_path):
+    def publish_ten(writer):
+        table, published = Table(spark, str(tmp_path), TICKS), 0
+        while published < 10:
+            with suppress(WriteConflict):
+                table.publish(table.snapshot(), [Part(f"{writer}-{published}")])
+                published += 1
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(publish_ten, range(6)))
+    latest = Table(spark, str(tmp_path), TICKS).snapshot()
+    assert latest.version == len(set(latest.parts)) == 60
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = Table(spark, str(tmp_path), TICKS)
     for batch in (0, 0, 1, 1):
@@ -137,6 +154,22 @@ def test_a_stopped_compaction_loses_nothing_and_a_rerun_finishes(fragmented):
     assert tick_rows(fragmented.read()) == before
 
 
+def test_compaction_leaves_a_month_that_a_stream_rewrites_meanwhile(spark, fragmented, monkeypatch):
+    stream_side, write_parts = TickTable(spark, fragmented.root.path), fragmented.write_parts
+    live_tick = ("hot", at("2025-02-02 00:01"), 1)
+    expected = sorted([*tick_rows(fragmented.read()), live_tick])
+
+    def write_while_the_stream_merges(rows):
+        stream_side.insert_absent(make_ticks(spark, [live_tick]))
+        return write_parts(rows)
+
+    monkeypatch.setattr(table_module, "SMALL_PARTS_PER_MONTH", 4)
+    monkeypatch.setattr(fragmented, "write_parts", write_while_the_stream_merges)
+    compact(fragmented)
+    assert tick_rows(fragmented.read()) == expected
+    assert [part.month for part in fragmented.snapshot().parts if part.compacted] == ["2025-01-01"]
+
+
 def test_unused_folders_are_all_but_the_current_files(fragmented):
     compact(fragmented)
     unused = tuple(fragmented.unused_folders())

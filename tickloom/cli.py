@@ -30,7 +30,8 @@ from tickloom.sources.feed import read_frames
 from tickloom.sources.history import read_history_lines
 from tickloom.sources.markets import Market, market_settings
 from tickloom.sources.stores import BarTable, ParquetTicks, TickSource, TickStore, TickTable, read_once
-from tickloom.sources.table import Table, WriteConflict
+from tickloom.sources.table import Table
+from tickloom.sources.versions import WriteConflict
 from tickloom.sql import register_bars
 from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.collector import Collector

@@ -1,6 +1,8 @@
 """Rewriting a tick table that many appends have fragmented into few, time-ordered files."""
 
+import logging
 import math
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
@@ -11,15 +13,19 @@ from tickloom.operators.series import before_current, in_blocks
 from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.sources.stores import TickTable
 from tickloom.sources.table import MONTH
+from tickloom.sources.versions import Part
+
+log = logging.getLogger(__name__)
 
 TICKS_PER_FILE = 16_000_000
 
 _GROUP = ["market_id", MONTH]
 
 
-def _file_usage(ticks: DataFrame) -> DataFrame:
+def _file_usage(table: TickTable, parts: Iterable[Part]) -> DataFrame:
     return (
-        ticks.withColumn("file", F.input_file_name())
+        table.with_month(table.scan(parts))
+        .withColumn("file", F.input_file_name())
         .groupBy(*_GROUP, "file")
         .agg(F.count("*").alias("ticks"), F.sum("price").alias("price_sum"))
         .groupBy(*_GROUP)
@@ -46,32 +52,46 @@ def _with_slice(ticks: DataFrame, usage: DataFrame, ticks_per_file: int) -> Data
     return in_blocks(ticks).join(broadcast_if_small(slices), [*_GROUP, "block"], "left")
 
 
+def _rewrite(table: TickTable, parts: Sequence[Part], usage: DataFrame, ticks_per_file: int) -> list[Part]:
+    """Range-partition by market and slice, which never parts the ticks of one slice, and write them sorted."""
+    ticks, order = table.with_month(table.scan(parts)), [MONTH, "market_id"]
+    total, largest, months = usage.agg(F.sum("ticks"), F.max("ticks"), F.count_distinct(MONTH)).first()
+    if not total:
+        return []
+    if largest > ticks_per_file:
+        ticks, order = _with_slice(ticks, usage, ticks_per_file), [*order, "slice"]
+    arranged = ticks.repartitionByRange(max(math.ceil(total / ticks_per_file), months), *order)
+    written = table.write_parts(arranged.select(*table.columns, MONTH))
+    return [replace(part, small=False, compacted=True) for part in written]
+
+
 def compact(table: TickTable, ticks_per_file: int = TICKS_PER_FILE) -> DataFrame:
     """Rewrite the months written to since they were last compacted, without changing a tick.
 
-    Afterwards the files of a market and month ascend by time and do not overlap. The new files
-    replace the old in one step, and the table may be appended to meanwhile. Returns each
-    market's and month's ticks, price sum, and number of files before and after.
+    Afterwards the files of a market and month ascend by time and do not overlap. A month's new
+    files replace its old ones in one step. The table may be appended to meanwhile; a month that
+    a stream rewrites first is left for the next run. Returns each market's and month's ticks,
+    price sum, and number of files before and after.
     """
-    base = table.snapshot()
-    months = {part.month for part in base.parts if not part.compacted}
-    old = [part for part in base.parts if part.month in months or None in months]
-    before = _file_usage(table.with_month(table.scan(set(base.parts).difference(old))))
-
-    if old:
-        ticks = table.with_month(table.scan(old))
-        usage = materialize(_file_usage(ticks))
-        total, largest = usage.agg(F.zeroifnull(F.sum("ticks")), F.zeroifnull(F.max("ticks"))).first()
-        order = [MONTH, "market_id"]
-        if largest > ticks_per_file:
-            ticks, order = _with_slice(ticks, usage, ticks_per_file), [*order, "slice"]
-        files = max(math.ceil(total / ticks_per_file), len(months))
-        new = table.write_parts(ticks.repartitionByRange(files, *order).select(*table.columns, MONTH))
-        newest = max(part.version for part in old)
-        table.swap(old, [replace(part, version=newest, small=False, compacted=True) for part in new])
-        before = before.unionByName(usage)
-
-    after = _file_usage(table.with_month(table.read()))
-    return after.join(before.select(*_GROUP, F.col("files").alias("files_before")), _GROUP).select(
-        *_GROUP, "ticks", "price_sum", "files_before", F.col("files").alias("files_after")
+    parts = table.snapshot().parts
+    months = {part.month for part in parts if not part.compacted}
+    if None in months:
+        # Files that the table started from hold every month, so all are replaced together.
+        months = {None}
+
+    def of_month(candidates: Sequence[Part], month: str | None) -> list[Part]:
+        return [part for part in candidates if month in (None, part.month)]
+
+    old = [part for month in months for part in of_month(parts, month)]
+    usage = materialize(_file_usage(table, old))
+    new = _rewrite(table, old, usage, ticks_per_file)
+    for month in months:
+        if not table.swap(of_month(old, month), of_month(new, month)):
+            log.warning("%s was rewritten by another job and stays as it is", month or table.root.path)
+
+    before = usage.unionByName(_file_usage(table, set(parts).difference(old)))
+    return (
+        _file_usage(table, table.snapshot().parts)
+        .join(before.select(*_GROUP, F.col("files").alias("files_before")), _GROUP)
+        .select(*_GROUP, "ticks", "price_sum", "files_before", F.col("files").alias("files_after"))
     )

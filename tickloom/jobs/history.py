@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.runtime import materialize
-from tickloom.schemas import BAR_KEY, HISTORY_LINES
+from tickloom.schemas import HISTORY_LINES
 from tickloom.sources.history import LINE_COLUMNS, history_bars, parse_history
 from tickloom.sources.stores import BarTable
 from tickloom.sources.table import Table
@@ -21,7 +21,4 @@ def import_history(lines: DataFrame, bars: BarTable, rejected: Table) -> None:
     """
     parsed = materialize(parse_history(lines))
     rejected.append(parsed.where(F.col("reason").isNotNull()).join(rejected.read(), LINE_COLUMNS, "left_anti"))
-
-    base = bars.snapshot()
-    new = history_bars(parsed).join(bars.scan(base.parts), BAR_KEY, "left_anti")
-    bars.publish(base, bars.stage(new.withColumn("close_order", F.lit(None))))
+    bars.insert_absent(history_bars(parsed))

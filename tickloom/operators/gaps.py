@@ -1,7 +1,8 @@
 """Silences in a tick series, and the ticks of another series that fall into them.
 
 Both work on cells of time as wide as the longest pause that is still no gap. No gap fits inside
-a cell, so a cell's first and last tick say all there is to know about it.
+a cell, so a cell's first and last tick say all there is to know about it. Windows see
+cells, not ticks: at the default width, fewer than 17,600 per key and year.
 """
 
 from collections.abc import Sequence
@@ -9,24 +10,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, MINUTE_MS, floor_to
-from tickloom.operators.series import BY_MARKET, in_blocks, running
+from tickloom.functions.clock import MINUTE_MS, floor_to
+from tickloom.operators.series import BY_MARKET, before_current, in_blocks
 from tickloom.runtime import broadcast_if_small
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 GAP_ENDS = ["last_before_ms", "first_after_ms"]
 
-_CELL_BLOCK_MS = 16 * DAY_MS
-
 
 def find_gaps(ticks: DataFrame, max_pause_ms: int = MAX_PAUSE_MS, keys: Sequence[str] = BY_MARKET) -> DataFrame:
     """The pairs of neighbouring times that lie more than ``max_pause_ms`` apart, per key."""
-    cells = ticks.groupBy(*keys, floor_to("time_raw", max_pause_ms).alias("cell")).agg(
-        F.max("time_raw").alias("last_before_ms"), F.min("time_raw").alias("first_after_ms")
-    )
-    earlier = {"last_before_ms": F.max("last_before_ms")}
     return (
-        running(in_blocks(cells, "cell", _CELL_BLOCK_MS), earlier, ("first_after_ms",), keys, include_current=False)
+        ticks.groupBy(*keys, floor_to("time_raw", max_pause_ms).alias("cell"))
+        .agg(F.min("time_raw").alias("first_after_ms"), F.max("time_raw").alias("last_ms"))
+        .withColumn("last_before_ms", F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("cell")))
         .where(F.try_subtract("first_after_ms", F.lit(max_pause_ms)) > F.col("last_before_ms"))
         .select(*keys, *GAP_ENDS)
     )
@@ -41,17 +38,14 @@ def ticks_in_gaps(
     are looked up for the cells that hold ticks, so a gap of decades costs no more than a short one.
     """
     ticks = ticks.withColumn("cell", floor_to("time_raw", max_pause_ms))
-    cells = (
+    earlier_cells = before_current(Window.partitionBy(*keys).orderBy("cell"))
+    candidates = (
         gaps.withColumn("cell", floor_to("last_before_ms", max_pause_ms))
         .unionByName(ticks.select(*keys, "cell"), allowMissingColumns=True)
         .groupBy(*keys, "cell")
         .agg(*(F.max(end).alias(end) for end in GAP_ENDS))
-        .withColumn("own_gap", F.struct(*GAP_ENDS))
-    )
-    earlier_gap = {end: F.max(end) for end in GAP_ENDS}
-    candidates = (
-        running(in_blocks(cells, "cell", _CELL_BLOCK_MS), earlier_gap, ("cell",), keys, include_current=False)
-        .select(*keys, "cell", F.inline(F.array("own_gap", F.struct(*GAP_ENDS))))
+        .withColumn("earlier_gap", F.struct(*(F.max(end).over(earlier_cells).alias(end) for end in GAP_ENDS)))
+        .select(*keys, "cell", F.inline(F.array(F.struct(*GAP_ENDS), "earlier_gap")))
         .where(F.col("first_after_ms") > F.col("cell"))
     )
     inside = (F.col("time_raw") > F.col("last_before_ms")) & (F.col("time_raw") < F.col("first_after_ms"))

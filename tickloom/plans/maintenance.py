@@ -25,6 +25,21 @@ def ohlc_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 OHLC_REFRESH_SQL = sql.upserted_bars("stored_bars", sql.calendar_bars("local_ticks"))
 
 
+def ohlc_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bar table after a refresh, a copy of the remote store, and a refresh from the copied ticks alone."""
+    work = Workspace(spark, data_dir, "refresh")
+    ticks, bars = work.tick_table("local_ticks"), work.bar_table("stored_bars")
+    run_routine(ticks, bars)
+    migrate(work.source("remote_ticks"), ticks)
+    run_routine(ticks, bars)
+    return bars.read()
+
+
+OHLC_REFRESH_INCREMENTAL_SQL = sql.upserted_bars(
+    f"({OHLC_REFRESH_SQL})", sql.calendar_bars(sql.merged_ticks("local_ticks", "remote_ticks"))
+)
+
+
 def range_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """The local store after the days of all valid sync requests were copied from the remote one."""
     work = Workspace(spark, data_dir, "sync")

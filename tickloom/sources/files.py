@@ -83,6 +83,11 @@ class Location:
         self._system.setTimes(self._hadoop_path, epoch_ms, -1)
 
     def move_to(self, target: "Location") -> None:
-        """Rename into an existing folder, never over anything."""
+        """Rename to a new name in an existing folder; raises ``FileExistsError`` if that name is taken.
+
+        Of two folders that race for one name, Hadoop puts the later inside the earlier, which gives it away.
+        """
         if target.exists() or not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise (FileExistsError if target.exists() else OSError)(f"cannot move {self.path} to {target.path}")
+        if (target / self._hadoop_path.getName()).exists():
+            raise FileExistsError(target.path)

@@ -4,13 +4,15 @@ from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK
 from tickloom.operators.spans import TimeSpans
 from tickloom.operators.ticks import absent_from, with_local_time
 from tickloom.runtime import materialize
-from tickloom.schemas import BAR_COLUMNS, BARS, TICK_COLUMNS, TICK_KEY, TICKS
-from tickloom.sources.table import Snapshot, Table, WriteConflict
+from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS, TICK_COLUMNS, TICK_KEY, TICKS
+from tickloom.sources.table import Table
+from tickloom.sources.versions import Snapshot, WriteConflict
 
 
 class TickSource(Protocol):
@@ -95,3 +97,9 @@ class BarTable(Table):
 
     def read(self) -> DataFrame:
         return super().read().select(*BAR_COLUMNS)
+
+    def insert_absent(self, bars: DataFrame) -> None:
+        """Seed the table with bars from elsewhere, one per key; a stored bar stays whole."""
+        base = self.snapshot()
+        new = bars.join(self.scan(base.parts), BAR_KEY, "left_anti")
+        self.publish(base, self.stage(new.withColumn("close_order", F.lit(None))))

@@ -1,20 +1,17 @@
 """Parquet tables whose writes become visible all at once or not at all.
 
-Spark writes every change into a new folder under ``data/``. A numbered JSON file under
+Spark writes every change into a new folder under ``data/``. A numbered entry under
 ``versions/`` then lists the folders that make up the table. A job that stops before this last
 step has changed nothing, and a DataFrame keeps seeing the version from which it was made.
 Nothing is ever overwritten or deleted; :meth:`Table.unused_folders` names what may be cleared.
 """
 
-import json
 import math
-import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import suppress
-from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 from typing import Self
@@ -23,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS, NEW_YORK, local_month
+from tickloom.functions.clock import NEW_YORK, local_month
 from tickloom.operators.spans import PUSHDOWN_SPANS, TimeSpans
 from tickloom.runtime import settings_frame
 from tickloom.sources.files import Location
+from tickloom.sources.versions import Part, Snapshot, Versions, WriteConflict
 
 MONTH = "local_month"
 
@@ -35,46 +33,6 @@ SMALL_PART_BYTES = 64 * 2**20
 SMALL_PARTS_PER_MONTH = 24
 
 _MAX_SCANS = 12
-_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
-_PUBLISHING = threading.Lock()
-
-
-class WriteConflict(RuntimeError):
-    """Another writer changed the table first; nothing of this write is visible."""
-
-
-@dataclass(frozen=True)
-class Part:
-    """One folder of Parquet files. Without a month it may hold any time."""
-
-    folder: str
-    month: str | None = None
-    version: int | None = None
-    small: bool = False
-    compacted: bool = False
-
-    @property
-    def bounds(self) -> tuple[int, int]:
-        """Instants between which the rows lie, in whichever zone the month was taken."""
-        if self.month is None:
-            return EARLIEST_MS, LATEST_MS + 1
-        first_day = (date.fromisoformat(self.month) - date(1970, 1, 1)).days
-        return (first_day - 1) * DAY_MS, (first_day + 32) * DAY_MS
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table. ``marks`` records how far its writer got, together with the rows."""
-
-    version: int = 0
-    parts: tuple[Part, ...] = ()
-    marks: Mapping[str, object] = field(default_factory=dict)
-
-    def parts_after(self, version: int) -> list[Part]:
-        return [part for part in self.parts if part.version > version]
-
-    def holds_batch(self, batch: int | None) -> bool:
-        return batch is not None and batch <= self.marks.get("batch", -1)
 
 
 def _group_by_cover(parts: Iterable[Part], within: TimeSpans) -> Iterator[tuple[list[Part], TimeSpans]]:
@@ -102,14 +60,10 @@ class Table:
         self.columns = StructType.fromDDL(schema).names
         self.time = time
         self.zone = zone
-        self._versions = self.root / "versions"
+        self._versions = Versions(self.root / "versions")
 
     def snapshot(self) -> Snapshot:
-        latest = self._versions.last_name("*.json")
-        if latest is None:
-            return Snapshot()
-        stored = json.loads((self._versions / latest).read_bytes())
-        return Snapshot(stored["version"], tuple(Part(**part) for part in stored["parts"]), stored["marks"])
+        return self._versions.latest()
 
     def scan(self, parts: Iterable[Part], within: TimeSpans | None = None) -> DataFrame:
         """The stored rows of some parts. Months outside ``within`` are not even listed."""
@@ -166,11 +120,7 @@ class Table:
             return [Part(folder, small=target.size() < SMALL_PART_BYTES)]
         rows.sortWithinPartitions(MONTH, "market_id", self.time).write.partitionBy(MONTH).parquet(target.path)
         return [
-            Part(
-                f"{folder}/{name}",
-                month=None if name.endswith(_NO_MONTH) else name.removeprefix(f"{MONTH}="),
-                small=(target / name).size() < SMALL_PART_BYTES,
-            )
+            Part(f"{folder}/{name}", name.removeprefix(f"{MONTH}="), small=(target / name).size() < SMALL_PART_BYTES)
             for name in target.names()
         ]
 
@@ -182,27 +132,17 @@ class Table:
         parts += [replace(part, version=part.version or version) for part in added]
         new_marks = {name: mark for name, mark in marks.items() if mark is not None}
         snapshot = Snapshot(version, tuple(parts), {"table_id": uuid.uuid4().hex, **base.marks, **new_marks})
-
-        draft = self._versions / f"_{uuid.uuid4().hex}.draft"
-        draft.create(json.dumps(asdict(snapshot)).encode())
-        try:
-            with _PUBLISHING:
-                draft.move_to(self._versions / f"{version:012d}.json")
-        except FileExistsError as error:
-            raise WriteConflict(f"{self.root.path} has changed since version {base.version}") from error
+        self._versions.add(snapshot)
         return snapshot
 
-    def swap(self, old: Sequence[Part], new: Sequence[Part]) -> None:
-        """Replace parts by others with the same rows, whatever has been appended meanwhile."""
-        while True:
-            base = self.snapshot()
-            if not set(old) <= set(base.parts):
-                raise WriteConflict(f"{self.root.path} was rewritten by another job")
-            try:
-                self.publish(base, new, old)
-                return
-            except WriteConflict:
-                continue
+    def swap(self, old: Sequence[Part], new: Sequence[Part]) -> bool:
+        """Replace parts by others with the same rows. Appends do not hinder this; a rival rewrite does."""
+        newest = max(part.version for part in old)
+        while set(old) <= set((base := self.snapshot()).parts):
+            with suppress(WriteConflict):
+                self.publish(base, [replace(part, version=newest) for part in new], old)
+                return True
+        return False
 
     def merge_small_parts(self, snapshot: Snapshot) -> None:
         """Keep a table that is appended to every few seconds down to few folders per month."""
@@ -212,21 +152,18 @@ class Table:
                 by_month[part.month].append(part)
         crowded = [part for parts in by_month.values() if len(parts) >= SMALL_PARTS_PER_MONTH for part in parts]
         if crowded:
-            newest = max(part.version for part in crowded)
-            merged = self.stage(self.resolve(self.scan(crowded)))
-            with suppress(WriteConflict):
-                self.swap(crowded, [replace(part, version=newest) for part in merged])
+            self.swap(crowded, self.stage(self.resolve(self.scan(crowded))))
 
     def unused_folders(self) -> list[str]:
-        """Data folders outside the current version: replaced, abandoned or still being written."""
+        """Earlier versions, and data outside the current one: replaced, abandoned or still being written."""
         data = self.root / "data"
         used = {part.folder for part in self.snapshot().parts}
         unused = []
         for write in data.names() if data.exists() else []:
             months = [f"data/{write}/{name}" for name in (data / write).names() if name.startswith(f"{MONTH}=")]
-            in_use = used.intersection(months)
-            unused += [folder for folder in (months if in_use else [f"data/{write}"]) if folder not in used]
-        return [self.root.resolve(folder) for folder in unused]
+            candidates = months if used.intersection(months) else [f"data/{write}"]
+            unused += [self.root.resolve(folder) for folder in candidates if folder not in used]
+        return unused + self._versions.outdated()
 
 
 class RevisedTable(Table):
