@@ -6,13 +6,15 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, grouped, make_ticks, money, new_york_date, rows_of, tick_rows
 from tickloom.analytics.charts import downsample, movement_bars
 from tickloom.analytics.comovement import pair_correlations
 from tickloom.analytics.returns import deepest_drawdowns
-from tickloom.analytics.simplify import simplify_series
+from tickloom.analytics.simplify import simplify_series, turning_points
 from tickloom.analytics.sketches import estimate_distinct_ticks, monthly_price_quantiles
 from tickloom.analytics.smoothing import decayed_average
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS
@@ -55,7 +57,7 @@ def test_a_constant_price_is_its_own_decayed_average(spark):
     assert set(rows_of(decayed_average(ticks), "decayed_average")) == {(0.07,)}
 
 
-def turning_points(rows):
+def simplified_one_by_one(rows):
     def between(day, allowance):
         (_, start, first), (_, end, last) = day[0], day[-1]
         distances = [
@@ -75,11 +77,19 @@ def turning_points(rows):
 
 
 def test_simplification_matches_plain_recursion(spark, awkward_folder, priced_rows, tiny_arrow_batches):
-    assert rows_of(series_simplify(spark, awkward_folder)) == turning_points(priced_rows)
+    assert rows_of(series_simplify(spark, awkward_folder)) == simplified_one_by_one(priced_rows)
+
+
+@given(st.dictionaries(st.integers(0, 40), st.integers(-3, 12), min_size=1), st.integers(0, 3))
+def test_visiting_only_new_highs_and_lows_misses_no_turn(prices, max_scans):
+    times, cents = zip(*sorted(prices.items()))
+    kept = turning_points(np.array(times), np.array(cents), Fraction(max(cents) - min(cents), 10), max_scans)
+    rows = [("A", *tick) for tick in zip(times, cents)]
+    assert [rows[index] for index in sorted(kept)] == simplified_one_by_one(rows)
 
 
 def test_splitting_busy_days_across_tasks_keeps_the_same_ticks(ticks, priced_rows):
-    assert rows_of(simplify_series(ticks, ticks_per_task=45)) == turning_points(priced_rows)
+    assert rows_of(simplify_series(ticks, ticks_per_task=45)) == simplified_one_by_one(priced_rows)
 
 
 def test_movement_bars_carry_on_across_arrow_batches(ticks, awkward_folder, tiny_arrow_batches):

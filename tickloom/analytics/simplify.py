@@ -4,8 +4,12 @@ A segment is a stretch of one market's day between two kept ticks. Its farthest
 with the greatest *area*: the price distance from the straight line, times the segment's duration.
 """
 
+from array import array
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
+from operator import gt, lt
 
 import numpy as np
 import pyarrow as pa
@@ -23,52 +27,82 @@ TICKS_PER_TASK = 1_000_000
 # A zigzag sheds one tick per pass. What is still long after so many is finished by single tasks.
 _MAX_SPLIT_PASSES = 16
 
+# Scanning a zigzag takes quadratic time. After so many scans of each tick, only its records are visited.
+_MAX_SCANS = 100
+
 _DAY = ["market_id", "day"]
 _SEGMENT = [*_DAY, "segment"]
 
 
-def _turning_points(time: np.ndarray, cents: np.ndarray, ends: np.ndarray, spread: np.ndarray, share: Fraction) -> list:
-    """Split all segments, given as rows of first and last index, level by level; list the inner ticks kept."""
-    kept = []
-    while len(open_ones := np.flatnonzero(ends[:, 1] - ends[:, 0] > 1)):
-        (first, last), spread = ends[open_ones].T, spread[open_ones]
-        sizes = last - first - 1
-        offsets = np.cumsum(sizes) - sizes
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        inner = np.arange(len(owner)) + (first + 1 - offsets)[owner]
-
-        duration, rise = time[last] - time[first], cents[last] - cents[first]
-        origin = first[owner]
-        area = np.abs((cents[inner] - cents[origin]) * duration[owner] - rise[owner] * (time[inner] - time[origin]))
-        greatest = np.maximum.reduceat(area, offsets)
-        farthest = np.minimum.reduceat(np.where(area == greatest[owner], inner, len(time)), offsets)
-
-        splits = greatest > spread * duration * share.numerator // share.denominator
-        kept.append(farthest[splits])
-        ends = np.concatenate([np.column_stack(pair)[splits] for pair in ((first, farthest), (farthest, last))])
-        spread = np.tile(spread[splits], 2)
+def _farthest_by_scan(times: np.ndarray, cents: np.ndarray, first: int, last: int) -> tuple[int, int]:
+    """The greatest area between two ticks and the earliest tick that has it, from a look at all of them."""
+    elapsed, change = times[first : last + 1] - times[first], cents[first : last + 1] - cents[first]
+    areas = np.abs(change * elapsed[-1] - change[-1] * elapsed)
+    farthest = int(areas.argmax())
+    return int(areas[farthest]), first + farthest
+
+
+class _Records:
+    """Finds the same tick as a scan does, but visits only the new highs and lows seen from either end.
+
+    The farthest tick is always one of those, and a price that bounces between levels has very few.
+    """
+
+    def __init__(self, times: np.ndarray, cents: np.ndarray):
+        self.times, self.cents = times.tolist(), cents.tolist()
+        orders = range(len(cents)), range(len(cents) - 1, -1, -1)
+        self.chains = [(order.step, self._next_records(order, beats)) for order in orders for beats in (gt, lt)]
+
+    def _next_records(self, order: range, beats: Callable[[int, int], bool]) -> array:
+        """For each tick, the next one along ``order`` whose price beats its own, or the end of ``order``."""
+        following = array("q", [order.stop]) * len(order)
+        unbeaten = []
+        for index in order:
+            while unbeaten and beats(self.cents[index], self.cents[unbeaten[-1]]):
+                following[unbeaten.pop()] = index
+            unbeaten.append(index)
+        return following
+
+    def farthest(self, first: int, last: int) -> tuple[int, int]:
+        times, cents = self.times, self.cents
+        duration, rise = times[last] - times[first], cents[last] - cents[first]
+        greatest, farthest = 0, first
+        for step, following in self.chains:
+            index = first + 1 if step > 0 else last - 1
+            while first < index < last:
+                area = abs((cents[index] - cents[first]) * duration - rise * (times[index] - times[first]))
+                if area > greatest or (area == greatest and index < farthest):
+                    greatest, farthest = area, index
+                index = following[index]
+        return greatest, farthest
+
+
+def turning_points(times: np.ndarray, cents: np.ndarray, allowance: Fraction, max_scans: int = _MAX_SCANS) -> set[int]:
+    """The indices of the ticks to keep of one segment."""
+    fits_bigint = int(np.ptp(cents)) * int(np.ptp(times)) < 2**62
+    scan_budget = max_scans * len(cents) if fits_bigint else 0
+    records = None
+    kept = {0, len(cents) - 1}
+    lines = [(0, len(cents) - 1)]
+    while lines:
+        first, last = lines.pop()
+        scan_budget -= last - first
+        if scan_budget < 0 and records is None:
+            records = _Records(times, cents)
+        area, turn = records.farthest(first, last) if records else _farthest_by_scan(times, cents, first, last)
+        if area * allowance.denominator > allowance.numerator * int(times[last] - times[first]):
+            kept.add(turn)
+            lines += [(start, end) for start, end in ((first, turn), (turn, last)) if end - start > 1]
     return kept
 
 
 def _simplify_segments(share: Fraction, rows: pa.Table, offsets: np.ndarray) -> pa.Table:
-    cents = rows["cents"].to_numpy()
-    starts, lasts = offsets[:-1], offsets[1:] - 1
-    own_spread = np.maximum.reduceat(cents, starts) - np.minimum.reduceat(cents, starts)
-    spread = np.maximum(own_spread, rows["day_spread"].to_numpy()[starts])
-
-    # A tick between two of the same price is never farther from a line than both of them.
-    matters = np.ones(len(cents), dtype=bool)
-    matters[1:-1] = (cents[1:-1] != cents[:-2]) | (cents[1:-1] != cents[2:])
-    matters[starts] = matters[lasts] = True
-    index = np.flatnonzero(matters)
-    time, cents = rows["time_raw"].to_numpy()[index], cents[index]
-    ends = np.searchsorted(index, np.column_stack([starts, lasts]))
-
-    fits = spread.astype(float) * (time[ends[:, 1]] - time[ends[:, 0]]) * share.numerator < 2.0**62
-    kept = [ends.ravel(), *_turning_points(time, cents, ends[fits], spread[fits], share)]
-    if not fits.all():
-        kept += _turning_points(time, cents.astype(object), ends[~fits], spread[~fits].astype(object), share)
-    return rows.select(["market_id", "time_raw", "cents"]).take(index[np.unique(np.concatenate(kept))])
+    times, cents, day_spreads = (rows[name].to_numpy() for name in ("time_raw", "cents", "day_spread"))
+    kept = []
+    for start, end in pairwise(offsets.tolist()):
+        allowance = share * int(max(np.ptp(cents[start:end]), day_spreads[start]))
+        kept += [start + turn for turn in turning_points(times[start:end], cents[start:end], allowance)]
+    return rows.select(["market_id", "time_raw", "cents"]).take(kept)
 
 
 def _long_segments(points: DataFrame, ticks_per_task: int) -> DataFrame:
@@ -107,7 +141,7 @@ def simplify_series(
 ) -> DataFrame:
     """Keep the ticks from which straight lines restore every price to within ``share`` of its day's range.
 
-    Days of up to ``ticks_per_task`` ticks are done in NumPy, many at a time. Busier days are
+    Days of up to ``ticks_per_task`` ticks are each done within one task. Busier days are
     first split by the whole cluster, at the same ticks at which one task would split them.
     """
     points = (

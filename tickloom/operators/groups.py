@@ -1,4 +1,4 @@
-"""Running a NumPy kernel over sorted groups of bounded size, many groups to a call."""
+"""Running a Python kernel over sorted groups of bounded size, many groups to a call."""
 
 from collections.abc import Callable, Iterator, Sequence
 
