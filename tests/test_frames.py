@@ -1,5 +1,10 @@
+import json
+import random
+import re
+from decimal import ROUND_HALF_UP, Decimal
+
 from tests.support import instant, money, rows_of
-from tickloom.operators.frames import triage_frames
+from tickloom.operators.frames import classify_frames, triage_frames
 from tickloom.runtime import settings_frame
 from tickloom.schemas import FRAMES
 from tickloom.sources.feed import frames_from_kafka
@@ -18,6 +23,7 @@ OUTCOMES = [
     (HEAD + ',"Value":1,"time":9223372036854775807}', "accepted", 2**63 - 1, None),
     (' \n{"meta":{"time":0},"\\u0074ype":"value","id":"\\u0037","time":-8}\r\n', "accepted", -8, None),
     (HEAD + ',"pad":"' + "x" * 60_000 + '","time":9}', "accepted", 9, None),
+    (HEAD + ',"seal":"not ours","time":13}', "accepted", 13, None),
     (HEAD + ',"value":"9"}', "bad_time"),
     (HEAD + ',"value":"n/a","time":null}', "bad_time"),
     (HEAD + ',"value":"9","time":9223372036854775808}', "bad_time"),
@@ -60,6 +66,52 @@ def test_every_frame_gets_its_outcome(spark):
         assert row[2:] == (outcome, time, money(price)), frame
 
 
+def refuse(constant: str) -> None:
+    raise ValueError(constant)
+
+
+def as_number(field: object, unit: str, limit: int) -> Decimal | None:
+    if isinstance(field, str) and re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", field):
+        field = Decimal(field)
+    if not isinstance(field, Decimal) or field.copy_abs() > limit:
+        return None
+    number = field.quantize(Decimal(unit), ROUND_HALF_UP)
+    return number if abs(number) < limit else None
+
+
+def classified_in_python(frame: str) -> tuple:
+    try:
+        fields = json.loads(frame, parse_int=Decimal, parse_float=Decimal, parse_constant=refuse)
+    except ValueError:
+        return "bad_json", None, None
+    if not isinstance(fields, dict):
+        return "not_object", None, None
+    time, price = as_number(fields.get("time"), "1", 2**63), as_number(fields.get("value"), "0.01", 10**16)
+    faults = {
+        "other_type": fields.get("type") != "value",
+        "other_market": fields.get("id") != "7",
+        "bad_time": time is None,
+        "bad_value": price is None and fields.get("value") is not None,
+    }
+    return next(((fault, None, None) for fault, found in faults.items() if found), ("tick", time, price))
+
+
+def test_randomly_corrupted_frames_are_judged_as_a_strict_parser_would(spark):
+    rng = random.Random(11)
+    seeds = [frame for frame, *_ in OUTCOMES if frame and len(frame) < 200]
+    splinters = ["", *'{}[]",:\\ \t\n\f\0\ufeff/e.+-019', "null", "true", '"time":', '{"a":1,"a":2}', "\\u00"]
+    frames = []
+    for frame in rng.choices(seeds, k=20_000):
+        for _ in range(rng.randint(1, 3)):
+            place = rng.randint(0, len(frame))
+            frame = frame[:place] + rng.choice(splinters) + frame[place + rng.randint(0, 1) :]
+        frames.append(frame)
+
+    recorded = settings_frame(spark, [(seq, "7", instant(0), frame) for seq, frame in enumerate(frames)], FRAMES)
+    results = rows_of(classify_frames(recorded), "frame", "outcome", "time_raw", "price")
+    assert [row for row in results if row[1:] != classified_in_python(row[0])] == []
+
+
 def test_kafka_records_keep_each_market_in_offset_order(spark):
     records = [(b"A", b"second", 3, 8, instant(0)), (b"A", b"first", 3, 7, instant(1)), (b"B", None, 0, 7, instant(2))]
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"

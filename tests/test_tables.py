@@ -49,7 +49,7 @@ def test_a_read_lists_only_the_months_that_it_needs(spark, ticks):
     assert [Path(file).parent.name for file in february.inputFiles()] == ["local_month=2025-02-01"]
 
 
-def test_a_scattered_batch_reads_exactly_the_minutes_that_it_touches(spark, ticks):
+def test_a_scattered_batch_reads_exactly_the_minutes_that_it_touches(spark, ticks, monkeypatch):
     minutes = [at("2024-01-01 00:00") + step * 13 * DAY_MS for step in range(40)]
     far = [("A", EARLIEST_MS, 1), ("A", -1, 1), ("A", LATEST_MS, 1)]
     touched = [*far, *(("A", start + offset, 1) for start in minutes for offset in (0, MINUTE_MS - 1))]
@@ -58,6 +58,11 @@ def test_a_scattered_batch_reads_exactly_the_minutes_that_it_touches(spark, tick
     batch = make_ticks(spark, [*far, *(("A", start + 5, 1) for start in minutes)])
     assert tick_rows(ticks.read(Footprint.of_batch(batch))) == sorted(touched)
 
+    monkeypatch.setattr(table_module, "SMALL_PART_BYTES", 1)
+    as_if_large = ticks.read(Footprint.of_batch(batch))
+    assert physical_plan(as_if_large).count("FileScan") > 1
+    assert tick_rows(as_if_large) == sorted(touched)
+
 
 def test_a_time_beyond_the_calendar_is_stored_and_found(spark, ticks):
     far = make_ticks(spark, [("A", LATEST_MS, 1)])

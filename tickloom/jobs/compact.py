@@ -62,7 +62,7 @@ def _rewrite(table: TickTable, parts: Sequence[Part], usage: DataFrame, ticks_pe
         ticks, order = _with_slice(ticks, usage, ticks_per_file), [*order, "slice"]
     arranged = ticks.repartitionByRange(max(math.ceil(total / ticks_per_file), months), *order)
     written = table.write_parts(arranged.select(*table.columns, MONTH))
-    return [replace(part, small=False, compacted=True) for part in written]
+    return [replace(part, compacted=True) for part in written]
 
 
 def compact(table: TickTable, ticks_per_file: int = TICKS_PER_FILE) -> DataFrame:

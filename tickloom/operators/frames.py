@@ -28,11 +28,15 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": "unreadable",
 }
 # Variants keep every digit of a bare number and tell the string "5" from the number 5.
-_FIELDS = "struct<type: string, id: variant, time: variant, value: variant, seal: bigint>"
+_FIELDS = "struct<type: string, id: variant, time: variant, value: variant, seal: string>"
+
+
+def _digest(frame: Column) -> Column:
+    return F.xxhash64(frame).cast("string")
 
 
 def _seal(frame: Column) -> Column:
-    return F.concat(F.lit('{"seal":'), F.xxhash64(frame).cast("string"), F.lit("}"))
+    return F.concat(F.lit('{"seal":'), _digest(frame), F.lit("}"))
 
 
 def _parse_sealed(frame: Column, item_type: str) -> Column:
@@ -58,7 +62,6 @@ def _cut_fields(frame: Column) -> dict[str, Column]:
         return F.substring_index(F.substring_index(frame, '"', number), '"', -1)
 
     return {
-        "shape": F.lit("object"),
         "frame_type": F.lit("value"),
         "frame_id": before_quote(8),
         "time_text": F.substring_index(F.substring_index(frame, ":", -1), "}", 1),
@@ -66,31 +69,44 @@ def _cut_fields(frame: Column) -> dict[str, Column]:
     }
 
 
-def _parsed_fields(frame: Column, parsed: Column) -> dict[str, Column]:
-    """The fields of any other frame, given the attempt to parse it as an object."""
+def _shape(frame: Column, parsed: Column) -> Column:
+    """What a frame is, given the attempt to parse it as an object. Only if that was flawed is it parsed again.
+
+    Spark's reader carries on after a broken field, and then merely reports the text as unreadable.
+    """
+    is_clean = parsed["unreadable"].isNull() & (F.get(parsed["items"], 1)["seal"] == _digest(frame))
+    is_json = F.exists(
+        F.array(_parse_sealed(frame, "string")),
+        lambda again: again["unreadable"].isNull() & (F.get(again["items"], 1) == _seal(frame)),
+    )
+    kind = F.when(frame.rlike(r"\A\s*\{"), "object").otherwise("not_object")
+    return F.when(is_clean | is_json, kind).otherwise("bad_json")
+
+
+def _parsed_fields(parsed: Column) -> dict[str, Column]:
+    """The fields of an object in any other form."""
     fields = F.get(parsed["items"], 0)
-    is_object = fields.isNotNull() & (F.get(parsed["items"], 1)["seal"] == F.xxhash64(frame))
-    is_other_value = F.get(_parse_sealed(frame, "string")["items"], 1) == _seal(frame)
-    id_is_text = F.schema_of_variant(fields["id"]) == "STRING"
     # An object with a repeated key cannot become a variant; it must not pass for a missing value.
-    value = F.coalesce(fields["value"].try_cast("string"), F.when(parsed["unreadable"].isNotNull(), "{}"))
+    unreadable_value = F.when(parsed["unreadable"].isNotNull(), "{}")
     return {
-        "shape": F.when(is_object, "object").when(is_other_value, "not_object").otherwise("bad_json"),
-        "frame_type": F.when(is_object, fields["type"]),
-        "frame_id": F.when(is_object & id_is_text, fields["id"].try_cast("string")),
-        "time_text": F.when(is_object, fields["time"].try_cast("string")),
-        "value_text": F.when(is_object, value),
+        "frame_type": fields["type"],
+        "frame_id": F.when(F.schema_of_variant(fields["id"]) == "STRING", fields["id"].try_cast("string")),
+        "time_text": fields["time"].try_cast("string"),
+        "value_text": F.coalesce(fields["value"].try_cast("string"), unreadable_value),
     }
 
 
 def decode_frames(frames: DataFrame) -> DataFrame:
     """Add each frame's ``shape`` (object, not_object or bad_json) and its top-level fields as text."""
-    frame, usual = F.col("frame"), F.col("usual")
-    parsed = frames.withColumn("usual", frame.rlike(_USUAL_FRAME)).withColumn(
-        "parsed", F.when(~usual, _parse_sealed(frame, _FIELDS))
+    frame, usual, parsed, shape = map(F.col, ("frame", "usual", "parsed", "shape"))
+    shaped = (
+        frames.withColumn("usual", frame.rlike(_USUAL_FRAME))
+        .withColumn("parsed", F.when(~usual, _parse_sealed(frame, _FIELDS)))
+        .withColumn("shape", F.when(usual, "object").otherwise(_shape(frame, parsed)))
     )
-    cut, other = _cut_fields(frame), _parsed_fields(frame, F.col("parsed"))
-    return _evaluated_once(parsed, {name: F.when(usual, cut[name]).otherwise(other[name]) for name in cut})
+    cut, other = _cut_fields(frame), _parsed_fields(parsed)
+    fields = {name: F.when(usual, cut[name]).when(shape == "object", other[name]) for name in cut}
+    return _evaluated_once(shaped, {"shape": shape, **fields})
 
 
 def value_updates(frames: DataFrame) -> DataFrame:

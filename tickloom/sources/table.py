@@ -38,13 +38,15 @@ _MAX_SCANS = 12
 def _group_by_cover(parts: Iterable[Part], within: TimeSpans) -> Iterator[tuple[list[Part], TimeSpans]]:
     """The parts that ``within`` touches, in a few groups of months with a filter short enough to push down.
 
-    One filter for all months would have to bridge the weeks between scattered spans.
+    One filter for all months would have to bridge the weeks between scattered spans, which only
+    a small table can afford.
     """
     months = defaultdict(list)
     for part in parts:
         if within.overlapping(*part.bounds).spans:
             months[part.bounds].append(part)
-    scans = 1 if len(within.spans) <= PUSHDOWN_SPANS else _MAX_SCANS
+    size_bytes = sum(part.size_bytes or 0 for month in months.values() for part in month)
+    scans = 1 if len(within.spans) <= PUSHDOWN_SPANS else min(1 + size_bytes // SMALL_PART_BYTES, _MAX_SCANS)
     for group in batched(sorted(months), math.ceil(len(months) / scans) or 1):
         spans = TimeSpans.of(span for bounds in group for span in within.overlapping(*bounds).spans)
         yield [part for bounds in group for part in months[bounds]], spans.coarsened()
@@ -117,10 +119,10 @@ class Table:
         target = self.root / folder
         if self.time is None:
             rows.write.parquet(target.path)
-            return [Part(folder, small=target.size() < SMALL_PART_BYTES)]
+            return [Part(folder, size_bytes=target.size())]
         rows.sortWithinPartitions(MONTH, "market_id", self.time).write.partitionBy(MONTH).parquet(target.path)
         return [
-            Part(f"{folder}/{name}", name.removeprefix(f"{MONTH}="), small=(target / name).size() < SMALL_PART_BYTES)
+            Part(f"{folder}/{name}", name.removeprefix(f"{MONTH}="), size_bytes=(target / name).size())
             for name in target.names()
         ]
 
@@ -148,7 +150,7 @@ class Table:
         """Keep a table that is appended to every few seconds down to few folders per month."""
         by_month = defaultdict(list)
         for part in snapshot.parts:
-            if part.small:
+            if not part.compacted and part.size_bytes is not None and part.size_bytes < SMALL_PART_BYTES:
                 by_month[part.month].append(part)
         crowded = [part for parts in by_month.values() if len(parts) >= SMALL_PARTS_PER_MONTH for part in parts]
         if crowded:

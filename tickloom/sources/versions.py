@@ -25,7 +25,7 @@ class Part:
     folder: str
     month: str | None = None
     version: int | None = None
-    small: bool = False
+    size_bytes: int | None = None
     compacted: bool = False
 
     @property
