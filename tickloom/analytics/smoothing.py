@@ -1,5 +1,7 @@
 """Averages that follow every single tick."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -65,6 +67,21 @@ def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     )
 
 
+def _carry_changes(half_life_ms: int, blocks: pa.Table, offsets: np.ndarray) -> pa.Table:
+    """For each block, the price changes up to its first tick, decayed to the start of the block."""
+    start, first_price, last_price, changes, last_growth = (
+        blocks[name].to_numpy() for name in ("block", "first_price", "last_price", "changes", "last_growth")
+    )
+    handed_on = changes[:-1] + (first_price[1:] - last_price[:-1]) * last_growth[:-1]
+    decay = np.exp2(-np.abs(np.diff(start.astype(float))) / half_life_ms)
+    # Nothing is handed from one market to the next.
+    decay[offsets[1:-1] - 1] = 0
+    carried = [0.0]
+    for amount, factor in zip(handed_on.tolist(), decay.tolist()):
+        carried.append((carried[-1] + amount) * factor)
+    return blocks.select(BLOCK_KEY).append_column("earlier_changes", [carried])
+
+
 def decayed_average(ticks: DataFrame, half_life_ms: int = HOUR_MS) -> DataFrame:
     """An average at every priced tick whose memory halves with each ``half_life_ms`` that passes.
 
@@ -76,6 +93,7 @@ def decayed_average(ticks: DataFrame, half_life_ms: int = HOUR_MS) -> DataFrame:
     in_block = Window.partitionBy(*BLOCK_KEY).orderBy("time_raw")
 
     def growth(time: Column) -> Column:
+        """How much more a change at ``time`` weighs than one at the start of its block."""
         return F.exp((time - F.col("block")) * (np.log(2) / half_life_ms))
 
     change = (F.col("price") - F.lag("price").over(in_block)) * growth(F.lag("time_raw").over(in_block))
@@ -94,17 +112,7 @@ def decayed_average(ticks: DataFrame, half_life_ms: int = HOUR_MS) -> DataFrame:
         growth(F.max("time_raw")).alias("last_growth"),
     )
 
-    def carry(blocks: pa.Table, offsets: np.ndarray) -> pa.Table:
-        start, first_price, last_price, changes, last_growth = (column.to_numpy() for column in blocks.columns[1:])
-        handed_on = changes[:-1] + (first_price[1:] - last_price[:-1]) * last_growth[:-1]
-        decay = np.exp2(-np.abs(np.diff(start.astype(float))) / half_life_ms)
-        decay[offsets[1:-1] - 1] = 0
-        carried = [0.0]
-        for amount, factor in zip(handed_on.tolist(), decay.tolist()):
-            carried.append((carried[-1] + amount) * factor)
-        return blocks.select(BLOCK_KEY).append_column("earlier_changes", [carried])
-
     schema = "market_id string, block bigint, earlier_changes double"
-    carried = map_sorted_groups(summaries, ["market_id"], "block", carry, schema)
+    carried = map_sorted_groups(summaries, ["market_id"], "block", partial(_carry_changes, half_life_ms), schema)
     lag = (F.col("earlier_changes") + F.col("changes")) / growth(F.col("time_raw"))
     return rows.join(carried, BLOCK_KEY).select(*TICK_KEY, (F.col("price") - lag).alias("decayed_average"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import daily_returns
 from tickloom.functions.clock import NEW_YORK
-from tickloom.runtime import cached, materialize, settings_frame
+from tickloom.runtime import cached, lookup_table, materialize, settings_frame
 
 # Up to here the market-by-market matrix, of 32 MB, is summed in one pass. Beyond, it is never formed.
 MAX_DENSE_MARKETS = 2048
@@ -28,7 +28,7 @@ def _standardised(returns: DataFrame, min_returns: int) -> DataFrame:
 
 def _day_vectors(scores: DataFrame, markets: list[str]) -> DataFrame:
     """One row per day with every market's score in its place, and 0 where it has none."""
-    places = settings_frame(scores.sparkSession, enumerate(markets), "place int, market_id string")
+    places = lookup_table(scores.sparkSession, enumerate(markets), "place int, market_id string")
 
     def zeros(count: Column) -> Column:
         return F.array_repeat(F.lit(0.0), count)

@@ -11,6 +11,7 @@ block, and all after that follows from the block alone. So the work takes three
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -19,18 +20,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.groups import map_sorted_groups
+from tickloom.operators.series import BLOCK_KEY
 
-_BLOCK = ["market_id", "block"]
+_POSITION = "market_id string, block int, seq bigint"
 
 
 def _least_move(anchor: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
     """The threshold's share of an anchor in whole cents, upwards, and without overflow."""
-    whole, rest = divmod(anchor, threshold.denominator)
-    return whole * threshold.numerator - (-rest * threshold.numerator // threshold.denominator)
+    numerator, denominator = threshold.as_integer_ratio()
+    whole, rest = divmod(anchor, denominator)
+    return whole * numerator + (rest * numerator + denominator - 1) // denominator
 
 
 def next_moves(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each tick taken as the anchor, the index of the next move, or ``len(cents)`` if none comes."""
+    """For each tick taken as the anchor, the index of the next move, or ``len(cents)`` if none comes.
+
+    With the high and low of every stretch of 2**level ticks at hand, all ticks at once skip the
+    calm stretches ahead of them, longest first.
+    """
     size = len(cents)
     highs, lows = [cents], [cents]
     while (width := 2 ** (len(highs) - 1)) < size:
@@ -47,19 +54,63 @@ def next_moves(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
     return position
 
 
-def _outline(cents: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """The ticks that can be a block's first move, and for each the block's last anchor."""
+def _last_anchors(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each tick taken as the anchor, the anchor at the end of the block."""
     following = next_moves(cents, threshold)
     last = np.where(following < len(cents), following, np.arange(len(cents)))
     while not np.array_equal(further := last[last], last):
         last = further
+    return cents[last]
+
 
+def _can_move_first(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Mark the new highs and lows, until they span twice the threshold and so have moved any anchor."""
     high, low = np.maximum.accumulate(cents), np.minimum.accumulate(cents)
-    widens = np.diff(high - low) > 0
-    # Once the prices span twice the threshold, no anchor can have been spared a move.
-    undecided = ((high - low) // 2 < _least_move(high, threshold))[:-1]
-    firsts = np.flatnonzero(np.append(True, widens & undecided))
-    return firsts, cents[last[firsts]]
+    undecided = (high - low) // 2 < _least_move(high, threshold)
+    return np.append(True, (np.diff(high - low) > 0) & undecided[:-1])
+
+
+def _outline_blocks(threshold: Fraction, rows: pa.Table, offsets: np.ndarray) -> pa.Table:
+    blocks = np.split(rows["cents"].to_numpy(), offsets[1:-1])
+    rows = rows.append_column("leaves_at", [np.concatenate([_last_anchors(cents, threshold) for cents in blocks])])
+    return rows.filter(np.concatenate([_can_move_first(cents, threshold) for cents in blocks]))
+
+
+def _hand_over(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walk through sorted outlines, noting each block's ``entry`` anchor and the ``anchor`` that it leaves."""
+    current_market = current_block = anchor = entry = None
+    moved = False
+    for batch in batches:
+        entries, anchors = [], []
+        columns = (batch[name].to_pylist() for name in (*BLOCK_KEY, "cents", "leaves_at"))
+        for market, block, cents, leaves_at in zip(*columns):
+            if market != current_market:
+                current_market, current_block, anchor = market, None, None
+            if block != current_block:
+                current_block, entry, moved = block, anchor, False
+            if not moved and (anchor is None or abs(cents - anchor) >= _least_move(anchor, threshold)):
+                anchor, moved = leaves_at, True
+            entries.append(entry)
+            anchors.append(anchor)
+        yield (
+            batch.select([*BLOCK_KEY, "seq"])
+            .append_column("entry", pa.array(entries, pa.int64()))
+            .append_column("anchor", pa.array(anchors, pa.int64()))
+        )
+
+
+def _follow_moves(threshold: Fraction, rows: pa.Table, offsets: np.ndarray) -> pa.Table:
+    """The moves of each block, whose first row is its anchor."""
+    cents = rows["cents"].to_numpy()
+    steps = []
+    for start, end in pairwise(offsets):
+        following = next_moves(cents[start:end], threshold) + start
+        anchor = start
+        while (move := following[anchor - start]) < end:
+            steps.append((anchor, move))
+            anchor = move
+    before, after = np.array(steps, dtype=np.int64).reshape(-1, 2).T
+    return rows.take(after).append_column("anchor_cents", [cents[before]])
 
 
 def block_anchors(ticks: DataFrame, threshold: Fraction) -> DataFrame:
@@ -70,63 +121,22 @@ def block_anchors(ticks: DataFrame, threshold: Fraction) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-
-    def outline_blocks(rows: pa.Table, offsets: np.ndarray) -> pa.Table:
-        cents = rows["cents"].to_numpy()
-        outlines = [(start, *_outline(cents[start:end], threshold)) for start, end in pairwise(offsets)]
-        firsts = np.concatenate([start + firsts for start, firsts, _ in outlines])
-        return rows.take(firsts).append_column("leaves_at", [np.concatenate([last for *_, last in outlines])])
-
-    def hand_over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_market = current_block = anchor = entry = None
-        moved = False
-        for batch in batches:
-            entries, anchors = [], []
-            columns = (batch[name].to_pylist() for name in (*_BLOCK, "cents", "leaves_at"))
-            for market, block, cents, leaves_at in zip(*columns):
-                if market != current_market:
-                    current_market, current_block, anchor = market, None, None
-                if block != current_block:
-                    current_block, entry, moved = block, anchor, False
-                if not moved and (anchor is None or abs(cents - anchor) >= _least_move(anchor, threshold)):
-                    anchor, moved = leaves_at, True
-                entries.append(entry)
-                anchors.append(anchor)
-            yield (
-                batch.select([*_BLOCK, "seq"])
-                .append_column("entry", pa.array(entries, pa.int64()))
-                .append_column("anchor", pa.array(anchors, pa.int64()))
-            )
-
-    position = "market_id string, block int, seq bigint"
-    outline = f"{position}, cents bigint, leaves_at bigint"
+    prices = ticks.select(*BLOCK_KEY, "seq", "cents")
+    outline = f"{_POSITION}, cents bigint, leaves_at bigint"
     return (
-        map_sorted_groups(ticks.select(*_BLOCK, "seq", "cents"), _BLOCK, "seq", outline_blocks, outline)
+        map_sorted_groups(prices, BLOCK_KEY, "seq", partial(_outline_blocks, threshold), outline)
         .repartition("market_id")
-        .sortWithinPartitions(*_BLOCK, "seq")
-        .mapInArrow(hand_over, f"{position}, entry bigint, anchor bigint")
-        .groupBy(*_BLOCK)
+        .sortWithinPartitions(*BLOCK_KEY, "seq")
+        .mapInArrow(partial(_hand_over, threshold), f"{_POSITION}, entry bigint, anchor bigint")
+        .groupBy(*BLOCK_KEY)
         .agg(F.max("entry").alias("entry_cents"), F.max_by("anchor", "seq").alias("exit_cents"))
     )
 
 
 def anchor_moves(ticks: DataFrame, anchors: DataFrame, threshold: Fraction) -> DataFrame:
     """The ticks that differ from their anchor by at least ``threshold`` of it, with ``anchor_cents``."""
-
-    def follow(rows: pa.Table, offsets: np.ndarray) -> pa.Table:
-        cents = rows["cents"].to_numpy()
-        steps = []
-        for start, end in pairwise(offsets):
-            following = next_moves(cents[start:end], threshold) + start
-            anchor = start
-            while (move := following[anchor - start]) < end:
-                steps.append((anchor, move))
-                anchor = move
-        before, after = np.array(steps, dtype=np.int64).reshape(-1, 2).T
-        return rows.take(after).append_column("anchor_cents", [cents[before]])
-
     # An entry anchor has no seq, which sorts it to the front of its block.
-    entries = anchors.where(F.col("entry_cents").isNotNull()).select(*_BLOCK, F.col("entry_cents").alias("cents"))
-    rows = ticks.select(*_BLOCK, "seq", "time_raw", "cents").unionByName(entries, allowMissingColumns=True)
-    schema = "market_id string, block int, seq bigint, time_raw bigint, cents bigint, anchor_cents bigint"
-    return map_sorted_groups(rows, _BLOCK, "seq", follow, schema)
+    entries = anchors.where(F.col("entry_cents").isNotNull()).select(*BLOCK_KEY, F.col("entry_cents").alias("cents"))
+    rows = ticks.select(*BLOCK_KEY, "seq", "time_raw", "cents").unionByName(entries, allowMissingColumns=True)
+    schema = f"{_POSITION}, time_raw bigint, cents bigint, anchor_cents bigint"
+    return map_sorted_groups(rows, BLOCK_KEY, "seq", partial(_follow_moves, threshold), schema)

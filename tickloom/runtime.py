@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# So many rows of a few keys and numbers make a hash table of some tens of megabytes.
+# So many rows of a few keys and numbers, or so many paths, make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
+_BROADCAST_NAMES = 100_000
 
 # What a failed Spark job raises.
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
@@ -103,3 +104,10 @@ def settings_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def lookup_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A list of names or paths to join with, broadcast if it is short so that the other side stays in place."""
+    rows = list(rows)
+    table = settings_frame(spark, rows, schema)
+    return F.broadcast(table) if len(rows) <= _BROADCAST_NAMES else table

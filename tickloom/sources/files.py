@@ -6,7 +6,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.runtime import settings_frame
+from tickloom.runtime import lookup_table
 
 # Separators, glob and partition syntax, control characters, and the prefixes of hidden files.
 _UNSAFE_IN_NAME = re.compile(r"[/\\:%*?\[\]{},=\x00-\x1f]|\A[._]")
@@ -20,7 +20,7 @@ def safe_name(name: str) -> str:
 def with_folder_name(scan: DataFrame, column: str) -> DataFrame:
     """Add to a file scan each row's ``file`` and the name of its folder before :func:`safe_name`."""
     folders = [(uri, unquote(unquote(uri.split("/")[-2]))) for uri in scan.inputFiles()]
-    names = settings_frame(scan.sparkSession, folders, f"file string, {column} string")
+    names = lookup_table(scan.sparkSession, folders, f"file string, {column} string")
     return scan.withColumn("file", F.input_file_name()).join(names, "file")
 
 

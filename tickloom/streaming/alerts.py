@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.numbers import from_cents, to_cents
 from tickloom.operators.anchors import anchor_moves, block_anchors
-from tickloom.operators.arrivals import EARLIER_BLOCK, TICKS_PER_BLOCK, in_arrival_blocks, with_newest_earlier_time
+from tickloom.operators.arrivals import EARLIER_BLOCK, in_arrival_blocks, with_newest_earlier_time
 from tickloom.operators.frames import feed_ticks
 from tickloom.runtime import cached
 from tickloom.schemas import PRICE, TICK_KEY, TICKS
@@ -15,6 +15,21 @@ from tickloom.sources.table import Table
 from tickloom.streaming.job import FeedJob
 
 
+def _advancing(ticks: DataFrame, state: DataFrame) -> DataFrame:
+    """The ticks that move their market's time forward, in blocks, after one that stands for the ``state``."""
+    advances = F.col("newest_time_raw").isNull() | (F.col("time_raw") > F.col("newest_time_raw"))
+    carried = state.withColumnRenamed("newest_time_raw", "time_raw").withColumns(
+        {"block": F.lit(EARLIER_BLOCK), "seq": F.lit(0).cast("bigint")}
+    )
+    compared = with_newest_earlier_time(in_arrival_blocks(ticks), state)
+    return compared.where(advances).drop("newest_time_raw").unionByName(carried)
+
+
+def _state_after(ticks: DataFrame, anchors: DataFrame) -> DataFrame:
+    times = ticks.groupBy("market_id").agg(F.max("time_raw").alias("newest_time_raw"))
+    return times.join(anchors.groupBy("market_id").agg(F.max_by("exit_cents", "block").alias("cents")), "market_id")
+
+
 class PriceAlerts(FeedJob):
     """An alert whenever a market's price is ``threshold`` or more away from that of its last alert.
 
@@ -22,16 +37,9 @@ class PriceAlerts(FeedJob):
     A market's first price sets the anchor silently.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        threshold: Fraction = Fraction(2, 100),
-        ticks_per_block: int = TICKS_PER_BLOCK,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, threshold: Fraction = Fraction(2, 100)):
         super().__init__(spark, folder)
         self.threshold = threshold
-        self.ticks_per_block = ticks_per_block
         self.state = Table(spark, f"{folder}/anchors", "market_id string, newest_time_raw bigint, cents bigint")
         self.output = Table(spark, f"{folder}/output", f"seq bigint, {TICKS}, anchor_price {PRICE}")
 
@@ -43,25 +51,11 @@ class PriceAlerts(FeedJob):
         base = self.state.snapshot()
         if base.holds_batch(batch):
             return
-        state = self.state.scan(base.parts)
-        carried = state.withColumnRenamed("newest_time_raw", "time_raw").withColumns(
-            {"block": F.lit(EARLIER_BLOCK), "seq": F.lit(0).cast("bigint")}
-        )
-        advances = F.col("newest_time_raw").isNull() | (F.col("time_raw") > F.col("newest_time_raw"))
-
-        with cached(rows):
-            compared = with_newest_earlier_time(in_arrival_blocks(rows, self.ticks_per_block), state)
-            with (
-                cached(compared.where(advances).drop("newest_time_raw").unionByName(carried)) as ticks,
-                cached(block_anchors(ticks, self.threshold)) as anchors,
-            ):
-                alerts = anchor_moves(ticks, anchors, self.threshold).withColumns(
-                    {"price": from_cents("cents"), "anchor_price": from_cents("anchor_cents")}
-                )
-                self.output.append(alerts, batch)
-
-                latest = ticks.unionByName(anchors, allowMissingColumns=True).groupBy("market_id").agg(
-                    F.max("time_raw").alias("newest_time_raw"),
-                    F.max_by("exit_cents", F.when(F.col("exit_cents").isNotNull(), F.col("block"))).alias("cents"),
-                )
-                self.state.overwrite(latest, base, batch=batch)
+        with (
+            cached(rows),
+            cached(_advancing(rows, self.state.scan(base.parts))) as ticks,
+            cached(block_anchors(ticks, self.threshold)) as anchors,
+        ):
+            prices = {"price": from_cents("cents"), "anchor_price": from_cents("anchor_cents")}
+            self.output.append(anchor_moves(ticks, anchors, self.threshold).withColumns(prices), batch)
+            self.state.overwrite(_state_after(ticks, anchors), base, batch=batch)
