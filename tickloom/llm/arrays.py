@@ -1,9 +1,11 @@
 """Vectorised building blocks for the Python side of tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
+_CACHED_ROWS = 4096
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive lists starts, and where the last one ends."""
@@ -25,14 +27,30 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-def stable_order(keys: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers. Sorting them with the index in the low bits is much faster."""
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 63:
-        return np.argsort(keys, kind="stable")
-    packed = (keys.astype(np.int64) << index_bits) | np.arange(len(keys))
-    packed.sort()
-    return packed & ((1 << index_bits) - 1)
+def stable_order(*columns: np.ndarray) -> np.ndarray:
+    """A stable argsort by columns of non-negative integers, the first being the most significant.
+
+    Plain sorts are much faster than argsorts, so as many columns as fit are sorted with the index below them.
+    """
+    count = len(columns[0])
+    key, used, pending = np.arange(count, dtype=np.uint64), count.bit_length(), list(columns)
+    while pending and used + (bits := int(pending[-1].max(initial=0)).bit_length()) <= 64:
+        key |= pending.pop().astype(np.uint64) << used
+        used += bits
+    if len(pending) == len(columns):
+        return np.lexsort(columns[::-1])
+    key.sort()
+    order = key.view(np.int64) & ((1 << count.bit_length()) - 1)
+    return order.take(stable_order(*(column.take(order) for column in pending))) if pending else order
+
+
+def as_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The columns side by side, so that reordering them misses the cache once per row and not once per value."""
+    rows = np.empty((len(columns[0]), len(columns)), np.int64)
+    for start in range(0, len(rows), _CACHED_ROWS):
+        for place, column in enumerate(columns):
+            rows[start : start + _CACHED_ROWS, place] = column[start : start + _CACHED_ROWS]
+    return rows
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -63,8 +81,3 @@ def slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.ndar
         values = combine(values[:-step], values[step:])
         span += step
     return values
-
-
-def eight_byte_view(padded: np.ndarray) -> np.ndarray:
-    """The integer that starts at each byte of an array that ends in eight spare bytes."""
-    return np.ndarray(len(padded) - 7, dtype="<u8", buffer=padded, strides=(1,))

@@ -5,16 +5,17 @@ from functools import cached_property
 
 import numpy as np
 
-from tickloom.llm.arrays import eight_byte_view, offsets_of
+from tickloom.llm.arrays import offsets_of
 
 
 def _low_bits(values: np.ndarray, width: int) -> np.ndarray:
-    return np.unpackbits(values.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
+    words = values.astype("<u4" if width <= 32 else "<u8")
+    return np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, 8 * words.itemsize)[:, :width].ravel()
 
 
 @dataclass(frozen=True)
 class PackedInts:
-    """Integers as ``width`` bits each above ``floor``; the width is at most 56."""
+    """Integers as ``width`` bits each above ``floor``, in whole 64-bit words with one to spare."""
 
     data: np.ndarray
     width: int
@@ -22,7 +23,8 @@ class PackedInts:
 
     @classmethod
     def of_bits(cls, bits: np.ndarray, width: int = 1, floor: int = 0) -> "PackedInts":
-        return cls(np.pad(np.packbits(bits, bitorder="little"), (0, 8)), width, floor)
+        data = np.packbits(bits, bitorder="little")
+        return cls(np.pad(data, (0, 16 - len(data) % 8)), width, floor)
 
     @classmethod
     def encode(cls, values: np.ndarray) -> "PackedInts":
@@ -31,9 +33,12 @@ class PackedInts:
         return cls.of_bits(_low_bits(values - floor, width), width, floor)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        bits = positions * self.width
-        around = eight_byte_view(self.data)[bits >> 3].view(np.int64)
-        return (around >> (bits & 7) & ((1 << self.width) - 1)) + self.floor
+        if self.width == 0:
+            return np.full(len(positions), self.floor)
+        words, bits = self.data.view("<u8"), positions * self.width
+        first, shift = bits >> 6, (bits & 63).view(np.uint64)
+        values = words.take(first) >> shift | words[1:].take(first) << 1 << (63 - shift)
+        return (values.view(np.int64) & ((1 << self.width) - 1)) + self.floor
 
 
 @dataclass(frozen=True)
@@ -65,7 +70,7 @@ class EliasFano:
         return offsets_of(np.bincount(self._high_parts)).astype(np.uint32)
 
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
-        return self._high_parts[positions].astype(np.int64) << self.low.width | self.low[positions]
+        return self._high_parts.take(positions).astype(np.int64) << self.low.width | self.low[positions]
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The position of the first value that is not below each target, or the length if there is none."""
@@ -79,5 +84,5 @@ class EliasFano:
             start, end = np.where(below, middle + 1, start), np.where(below, end, middle)
             found[pending] = start
             goes_on = np.flatnonzero(start < end)
-            pending, start, end, low = pending[goes_on], start[goes_on], end[goes_on], low[goes_on]
+            pending, start, end, low = (column.take(goes_on) for column in (pending, start, end, low))
         return found

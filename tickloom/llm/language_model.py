@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm import parcels
-from tickloom.llm.arrays import bucket_of, chain, run_starts, scramble, stable_order
+from tickloom.llm.arrays import as_rows, bucket_of, chain, run_starts, scramble, stable_order
 from tickloom.llm.scratch import Scratch
-from tickloom.llm.trie import Level, open_levels, write_levels
+from tickloom.llm.trie import Level, deepest_values, open_levels, write_levels
 from tickloom.llm.vocabulary import END, Unigrams, Vocabulary, word_blocks
 from tickloom.sources.files import Location
 
 # The threshold for a hot word pair rises with the corpus so that at most this many are broadcast.
 _MAX_HOT_PAIRS = 1 << 20
 
-# So many tokens are looked up at a time, which keeps the working arrays in the processor's cache.
+# So many tokens are sorted at a time, and of these so many looked up, which keeps the search in the processor's cache.
+_SORTED_TOKENS = 1_000_000
 _LOOKUP_TOKENS = 1 << 15
 
 
@@ -71,15 +72,18 @@ class _Layout:
         return self.hot_counts[places] * (self.hot_pairs[places] == pairs)
 
     def shard(self, word: np.ndarray, previous: np.ndarray, earlier: np.ndarray) -> np.ndarray:
-        return bucket_of(chain(chain(word, previous), earlier * (self.hot_count(word, previous) > 0)), self.shards)
+        spread = earlier * (self.hot_count(word, previous) > 0)
+        return bucket_of(word << 42 ^ previous << 21 ^ spread, self.shards)
 
-    def value(self, word: np.ndarray, previous: np.ndarray, pairs: np.ndarray, triples: np.ndarray | int) -> np.ndarray:
-        """The quantised log probability of words whose pair and trigram were seen so often."""
+    def value(
+        self, word: np.ndarray, previous: np.ndarray, pairs: np.ndarray, triples: np.ndarray | int = 0, each: np.ndarray | int = 1
+    ) -> np.ndarray:
+        """The quantised log probabilities for pairs seen so often, of which ``each`` has so many of the ``triples``."""
         draws = self.smoothing.trigram_prior
         context = self.unigrams.count(previous)
         prior = self.smoothing.bigram_prior * np.sqrt(context + 1)
-        bigram = (pairs + prior * self.unigrams.probability(word)) / (context + prior)
-        next_backoff = draws / (draws + pairs * (word != END))
+        bigram = np.repeat((pairs + prior * self.unigrams.probability(word)) / (context + prior), each)
+        next_backoff = np.repeat(draws / (draws + pairs * (word != END)), each)
         return np.rint(np.log10((bigram + triples / draws) * next_backoff) * self.smoothing.steps).astype(np.int64)
 
 
@@ -112,20 +116,24 @@ def _hot_pairs(corpus: DataFrame, unigrams: Unigrams, limit: int) -> tuple[np.nd
 
 
 def _block_counts(batches: parcels.Batches, layout: Broadcast) -> Iterator[parcels.Records]:
+    """Each block's trigrams with their counts. Most occur once, so only those that share a hash are compared."""
     for *trigram, _ in _trigrams(batches, training_only=True):
-        order = stable_order(scramble(chain(chain(*trigram[:2]), trigram[2])) >> 28)
-        trigram = [column[order] for column in trigram]
-        runs = run_starts(*trigram)
-        trigram = [column[runs] for column in trigram]
-        yield layout.value.shard(*trigram), *trigram, np.diff(runs, append=len(order))
+        hashes = scramble(trigram[0] << 42 ^ trigram[1] << 21 ^ trigram[2]).astype(np.uint32)
+        order = stable_order(hashes)
+        sizes = np.diff(run_starts(hashes.take(order)), append=len(order))
+        alike = order[np.repeat(sizes > 1, sizes)]
+        runs = run_starts(*(column.take(alike) for column in trigram))
+        counts = np.ones(len(order), np.int32)
+        counts[alike] = 0
+        counts[alike[runs]] = np.diff(runs, append=len(alike))
+        kept = np.flatnonzero(counts)
+        trigram = [column.take(kept) for column in trigram]
+        yield layout.value.shard(*trigram), *trigram, counts.take(kept)
 
 
 def _build_levels(records: np.ndarray, layout: _Layout) -> list[Level]:
     """The levels of words, pairs and trigrams. A document's first word has a pair but no trigram."""
-    order = stable_order(records[2])
-    for column in (records[1], records[0]):
-        order = order[stable_order(column[order])]
-    word, previous, earlier, counts = (column[order] for column in records)
+    word, previous, earlier, counts = as_rows(records).take(stable_order(*records[:3]), axis=0).T
     words, pairs, triples = run_starts(word), run_starts(word, previous), run_starts(word, previous, earlier)
 
     pair = word[pairs], previous[pairs]
@@ -133,13 +141,10 @@ def _build_levels(records: np.ndarray, layout: _Layout) -> list[Level]:
     has_trigram = previous[triples] != END
     triple_counts, triples = np.add.reduceat(counts, triples)[has_trigram], triples[has_trigram]
     pointers = np.searchsorted(triples, np.append(pairs, len(word)))
-    of_their_pairs = np.repeat(pair_counts, np.diff(pointers))
     return [
         Level.build(np.array([0, len(words)]), word[words], np.zeros(len(words), np.int64)),
-        Level.build(np.searchsorted(pairs, np.append(words, len(word))), pair[1], layout.value(*pair, pair_counts, 0)),
-        Level.build(
-            pointers, earlier[triples], layout.value(word[triples], previous[triples], of_their_pairs, triple_counts)
-        ),
+        Level.build(np.searchsorted(pairs, np.append(words, len(word))), pair[1], layout.value(*pair, pair_counts)),
+        Level.build(pointers, earlier[triples], layout.value(*pair, pair_counts, triple_counts, np.diff(pointers))),
     ]
 
 
@@ -158,15 +163,15 @@ def _ask(batches: parcels.Batches, layout: Broadcast) -> Iterator[parcels.Record
 
 def _look_up(batches: parcels.Batches, layout: Broadcast) -> Iterator[parcels.Records]:
     levels_in = lru_cache(maxsize=1)(open_levels)
-    for file, (_, *trigram, docs) in parcels.receive(batches, "file", _LOOKUP_TOKENS):
-        values, depths = np.zeros((2, len(docs)), np.int64)
-        rows, nodes = np.arange(len(docs)), np.zeros(1, np.int64)
-        for depth, (level, words) in enumerate(zip(levels_in(file) if file else [], trigram)):
-            hits, nodes = level.find(nodes, words[rows])
-            rows = rows[hits]
-            values[rows], depths[rows] = level.values[nodes], depth
-        pair = [column[depths == 0] for column in trigram[:2]]
-        values[depths == 0] = layout.value.value(*pair, layout.value.hot_count(*pair), 0)
+    for file, (_, *trigram, docs) in parcels.receive(batches, "file", _SORTED_TOKENS):
+        order, values = stable_order(*trigram[:2]), np.empty(len(docs), np.int64)
+        by_row = as_rows(trigram)
+        for rows in np.array_split(order, len(order) // _LOOKUP_TOKENS + 1):
+            paths = np.ascontiguousarray(by_row.take(rows, axis=0).T)
+            depths, found = deepest_values(levels_in(file) if file else [], paths)
+            pair = paths[:2, depths < 2]
+            found[depths < 2] = layout.value.value(*pair, layout.value.hot_count(*pair))
+            values[rows] = found
         yield docs, values
 
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.llm.arrays import bucket_of, offsets_of, run_starts, stable_order
+from tickloom.llm.arrays import as_rows, bucket_of, offsets_of, run_starts, stable_order
 
 type Batches = Iterable[pa.RecordBatch]
 type Records = Sequence[np.ndarray]
@@ -27,14 +27,13 @@ _MERGE_FAN_IN = 8
 
 def pack(columns: Records) -> bytes:
     """Compress integer columns of one non-zero length. Bytes of equal significance are stored together."""
-    floors = [int(column.min()) for column in columns]
-    widths = [((int(column.max()) - floor).bit_length() + 7) // 8 for column, floor in zip(columns, floors)]
-    planes = [
-        np.subtract(column, floor, dtype=np.int64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-        for column, floor, width in zip(columns, floors, widths)
-    ]
-    header = np.array([len(columns), len(columns[0]), *floors, *widths], dtype=np.int64)
-    return header.tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
+    columns = np.array(columns, np.int64, order="C")
+    floors = columns.min(axis=1)
+    columns -= floors[:, None]
+    widths = [(span.bit_length() + 7) // 8 for span in columns.view(np.uint64).max(axis=1).tolist()]
+    planes = [column[byte::8] for column, width in zip(columns.view(np.uint8), widths) for byte in range(width)]
+    header = np.array([*columns.shape, *floors, *widths], dtype=np.int64)
+    return header.tobytes() + pa.compress(np.array(planes, np.uint8), "zstd", asbytes=True)
 
 
 def unpack(parcel: bytes) -> np.ndarray:
@@ -55,12 +54,12 @@ def _send(source: DataFrame, emit: Callable[[Batches], Iterable[Records]], strid
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for records in emit(batches):
-            firsts = records[0] // stride * stride
-            order = stable_order(firsts)
-            starts = run_starts(firsts[order])
-            parcels = [pack([column[rows] for column in records]) for rows in np.split(order, starts)[1:]]
+            runs, by_row = records[0] // stride, as_rows(records)
+            sizes = np.bincount(runs)
+            members = np.split(stable_order(runs), offsets_of(sizes[sizes > 0]))[1:-1]
+            parcels = [pack(by_row.take(rows, axis=0).T) for rows in members]
             spread = np.array([zlib.crc32(parcel) % stride for parcel in parcels], dtype=np.int64)
-            yield pa.record_batch({"bucket": firsts[order[starts]] + spread, "parcel": pa.array(parcels, pa.binary())})
+            yield pa.record_batch({"bucket": np.flatnonzero(sizes) * stride + spread, "parcel": pa.array(parcels, pa.binary())})
 
     return source.mapInArrow(run, "bucket long, parcel binary")
 

@@ -7,8 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.runtime import materialize, new_work_folder, session_settings
 
-# Once a step's rows are safe in the shared folder, its shuffle files only take up disk.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a step's rows are safe in the shared folder, its shuffle files only take up disk.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join hashes instead of sorting if every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "24m",
+}
 
 # Rows may hold megabytes, and a reader takes in a row group at once.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(32 << 20), "parquet.page.size.row.check.min": "1"}
@@ -36,7 +41,7 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into this folder and read them from there."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        with session_settings(self.spark, _FREE_SHUFFLE_FILES):
+        with session_settings(self.spark, _STEP_SETTINGS):
             rows.write.options(**_SMALL_ROW_GROUPS).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from tickloom.llm.arrays import offsets_of
+from tickloom.llm.arrays import offsets_of, run_starts
 from tickloom.llm.elias_fano import EliasFano, PackedInts
 
 
@@ -69,3 +69,22 @@ def open_levels(uri: str) -> list[Level]:
         for data, width, floor in zip(table["data"], table["width"], table["floor"])
     ]
     return [Level(EliasFano(*parts[:2]), EliasFano(*parts[2:4]), parts[4]) for parts in batched(arrays, 5)]
+
+
+def deepest_values(levels: Sequence[Level], paths: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """How many words of each path the trie holds, and the value of the last node that they reach.
+
+    Neighbouring paths that begin alike are walked together that far, so sorted paths cost the least.
+    """
+    depths, values = np.zeros((2, len(paths[0])), np.int64)
+    rows, parents = np.arange(len(depths)), depths.copy()
+    for level, words in zip(levels, paths):
+        words = words.take(rows)
+        steps = run_starts(parents, words)
+        hits, nodes = level.find(parents.take(steps), words.take(steps))
+        walkers, goes_on = np.diff(steps, append=len(rows)), np.zeros(len(steps), dtype=bool)
+        goes_on[hits] = True
+        rows, walkers = rows[np.repeat(goes_on, walkers)], walkers.take(hits)
+        parents, values[rows] = np.repeat(nodes, walkers), np.repeat(level.values[nodes], walkers)
+        depths[rows] += 1
+    return depths, values

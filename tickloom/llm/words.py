@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tickloom.llm.arrays import eight_byte_view, offsets_of, ragged, run_starts, scramble
+from tickloom.llm.arrays import offsets_of, ragged, run_starts, scramble
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], dtype=np.uint64)
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -51,7 +51,7 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def hash_slices(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each ``data[bounds[i]:bounds[i + 1]]``, taken eight bytes at a time."""
     starts, lengths = bounds[:-1], np.diff(bounds)
-    eights = eight_byte_view(np.pad(data, (0, 8)))
+    eights = np.ndarray(len(data) + 1, dtype="<u8", buffer=np.pad(data, (0, 8)), strides=(1,))
     hashes = scramble(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
     owners, steps = ragged((lengths[long] - 1) // 8)
