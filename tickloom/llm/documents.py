@@ -53,11 +53,19 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(*_key_columns(), text_or_empty()).toDF(*KEY, "text")
 
 
+def beside_texts(results: DataFrame) -> DataFrame:
+    """Prepare a table with at most one small row per document for a join with the documents.
+
+    It grows with the corpus, so it is never broadcast. Hashing each of its partitions spares sorting the texts.
+    """
+    return results.hint("shuffle_hash")
+
+
 def attach(docs: DataFrame, results: DataFrame, columns: ResultColumns) -> DataFrame:
     """Add ``columns(result)``, where ``result`` is the document's one row of ``results``, or null."""
     key, found = [spare_name(docs, name) for name in KEY], spare_name(docs, "found")
     results = results.select(*KEY, F.struct(*results.drop(*KEY).columns)).toDF(*key, found)
-    joined = docs.withColumns(dict(zip(key, _key_columns()))).join(results, key, "left")
+    joined = docs.withColumns(dict(zip(key, _key_columns()))).join(beside_texts(results), key, "left")
     return joined.withColumns(dict(columns(F.col(found)))).drop(*key, found)
 
 
@@ -65,7 +73,7 @@ def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row of every document whose key is in ``wanted``."""
     key = [spare_name(docs, name) for name in KEY]
     distinct = docs.withColumns(dict(zip(key, _key_columns()))).dropDuplicates(key)
-    return distinct.join(wanted.select(*KEY).toDF(*key), key, "left_semi").drop(*key)
+    return distinct.join(beside_texts(wanted.select(*KEY).toDF(*key)), key, "left_semi").drop(*key)
 
 
 def numbered(docs: DataFrame) -> tuple[DataFrame, str]:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import numbered
+from tickloom.llm.documents import beside_texts, numbered
 from tickloom.llm.ordering import join_null_safe, with_rank, with_total_before
 from tickloom.llm.scratch import Scratch
 
@@ -67,7 +67,7 @@ def plan_mixture(
         once_more = F.col("ahead") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
         copies = (epochs + once_more.cast("long")).alias("copies")
         plan = scratch.result(queue.select(row, "source_size", "target", copies))
-    return docs.drop("source_size", "target", "copies").join(plan, row).drop(row)
+    return docs.drop("source_size", "target", "copies").join(beside_texts(plan), row).drop(row)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:

@@ -47,4 +47,5 @@ class Scratch:
 
     def result(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint, which outlives this folder."""
-        return materialize(self.table(rows))
+        with session_settings(self.spark, _STEP_SETTINGS):
+            return materialize(rows.select("*"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import numbered
+from tickloom.llm.documents import beside_texts, numbered
 from tickloom.llm.ordering import join_null_safe, with_rank
 from tickloom.llm.scratch import Scratch
 
@@ -39,7 +39,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source: str = "so
         placed = _interleave(rows, seed, scratch).withColumn("shard", F.expr(f"position * {shards} div {total}"))
         slot = F.expr(f"position - (shard * {total} + {shards - 1}) div {shards}")
         places = scratch.result(placed.select("row", F.col("shard").cast("int"), slot).toDF(row, "shard", "slot"))
-    return docs.drop("shard", "slot").join(places, row).drop(row)
+    return docs.drop("shard", "slot").join(beside_texts(places), row).drop(row)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import parcels
 from tickloom.llm.arrays import bucket_of, chain, offsets_of, ragged, run_starts, slide
-from tickloom.llm.documents import KEY
+from tickloom.llm.documents import KEY, beside_texts
 from tickloom.llm.scratch import Scratch
 from tickloom.llm.words import chunks, hash_words
 
@@ -121,5 +121,5 @@ def shingle_sets(texts: DataFrame, similarity: Similarity, scratch: Scratch) ->
     digest and empty segments, and so do documents without words.
     """
     own = scratch.table(_own_counts(texts, similarity.ngram))
-    counted = texts.join(own, "doc_id", "left").fillna({"own": 0})
+    counted = texts.join(beside_texts(own), "doc_id", "left").fillna({"own": 0})
     return scratch.table(counted.mapInArrow(partial(_sets, similarity=similarity), _SETS))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import chain, ragged, run_starts, slide
-from tickloom.llm.documents import KEY, attach, bind, keyed, words_of
+from tickloom.llm.documents import KEY, attach, beside_texts, bind, keyed, words_of
 from tickloom.llm.parcels import Batches
 from tickloom.llm.scratch import Scratch
 from tickloom.llm.suffix_trees import spaced, with_first_documents
@@ -60,7 +60,7 @@ def _deep_suffixes(texts: DataFrame, window: int, phrase_words: int) -> DataFram
         return F.struct(at["start"].alias("start"), spaced(before).alias("before"), spaced(after).alias("after"))
 
     suffixes = bind(words_of(F.col("text")), lambda words: F.transform(F.sort_array("at"), lambda at: cut(words, at)))
-    return texts.join(places, KEY).select(*KEY, F.inline(suffixes))
+    return texts.join(beside_texts(places), KEY).select(*KEY, F.inline(suffixes))
 
 
 def _merged(starts: Column, window: int) -> Column:

@@ -5,7 +5,7 @@ by a space. It stands for every window that fits into these words. A subtree is
 and the depths at which neighbours part; an internal node is a run of leaves that stay together that deep.
 """
 
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +22,18 @@ from tickloom.operators.groups import map_sorted_groups
 # Splitting a subtree of so few leaves gains nothing.
 _SMALL_SUBTREE = 200
 
+_BROADCAST_PREFIXES = 4_000_000
+
 
 def spaced(words: Column) -> Column:
     """Each word and a space, so that texts which begin with the same words sort together."""
     return F.concat_ws(" ", words, F.lit(""))
 
 
+def _digest(text: Column) -> Column:
+    return F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+
+
 def _parting_depths(paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """For each path, the number of leading words that it shares with the one before it, and its length."""
     words, offsets = split_words(paths)
@@ -66,39 +72,37 @@ def _search_subtrees(leaves: pa.Table, _: np.ndarray, window: int) -> pa.Table:
     return pa.table({"leaf": leaves["leaf"], "firsts": pa.ListArray.from_arrays(offsets, firsts)})
 
 
-def _split_by_prefix(leaves: DataFrame, longest: int, limit: int, scratch: Scratch) -> tuple[DataFrame, DataFrame | None]:
-    """Give each leaf a ``prefix`` that at most ``limit`` leaves share, doubling its length where more do.
+def _with_prefix(leaves: DataFrame, longest: int, limit: int, scratch: Scratch) -> tuple[DataFrame, bool]:
+    """Give each leaf the hash of a ``prefix`` that at most ``limit`` leaves share, lengthening it where more do.
 
-    Returns these leaves, and any that are still too many with a prefix of ``longest`` words.
+    Leaves that are still too many at ``longest`` words get null; the second result says whether there are any.
     """
-    placed, pending = [], leaves
-    for length in sorted({min(2**power, longest) for power in range(longest.bit_length() + 1)}):
-        pending = pending.withColumn("prefix", F.substring_index("after", " ", length))
-        crowded = scratch.table(pending.groupBy("prefix").count().where(F.col("count") > limit))
-        placed.append(pending.join(crowded, "prefix", "left_anti"))
-        pending = None if crowded.isEmpty() else scratch.table(pending.join(crowded, "prefix", "left_semi"))
-        if pending is None:
+    leaves = leaves.withColumn("prefix", F.lit(None).cast("long"))
+    for length in sorted({min(4**power, longest) for power in range(longest.bit_length() + 1)}):
+        leaves = leaves.withColumn("tried", F.xxhash64(F.substring_index("after", " ", length)))
+        counts = leaves.where(F.col("prefix").isNull()).groupBy("tried").count()
+        crowded = scratch.table(counts.where(F.col("count") > limit))
+        size = crowded.count()
+        leaves = leaves.join(F.broadcast(crowded) if size <= _BROADCAST_PREFIXES else crowded, "tried", "left")
+        fitting = F.when(F.col("count").isNull(), F.col("tried"))
+        leaves = leaves.withColumn("prefix", F.coalesce("prefix", fitting)).drop("tried", "count")
+        if size == 0:
             break
-    return reduce(DataFrame.unionByName, placed), pending
+    return leaves, size > 0
 
 
-def _search_crowd(leaves: DataFrame, window: int, subtree_leaves: int, scratch: Scratch) -> DataFrame:
-    """Make each window of these leaves a suffix of its own, whose prefix may grow until the leaf is alone."""
+def _search_crowd(leaves: DataFrame, window: int, scratch: Scratch) -> DataFrame:
+    """Make each window of these leaves a suffix whose prefix is all of it. Such a subtree is one deep node."""
 
     def windows(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.size(words) - window + 1)
-        return F.transform(starts, lambda start: spaced(F.slice(words, start, window)))
+        return F.transform(starts, lambda start: _digest(spaced(F.slice(words, start, window))))
 
     words = F.concat(F.reverse(words_of(F.col("before"))), words_of(F.col("after")))
-    suffixes = leaves.select(
-        F.col("leaf").alias("owner"),
-        "doc_id",
-        F.lit("").alias("before"),
-        F.posexplode(bind(words, windows)).alias("place", "after"),
-    )
-    found = with_first_documents(suffixes, window, window, subtree_leaves, scratch)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "firsts")))
-    return found.groupBy(F.col("owner").alias("leaf")).agg(F.flatten(in_order["firsts"]).alias("firsts"))
+    suffixes = leaves.select("leaf", "doc_id", F.posexplode(bind(words, windows)).alias("place", "node"))
+    nodes = scratch.table(suffixes.groupBy("node").agg(F.min("doc_id").alias("first")))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "first")))
+    return suffixes.join(nodes, "node").groupBy("leaf").agg(in_order["first"].alias("firsts"))
 
 
 def with_first_documents(
@@ -109,14 +113,14 @@ def with_first_documents(
     Equal windows must be cut into ``before`` and ``after`` at the same word, with at least ``common_words``
     after it. Equal suffixes share a leaf. No subtree gets more than ``subtree_leaves`` leaves.
     """
-    suffixes = scratch.table(suffixes.withColumn("leaf", F.unhex(F.sha2(F.concat_ws("\n", "before", "after"), 256))))
+    suffixes = scratch.table(suffixes.withColumn("leaf", _digest(F.concat_ws("\n", "before", "after"))))
     leaves = scratch.table(suffixes.groupBy("leaf", "before", "after").agg(F.min("doc_id").alias("doc_id")))
     half_a_task = leaves.count() // (2 * int(scratch.spark.conf.get("spark.sql.shuffle.partitions")))
     limit = min(subtree_leaves, max(half_a_task, _SMALL_SUBTREE))
 
-    placed, crowd = _split_by_prefix(leaves, common_words, limit, scratch)
-    search = partial(_search_subtrees, window=window)
-    found = map_sorted_groups(placed, ["prefix"], "after", search, "leaf binary, firsts array<long>")
-    if crowd is not None:
-        found = found.unionByName(_search_crowd(crowd, window, subtree_leaves, scratch))
+    leaves, has_crowd = _with_prefix(leaves, common_words, limit, scratch)
+    placed, search = F.col("prefix").isNotNull(), partial(_search_subtrees, window=window)
+    found = map_sorted_groups(leaves.where(placed), ["prefix"], "after", search, "leaf binary, firsts array<long>")
+    if has_crowd:
+        found = found.unionByName(_search_crowd(leaves.where(~placed), window, scratch))
     return suffixes.drop("before", "after").join(scratch.table(found), "leaf").drop("leaf")
