@@ -66,6 +66,23 @@ def test_every_frame_gets_its_outcome(spark):
         assert row[2:] == (outcome, time, money(price)), frame
 
 
+def test_bare_and_quoted_numbers_keep_every_digit(spark):
+    numbers = [
+        ("value", "1.234567890123456789e15", (1, money("1234567890123456.79"))),
+        ("value", "1.00499999999999999e0", (1, money("1.00"))),
+        ("va\\u006Cue", "9.99999999999999999e15", (1, money("9999999999999999.99"))),
+        ("value", "1.004" + "9" * 60, (1, money("1.00"))),
+        ("time", "1.7414758765054999e12", (1741475876505, None)),
+        ("time", "9.223372036854775807e18", (2**63 - 1, None)),
+    ]
+    cases = [
+        (f'{HEAD},"time":1, "{key}" : {mark}{text}{mark} }}', tick) for key, text, tick in numbers for mark in ("", '"')
+    ]
+    frames = settings_frame(spark, [(seq, "7", instant(0), frame) for seq, (frame, _) in enumerate(cases)], FRAMES)
+    decoded = rows_of(classify_frames(frames), "seq", "time_raw", "price")
+    assert [row[1:] for row in decoded] == [tick for _, tick in cases]
+
+
 def refuse(constant: str) -> None:
     raise ValueError(constant)
 

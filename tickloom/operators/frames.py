@@ -27,10 +27,21 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-# Variants keep every digit of a bare number and tell the string "5" from the number 5.
+# Variants tell the string "5" from the number 5.
 _FIELDS = "struct<type: string, id: variant, time: variant, value: variant, seal: string>"
 
 
+def _with_quoted_numbers(frame: Column) -> Column:
+    """Put a bare time or value in quotes, as the JSON reader would round a long one, or one with an exponent.
+
+    Only a well-formed number after a whole key, however that is escaped, is touched. So a frame is valid
+    afterwards exactly if it was before.
+    """
+    keys = "|".join("".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in key) for key in ("time", "value"))
+    number = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+    return F.regexp_replace(frame, rf'([{{,]\s*+"(?:{keys})"\s*+:\s*+)({number})(?=\s*+[,}}])', '$1"$2"')
+
+
 def _digest(frame: Column) -> Column:
     return F.xxhash64(frame).cast("string")
 
@@ -45,7 +56,7 @@ def _parse_sealed(frame: Column, item_type: str) -> Column:
     Spark's JSON reader stops after one value and overlooks what follows. The second item holds the
     frame's own hash, which the reader only finds in that place if the frame is exactly one value.
     """
-    document = F.concat(F.lit('{"items":['), frame, F.lit(","), _seal(frame), F.lit("]}"))
+    document = F.concat(F.lit('{"items":['), _with_quoted_numbers(frame), F.lit(","), _seal(frame), F.lit("]}"))
     return F.from_json(document, f"items array<{item_type}>, unreadable string", _STRICT_JSON)
 
 
