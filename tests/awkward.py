@@ -170,7 +170,7 @@ def awkward_tables() -> dict[str, list[tuple]]:
     }
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_folder(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, ddl in TABLE_SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl or ARCHIVE_SCHEMA))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
@@ -180,7 +180,7 @@ def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 
 def write_awkward_folder(folder: Path) -> str:
-    return _write(folder, awkward_tables())
+    return write_folder(folder, awkward_tables())
 
 
 def write_extreme_folder(folder: Path) -> str:
@@ -197,8 +197,8 @@ def write_extreme_folder(folder: Path) -> str:
         frame = json.dumps({"type": "value", "id": market, "value": str(price), "time": time})
         tables["feed_frames"].append((LATEST_MS - len(ticks) + 1 + number, market, instant(0), frame))
         tables["time_ranges"].append((-1 - number, market, time, LATEST_MS))
-    return _write(folder, tables)
+    return write_folder(folder, tables)
 
 
 def write_empty_folder(folder: Path) -> str:
-    return _write(folder, {})
+    return write_folder(folder, {})

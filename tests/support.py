@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 from unittest.mock import patch
 from zoneinfo import ZoneInfo
 
@@ -17,15 +18,21 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom import schemas
+from tickloom.operators.spans import TimeSpans
 from tickloom.runtime import settings_frame
 from tickloom.sources.dataset import TABLE_SCHEMAS
+from tickloom.sources.table import Table
+from tickloom.sources.versions import Part
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -47,6 +54,19 @@ def make_ticks(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return settings_frame(spark, [(market, time, money(price)) for market, time, price in rows], schemas.TICKS)
 
 
+class Market(NamedTuple):
+    market_id: str
+    table_name: str
+    parquet_file: str | None = None
+    run_aggregation: str | None = None
+
+
+def make_markets(spark: SparkSession, *markets: Market | str) -> DataFrame:
+    """Settings. A market that is given by its id alone has an archive of that name, and bars."""
+    rows = [Market(name, name, f"{name}.parquet", "true") if isinstance(name, str) else name for name in markets]
+    return settings_frame(spark, rows, schemas.MARKETS)
+
+
 def table_rows(table: pa.Table) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -55,6 +75,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return table_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def with_plain_dates(frame: DataFrame) -> DataFrame:
+    """Dates as day numbers and wall clocks as text, since Python's own end with the year 9999."""
+    plain = {"date": F.unix_date, "timestamp_ntz": lambda name: F.col(name).cast("string")}
+    return frame.withColumns({name: plain[kind](name) for name, kind in frame.dtypes if kind in plain})
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort rows, nulls first, without regard to floating point values."""
 
@@ -132,6 +158,19 @@ def side_by_side(request: pytest.FixtureRequest, check: Callable[[Hashable], Non
         pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def scanned_parts(table: Table) -> Iterator[set[Part]]:
+    """Collect the parts of a table that the enclosed jobs read."""
+    seen, scan = set(), table.scan
+
+    def watched(parts: Sequence[Part], within: TimeSpans | None = None) -> DataFrame:
+        seen.update(parts if within is None else ())
+        return scan(parts, within)
+
+    with patch.object(table, "scan", watched):
+        yield seen
+
+
 class Stopped(RuntimeError):
     """Stands for a job being killed."""
 

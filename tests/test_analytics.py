@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, grouped, make_ticks, money, new_york_date, rows_of, tick_rows
+from tickloom.analytics.backtest import backtest_trades
 from tickloom.analytics.charts import downsample, movement_bars
 from tickloom.analytics.comovement import pair_correlations
 from tickloom.analytics.returns import deepest_drawdowns
@@ -20,7 +22,7 @@ from tickloom.analytics.smoothing import decayed_average
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS
 from tickloom.operators.graph import connected_components
 from tickloom.plans import sql_parts
-from tickloom.plans.analysis import price_quantiles_approx
+from tickloom.plans.analysis import STOP_TARGET_BACKTEST_SQL, price_quantiles_approx
 from tickloom.plans.feed import feed_delay_quantiles_approx
 from tickloom.plans.quality import distinct_ticks_approx
 from tickloom.plans.series import PRICE_RANGE_BARS_SQL, series_simplify, tick_decayed_average
@@ -80,10 +82,11 @@ def test_simplification_matches_plain_recursion(spark, awkward_folder, priced_ro
     assert rows_of(series_simplify(spark, awkward_folder)) == simplified_one_by_one(priced_rows)
 
 
-@given(st.dictionaries(st.integers(0, 40), st.integers(-3, 12), min_size=1), st.integers(0, 3))
-def test_visiting_only_new_highs_and_lows_misses_no_turn(prices, max_scans):
+@given(st.dictionaries(st.integers(0, 40), st.integers(-3, 12), min_size=1), st.integers(1, 9))
+def test_skipping_runs_of_ticks_misses_no_turn(prices, run_ticks):
     times, cents = zip(*sorted(prices.items()))
-    kept = turning_points(np.array(times), np.array(cents), Fraction(max(cents) - min(cents), 10), max_scans)
+    with patch("tickloom.analytics.simplify._RUN_TICKS", run_ticks):
+        kept = turning_points(np.array(times), np.array(cents), Fraction(max(cents) - min(cents), 10))
     rows = [("A", *tick) for tick in zip(times, cents)]
     assert [rows[index] for index in sorted(kept)] == simplified_one_by_one(rows)
 
@@ -97,6 +100,12 @@ def test_movement_bars_carry_on_across_arrow_batches(ticks, awkward_folder, tiny
         assert_same_rows(rows_of(movement_bars(ticks)), connection.sql(PRICE_RANGE_BARS_SQL).fetchall())
 
 
+def test_dealing_a_busy_market_over_tasks_gives_the_same_trades(spark, ticks, awkward_folder, tiny_arrow_batches):
+    trades = backtest_trades(ticks, Dataset(spark, awkward_folder)["time_ranges"], entries_per_task=3)
+    with duckdb_over(awkward_folder) as connection:
+        assert_same_rows(rows_of(trades), connection.sql(STOP_TARGET_BACKTEST_SQL).fetchall())
+
+
 def test_drawdowns_too_close_for_floating_point_are_told_apart(spark):
     prices = ["9000000000000000.00", "4500000000000000.00", "9000000000000000.01", "4500000000000000.00"]
     ties = [10, 5, 20, 10]

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import at, bar, make_bars, make_ticks, rows_of, stopped_at
+from tests.support import at, bar, make_bars, make_markets, make_ticks, rows_of, scanned_parts, stopped_at
 from tickloom.functions.clock import DAILY
 from tickloom.jobs.compact import compact
 from tickloom.jobs.refresh import find_routine, recompute_bars, refresh_bars
@@ -117,12 +117,31 @@ def test_incremental_refresh_equals_recomputing_everything(spark, tmp_path):
 def test_a_market_that_is_turned_on_later_gets_bars_for_its_old_ticks(spark, tmp_path):
     ticks, bars = TickTable(spark, f"{tmp_path}/ticks"), BarTable(spark, f"{tmp_path}/bars")
     ticks.insert_absent(make_ticks(spark, [("A", 1, 1), ("B", 1, 2)]))
-    refresh_bars(ticks, bars, ["A"])
+    refresh_bars(ticks, bars, make_markets(spark, "A"))
     assert rows_of(bars.read(), "market_id") == [("A",)] * 3
-    refresh_bars(ticks, bars, ["A", "B"])
+    refresh_bars(ticks, bars, make_markets(spark, "A", "B"))
     assert bars.read().count() == 6
 
 
+def test_a_refresh_touches_only_new_ticks_their_months_and_markets_that_are_behind(spark, tmp_path):
+    ticks, bars = TickTable(spark, f"{tmp_path}/ticks"), BarTable(spark, f"{tmp_path}/bars")
+    ticks.insert_absent(make_ticks(spark, [*CALENDAR_EDGES, ("B", at("2024-06-12 12:00"), 7)]))
+
+    def months_read_and_written(*markets: str) -> tuple[set[str], set[str]]:
+        before = set(bars.snapshot().parts)
+        with scanned_parts(ticks) as read:
+            refresh_bars(ticks, bars, make_markets(spark, *markets) if markets else None)
+        return {part.month for part in read}, {part.month for part in set(bars.snapshot().parts) - before}
+
+    months_read_and_written("A")
+    ticks.insert_absent(make_ticks(spark, [("A", at("2024-02-14 12:00"), 1)]))
+    assert months_read_and_written("A") == ({"2024-02-01"}, {"2024-02-01"})
+    assert months_read_and_written("A", "B")[1] == {"2024-06-01"}
+    assert rows_of(bars.read()) == rows_of(calendar_bars(ticks.read()))
+    months_read_and_written()
+    assert months_read_and_written("A") == (set(), set())
+
+
 def test_a_stopped_refresh_leaves_the_old_bars_and_can_be_rerun(spark, tmp_path):
     ticks, bars = TickTable(spark, f"{tmp_path}/ticks"), BarTable(spark, f"{tmp_path}/bars")
     ticks.insert_absent(make_ticks(spark, [("A", 1, 1)]))

@@ -37,6 +37,14 @@ def test_wall_clock_follows_daylight_saving_and_ends_with_the_calendar(spark):
     assert evaluate(spark, "bigint", expected, clock.local_time("x", NEW_YORK)) == expected
 
 
+def test_the_wall_clock_is_exact_wherever_a_timestamp_can_hold_it(spark):
+    last, winter, mean_time = LATEST_MS // 1000, 5 * HOUR_MS, 17_762_000
+    expected = {-last + mean_time - 1: None, -last + mean_time: -last, last + winter: last, last + winter + 1: None}
+    times = settings_frame(spark, [(time,) for time in expected], "x bigint")
+    micros = times.select(clock.local_time("x", NEW_YORK)).toArrow()[0].cast("int64").to_pylist()
+    assert micros == [wall and 1000 * wall for wall in expected.values()]
+
+
 def test_days_last_23_24_or_25_hours(spark):
     hours = (clock.day_start_ms(F.date_add("x", 1), NEW_YORK) - clock.day_start_ms("x", NEW_YORK)) / HOUR_MS
     expected = {date(2024, 3, 10): 23, date(2024, 6, 1): 24, date(2024, 11, 3): 25}

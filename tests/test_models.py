@@ -131,10 +131,15 @@ def test_volatility_fits_are_consistent_and_beat_a_grid(spark, folder, daily_ret
         assert fit.log_likelihood >= max(garch_one_by_one(returns, *pair)[0] for pair in grid) - 1e-9
 
 
-@pytest.mark.parametrize(
-    ("markets", "max_dense_markets"), [(None, 100), (None, 10), (["VORQA_USD", "ZELQA_USD"], 100), (["VORQA_USD"], 100)]
-)
-def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets, max_dense_markets):
+def test_factors_beyond_the_rank_explain_nothing_and_stay_at_right_angles(spark):
+    ticks = make_ticks(spark, [(market, START + day * DAY_MS, 1 + day % 3) for market in "ABCD" for day in range(40)])
+    factors = extract_factors(ticks).toPandas().pivot(index="market_id", columns="factor_no")
+    assert (factors["loading"].T @ factors["loading"]).to_numpy() == pytest.approx(np.eye(3))
+    assert factors["explained_share"].to_numpy() == pytest.approx(np.array([[1, 0, 0]] * 4))
+
+
+@pytest.mark.parametrize("markets", [None, ["VORQA_USD", "ZELQA_USD"], ["VORQA_USD"]])
+def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets):
     returns = daily_returns.loc[:, (daily_returns.count() >= 30) & (daily_returns.nunique() > 1)]
     if markets:
         ticks, returns = ticks.where(F.col("market_id").isin(markets)), returns[markets]
@@ -142,7 +147,7 @@ def test_factors_are_the_leading_eigenvectors(ticks, daily_returns, markets, max
     products = (scores.T @ scores).to_numpy()
     eigenvalues = np.linalg.eigvalsh(products)[::-1]
 
-    result = extract_factors(ticks, max_dense_markets=max_dense_markets)
+    result = extract_factors(ticks)
     factors = result.toPandas().sort_values("market_id").groupby("factor_no")
     assert list(factors.groups) == list(range(1, min(3, len(products)) + 1))
     for (_, factor), eigenvalue in zip(factors, eigenvalues):
@@ -208,6 +213,13 @@ def test_a_series_without_regimes_is_calm(returns):
     assert not fit_regimes(returns).turbulent.any()
 
 
+def test_fits_that_are_cut_short_say_so(ticks, caplog):
+    returns = np.random.default_rng(2).laplace(size=900) * np.repeat([1, 5, 1], 300)
+    assert fit_regimes(returns).converged and not fit_regimes(returns, max_iterations=1).converged
+    cluster_bar_shapes(ticks, tolerance=0, max_passes=1)
+    assert "did not settle within 1 passes" in caplog.text
+
+
 def test_planted_faults_get_the_highest_anomaly_scores(spark):
     rng = np.random.default_rng(9)
     common = np.cumsum(rng.normal(scale=0.002, size=1500))

@@ -1,15 +1,51 @@
-"""Every plan gives the rows of its SQL in DuckDB, gives none on empty tables, and survives extreme times."""
+"""Every plan gives the rows of its SQL in DuckDB, gives none on empty tables, and stays sound at extreme times."""
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, data_folder, side_by_side
+from tickloom.operators.ticks import dated, positive, priced
 from tickloom.plans.catalog import PLANS, expected_sql
+from tickloom.sources.dataset import Dataset
 
 CASES = [
     *((tables, name) for tables in ("sample", "awkward") for name in PLANS if expected_sql(name)),
     *((tables, name) for tables in ("empty", "extreme") for name in PLANS),
 ]
 
+# Those of these columns that a result has tell its rows apart. A range or a frame is named by its number alone.
+KEY_COLUMNS = """
+    market_id market_a market_b export_name request_id time_raw first_time_raw period_date period_type time_zone
+    local_date local_month month_label first_day day_of_week hour_of_day width_minutes width_hours factor_no
+    start_ms minute_ms hour_ms grid_ms first_ms last_before_ms""".split()
+WITHOUT_KEY = {"archive_normalize", "archive_key_check"}
+
+# The plans that count ticks: the count, and the local ticks that it must add up to.
+TICK_COUNTS = {
+    "ohlc_intraday": ("if(width_minutes = 5, ticks, 0)", lambda ticks: ticks),
+    "ohlc_by_time_zone": ("if(time_zone = 'Europe/London', ticks, 0)", dated),
+    "daily_coverage": ("ticks", dated),
+    "replica_reconcile": ("only_local + same_price + other_price", dated),
+    "undated_ticks": ("ticks - undated", dated),
+    "price_quantiles_approx": ("priced_ticks", lambda ticks: dated(priced(ticks))),
+    "price_range_bars": ("ticks", lambda ticks: dated(positive(ticks))),
+    "hour_of_week_profile": ("ticks", lambda ticks: dated(positive(ticks))),
+    "tick_decayed_average": ("1", priced),
+    **dict.fromkeys(["tick_time_order", "trailing_minute_stats", "tick_anomaly_scores"], ("1", lambda ticks: ticks)),
+}
+
+
+def assert_sound(name: str, result: DataFrame, ticks: DataFrame) -> None:
+    """Every column can be computed, the key is unique and never null, and no tick is lost or counted twice."""
+    columns = {"market_id"} if name == "market_inventory" else set(result.columns)
+    key = columns & {"range_id", "seq"} or columns & set(KEY_COLUMNS)
+    count, counted = TICK_COUNTS.get(name, ("0", None))
+    every_column = F.max(F.hash(*result.columns))
+    rows, keys, total, _ = result.agg(F.count("*"), F.count_distinct(*key), F.sum(F.expr(count)), every_column).first()
+    assert name in WITHOUT_KEY or keys == rows
+    assert counted is None or total == counted(ticks).count()
+
 
 @pytest.fixture(scope="module")
 def plan_checks(request, spark, awkward_folder, empty_folder, extreme_folder):
@@ -20,7 +56,7 @@ def plan_checks(request, spark, awkward_folder, empty_folder, extreme_folder):
         if tables == "empty":
             assert PLANS[name](spark, empty_folder).collect() == []
         elif tables == "extreme":
-            PLANS[name](spark, extreme_folder).collect()
+            assert_sound(name, PLANS[name](spark, extreme_folder), Dataset(spark, extreme_folder)["local_ticks"])
         else:
             assert_matches_sql(PLANS[name](spark, compared[tables]), expected_sql(name), compared[tables])
 

@@ -48,6 +48,16 @@ def test_selected_days_reach_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_raw", plan_of(spark, "calendar_day_filter"))
 
 
+@pytest.mark.parametrize("name", ["time_range_filter", "ohlc_for_ranges"])
+def test_ranges_take_one_scan_with_their_bounds_pushed_down(spark, monkeypatch, name):
+    frame_type, plans = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    plans.append(plan_of(spark, name))
+    (scan,) = re.findall(r"FileScan.*local_ticks.*", "\n".join(plans))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_raw", scan)
+
+
 def test_only_keys_are_read_to_find_missing_ticks(spark):
     assert "price" not in plan_of(spark, "sync_day_plan")
 

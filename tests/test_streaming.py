@@ -13,13 +13,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import (
+    Market,
     assert_matches_sql,
     at,
     data_folder,
     grouped,
     instant,
+    make_markets,
     make_ticks,
     rows_of,
+    scanned_parts,
     side_by_side,
     stopped_at,
 )
@@ -32,7 +35,6 @@ from tickloom.runtime import settings_frame
 from tickloom.schemas import FRAMES
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.feed import read_frames, replay_frames
-from tickloom.sources.markets import Market
 from tickloom.sources.stores import BarTable, TickTable
 from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.collector import Collector
@@ -99,13 +101,14 @@ def test_stops_within_and_after_a_batch_do_not_change_the_result(interrupted_run
     interrupted_runs[case].result()
 
 
-def test_a_watermark_releases_old_hours_of_an_orderly_feed_and_keeps_its_counts(spark, tmp_path):
-    folder = data_folder("sf0.001")
-    job = FeedHealth(spark, f"{tmp_path}/job", arrival_disorder="2 hours")
-    stream = job.start(replay_frames(Dataset(spark, folder)["feed_frames"], f"{tmp_path}/replay"))
-    stream.awaitTermination()
-    assert_matches_sql(job.output.read(), live.STREAM_FEED_HEALTH_SQL, folder)
-    assert stream.lastProgress.stateOperators[0].numRowsTotal < job.output.read().count() / 10
+@pytest.mark.parametrize("make_job", [FeedHealth, FeedSessions])
+def test_a_monitor_batch_keeps_no_state_and_reads_no_history(spark, tmp_path, make_job):
+    job = make_job(spark, f"{tmp_path}/job")
+    with scanned_parts(job.output) as read:
+        stream = job.start(replay_frames(Dataset(spark, data_folder("sf0.001"))["feed_frames"], f"{tmp_path}/replay"))
+        stream.awaitTermination()
+    assert job.output.snapshot().version > 1
+    assert not read and not stream.lastProgress.stateOperators
 
 
 def test_a_replay_delivers_batches_in_arrival_order(spark, awkward_folder, tmp_path):
@@ -121,7 +124,7 @@ def test_a_replay_delivers_batches_in_arrival_order(spark, awkward_folder, tmp_p
 def test_a_collector_boots_resumes_and_revises_old_bars(spark, tmp_path):
     pq.write_table(pa.table({"time_raw": [at("2024-01-01 09:30")], "price": [10.0]}), tmp_path / "a.parquet")
     pq.write_table(pa.table({"time_raw": [1, 1], "price": [1.0, 1.0]}), tmp_path / "b.parquet")
-    markets = [Market("A", "a", "a.parquet", run_aggregation=True), Market("B", "b", "b.parquet")]
+    markets = make_markets(spark, Market("A", "a", "a.parquet", "TRUE"), Market("B", "b", "b.parquet"))
     landing = Landing(spark, tmp_path / "landing")
     collector = Collector(spark, f"{tmp_path}/home", markets)
     noon, later = at("2024-01-01 12:00"), at("2024-02-01 00:00")
@@ -158,11 +161,11 @@ def test_a_failed_periodic_refresh_is_logged_and_made_up_for(spark, tmp_path, ca
         return len(waits) == 3
 
     def routine(ticks, bars, markets):
-        calls.append(markets)
+        calls.append([row.market_id for row in markets.collect()])
         if len(calls) == 1:
             raise OSError("made-up failure")
 
-    markets = [Market("on", "on", run_aggregation=True), Market("off", "off")]
+    markets = make_markets(spark, "on", Market("off", "off", None, " true"))
     with caplog.at_level(logging.ERROR, "tickloom"):
         keep_bars_current(SimpleNamespace(awaitTermination=wait), ticks, bars, markets, routine)
     assert (waits, calls) == ([60] * 3, [["on"]] * 3)
@@ -181,7 +184,7 @@ def test_bars_appear_while_the_stream_is_still_running(spark, tmp_path):
             stream.processAllAvailable()
             stream.stop()
 
-    keep_bars_current(stream, ticks, bars, [Market("A", "a", run_aggregation=True)], refresh_until_bars_show, 1)
+    keep_bars_current(stream, ticks, bars, make_markets(spark, "A"), refresh_until_bars_show, 1)
     assert rows_of(bars.read(), "close") == [(5,)] * 3
 
 

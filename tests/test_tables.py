@@ -49,6 +49,21 @@ def test_a_read_lists_only_the_months_that_it_needs(spark, ticks):
     assert [Path(file).parent.name for file in february.inputFiles()] == ["local_month=2025-02-01"]
 
 
+def test_a_one_minute_batch_opens_only_its_day_of_a_large_table(spark, ticks):
+    ticks.max_month_folder_rows = 500
+    hours = [at("2025-01-27 00:00") + hour * HOUR_MS for hour in range(0, 240, 3)]
+    rows = [(f"M{market:02}", time, 1) for market in range(20) for time in hours] + [("M00", at("2024-06-01"), 1)]
+    ticks.insert_absent(make_ticks(spark, rows))
+    batch = Footprint.of_batch(make_ticks(spark, [("M07", hours[60] + 5, 2)]))
+    for _ in ("as written", "compacted"):
+        stored = ticks.read(batch)
+        assert {Path(file).parent.name for file in stored.inputFiles()} == {f"utc_day={hours[60] // DAY_MS}"}
+        assert "GreaterThanOrEqual(market_id,M07)" in physical_plan(stored)
+        assert (tick_rows(stored), tick_rows(ticks.read())) == ([("M07", hours[60], 1)], sorted(rows))
+        compact(ticks)
+    assert not any(part.folder in folder for part in ticks.snapshot().parts for folder in ticks.unused_folders())
+
+
 def test_a_scattered_batch_reads_exactly_the_minutes_that_it_touches(spark, ticks, monkeypatch):
     minutes = [at("2024-01-01 00:00") + step * 13 * DAY_MS for step in range(40)]
     far = [("A", EARLIEST_MS, 1), ("A", -1, 1), ("A", LATEST_MS, 1)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import HOUR_MS, NEW_YORK, local_time
 from tickloom.functions.numbers import ratio
 from tickloom.operators.bars import fixed_width_bars
-from tickloom.operators.ticks import positive, priced
+from tickloom.operators.ticks import dated, positive, priced
 
 
 def rank_widest_hours(ticks: DataFrame, top: int = 10) -> DataFrame:
@@ -24,7 +24,7 @@ def rank_widest_hours(ticks: DataFrame, top: int = 10) -> DataFrame:
 def weekly_profile(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Ticks and mean relative range for each local hour of the week; Monday is day 1."""
     return (
-        fixed_width_bars(positive(ticks), HOUR_MS)
+        fixed_width_bars(dated(positive(ticks)), HOUR_MS)
         .withColumn("start", local_time("start_ms", zone))
         .groupBy("market_id", (F.weekday("start") + 1).alias("day_of_week"), F.hour("start").alias("hour_of_day"))
         .agg(

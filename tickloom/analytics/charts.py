@@ -4,17 +4,21 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK, local_date
+from tickloom.functions.moves import range_reached
 from tickloom.functions.numbers import from_cents, quotient, to_cents
-from tickloom.functions.ohlc import ohlc_of_ticks
-from tickloom.operators.ticks import positive, priced
+from tickloom.operators.groups import group_starts
+from tickloom.operators.ticks import dated, positive, priced
 from tickloom.runtime import broadcast_if_small
 from tickloom.schemas import BAR_PRICES
 
+_DAY = ["market_id", "local_date"]
+
 
 def downsample(ticks: DataFrame, pixels: int = 1000) -> DataFrame:
     """Keep the first, last, lowest and highest tick of each pixel column (Jugel et al., VLDB 2014)."""
@@ -47,55 +51,64 @@ def downsample(ticks: DataFrame, pixels: int = 1000) -> DataFrame:
     )
 
 
-def _number_bars(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each sorted tick the number of its bar, and say whether it completes it; ``position`` 1 starts a day."""
-    numerator, denominator = threshold.as_integer_ratio()
-    number = low = high = reach = 0
-    complete = True
+def _cut_bars(rows: pa.RecordBatch, threshold: Fraction) -> tuple[pa.RecordBatch, int]:
+    """The bars of sorted rows that stand for so many ``ticks`` each, and the row at which the last bar starts."""
+    cents, days = rows["cents"].to_numpy(), np.append(group_starts(rows, _DAY), len(rows))
+    day_ends, reached = np.repeat(days[1:], np.diff(days)), range_reached(cents, threshold)
+    next_start, bounds = np.minimum(reached + 1, day_ends), [0]
+    while bounds[-1] < len(rows):
+        bounds.append(next_start[bounds[-1]])
+    first, last = np.array(bounds[:-1]), np.array(bounds[1:]) - 1
+    of_day = np.searchsorted(day_ends[first], day_ends[first])
+    bars = {
+        **{name: rows[name].take(first) for name in _DAY},
+        "bar_no": rows["bar_no"].to_numpy()[first[of_day]] + np.arange(len(first)) - of_day,
+        "first_time_raw": rows["time_raw"].take(first),
+        "last_time_raw": rows["time_raw"].take(last),
+        "open": cents[first],
+        "high": np.maximum.reduceat(cents, first),
+        "low": np.minimum.reduceat(cents, first),
+        "close": cents[last],
+        "ticks": np.add.reduceat(rows["ticks"].to_numpy(), first),
+        "complete": reached[first] < day_ends[first],
+    }
+    return pa.record_batch(bars), first[-1]
+
+
+def _stream_bars(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A batch's last bar may go on in the next, which it enters as its first, highest, lowest and last tick."""
+
+    def counted(ticks: pa.RecordBatch, counts: np.ndarray, bar_no: int) -> pa.RecordBatch:
+        return ticks.append_column("ticks", counts).append_column("bar_no", np.full(len(ticks), bar_no))
+
+    carried, last_bar = [], None
     for batch in batches:
-        numbers, completes = [], []
-        for position, cents in zip(batch["position"].to_numpy().tolist(), batch["cents"].to_numpy().tolist()):
-            if complete or position == 1:
-                number = 1 if position == 1 else number + 1
-                low = high = cents
-                reach = (cents * numerator + denominator - 1) // denominator
-            elif cents > high:
-                high = cents
-            elif cents < low:
-                low = cents
-            complete = high - low >= reach
-            numbers.append(number)
-            completes.append(complete)
-        batch = batch.append_column("bar_no", pa.array(numbers, pa.int64()))
-        yield batch.append_column("complete", pa.array(completes, pa.bool_()))
+        rows = pa.concat_batches([*carried, counted(batch, np.ones(len(batch), np.int64), 1)])
+        bars, start = _cut_bars(rows, threshold)
+        yield bars[:-1]
+        last_bar, cents = bars[-1:], rows["cents"].to_numpy()[start:]
+        corners = start + np.unique([0, cents.argmax(), cents.argmin(), len(cents) - 1])
+        counts = np.pad(last_bar["ticks"].to_numpy(), (0, len(corners) - 1))
+        carried = [counted(rows.select(batch.schema.names).take(corners), counts, last_bar["bar_no"][0].as_py())]
+    if last_bar is not None:
+        yield last_bar
 
 
 def movement_bars(ticks: DataFrame, threshold: Fraction = Fraction(5, 1000), zone: str = NEW_YORK) -> DataFrame:
     """Cut each market's day into bars that close once their range reaches ``threshold`` of their open.
 
-    Where a bar ends depends on all bars before it that day. The sorted ticks stream through a
-    counter that holds only the open bar, and Spark aggregates by the numbers it hands out.
+    Where a bar ends depends on all bars before it that day, so a day's sorted ticks stream through one
+    task in constant memory. The end of the bar that each tick would open is found for all ticks at once.
     """
-    day = ["market_id", "local_date"]
     in_order = (
-        positive(ticks)
-        .withColumns({"local_date": local_date("time_raw", zone), "cents": to_cents("price")})
-        .drop("price")
-        .withColumn("position", F.row_number().over(Window.partitionBy(*day).orderBy("time_raw")))
-        .sortWithinPartitions(*day, "time_raw")
-    )
-    schema = f"{in_order.schema.toDDL()}, bar_no bigint, complete boolean"
-    return (
-        in_order.mapInArrow(partial(_number_bars, threshold), schema)
-        .groupBy(*day, "bar_no")
-        .agg(*ohlc_of_ticks("time_raw", "cents"), F.max("complete").alias("complete"))
-        .select(
-            *day,
-            "bar_no",
-            F.col("open_order").alias("first_time_raw"),
-            F.col("close_order").alias("last_time_raw"),
-            *(from_cents(price).alias(price) for price in BAR_PRICES),
-            "ticks",
-            "complete",
-        )
+        dated(positive(ticks))
+        .withColumn("local_date", local_date("time_raw", zone))
+        .select(*_DAY, "time_raw", to_cents("price").alias("cents"))
+        .repartition(*_DAY)
+        .sortWithinPartitions(*_DAY, "time_raw")
     )
+    columns = "bar_no", "first_time_raw", "last_time_raw", *BAR_PRICES, "ticks"
+    numbers = ", ".join(f"{name} bigint" for name in columns)
+    schema = f"market_id string, local_date date, {numbers}, complete boolean"
+    bars = in_order.mapInArrow(partial(_stream_bars, threshold), schema)
+    return bars.withColumns({price: from_cents(price) for price in BAR_PRICES})

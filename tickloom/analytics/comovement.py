@@ -1,8 +1,8 @@
 """How markets move together.
 
 Correlating all markets by joining their returns would make a row for every pair and time step.
-Here the table of returns is cut into tiles, a stretch of time by two panels of markets, and each
-tile is reduced to sums by matrix products. A pair costs one row per thousand steps.
+Here the markets are dealt into panels, and every two panels are correlated by matrix products. Such a
+tile holds one return per market and hour at most, and only the pairs that are asked for leave it.
 """
 
 import math
@@ -11,27 +11,23 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import bucket_returns, daily_returns
-from tickloom.functions.clock import HOUR_MS, NEW_YORK, floor_to
-from tickloom.functions.numbers import clamp
+from tickloom.functions.clock import HOUR_MS, NEW_YORK
 from tickloom.operators.bars import fixed_width_bars
 from tickloom.operators.graph import connected_components
 from tickloom.operators.ticks import positive
 from tickloom.runtime import materialize
 
 MARKETS_PER_PANEL = 128
-STEPS_PER_TILE = 1024
 
-_SIDE_MOMENTS = ", ".join(f"{moment}_{side} double" for side in "ab" for moment in ("sum", "squares", "low", "high"))
-_MOMENTS = f"series int, market_a string, market_b string, shared bigint, products double, {_SIDE_MOMENTS}"
+_PAIRS = "series int, market_a string, market_b string, shared bigint, correlation double"
 
 
-def _tile_moments(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-    """Sums over the steps that two markets share, for the pairs that belong to this tile."""
-    series, _, first_panel, second_panel = key
+def _correlate_tile(key: tuple, tile: pd.DataFrame, min_shared: int, at_least: float | None) -> pd.DataFrame:
+    series, first_panel, second_panel = key
     column, markets = pd.factorize(tile["market_id"], sort=True)
     row, steps = pd.factorize(tile["step"], sort=True)
     table = np.full((len(steps), len(markets)), np.nan)
@@ -40,58 +36,38 @@ def _tile_moments(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
     values, weights = np.nan_to_num(table), present.astype(float)
 
     # Entry [a, b] of each matrix describes market a on the steps that market b has as well.
-    shared = weights.T @ weights
-    moments = {
-        "sum": values.T @ weights,
-        "squares": (values * values).T @ weights,
-        "low": np.column_stack([np.fmin.reduce(table[steps_of_b]) for steps_of_b in present.T]),
-        "high": np.column_stack([np.fmax.reduce(table[steps_of_b]) for steps_of_b in present.T]),
-    }
+    shared, sums = weights.T @ weights, values.T @ weights
+    means = sums / np.maximum(shared, 1)
+    squares = (values * values).T @ weights - sums * means
+    varies = np.column_stack([np.fmin.reduce(table[of_b]) < np.fmax.reduce(table[of_b]) for of_b in present.T])
+    spreads = np.sqrt(np.where(varies & (squares > 0), squares, np.nan))
+    correlations = np.clip((values.T @ values - sums * means.T) / spreads / spreads.T, -1, 1)
 
     panel = np.empty(len(markets), dtype=int)
     panel[column] = tile["panel"]
-    belongs = (panel[:, None] != panel) | (first_panel == second_panel)
-    a, b = np.nonzero(np.triu(belongs & (shared > 0), 1))
-    return pd.DataFrame(
-        {
-            "series": series,
-            "market_a": markets[a],
-            "market_b": markets[b],
-            "shared": shared[a, b].astype(np.int64),
-            "products": (values.T @ values)[a, b],
-            **{f"{name}_a": matrix[a, b] for name, matrix in moments.items()},
-            **{f"{name}_b": matrix[b, a] for name, matrix in moments.items()},
-        }
-    )
+    wanted = ((panel[:, None] != panel) | (first_panel == second_panel)) & (shared >= max(min_shared, 1))
+    if at_least is not None:
+        wanted &= correlations >= at_least
+    a, b = np.nonzero(np.triu(wanted, 1))
+    pairs = {"market_a": markets[a], "market_b": markets[b], "shared": shared[a, b].astype(np.int64)}
+    return pd.DataFrame({"series": series, **pairs, "correlation": correlations[a, b]})
 
 
-def pair_correlations(returns: DataFrame, min_shared: int, markets_per_panel: int = MARKETS_PER_PANEL) -> DataFrame:
+def pair_correlations(
+    returns: DataFrame, min_shared: int, markets_per_panel: int = MARKETS_PER_PANEL, at_least: float | None = None
+) -> DataFrame:
     """Pearson correlations over the steps that two markets share; null if either is constant there.
 
     ``returns`` has one ``value`` per ``series``, ``market_id`` and ``step``; each series is treated alone.
+    With ``at_least``, no row is ever made for a pair of a lower correlation.
     """
     returns = materialize(returns.select("series", "market_id", "step", "value"))
     panels = max(1, math.ceil(returns.select("market_id").distinct().count() / markets_per_panel))
-    tiles = (
+    return (
         returns.withColumn("panel", F.pmod(F.hash("market_id"), F.lit(panels)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(panels - 1))))
-        .withColumn("stretch", floor_to("step", STEPS_PER_TILE))
-        .groupBy("series", "stretch", F.least("panel", "partner"), F.greatest("panel", "partner"))
-        .applyInPandas(_tile_moments, _MOMENTS)
-    )
-
-    shared = F.sum("shared")
-
-    def spread(side: str) -> Column:
-        squares = F.sum(f"squares_{side}") - F.sum(f"sum_{side}") * F.sum(f"sum_{side}") / shared
-        return F.when((F.min(f"low_{side}") < F.max(f"high_{side}")) & (squares > 0), F.sqrt(squares))
-
-    correlation = (F.sum("products") - F.sum("sum_a") * F.sum("sum_b") / shared) / spread("a") / spread("b")
-    return (
-        tiles.groupBy("series", "market_a", "market_b")
-        .agg(shared.alias("shared"), correlation.alias("correlation"))
-        .where(F.col("shared") >= min_shared)
-        .withColumn("correlation", clamp(F.col("correlation"), -1.0, 1.0))
+        .groupBy("series", F.least("panel", "partner"), F.greatest("panel", "partner"))
+        .applyInPandas(lambda key, tile: _correlate_tile(key, tile, min_shared, at_least), _PAIRS)
     )
 
 
@@ -114,7 +90,7 @@ def correlate_returns(ticks: DataFrame, widths_hours: Sequence[int] = (1, 24), m
 
 def linked_markets(returns: DataFrame, min_correlation: float, min_shared: int) -> DataFrame:
     """The markets that chains of correlated returns connect to a lesser one, with the least as ``group_id``."""
-    pairs = pair_correlations(returns.withColumn("series", F.lit(0)), min_shared)
+    pairs = pair_correlations(returns.withColumn("series", F.lit(0)), min_shared, at_least=min_correlation - 1e-6)
     links = pairs.where(F.round("correlation", 6) >= min_correlation)
     return connected_components(links, "market_a", "market_b").toDF("market_id", "group_id")
 

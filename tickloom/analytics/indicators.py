@@ -47,8 +47,10 @@ def trend_indicators(
         return days
 
     schema = (
-        f"market_id string, period_date date, close {PRICE}, "
+        f"market_id string, period_date int, close {PRICE}, "
         f"ema_{fast} double, ema_{slow} double, rsi_{strength} double"
     )
-    closes = daily_bars(priced(ticks), zone).select("market_id", "period_date", "close")
-    return closes.groupBy("market_id").applyInPandas(indicators, schema)
+    # Dates travel as day numbers, since Python's own end with the year 9999.
+    day = F.unix_date("period_date").alias("period_date")
+    closes = daily_bars(priced(ticks), zone).select("market_id", day, "close").groupBy("market_id")
+    return closes.applyInPandas(indicators, schema).withColumn("period_date", F.date_from_unix_date("period_date"))

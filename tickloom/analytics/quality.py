@@ -5,13 +5,16 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, NEW_YORK, day_start_ms, floor_to, local_date, on_calendar
+from tickloom.functions.clock import MINUTE_MS, NEW_YORK, day_start_ms, floor_to, local_date
 from tickloom.functions.numbers import quotient
 from tickloom.operators.bars import calendar_bars
 from tickloom.operators.series import in_blocks, up_to_current, with_neighbours
-from tickloom.operators.ticks import priced
+from tickloom.operators.ticks import dated, priced
 from tickloom.schemas import BAR_KEY, BAR_PRICES, TICK_COLUMNS
 
+# One wrong time can open a gap of millions of days, which is then listed in runs of this length.
+_RUN_DAYS = 4096
+
 
 def audit_bars(stored_bars: DataFrame, ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Compare each stored bar with the one its ticks give; ``open_differs`` is what no refresh corrects."""
@@ -49,7 +52,7 @@ def audit_bars(stored_bars: DataFrame, ticks: DataFrame, zone: str = NEW_YORK) -
 def coverage_by_day(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """How many minutes of each day hold a price, for every day from a market's first to its last."""
     minutes = (
-        ticks.where(on_calendar("time_raw"))
+        dated(ticks)
         .groupBy("market_id", floor_to("time_raw", MINUTE_MS).alias("minute_ms"))
         .agg(F.count("*").alias("ticks"), F.count("price").alias("prices"))
     )
@@ -63,7 +66,9 @@ def coverage_by_day(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     is_active = F.col("local_date") == F.col("active_day")
     return (
         days.withColumn("until", F.coalesce(F.date_sub(next_active_day, 1), "active_day"))
-        .withColumn("local_date", F.explode(F.sequence("active_day", "until")))
+        .withColumn("run", F.explode(F.sequence(F.unix_date("active_day"), F.unix_date("until"), F.lit(_RUN_DAYS))))
+        .withColumn("day", F.explode(F.sequence("run", F.least(F.col("run") + _RUN_DAYS - 1, F.unix_date("until")))))
+        .withColumn("local_date", F.date_from_unix_date("day"))
         .select(
             "market_id",
             "local_date",

@@ -1,7 +1,5 @@
 """How the local store differs from a remote one, and what a sync would do about it."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +7,8 @@ from tickloom.functions.clock import NEW_YORK, local_date
 from tickloom.operators.days import requested_days, review_requests, selected_spans
 from tickloom.operators.gaps import GAP_ENDS, MAX_PAUSE_MS, find_gaps, ticks_in_gaps
 from tickloom.operators.series import merge_intervals
-from tickloom.operators.ticks import absent_from
-from tickloom.runtime import materialize
+from tickloom.operators.ticks import absent_from, dated
+from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.schemas import TICK_JOIN_KEY, TICK_KEY
 
 
@@ -18,7 +16,7 @@ def reconcile(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) -> Data
     """Per market and day: keys on one side only, and shared keys whose prices agree or differ."""
 
     def side(ticks: DataFrame, name: str) -> DataFrame:
-        return ticks.select(*TICK_KEY, F.col("price").alias(f"{name}_price"), F.lit(True).alias(f"in_{name}"))
+        return dated(ticks).select(*TICK_KEY, F.col("price").alias(f"{name}_price"), F.lit(True).alias(f"in_{name}"))
 
     shared = F.col("in_local") & F.col("in_remote")
     same = F.col("local_price").eqNullSafe(F.col("remote_price"))
@@ -39,7 +37,7 @@ def reconcile(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) -> Data
 def plan_sync_days(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Each market's runs of days with remote ticks that are missing locally, worded as a sync selection."""
     needed = (
-        absent_from(remote, local)
+        absent_from(dated(remote), local)
         .groupBy("market_id", local_date("time_raw", zone).alias("first_day"))
         .agg(F.count("*").alias("missing_ticks"))
         .withColumn("last_day", F.col("first_day"))
@@ -51,7 +49,7 @@ def plan_sync_days(local: DataFrame, remote: DataFrame, zone: str = NEW_YORK) ->
 
 
 def preview_requests(
-    requests: DataFrame, market_ids: Sequence[str], local: DataFrame, remote: DataFrame, zone: str = NEW_YORK
+    requests: DataFrame, markets: DataFrame, local: DataFrame, remote: DataFrame, zone: str = NEW_YORK
 ) -> DataFrame:
     """What each sync request would fetch and insert per listed market, if run in ``request_id`` order.
 
@@ -72,10 +70,9 @@ def preview_requests(
     transfers = days.join(daily.join(first_askers, "local_date"), "local_date").withColumn(
         "new", F.when(F.col("request_id") == F.col("first_asker"), F.col("missing"))
     )
-    report_lines = reviewed.select(
-        "request_id",
-        F.explode(F.lit(list(market_ids)).cast("array<string>")).alias("market_id"),
-        F.col("reason").isNull().alias("valid"),
+    # The report has a line for every request and market, so their product is its own size.
+    report_lines = reviewed.select("request_id", F.col("reason").isNull().alias("valid")).join(
+        broadcast_if_small(markets.select("market_id"))
     )
     return (
         report_lines.unionByName(transfers, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from tickloom.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS, NEW_YORK
 from tickloom.functions.numbers import quotient, ratio, to_cents
 from tickloom.operators.bars import daily_bars
 from tickloom.operators.series import in_blocks, up_to_current
-from tickloom.operators.ticks import positive, priced
+from tickloom.operators.ticks import dated, positive, priced
 from tickloom.schemas import BAR_PRICES
 
 
@@ -33,7 +33,7 @@ def time_weighted_prices(ticks: DataFrame, max_hold_ms: int = HOUR_MS, zone: str
     if not 0 < max_hold_ms <= DAY_MS // 2:
         raise ValueError("a price may be held for at most half a day")
     # Blocks are as wide as the longest hold, so only the next block's first tick can cut one short.
-    rows = in_blocks(priced(ticks).where(clock.on_calendar("time_raw")), block_ms=max_hold_ms)
+    rows = in_blocks(dated(priced(ticks)), block_ms=max_hold_ms)
     stoppers = rows.groupBy("market_id", (F.col("block") - max_hold_ms).alias("block")).agg(
         F.min("time_raw").alias("time_raw")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, NEW_YORK, local_date, previous_period_start
+from tickloom.functions.clock import MINUTE_MS, NEW_YORK, local_date, on_calendar, previous_period_start
 from tickloom.functions.numbers import log_return, quotient, ratio, to_cents
 from tickloom.operators.bars import calendar_bars, daily_bars, fixed_width_bars
 from tickloom.operators.series import BLOCK_KEY, before_current, in_blocks, up_to_current
@@ -53,6 +53,7 @@ def daily_volatility(ticks: DataFrame, width_ms: int = 5 * MINUTE_MS, zone: str
     previous = F.lag("close").over(Window.partitionBy(*day).orderBy("start_ms"))
     return (
         fixed_width_bars(positive(ticks), width_ms)
+        .where(on_calendar("start_ms"))
         .withColumn("local_date", local_date("start_ms", zone))
         .withColumn("value", log_return("close", previous))
         .where(F.col("value").isNotNull())

@@ -4,92 +4,72 @@ A segment is a stretch of one market's day between two kept ticks. Its farthest
 with the greatest *area*: the price distance from the straight line, times the segment's duration.
 """
 
-from array import array
-from collections.abc import Callable
+import math
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
-from operator import gt, lt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import NEW_YORK, local_date, on_calendar
+from tickloom.functions.clock import NEW_YORK, local_date
 from tickloom.functions.numbers import from_cents, to_cents
 from tickloom.operators.groups import map_sorted_groups
-from tickloom.operators.ticks import priced
+from tickloom.operators.ticks import dated, priced
 from tickloom.runtime import broadcast_if_small, materialize
 
 TICKS_PER_TASK = 1_000_000
 
-# A zigzag sheds one tick per pass. What is still long after so many is finished by single tasks.
-_MAX_SPLIT_PASSES = 16
+# A price that bounces between two levels sheds one tick per split, which is not worth a pass of the cluster.
+_LEAST_PROGRESS = 0.001
 
-# Scanning a zigzag takes quadratic time. After so many scans of each tick, only its records are visited.
-_MAX_SCANS = 100
+_RUN_TICKS = 1024
 
 _DAY = ["market_id", "day"]
 _SEGMENT = [*_DAY, "segment"]
 
 
-def _farthest_by_scan(times: np.ndarray, cents: np.ndarray, first: int, last: int) -> tuple[int, int]:
-    """The greatest area between two ticks and the earliest tick that has it, from a look at all of them."""
-    elapsed, change = times[first : last + 1] - times[first], cents[first : last + 1] - cents[first]
-    areas = np.abs(change * elapsed[-1] - change[-1] * elapsed)
-    farthest = int(areas.argmax())
-    return int(areas[farthest]), first + farthest
-
-
-class _Records:
-    """Finds the same tick as a scan does, but visits only the new highs and lows seen from either end.
-
-    The farthest tick is always one of those, and a price that bounces between levels has very few.
-    """
+class _Segment:
+    """Finds farthest ticks. The extremes of each run of ticks bound its areas, so few runs are looked into."""
 
     def __init__(self, times: np.ndarray, cents: np.ndarray):
-        self.times, self.cents = times.tolist(), cents.tolist()
-        orders = range(len(cents)), range(len(cents) - 1, -1, -1)
-        self.chains = [(order.step, self._next_records(order, beats)) for order in orders for beats in (gt, lt)]
-
-    def _next_records(self, order: range, beats: Callable[[int, int], bool]) -> array:
-        """For each tick, the next one along ``order`` whose price beats its own, or the end of ``order``."""
-        following = array("q", [order.stop]) * len(order)
-        unbeaten = []
-        for index in order:
-            while unbeaten and beats(self.cents[index], self.cents[unbeaten[-1]]):
-                following[unbeaten.pop()] = index
-            unbeaten.append(index)
-        return following
+        exact = np.int64 if int(np.ptp(cents)) * int(np.ptp(times)) < 2**62 else object
+        self.times, self.cents = times.astype(exact), cents.astype(exact)
+        starts = np.arange(0, len(cents), _RUN_TICKS)
+        ends = np.minimum(starts + _RUN_TICKS, len(cents)) - 1
+        high, low = np.maximum.reduceat(self.cents, starts), np.minimum.reduceat(self.cents, starts)
+        self.corners = self.times[np.array([starts, starts, ends, ends])], np.array([high, low, high, low])
 
     def farthest(self, first: int, last: int) -> tuple[int, int]:
-        times, cents = self.times, self.cents
-        duration, rise = times[last] - times[first], cents[last] - cents[first]
-        greatest, farthest = 0, first
-        for step, following in self.chains:
-            index = first + 1 if step > 0 else last - 1
-            while first < index < last:
-                area = abs((cents[index] - cents[first]) * duration - rise * (times[index] - times[first]))
-                if area > greatest or (area == greatest and index < farthest):
-                    greatest, farthest = area, index
-                index = following[index]
-        return greatest, farthest
-
-
-def turning_points(times: np.ndarray, cents: np.ndarray, allowance: Fraction, max_scans: int = _MAX_SCANS) -> set[int]:
+        """The greatest area between two ticks, and the earliest tick that has it."""
+        duration, rise = self.times[last] - self.times[first], self.cents[last] - self.cents[first]
+
+        def areas(times: np.ndarray, cents: np.ndarray) -> np.ndarray:
+            return np.abs((cents - self.cents[first]) * duration - rise * (times - self.times[first]))
+
+        runs = slice(first // _RUN_TICKS, last // _RUN_TICKS + 1)
+        bounds = areas(*(corner[:, runs] for corner in self.corners)).max(axis=0)
+        best = (0, -first)
+        for run in np.argsort(-bounds, kind="stable"):
+            start = (runs.start + int(run)) * _RUN_TICKS
+            if (bounds[run], -start) <= best:
+                break
+            inside = slice(max(start, first), min(start + _RUN_TICKS, last + 1))
+            found = areas(self.times[inside], self.cents[inside])
+            best = max(best, (int(found.max()), -inside.start - int(found.argmax())))
+        return best[0], -best[1]
+
+
+def turning_points(times: np.ndarray, cents: np.ndarray, allowance: Fraction) -> set[int]:
     """The indices of the ticks to keep of one segment."""
-    fits_bigint = int(np.ptp(cents)) * int(np.ptp(times)) < 2**62
-    scan_budget = max_scans * len(cents) if fits_bigint else 0
-    records = None
+    segment = _Segment(times, cents)
     kept = {0, len(cents) - 1}
     lines = [(0, len(cents) - 1)]
     while lines:
         first, last = lines.pop()
-        scan_budget -= last - first
-        if scan_budget < 0 and records is None:
-            records = _Records(times, cents)
-        area, turn = records.farthest(first, last) if records else _farthest_by_scan(times, cents, first, last)
+        area, turn = segment.farthest(first, last)
         if area * allowance.denominator > allowance.numerator * int(times[last] - times[first]):
             kept.add(turn)
             lines += [(start, end) for start, end in ((first, turn), (turn, last)) if end - start > 1]
@@ -142,22 +122,24 @@ def simplify_series(
     """Keep the ticks from which straight lines restore every price to within ``share`` of its day's range.
 
     Days of up to ``ticks_per_task`` ticks are each done within one task. Busier days are
-    first split by the whole cluster, at the same ticks at which one task would split them.
+    first split by the whole cluster, at the same ticks at which one task would split them, for as
+    many passes as that makes them shorter. No segment exceeds the 90 million milliseconds of a day.
     """
-    points = (
-        priced(ticks)
-        .where(on_calendar("time_raw"))
-        .select(
-            "market_id",
-            local_date("time_raw", zone).alias("day"),
-            F.lit(0).cast("bigint").alias("segment"),
-            "time_raw",
-            to_cents("price").alias("cents"),
-            F.lit(0).cast("bigint").alias("day_spread"),
-        )
+    points = dated(priced(ticks)).select(
+        "market_id",
+        local_date("time_raw", zone).alias("day"),
+        F.lit(0).cast("bigint").alias("segment"),
+        "time_raw",
+        to_cents("price").alias("cents"),
+        F.lit(0).cast("bigint").alias("day_spread"),
     )
-    short = []
-    while len(short) < _MAX_SPLIT_PASSES and not (lines := _long_segments(points, ticks_per_task)).isEmpty():
+    short, before = [], math.inf
+    while True:
+        lines = _long_segments(points, ticks_per_task)
+        crowding = lines.agg(F.sum(F.pow("ticks", 2))).first()[0]
+        if crowding is None or crowding > before * (1 - _LEAST_PROGRESS):
+            break
+        before = crowding
         short.append(points.join(lines, _SEGMENT, "left_anti"))
         points = materialize(_split_once(points, lines, share))
     for segments in short:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import NEW_YORK, local_month
 from tickloom.functions.numbers import from_cents, to_cents
 from tickloom.operators.frames import feed_ticks
-from tickloom.operators.ticks import priced
+from tickloom.operators.ticks import dated, priced
 from tickloom.schemas import TICK_KEY
 
 PRICE_QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
@@ -31,7 +31,7 @@ def _quantiles(ranks: Mapping[str, float]) -> dict[str, Column]:
 def monthly_price_quantiles(ticks: DataFrame, rank_error: float = 0.005, zone: str = NEW_YORK) -> DataFrame:
     """Quantiles of each market's prices per month; each estimate is one of those prices."""
     return (
-        priced(ticks)
+        dated(priced(ticks))
         .groupBy("market_id", local_month("time_raw", zone).alias("local_month"))
         .agg(F.count("*").alias("priced_ticks"), _rank_sketch(to_cents("price"), rank_error))
         .withColumns({name: from_cents(cents) for name, cents in _quantiles(PRICE_QUANTILES).items()})
@@ -54,7 +54,7 @@ def estimate_distinct_ticks(*sources: DataFrame, zone: str = NEW_YORK) -> DataFr
     """How many different ticks the sources hold together, per market and month and over ``ALL`` months.
 
     A theta sketch depends only on the set of keys, so neither order nor repeats change an estimate.
-    Months share no tick, so a market's total is their sum.
+    Months share no tick, so a market's total is their sum, to which undated ticks add.
     """
     keys = reduce(DataFrame.unionByName, (ticks.select(*TICK_KEY) for ticks in sources))
     months = (
@@ -65,7 +65,7 @@ def estimate_distinct_ticks(*sources: DataFrame, zone: str = NEW_YORK) -> DataFr
             F.theta_sketch_estimate(F.theta_sketch_agg("time_raw", _THETA_LOG_SIZE)).alias("estimate"),
         )
     )
-    labels = F.array(F.substring(F.col("month").cast("string"), 1, 7), F.lit("ALL"))
+    labels = F.array_compact(F.array(F.regexp_replace(F.col("month").cast("string"), "-01$", ""), F.lit("ALL")))
     return (
         months.withColumn("month_label", F.explode(labels))
         .groupBy("market_id", "month_label")

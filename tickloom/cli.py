@@ -1,7 +1,8 @@
 """Collect, copy, repair and analyse market price ticks on Spark.
 
 A STORE is the folder of a tick table, plain ticks in a path that ends in .parquet (for reading
-only), or a .json file with the url, table and other settings of a database.
+only), or a .json file with the url and other settings of a database. If that file names no table,
+the database has one for each market of --markets.
 """
 
 import argparse
@@ -12,30 +13,34 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK
 from tickloom.jobs.compact import compact
-from tickloom.jobs.export import RestoreError, back_up, export_ticks, restore, verify_copy
+from tickloom.jobs.databases import export_tables, load_tables, refresh_table_bars, sync_tables
+from tickloom.jobs.export import back_up, export_ticks, restore, verify_copy
 from tickloom.jobs.history import import_history, rejected_lines_table
-from tickloom.jobs.load import load_archives
-from tickloom.jobs.refresh import DEFAULT_ROUTINE, run_routine
+from tickloom.jobs.load import FAILED, load_archives
+from tickloom.jobs.refresh import DEFAULT_ROUTINE, Routine, find_routine
 from tickloom.jobs.repair import backfill_gaps, consolidate, consolidated_table, dropped_rows_table
+from tickloom.jobs.reporting import JobFailed, raise_on_failures
 from tickloom.jobs.sync import migrate, sync_and_refresh, sync_days
 from tickloom.plans.catalog import PLANS
 from tickloom.runtime import build_session
 from tickloom.schemas import MARKETS
-from tickloom.sources.database import DatabaseTicks
+from tickloom.sources.database import DatabaseBars, DatabaseTicks, MarketTables
 from tickloom.sources.exports import FORMATS
 from tickloom.sources.feed import read_frames
 from tickloom.sources.history import read_history_lines
-from tickloom.sources.markets import Market, market_settings
+from tickloom.sources.jdbc import Database
+from tickloom.sources.markets import with_bars
 from tickloom.sources.stores import BarTable, ParquetTicks, TickSource, TickStore, TickTable, read_once
 from tickloom.sources.table import Table
 from tickloom.sources.versions import WriteConflict
 from tickloom.sql import register_bars
 from tickloom.streaming.alerts import PriceAlerts
 from tickloom.streaming.collector import Collector
-from tickloom.streaming.ingest import REFRESH_SECONDS, Ingest
+from tickloom.streaming.ingest import REFRESH_SECONDS, Ingest, keep_bars_current
 from tickloom.streaming.monitors import FeedHealth, FeedSessions, LateTicks, PriceAmendments
 from tickloom.streaming.prices import CrossRates, LatestPrices, MinuteBars
 
@@ -54,8 +59,8 @@ WATCHERS = {
 
 OPTIONS = {
     "home": {"help": "folder of the installation's tables"},
-    "ticks": {"help": "folder of the tick table"},
-    "bars": {"help": "folder of the bar table"},
+    "ticks": {"help": "folder of the tick table; load and refresh also take a database with a table per market"},
+    "bars": {"help": "folder of the bar table or, for ticks in a database, its name there"},
     "markets": {"help": "market settings as a .parquet, .json or .csv file"},
     "archives": {"help": "folder from which each market's parquet_file is found"},
     "archive-rows": {"help": "Parquet archive rows with a market_id column"},
@@ -87,23 +92,39 @@ def _existing[T: Table](table: T) -> T:
     return table
 
 
-def _target(spark: SparkSession, store: str, zone: str) -> TickStore:
-    if store.endswith(".parquet"):
-        raise ValueError(f"{store} can only be read")
-    if store.endswith(".json"):
-        return DatabaseTicks(spark, **json.loads(Path(store).read_text()))
-    return TickTable(spark, store, zone)
+def _markets(spark: SparkSession, path: str | None) -> DataFrame | None:
+    return spark.read.load(path, Path(path).suffix.lstrip("."), MARKETS, header=True) if path else None
 
 
-def _source(spark: SparkSession, store: str, zone: str) -> TickSource:
+def _target(spark: SparkSession, store: str, args: argparse.Namespace) -> TickStore:
+    if store.endswith(".parquet"):
+        raise ValueError(f"{store} can only be read")
+    if not store.endswith(".json"):
+        return TickTable(spark, store, args.zone)
+    settings = json.loads(Path(store).read_text())
+    table, market = settings.pop("table", None), settings.pop("market", None)
+    if table is not None:
+        return DatabaseTicks(Database(spark, **settings), table, market)
+    if not args.markets:
+        raise ValueError(f"{store} names no table, so --markets is required")
+    return MarketTables(Database(spark, **settings), _markets(spark, args.markets), args.zone)
+
+
+def _source(spark: SparkSession, store: str, args: argparse.Namespace) -> TickSource:
     if store.endswith(".parquet"):
         return ParquetTicks(spark, store)
-    source = _target(spark, store, zone)
+    source = _target(spark, store, args)
     return _existing(source) if isinstance(source, Table) else source
 
 
-def _markets(spark: SparkSession, path: str) -> list[Market]:
-    return market_settings(spark.read.load(path, Path(path).suffix.lstrip("."), MARKETS, header=True))
+def _bars_beside(ticks: TickSource, args: argparse.Namespace) -> tuple[BarTable | DatabaseBars, Routine]:
+    """The bar table that goes with a store of ticks, and the routine that refreshes it."""
+    if isinstance(ticks, TickTable):
+        return BarTable(ticks.spark, args.bars), find_routine(args.routine)
+    if not isinstance(ticks, MarketTables):
+        raise ValueError("bars need a tick table, or a database with a table per market")
+    routine = refresh_table_bars if args.routine == DEFAULT_ROUTINE else find_routine(args.routine)
+    return DatabaseBars(ticks.database, args.bars), routine
 
 
 def _frames(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,10 +138,15 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Store the feed's ticks in a tick table or a database."""
-    market_ids = [market.market_id for market in _markets(spark, args.markets)] if args.markets else None
-    job = Ingest(_target(spark, args.target, args.zone), args.state, market_ids)
-    job.start(_frames(spark, args), args.every).awaitTermination()
+    """Store the feed's ticks in a tick table or a database; with --bars, keep the bars of --markets current."""
+    if args.bars and not args.markets:
+        raise ValueError("--bars needs --markets, which turns bars on")
+    ticks, markets = _target(spark, args.target, args), _markets(spark, args.markets)
+    bars, routine = _bars_beside(ticks, args) if args.bars else (None, None)
+    stream = Ingest(ticks, args.state, markets).start(_frames(spark, args), args.every)
+    if args.bars:
+        keep_bars_current(stream, ticks, bars, markets, routine, args.refresh_seconds)
+    stream.awaitTermination()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,37 +159,50 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the archive of each market that is still empty, all or nothing."""
-    table = TickTable(spark, args.ticks, args.zone).create()
-    result = load_archives(table, _markets(spark, args.markets), args.archives)
-    if result.failures:
-        raise ValueError(f"not loaded: {', '.join(failure.market_id for failure in result.failures)}")
+    ticks, markets = _target(spark, args.ticks, args), _markets(spark, args.markets)
+    if isinstance(ticks, MarketTables):
+        report = load_tables(ticks, args.archives)
+    elif isinstance(ticks, TickTable):
+        report = load_archives(ticks.create(), markets, args.archives).report
+    else:
+        raise ValueError("archives need a tick table, or a database with a table per market")
+    if args.output:
+        report.write.parquet(args.output)
+    raise_on_failures(report, F.col("status") == FAILED, "reason")
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Bring the daily, weekly and monthly bars up to date."""
-    run_routine(_existing(TickTable(spark, args.ticks, args.zone)), BarTable(spark, args.bars), args.routine)
+    """Bring the daily, weekly and monthly bars up to date; with --markets, of those that have them turned on."""
+    ticks, markets = _source(spark, args.ticks, args), _markets(spark, args.markets)
+    bars, routine = _bars_beside(ticks, args)
+    routine(ticks, bars, None if markets is None else with_bars(markets))
 
 
 def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy chosen days between stores; with --bars, refresh the bars that they touch."""
-    source, target = _source(spark, args.source, args.zone), _target(spark, args.target, args.zone)
-    if not args.bars:
+    source, target = _source(spark, args.source, args), _target(spark, args.target, args)
+    if not args.bars and isinstance(source, MarketTables) and isinstance(target, MarketTables):
+        raise_on_failures(sync_tables(source, target, args.days), F.col("error").isNotNull(), "error")
+    elif not args.bars:
         sync_days(source, target, args.days, args.zone)
     elif isinstance(target, TickTable):
         sync_and_refresh(source, target, BarTable(spark, args.bars), args.days)
     else:
-        raise ValueError("bars can only be refreshed from a tick table")
+        raise ValueError("bars in a database are brought up to date by the refresh command")
 
 
 def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Copy a whole store into another; rows of the target win."""
-    migrate(_source(spark, args.source, args.zone), _target(spark, args.target, args.zone))
+    migrate(_source(spark, args.source, args), _target(spark, args.target, args))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export each market in time order as Parquet or gzip CSV."""
-    ticks = read_once(_source(spark, args.source, args.zone))
-    export_ticks(ticks, _markets(spark, args.markets), args.folder, args.format)
+    source = _source(spark, args.source, args)
+    if isinstance(source, MarketTables):
+        raise_on_failures(export_tables(source, args.folder, args.format).counts, F.col("error").isNotNull(), "error")
+    else:
+        export_ticks(read_once(source), _markets(spark, args.markets), args.folder, args.format)
 
 
 def _import_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -175,7 +214,7 @@ def _import_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Export every market of a store under its own id."""
-    back_up(read_once(_source(spark, args.source, args.zone)), args.folder)
+    back_up(read_once(_source(spark, args.source, args)), args.folder)
 
 
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -183,18 +222,18 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     table = TickTable(spark, args.ticks, args.zone).create()
     restore(args.folder, table)
     if args.source:
-        verify_copy(_source(spark, args.source, args.zone).read(), table.read())
+        verify_copy(_source(spark, args.source, args).read(), table.read())
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fill the gaps of a tick table from another store and report what stays uncovered."""
-    remote = read_once(_source(spark, args.source, args.zone))
+    remote = read_once(_source(spark, args.source, args))
     return backfill_gaps(_existing(TickTable(spark, args.ticks, args.zone)), remote)
 
 
 def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a tick table, another store and archive rows into one series that records each tick's origin."""
-    local, remote = _existing(TickTable(spark, args.ticks, args.zone)), _source(spark, args.source, args.zone)
+    local, remote = _existing(TickTable(spark, args.ticks, args.zone)), _source(spark, args.source, args)
     merged = consolidated_table(spark, f"{args.folder}/ticks")
     dropped = dropped_rows_table(spark, f"{args.folder}/dropped")
     consolidate(local.read(), remote.read(), spark.read.parquet(args.archive_rows), merged, dropped)
@@ -231,15 +270,15 @@ _STREAM = "feed-format files-per-batch every"
 # Each command with its required and its further options.
 COMMANDS: dict[str, tuple[Command, str, str]] = {
     "collect": (_collect, "home markets archives feed", f"{_STREAM} routine refresh-seconds zone output"),
-    "ingest": (_ingest, "feed target state", f"markets {_STREAM} zone"),
+    "ingest": (_ingest, "feed target state", f"markets bars {_STREAM} routine refresh-seconds zone"),
     "watch": (_watch, "view feed state", f"lead {_STREAM} output"),
-    "load": (_load, "ticks markets archives", "zone"),
-    "refresh": (_refresh, "ticks bars", "routine zone"),
-    "sync": (_sync, "source target", "days bars zone"),
-    "migrate": (_migrate, "source target", "zone"),
+    "load": (_load, "ticks markets archives", "zone output"),
+    "refresh": (_refresh, "ticks bars", "markets routine zone"),
+    "sync": (_sync, "source target", "days bars markets zone"),
+    "migrate": (_migrate, "source target", "markets zone"),
     "export": (_export, "source markets folder", "format zone"),
     "import-history": (_import_history, "folder bars", "output"),
-    "backup": (_backup, "source folder", "zone"),
+    "backup": (_backup, "source folder", "markets zone"),
     "restore": (_restore, "folder ticks", "source zone"),
     "backfill": (_backfill, "ticks source", "zone output"),
     "consolidate": (_consolidate, "ticks source archive-rows folder", "zone"),
@@ -255,7 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (command, required, optional) in COMMANDS.items():
         options = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        options.set_defaults(command=command, output=None)
+        options.set_defaults(command=command, output=None, markets=None)
         for option in required.split():
             options.add_argument(f"--{option}", required=True, **OPTIONS[option])
         for option in optional.split():
@@ -269,7 +308,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tickloom").setLevel(logging.INFO)
     try:
         result = args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (ValueError, RestoreError, WriteConflict) as error:
+    except (ValueError, JobFailed, WriteConflict) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -1,7 +1,7 @@
 """Epoch milliseconds, wall clocks and calendar periods.
 
-Nothing here depends on the session time zone. An instant outside the years 1 to 9999 has no
-wall clock: it gives null instead of failing the job.
+Nothing here depends on the session time zone. The calendar reaches as far as Spark's timestamps,
+some 292,000 years each way. An instant beyond that has no date: it gives null instead of failing the job.
 """
 
 from pyspark.sql import Column
@@ -24,12 +24,16 @@ WEEKLY = "WEEKLY"
 MONTHLY = "MONTHLY"
 PERIOD_TYPES = (DAILY, WEEKLY, MONTHLY)
 
+# A timestamp is a bigint of microseconds. The calendar ends a little earlier, so that its periods are whole.
+_LAST_TIMESTAMP_MS = LATEST_MS // 1000
+LAST_CALENDAR_MS = _LAST_TIMESTAMP_MS - 40 * DAY_MS
+
 # 0001-01-02 and 9999-12-31 in UTC, which leaves room for any zone's offset.
-_FIRST_CALENDAR_MS = -62_135_510_400_000
-_LAST_CALENDAR_MS = 253_402_214_400_000
+_FOUR_DIGIT_YEARS_MS = (-62_135_510_400_000, 253_402_214_400_000)
 
-# More slots than there are whole-minute offsets from UTC.
-_OFFSET_SLOTS = 4096
+# Offsets from UTC lie within 18 hours. In steps of this size they take as many slots as a bigint has room for.
+_OFFSET_STEP_MS = 135_000
+_OFFSET_SLOTS = 1000
 
 
 def floor_to(time: Column | str, width_ms: int) -> Column:
@@ -46,13 +50,19 @@ def ceil_to(time: Column | str, width_ms: int) -> Column:
 
 
 def on_calendar(time: Column | str) -> Column:
-    return as_column(time).between(_FIRST_CALENDAR_MS, _LAST_CALENDAR_MS)
+    return as_column(time).between(-LAST_CALENDAR_MS, LAST_CALENDAR_MS)
+
+
+def in_four_digit_years(time: Column | str) -> Column:
+    """Whether Python can name the instant's date. This bounds how many days and months are told apart in memory."""
+    return as_column(time).between(*_FOUR_DIGIT_YEARS_MS)
 
 
 def wall_ms(time: Column | str, zone: str) -> Column:
-    """The wall clock of ``zone`` as milliseconds since its 1970-01-01 00:00."""
-    instant = F.timestamp_millis(F.when(on_calendar(time), as_column(time)))
-    return F.unix_millis(F.from_utc_timestamp(instant, zone))
+    """The wall clock of ``zone`` as milliseconds since its 1970-01-01 00:00; the calendar's last offset runs on."""
+    time = as_column(time)
+    nearest = F.greatest(F.least(time, F.lit(LAST_CALENDAR_MS)), F.lit(-LAST_CALENDAR_MS))
+    return F.try_add(F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(nearest), zone)), time - nearest)
 
 
 def wall_date(wall: Column | str) -> Column:
@@ -68,17 +78,17 @@ def wall_order(wall: Column | str, time: Column | str) -> Column:
     Unlike a struct, a bigint keeps ``min_by`` and ``max_by`` in hash aggregation.
     """
     wall = as_column(wall)
-    return wall * _OFFSET_SLOTS + quotient(as_column(time) - wall, MINUTE_MS)
+    return wall * _OFFSET_SLOTS + quotient(as_column(time) - wall, _OFFSET_STEP_MS)
 
 
 def local_time(time: Column | str, zone: str) -> Column:
-    """The wall clock of ``zone`` as a timestamp without time zone, to the millisecond."""
+    """The wall clock of ``zone`` as a timestamp without time zone, to the millisecond, or null if none holds it."""
     epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    return epoch + wall_ms(time, zone) * F.expr("INTERVAL '0.001' SECOND")
+    return epoch + F.try_multiply(wall_ms(time, zone), F.lit(1000)) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def local_date(time: Column | str, zone: str) -> Column:
-    return wall_date(wall_ms(time, zone))
+    return wall_date(wall_ms(F.when(on_calendar(time), as_column(time)), zone))
 
 
 def local_month(time: Column | str, zone: str) -> Column:

@@ -12,7 +12,7 @@ from tickloom.functions.numbers import quotient
 from tickloom.operators.series import before_current, in_blocks
 from tickloom.runtime import broadcast_if_small, materialize
 from tickloom.sources.stores import TickTable
-from tickloom.sources.table import MONTH
+from tickloom.sources.table import DAY, MONTH
 from tickloom.sources.versions import Part
 
 log = logging.getLogger(__name__)
@@ -54,21 +54,25 @@ def _with_slice(ticks: DataFrame, usage: DataFrame, ticks_per_file: int) -> Data
 
 def _rewrite(table: TickTable, parts: Sequence[Part], usage: DataFrame, ticks_per_file: int) -> list[Part]:
     """Range-partition by market and slice, which never parts the ticks of one slice, and write them sorted."""
-    ticks, order = table.with_month(table.scan(parts)), [MONTH, "market_id"]
-    total, largest, months = usage.agg(F.sum("ticks"), F.max("ticks"), F.count_distinct(MONTH)).first()
+    total, largest = usage.agg(F.sum("ticks"), F.max("ticks")).first()
     if not total:
         return []
+    ticks, order = table.with_month(table.scan(parts)), ["market_id"]
     if largest > ticks_per_file:
         ticks, order = _with_slice(ticks, usage, ticks_per_file), [*order, "slice"]
-    arranged = ticks.repartitionByRange(max(math.ceil(total / ticks_per_file), months), *order)
-    written = table.write_parts(arranged.select(*table.columns, MONTH))
+    ticks = table.with_folders(ticks, by_day={part.month for part in parts if part.day is not None})
+    levels = [level for level in (MONTH, DAY) if level in ticks.columns]
+    folders = len({(part.month, part.day) for part in parts})
+    arranged = ticks.repartitionByRange(max(math.ceil(total / ticks_per_file), folders), *levels, *order)
+    written = table.write_parts(arranged.select(*table.columns, *levels))
     return [replace(part, compacted=True) for part in written]
 
 
 def compact(table: TickTable, ticks_per_file: int = TICKS_PER_FILE) -> DataFrame:
     """Rewrite the months written to since they were last compacted, without changing a tick.
 
-    Afterwards the files of a market and month ascend by time and do not overlap. A month's new
+    Afterwards the files of a market and month ascend by time and do not overlap, and each file holds a
+    narrow range of markets. A month that had folders per day keeps them. A month's new
     files replace its old ones in one step. The table may be appended to meanwhile; a month that
     a stream rewrites first is left for the next run. Returns each market's and month's ticks,
     price sum, and number of files before and after.

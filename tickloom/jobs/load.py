@@ -1,17 +1,19 @@
 """The one-time load of each market's history archive into the tick table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.operators.ticks import ArchiveLayoutError
-from tickloom.runtime import SPARK_ERRORS
+from tickloom.jobs.reporting import logged
+from tickloom.operators.ticks import count_per_market
+from tickloom.runtime import SPARK_ERRORS, retried, session_settings, settings_frame, side_by_side
 from tickloom.schemas import TICK_KEY
-from tickloom.sources.archives import Archive, open_archives, read_archives
-from tickloom.sources.markets import Market
+from tickloom.sources.archives import UNREADABLE, Archive, find_archives, open_archives, read_archives
+from tickloom.sources.markets import require_unique
 from tickloom.sources.stores import TickTable
 
 log = logging.getLogger(__name__)
@@ -20,98 +22,117 @@ LOADED = "loaded"
 SKIPPED = "skipped"
 FAILED = "failed"
 
+# An extra column may differ from a required one in case alone.
+EXACT_COLUMN_NAMES = {"spark.sql.caseSensitive": "true"}
 
-@dataclass(frozen=True)
-class LoadOutcome:
+
+class Outcome(NamedTuple):
     market_id: str
     status: str
-    rows: int = 0
     reason: str | None = None
+    rows_read: int | None = None
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """What became of each market, and the ticks of this run as read back from the table."""
+    """The :func:`load_report`, and the ticks of this run as read back from the table."""
 
-    outcomes: list[LoadOutcome]
+    report: DataFrame
     loaded: DataFrame
 
-    @property
-    def failures(self) -> list[LoadOutcome]:
-        return [outcome for outcome in self.outcomes if outcome.status == FAILED]
-
-
-def _not_due(market: Market, opened: FileNotFoundError | ArchiveLayoutError | None) -> LoadOutcome:
-    if isinstance(opened, ArchiveLayoutError):
-        return LoadOutcome(market.market_id, FAILED, reason=str(opened))
-    if isinstance(opened, FileNotFoundError):
-        return LoadOutcome(market.market_id, SKIPPED, reason="the archive is missing")
-    reason = "the market already has ticks" if market.parquet_file else "no archive is set up"
-    return LoadOutcome(market.market_id, SKIPPED, reason=reason)
-
-
-def _verdict(market_id: str, counts: Row | None) -> LoadOutcome:
-    if counts is None:
-        return LoadOutcome(market_id, SKIPPED, reason="the archive is empty")
-    faults = ", ".join(f"{fault}: {number}" for fault, number in counts.faults.asDict().items() if number)
-    return LoadOutcome(market_id, FAILED, reason=faults) if faults else LoadOutcome(market_id, LOADED, counts.rows)
 
-
-def _check_rows(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:
-    no_time = F.col("time_raw").isNull()
-    faults = F.struct(
-        F.sum(F.when(no_time, F.col("copies"))).alias("null times"),
-        F.count_if(~no_time & (F.col("copies") > 1)).alias("repeated times"),
-        F.sum("bad_prices").alias("prices out of range"),
+def _check_rows(spark: SparkSession, archives: Sequence[Archive], skip_damage: bool) -> list[Outcome]:
+    reason = (
+        F.when(F.bool_or(F.col("time_raw").isNull()), "null_key")
+        .when(F.max("copies") > 1, "repeated_key")
+        .when(F.bool_or("bad_price"), "bad_price")
     )
     per_market = (
-        read_archives(spark, archives)
+        read_archives(spark, archives, skip_damage)
+        .where(F.col("values") >= 0)
         .groupBy(*TICK_KEY)
-        .agg(F.count("*").alias("copies"), F.count_if(F.col("status") == "bad_price").alias("bad_prices"))
+        .agg(F.count("*").alias("copies"), F.bool_or(F.col("status") == "bad_price").alias("bad_price"))
         .groupBy("market_id")
-        .agg(F.sum("copies").alias("rows"), faults.alias("faults"))
+        .agg(reason, F.sum("copies"))
     )
-    counts = {row.market_id: row for row in per_market.collect()}
-    return [_verdict(archive.market_id, counts.get(archive.market_id)) for archive in archives]
+    found = {market_id: findings for market_id, *findings in per_market.collect()}
 
+    def outcome(archive: Archive) -> Outcome:
+        reason, rows = found.get(archive.market_id, (None, 0))
+        reason = archive.fault or reason
+        return Outcome(archive.market_id, FAILED if reason else LOADED, reason, None if reason == UNREADABLE else rows)
 
-def _validate(spark: SparkSession, archives: Sequence[Archive]) -> list[LoadOutcome]:
-    """Check all archives in one job. If that job fails, halve them until the damaged ones stand alone."""
-    if not archives:
-        return []
-    try:
-        return _check_rows(spark, archives)
-    except SPARK_ERRORS:
-        if len(archives) == 1:
-            log.exception("%s cannot be read", archives[0].path)
-            return [LoadOutcome(archives[0].market_id, FAILED, reason="the archive cannot be read to its end")]
-    half = len(archives) // 2
-    return _validate(spark, archives[:half]) + _validate(spark, archives[half:])
+    return list(map(outcome, archives))
 
 
-def load_archives(table: TickTable, markets: Sequence[Market], archive_root: str) -> LoadResult:
-    """Load the archive of every market that has no tick yet; ``parquet_file`` is found from ``archive_root``.
+def validate_archives(spark: SparkSession, archives: Sequence[Archive]) -> list[Outcome]:
+    """Decode and check all archives in one job, which passes over damage.
 
-    A missing archive is skipped. One wrong column, null or repeated time, or price that cannot be
-    stored fails its market as a whole while the others carry on. All sound markets are published
-    in one step, so a stopped load leaves no half market behind that a later one would skip.
+    An archive that gives fewer rows than its footers promise is read again alone. It is unreadable only if
+    Spark fails to decode it every time; any other lasting error is raised.
     """
-    spark = table.spark
-    base = table.snapshot()
-    wanted = F.col("market_id").isin([market.market_id for market in markets if market.parquet_file])
-    stocked = {row.market_id for row in table.scan(base.parts).select("market_id").where(wanted).distinct().collect()}
 
-    opened = open_archives(spark, [market for market in markets if market.market_id not in stocked], archive_root)
-    archives = [item for item in opened.values() if isinstance(item, Archive)]
-    due = {archive.market_id for archive in archives}
-    outcomes = [_not_due(market, opened.get(market.market_id)) for market in markets if market.market_id not in due]
-    outcomes += _validate(spark, archives)
+    def confirmed(checked: tuple[Archive, Outcome]) -> Outcome:
+        archive, outcome = checked
+        if outcome.rows_read in (None, archive.rows):
+            return outcome
+        try:
+            return retried(lambda: _check_rows(spark, [archive], skip_damage=False), attempts=2)[0]
+        except SPARK_ERRORS as error:
+            if "[FAILED_READ_FILE." not in str(error) or "FILE_NOT_EXIST" in str(error):
+                raise
+            return Outcome(archive.market_id, FAILED, UNREADABLE)
+
+    outcomes = retried(lambda: _check_rows(spark, archives, skip_damage=True)) if archives else []
+    return side_by_side(spark, confirmed, zip(archives, outcomes))
 
-    sound = {outcome.market_id for outcome in outcomes if outcome.status == LOADED}
-    loaded = table.insert_new(read_archives(spark, [item for item in archives if item.market_id in sound]), base)
 
-    outcomes.sort(key=lambda outcome: outcome.market_id)
+def load_report(markets: DataFrame, outcomes: Iterable[Outcome], counts: DataFrame) -> DataFrame:
+    """Each market's ``status``, ``reason``, ``rows_read`` and ``rows_loaded``; the last comes from ``counts``.
+
+    A market is skipped as not_configured, missing_file or not_empty. It has failed as unreadable, bad_columns,
+    null_key, repeated_key or bad_price. The reason is the first of these that applies.
+    """
+    outcomes = list(outcomes)
     for outcome in outcomes:
-        level = logging.WARNING if outcome.status == FAILED else logging.INFO
-        log.log(level, "%s %s: %s", outcome.market_id, outcome.status, outcome.reason or f"{outcome.rows} rows")
-    return LoadResult(outcomes, loaded)
+        if outcome.status == FAILED:
+            log.warning("the archive of %s was not loaded: %s", outcome.market_id, outcome.reason)
+    schema = "market_id string, status string, reason string, rows_read bigint"
+    examined = settings_frame(markets.sparkSession, outcomes, schema)
+    no_archive = F.when(F.col("parquet_file") != "", "missing_file").otherwise("not_configured")
+    report = (
+        markets.select("market_id", "parquet_file")
+        .join(examined, "market_id", "left")
+        .join(counts, "market_id", "left")
+        .select(
+            "market_id",
+            F.coalesce("status", F.lit(SKIPPED)).alias("status"),
+            F.when(F.col("status").isNull(), no_archive).otherwise(F.col("reason")).alias("reason"),
+            "rows_read",
+            F.zeroifnull("rows_loaded").alias("rows_loaded"),
+        )
+    )
+    return logged(log, "archive", report)
+
+
+def load_archives(table: TickTable, markets: DataFrame, archive_root: str) -> LoadResult:
+    """Load the archive of every market that has no tick yet; ``parquet_file`` is found from ``archive_root``.
+
+    A missing archive is skipped. One wrong column, null or repeated time, or price that cannot be
+    stored fails its market as a whole while the others carry on. All sound markets are published
+    in one step, so a stopped load leaves no half market behind that a later one would skip. A step
+    that fails for a reason outside the archives is tried again, and then raises.
+    """
+    spark = table.spark
+    require_unique(markets, "market_id")
+    locations, base = find_archives(markets, archive_root), table.snapshot()
+    wanted = settings_frame(spark, [(market_id,) for market_id in locations], "market_id string")
+    empty = {row.market_id for row in retried(lambda: table.without_ticks(wanted, base).collect())}
+
+    archives = open_archives(spark, {market_id: locations[market_id] for market_id in empty})
+    with session_settings(spark, EXACT_COLUMN_NAMES):
+        outcomes = validate_archives(spark, archives)
+        sound = [archive for archive, outcome in zip(archives, outcomes) if outcome.status == LOADED]
+        loaded = retried(lambda: table.insert_new(read_archives(spark, sound), base))
+    outcomes += [Outcome(market_id, SKIPPED, "not_empty") for market_id in locations.keys() - empty]
+    return LoadResult(load_report(markets, outcomes, count_per_market(rows_loaded=loaded)), loaded)

@@ -1,8 +1,14 @@
-"""Job reports in the log."""
+"""Job reports in the log, and as errors."""
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+
+_FAILURES_NAMED = 20
+
+
+class JobFailed(RuntimeError):
+    """A job did what it could, but not everything."""
 
 
 def logged(log: logging.Logger, title: str, report: DataFrame) -> DataFrame:
@@ -11,3 +17,9 @@ def logged(log: logging.Logger, title: str, report: DataFrame) -> DataFrame:
         for row in report.toLocalIterator():
             log.info("%s: %s", title, ", ".join(f"{name}={value}" for name, value in row.asDict().items()))
     return report
+
+
+def raise_on_failures(report: DataFrame, failed: Column, reason: str) -> None:
+    """Raise ``JobFailed``, naming the first few markets and their reasons, if any line of a report has ``failed``."""
+    if failures := report.where(failed).select("market_id", reason).orderBy("market_id").take(_FAILURES_NAMED):
+        raise JobFailed("; ".join(f"{market_id}: {why}" for market_id, why in failures))

@@ -1,7 +1,10 @@
-"""The common factors behind the markets' daily moves, by principal component analysis."""
+"""The common factors behind the markets' daily moves, by a truncated SVD.
+
+The matrix has a distributed row for each market and a column for each day. Only the factors' values per day
+are held in memory, so the number of markets is free.
+"""
 
 import numpy as np
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg.distributed import RowMatrix
 from pyspark.mllib.util import MLUtils
@@ -10,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tickloom.analytics.returns import daily_returns
 from tickloom.functions.clock import NEW_YORK
-from tickloom.runtime import cached, lookup_table, materialize, settings_frame
+from tickloom.runtime import broadcast_if_small, cached, lookup_table, materialize, settings_frame
 
-# Up to here the market-by-market matrix, of 32 MB, is summed in one pass. Beyond, it is never formed.
-MAX_DENSE_MARKETS = 2048
+# Singular values below this share of the greatest are rounding noise.
+_NEGLIGIBLE = 1e-6
 
 _LOADINGS = "market_id string, factor_no int, loading double, explained_share double"
 
@@ -26,60 +29,65 @@ def _standardised(returns: DataFrame, min_returns: int) -> DataFrame:
     return returns.select("market_id", "step", F.when(usable, score).alias("score")).where(F.col("score").isNotNull())
 
 
-def _day_vectors(scores: DataFrame, markets: list[str]) -> DataFrame:
-    """One row per day with every market's score in its place, and 0 where it has none."""
-    places = lookup_table(scores.sparkSession, enumerate(markets), "place int, market_id string")
+def _market_vectors(scores: DataFrame, days: list[int]) -> DataFrame:
+    """One row per market with every day's score in its place, and 0 where it has none."""
+    places = lookup_table(scores.sparkSession, enumerate(days), "place int, step int")
 
     def zeros(count: Column) -> Column:
         return F.array_repeat(F.lit(0.0), count)
 
-    skipped = F.col("place") - F.lag("place", default=-1).over(Window.partitionBy("step").orderBy("place")) - 1
-    pieces = scores.join(places, "market_id").withColumn("piece", F.array_append(zeros(skipped), F.col("score")))
+    skipped = F.col("place") - F.lag("place", default=-1).over(Window.partitionBy("market_id").orderBy("place")) - 1
+    pieces = scores.join(places, "step").withColumn("piece", F.array_append(zeros(skipped), F.col("score")))
     filled = F.flatten(F.sort_array(F.collect_list(F.struct("place", "piece")))["piece"])
-    vector = array_to_vector(F.concat(filled, zeros(len(markets) - 1 - F.max("place"))))
-    return pieces.groupBy("step").agg(vector.alias("scores")).select("scores")
-
-
-def _dense_factors(days: DataFrame, factors: int) -> tuple[np.ndarray, np.ndarray]:
-    model = PCA(k=factors, inputCol="scores").fit(days)
-    return model.pc.toArray(), model.explainedVariance.toArray()
-
-
-def _iterated_factors(days: DataFrame, factors: int, total_variance: float) -> tuple[np.ndarray, np.ndarray]:
-    """A truncated SVD by repeated products with the distributed rows; factors of no variance are filled in."""
-    with cached(MLUtils.convertVectorColumnsFromML(days)) as rows:
-        decomposition = RowMatrix(rows).computeSVD(factors)
-        found, shares = decomposition.V.toArray(), decomposition.s.toArray() ** 2 / total_variance
-    vectors = np.linalg.qr(np.hstack([found, np.eye(len(found), factors)]))[0][:, :factors]
-    return vectors, np.pad(shares, (0, factors - len(shares)))
-
-
-def extract_factors(
-    ticks: DataFrame,
-    factors: int = 3,
-    min_returns: int = 30,
-    zone: str = NEW_YORK,
-    max_dense_markets: int = MAX_DENSE_MARKETS,
-) -> DataFrame:
+    vector = array_to_vector(F.concat(filled, zeros(len(days) - 1 - F.max("place"))))
+    return pieces.groupBy("market_id").agg(vector.alias("scores")).select("scores")
+
+
+def _loadings(scores: DataFrame, scores_per_day: dict[int, int], factors: int) -> tuple[DataFrame, int]:
+    """The loadings on those of the leading factors that have any variance, and the number of these."""
+    days = sorted(scores_per_day)
+    with cached(MLUtils.convertVectorColumnsFromML(_market_vectors(scores, days))) as rows:
+        decomposition = RowMatrix(rows).computeSVD(min(factors, len(days)), rCond=_NEGLIGIBLE)
+        sizes, moves = decomposition.s.toArray(), decomposition.V.toArray()
+    shares = F.lit((sizes**2 / sum(scores_per_day.values())).tolist())
+    weights = lookup_table(scores.sparkSession, zip(days, moves / sizes), "step int, weights array<double>")
+    loadings = (
+        scores.join(weights, "step")
+        .select("market_id", "score", F.posexplode("weights").alias("index", "weight"))
+        .groupBy("market_id", (F.col("index") + 1).alias("factor_no"))
+        .agg(F.sum(F.col("score") * F.col("weight")).alias("loading"))
+    )
+    return materialize(loadings.withColumn("explained_share", F.element_at(shares, F.col("factor_no")))), len(sizes)
+
+
+def _without_variance(loadings: DataFrame, found: int, factors: int) -> DataFrame:
+    """Any directions at right angles to the factors found will do for the rest; these use the first few markets."""
+    first = loadings.orderBy("market_id", "factor_no").take(found * factors)
+    others = np.linalg.svd(np.reshape([row.loading for row in first], (-1, found))).U[:, found:]
+    markets = [row.market_id for row in first[::found]]
+    rows = [(markets[place], found + 1 + rank, value) for (place, rank), value in np.ndenumerate(others)]
+    directions = lookup_table(loadings.sparkSession, rows, "market_id string, factor_no int, loading double")
+    numbers = F.lit(list(range(found + 1, len(others) + 1))).cast("array<int>")
+    lines = loadings.where(F.col("factor_no") == 1).select("market_id", F.explode(numbers).alias("factor_no"))
+    filled = lines.join(directions, ["market_id", "factor_no"], "left").fillna(0.0)
+    return filled.withColumn("explained_share", F.lit(0.0))
+
+
+def extract_factors(ticks: DataFrame, factors: int = 3, min_returns: int = 30, zone: str = NEW_YORK) -> DataFrame:
     """Each market's loading on the leading factors of standardised daily returns.
 
     A factor is signed so that its largest loading is positive; ``explained_share`` is its part
     of the total variance. Markets with few or constant returns are left out.
     """
-    spark = ticks.sparkSession
     scores = materialize(_standardised(daily_returns(ticks, zone), min_returns))
-    days_per_market = dict(scores.groupBy("market_id").count().collect())
-    markets = sorted(days_per_market)
-    if not markets:
-        return settings_frame(spark, [], _LOADINGS)
-
-    days, factors = _day_vectors(scores, markets), min(factors, len(markets))
-    if len(markets) <= max_dense_markets:
-        vectors, shares = _dense_factors(days, factors)
-    else:
-        vectors, shares = _iterated_factors(days, factors, sum(days_per_market.values()))
-    rows = []
-    for number, (vector, share) in enumerate(zip(vectors.T, shares), start=1):
-        signed = vector if max(vector, key=abs) > 0 else -vector
-        rows += [(market, number, loading, share) for market, loading in zip(markets, signed)]
-    return settings_frame(spark, rows, _LOADINGS)
+    scores_per_day = dict(scores.groupBy("step").count().collect())
+    if not scores_per_day:
+        return settings_frame(ticks.sparkSession, [], _LOADINGS)
+
+    loadings, found = _loadings(scores, scores_per_day, factors)
+    if found < factors:
+        loadings = loadings.unionByName(_without_variance(loadings, found, factors))
+    largest = F.min_by("loading", F.struct(-F.abs("loading"), "market_id"))
+    signs = broadcast_if_small(loadings.groupBy("factor_no").agg(F.signum(largest).alias("sign")))
+    signed = loadings.join(signs, "factor_no").withColumn("loading", F.col("loading") * F.col("sign"))
+    return signed.select(*loadings.columns)

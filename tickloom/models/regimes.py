@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tickloom.analytics.returns import bucket_returns
 from tickloom.functions.clock import HOUR_MS
 
-_MAX_ITERATIONS = 100
+MAX_ITERATIONS = 100
 _TOLERANCE = 1e-5
 
 # Imagined transitions that favour regimes of a day or more.
@@ -28,7 +28,7 @@ _LEAST_SCALE = 0.05
 
 _LABELS = (
     "market_id string, start_ms bigint, hourly_return double, regime string, "
-    "turbulent_probability double, regime_volatility double, expected_hours double"
+    "turbulent_probability double, regime_volatility double, expected_hours double, converged boolean"
 )
 
 
@@ -38,6 +38,7 @@ class RegimeFit(NamedTuple):
     turbulent: np.ndarray
     scales: np.ndarray
     staying: np.ndarray
+    converged: bool = True
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -82,7 +83,7 @@ def _genuine_moves(returns: np.ndarray) -> np.ndarray:
     return np.minimum(moves, np.quantile(moves[moves > 0], 1 - _CAPPED_SHARE)) if moves.any() else moves
 
 
-def fit_regimes(returns: np.ndarray) -> RegimeFit:
+def fit_regimes(returns: np.ndarray, max_iterations: int = MAX_ITERATIONS) -> RegimeFit:
     """Fit by Baum-Welch. A series that two regimes explain no better than one, by BIC, is calm throughout."""
     moves = _genuine_moves(returns)
     mean = moves.mean()
@@ -93,9 +94,9 @@ def fit_regimes(returns: np.ndarray) -> RegimeFit:
     scales = mean * np.array([0.5, 2.0])
     transitions = _PRIOR_TRANSITIONS / _PRIOR_TRANSITIONS.sum(axis=1, keepdims=True)
     previous = -np.inf
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         chances, flows, likelihood = smooth_regimes(moves, scales, transitions)
-        if likelihood - previous < _TOLERANCE * len(moves):
+        if converged := bool(likelihood - previous < _TOLERANCE * len(moves)):
             break
         previous = likelihood
         scales = np.maximum((chances @ moves + mean) / (chances.sum(axis=1) + 1), _LEAST_SCALE * mean)
@@ -104,14 +105,14 @@ def fit_regimes(returns: np.ndarray) -> RegimeFit:
 
     single_likelihood = -len(moves) * (np.log(2 * mean) + 1)
     if likelihood - single_likelihood <= 1.5 * np.log(len(moves)):
-        return single
+        return single._replace(converged=converged)
     order = np.argsort(scales)
-    return RegimeFit(chances[order[1]].clip(0, 1), scales[order], np.diag(transitions)[order])
+    return RegimeFit(chances[order[1]].clip(0, 1), scales[order], np.diag(transitions)[order], converged)
 
 
-def _label_market(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
+def _label_market(key: tuple, hours: pd.DataFrame, max_iterations: int) -> pd.DataFrame:
     hours = hours.sort_values("step")
-    fit = fit_regimes(hours["value"].to_numpy())
+    fit = fit_regimes(hours["value"].to_numpy(), max_iterations)
     regime = (fit.turbulent > 0.5).astype(int)
     return pd.DataFrame(
         {
@@ -122,16 +123,21 @@ def _label_market(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
             "turbulent_probability": fit.turbulent,
             "regime_volatility": np.sqrt(2) * fit.scales[regime],
             "expected_hours": 1 / (1 - fit.staying[regime]),
+            "converged": fit.converged,
         }
     )
 
 
-def label_regimes(ticks: DataFrame) -> DataFrame:
+def label_regimes(ticks: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
     """Label every hour with a return as ``calm`` or ``turbulent``, in hindsight.
 
     ``regime_volatility`` is the standard deviation of hourly returns in that regime, and
-    ``expected_hours`` how long it tends to last, null for a market with only one regime.
+    ``expected_hours`` how long it tends to last, null for a market with only one regime. ``converged``
+    is false for a market whose fit was still improving after ``max_iterations``.
     """
+    if max_iterations < 1:
+        raise ValueError("at least one iteration is needed")
     cores = ticks.sparkSession.sparkContext.defaultParallelism
     returns = bucket_returns(ticks, HOUR_MS).repartition(cores, "market_id")
-    return returns.groupBy("market_id").applyInPandas(_label_market, _LABELS)
+    markets = returns.groupBy("market_id")
+    return markets.applyInPandas(lambda key, hours: _label_market(key, hours, max_iterations), _LABELS)

@@ -5,6 +5,8 @@ grid are nearly right, and a pass or two over the bars themselves finishes them.
 whole numbers, so the clusters do not depend on how the bars are partitioned.
 """
 
+import logging
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +17,13 @@ from tickloom.operators.bars import daily_bars
 from tickloom.operators.ticks import priced
 from tickloom.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 _POSITIONS = ["open_position", "close_position"]
 _GRID_CELLS = 64
 _GRID_STARTS = 8
 _SUM_SCALE = 2**30
-_MAX_PASSES = 100
+_GRID_STEPS = 100
 
 
 def _means(shapes: DataFrame, *groups: Column) -> np.ndarray:
@@ -43,7 +47,7 @@ def _fit_grid(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int)
     while len(centres) < min(clusters, len(points)):
         odds = weights * distances(centres).min(axis=1)
         centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
-    for _ in range(_MAX_PASSES):
+    for _ in range(_GRID_STEPS):
         nearest = distances(centres).argmin(axis=1)
         members = (nearest == np.unique(nearest)[:, None]) * weights
         centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
@@ -68,14 +72,14 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*candidates))
 
 
-def _fit_centres(shapes: DataFrame, clusters: int, tolerance: float) -> np.ndarray:
+def _fit_centres(shapes: DataFrame, clusters: int, tolerance: float, max_passes: int) -> np.ndarray:
     cells = _means(shapes, *(F.floor(F.col(position) * _GRID_CELLS) for position in _POSITIONS))
     if not len(cells):
         return np.zeros((1, 2))
     fits = (_fit_grid(cells[:, -2:], cells[:, -3], clusters, seed) for seed in range(_GRID_STARTS))
     centres = np.unique(min(fits, key=lambda fit: fit[0])[1], axis=0)
 
-    for _ in range(_MAX_PASSES):
+    for _ in range(max_passes):
         nearest = _nearest(centres)
         if len(centres) < clusters:
             off_centre = shapes.select(nearest["distance"].alias("distance"), *_POSITIONS).where("distance > 0")
@@ -87,13 +91,17 @@ def _fit_centres(shapes: DataFrame, clusters: int, tolerance: float) -> np.ndarr
         if len(means) == len(centres) and np.linalg.norm(means - centres, axis=1).max() <= tolerance:
             return centres
         centres = means
-    raise RuntimeError(f"the clusters did not settle within {_MAX_PASSES} passes")
+    log.warning("the clusters did not settle within %d passes; using the last centres", max_passes)
+    return centres
 
 
 def cluster_bar_shapes(
-    ticks: DataFrame, clusters: int = 6, tolerance: float = 0.005, zone: str = NEW_YORK
+    ticks: DataFrame, clusters: int = 6, tolerance: float = 0.005, zone: str = NEW_YORK, max_passes: int = 100
 ) -> DataFrame:
-    """Label each daily bar that has a range with its nearest centre; a centre is within ``tolerance`` of its mean."""
+    """Label each daily bar that has a range with its nearest centre.
+
+    A centre is within ``tolerance`` of its mean, or else a warning says that ``max_passes`` were too few.
+    """
     width = F.col("high") - F.col("low")
     shapes = materialize(
         daily_bars(priced(ticks), zone)
@@ -105,5 +113,5 @@ def cluster_bar_shapes(
             ratio(F.col("close") - F.col("low"), width).alias("close_position"),
         )
     )
-    labelled = shapes.withColumn("nearest", _nearest(_fit_centres(shapes, clusters, tolerance)))
+    labelled = shapes.withColumn("nearest", _nearest(_fit_centres(shapes, clusters, tolerance, max_passes)))
     return labelled.select(*shapes.columns, "nearest.cluster_id", "nearest.centre_open", "nearest.centre_close")

@@ -19,17 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.moves import least_move, stretch_extremes
 from tickloom.operators.groups import map_sorted_groups
 from tickloom.operators.series import BLOCK_KEY
 
-_POSITION = "market_id string, block int, seq bigint"
-
-
-def _least_move(anchor: np.ndarray | int, threshold: Fraction) -> np.ndarray | int:
-    """The threshold's share of an anchor in whole cents, upwards, and without overflow."""
-    numerator, denominator = threshold.as_integer_ratio()
-    whole, rest = divmod(anchor, denominator)
-    return whole * numerator + (rest * numerator + denominator - 1) // denominator
+_BLOCK = "market_id string, block int"
 
 
 def next_moves(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -39,13 +33,8 @@ def next_moves(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
     calm stretches ahead of them, longest first.
     """
     size = len(cents)
-    highs, lows = [cents], [cents]
-    while (width := 2 ** (len(highs) - 1)) < size:
-        ahead = np.minimum(np.arange(size) + width, size - 1)
-        highs.append(np.maximum(highs[-1], highs[-1][ahead]))
-        lows.append(np.minimum(lows[-1], lows[-1][ahead]))
-
-    move = _least_move(cents, threshold)
+    highs, lows = stretch_extremes(cents)
+    move = least_move(cents, threshold)
     position = np.arange(1, size + 1)
     for level in reversed(range(len(highs))):
         at = np.minimum(position, size - 1)
@@ -66,36 +55,38 @@ def _last_anchors(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
 def _can_move_first(cents: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Mark the new highs and lows, until they span twice the threshold and so have moved any anchor."""
     high, low = np.maximum.accumulate(cents), np.minimum.accumulate(cents)
-    undecided = (high - low) // 2 < _least_move(high, threshold)
+    undecided = (high - low) // 2 < least_move(high, threshold)
     return np.append(True, (np.diff(high - low) > 0) & undecided[:-1])
 
 
 def _outline_blocks(threshold: Fraction, rows: pa.Table, offsets: np.ndarray) -> pa.Table:
-    blocks = np.split(rows["cents"].to_numpy(), offsets[1:-1])
-    rows = rows.append_column("leaves_at", [np.concatenate([_last_anchors(cents, threshold) for cents in blocks])])
-    return rows.filter(np.concatenate([_can_move_first(cents, threshold) for cents in blocks]))
+    """One row per block, with the prices that can be its first move and the anchor that each ``leaves_at``."""
+    prices, leaves_at = [], []
+    for cents in np.split(rows["cents"].to_numpy(), offsets[1:-1]):
+        possible = _can_move_first(cents, threshold)
+        prices.append(cents[possible])
+        leaves_at.append(_last_anchors(cents, threshold)[possible])
+    blocks = rows.select(BLOCK_KEY).take(offsets[:-1])
+    return blocks.append_column("prices", pa.array(prices)).append_column("leaves_at", pa.array(leaves_at))
 
 
 def _hand_over(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk through sorted outlines, noting each block's ``entry`` anchor and the ``anchor`` that it leaves."""
-    current_market = current_block = anchor = entry = None
-    moved = False
+    """Walk through sorted outlines with one search per block, noting the anchors on entry and exit."""
+    current_market = anchor = None
     for batch in batches:
-        entries, anchors = [], []
-        columns = (batch[name].to_pylist() for name in (*BLOCK_KEY, "cents", "leaves_at"))
-        for market, block, cents, leaves_at in zip(*columns):
+        entries, exits = [], []
+        for market, prices, leaves_at in zip(batch["market_id"].to_pylist(), batch["prices"], batch["leaves_at"]):
             if market != current_market:
-                current_market, current_block, anchor = market, None, None
-            if block != current_block:
-                current_block, entry, moved = block, anchor, False
-            if not moved and (anchor is None or abs(cents - anchor) >= _least_move(anchor, threshold)):
-                anchor, moved = leaves_at, True
-            entries.append(entry)
-            anchors.append(anchor)
+                current_market, anchor = market, None
+            entries.append(anchor)
+            moved = anchor is None or np.abs(prices.values.to_numpy() - anchor) >= least_move(anchor, threshold)
+            if np.any(moved):
+                anchor = leaves_at[int(np.argmax(moved))].as_py()
+            exits.append(anchor)
         yield (
-            batch.select([*BLOCK_KEY, "seq"])
-            .append_column("entry", pa.array(entries, pa.int64()))
-            .append_column("anchor", pa.array(anchors, pa.int64()))
+            batch.select(BLOCK_KEY)
+            .append_column("entry_cents", pa.array(entries, pa.int64()))
+            .append_column("exit_cents", pa.array(exits, pa.int64()))
         )
 
 
@@ -122,14 +113,12 @@ def block_anchors(ticks: DataFrame, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     prices = ticks.select(*BLOCK_KEY, "seq", "cents")
-    outline = f"{_POSITION}, cents bigint, leaves_at bigint"
+    outline = f"{_BLOCK}, prices array<bigint>, leaves_at array<bigint>"
     return (
         map_sorted_groups(prices, BLOCK_KEY, "seq", partial(_outline_blocks, threshold), outline)
         .repartition("market_id")
-        .sortWithinPartitions(*BLOCK_KEY, "seq")
-        .mapInArrow(partial(_hand_over, threshold), f"{_POSITION}, entry bigint, anchor bigint")
-        .groupBy(*BLOCK_KEY)
-        .agg(F.max("entry").alias("entry_cents"), F.max_by("anchor", "seq").alias("exit_cents"))
+        .sortWithinPartitions(*BLOCK_KEY)
+        .mapInArrow(partial(_hand_over, threshold), f"{_BLOCK}, entry_cents bigint, exit_cents bigint")
     )
 
 
@@ -138,5 +127,5 @@ def anchor_moves(ticks: DataFrame, anchors: DataFrame, threshold: Fraction) -> D
     # An entry anchor has no seq, which sorts it to the front of its block.
     entries = anchors.where(F.col("entry_cents").isNotNull()).select(*BLOCK_KEY, F.col("entry_cents").alias("cents"))
     rows = ticks.select(*BLOCK_KEY, "seq", "time_raw", "cents").unionByName(entries, allowMissingColumns=True)
-    schema = f"{_POSITION}, time_raw bigint, cents bigint, anchor_cents bigint"
+    schema = f"{_BLOCK}, seq bigint, time_raw bigint, cents bigint, anchor_cents bigint"
     return map_sorted_groups(rows, BLOCK_KEY, "seq", partial(_follow_moves, threshold), schema)

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.clock import MINUTE_MS, NEW_YORK, PERIOD_TYPES
+from tickloom.functions.clock import DAILY, MINUTE_MS, NEW_YORK, PERIOD_TYPES
 from tickloom.functions.ohlc import ohlc_of_bars, ohlc_of_ticks
 from tickloom.operators.series import up_to_current
+from tickloom.operators.ticks import dated
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BAR_PRICES
 
 
 def _bars_by_wall_date(ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        ticks.where(clock.on_calendar("time_raw"))
+        dated(ticks)
         .withColumns({"period_date": clock.wall_date("wall_ms"), "order": clock.wall_order("wall_ms", "time_raw")})
         .groupBy(*keys, "period_date")
         .agg(*ohlc_of_ticks("order"))
@@ -52,7 +53,10 @@ def roll_up(daily: DataFrame, period_types: Sequence[str] = PERIOD_TYPES) -> Dat
 
 def calendar_bars(ticks: DataFrame, period_types: Sequence[str] = PERIOD_TYPES, zone: str = NEW_YORK) -> DataFrame:
     """Daily, Monday-weekly and monthly bars of every period with ticks, finished or not."""
-    return roll_up(daily_bars(ticks, zone), period_types).select(*BAR_COLUMNS)
+    daily = daily_bars(ticks, zone)
+    only_days = set(period_types) == {DAILY}
+    bars = daily.withColumn("period_type", F.lit(DAILY)) if only_days else roll_up(daily, period_types)
+    return bars.select(*BAR_COLUMNS)
 
 
 def upsert_bars(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def running_daily_bars(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
         return clock.wall_order(F.col(instant) + F.col("offset_ms"), instant)
 
     minutes = (
-        fixed_width_bars(ticks.where(clock.on_calendar("time_raw")), MINUTE_MS)
+        fixed_width_bars(dated(ticks), MINUTE_MS)
         .withColumn("offset_ms", clock.wall_ms("start_ms", zone) - F.col("start_ms"))
         .withColumns(
             {

@@ -2,7 +2,7 @@
 
 Both work on cells of time as wide as the longest pause that is still no gap. No gap fits inside
 a cell, so a cell's first and last tick say all there is to know about it. Windows see
-cells, not ticks: at the default width, fewer than 17,600 per key and year.
+the cells of one stretch of time, about a month at the default width, and one row for all earlier ones.
 """
 
 from collections.abc import Sequence
@@ -11,19 +11,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE_MS, floor_to
-from tickloom.operators.series import BY_MARKET, before_current, in_blocks
+from tickloom.operators.series import BY_MARKET, in_blocks, running
 from tickloom.runtime import broadcast_if_small
 
 MAX_PAUSE_MS = 30 * MINUTE_MS
 GAP_ENDS = ["last_before_ms", "first_after_ms"]
 
+_CELLS_PER_BLOCK = 1440
+
+
+def _greatest_before(cells: DataFrame, columns: Sequence[str], cell_ms: int, keys: Sequence[str]) -> DataFrame:
+    """Replace each of the columns by its greatest value in the key's earlier cells."""
+    blocks = in_blocks(cells, "cell", _CELLS_PER_BLOCK * cell_ms)
+    return running(blocks, {name: F.max(name) for name in columns}, ["cell"], keys, include_current=False)
+
 
 def find_gaps(ticks: DataFrame, max_pause_ms: int = MAX_PAUSE_MS, keys: Sequence[str] = BY_MARKET) -> DataFrame:
     """The pairs of neighbouring times that lie more than ``max_pause_ms`` apart, per key."""
+    cells = ticks.groupBy(*keys, floor_to("time_raw", max_pause_ms).alias("cell")).agg(
+        F.min("time_raw").alias("first_after_ms"), F.max("time_raw").alias("last_before_ms")
+    )
     return (
-        ticks.groupBy(*keys, floor_to("time_raw", max_pause_ms).alias("cell"))
-        .agg(F.min("time_raw").alias("first_after_ms"), F.max("time_raw").alias("last_ms"))
-        .withColumn("last_before_ms", F.lag("last_ms").over(Window.partitionBy(*keys).orderBy("cell")))
+        _greatest_before(cells, ["last_before_ms"], max_pause_ms, keys)
         .where(F.try_subtract("first_after_ms", F.lit(max_pause_ms)) > F.col("last_before_ms"))
         .select(*keys, *GAP_ENDS)
     )
@@ -38,13 +47,17 @@ def ticks_in_gaps(
     are looked up for the cells that hold ticks, so a gap of decades costs no more than a short one.
     """
     ticks = ticks.withColumn("cell", floor_to("time_raw", max_pause_ms))
-    earlier_cells = before_current(Window.partitionBy(*keys).orderBy("cell"))
-    candidates = (
+    earlier = {f"earlier_{end}": end for end in GAP_ENDS}
+    cells = (
         gaps.withColumn("cell", floor_to("last_before_ms", max_pause_ms))
         .unionByName(ticks.select(*keys, "cell"), allowMissingColumns=True)
         .groupBy(*keys, "cell")
         .agg(*(F.max(end).alias(end) for end in GAP_ENDS))
-        .withColumn("earlier_gap", F.struct(*(F.max(end).over(earlier_cells).alias(end) for end in GAP_ENDS)))
+        .withColumns({name: F.col(end) for name, end in earlier.items()})
+    )
+    candidates = (
+        _greatest_before(cells, list(earlier), max_pause_ms, keys)
+        .withColumn("earlier_gap", F.struct(*(F.col(name).alias(end) for name, end in earlier.items())))
         .select(*keys, "cell", F.inline(F.array(F.struct(*GAP_ENDS), "earlier_gap")))
         .where(F.col("first_after_ms") > F.col("cell"))
     )

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 Kernel = Callable[[pa.Table, np.ndarray], pa.Table]
 
 
-def _group_starts(rows: pa.Table, keys: Sequence[str]) -> np.ndarray:
+def group_starts(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """The rows at which the keys change."""
     starts = np.zeros(rows.num_rows, dtype=bool)
     starts[0] = True
     for key in keys:
-        starts[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy()
+        starts[1:] |= pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False)
     return np.flatnonzero(starts)
 
 
@@ -23,7 +24,7 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Ite
     pending: list[pa.Table] = []
     for batch in batches:
         rows = pa.Table.from_batches([batch])
-        last_start = _group_starts(rows, keys)[-1]
+        last_start = group_starts(rows, keys)[-1]
         if last_start > 0:
             yield pa.concat_tables([*pending, rows[:last_start]])
             pending = []
@@ -41,6 +42,6 @@ def map_sorted_groups(rows: DataFrame, keys: Sequence[str], order: str, kernel:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches, keys):
-            yield from kernel(groups, np.append(_group_starts(groups, keys), groups.num_rows)).to_batches()
+            yield from kernel(groups, np.append(group_starts(groups, keys), groups.num_rows)).to_batches()
 
     return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(run, schema)

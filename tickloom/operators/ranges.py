@@ -4,67 +4,96 @@ A range has ``range_id``, ``market_id``, ``start_ms`` (included) and ``end_ms``
 operator here pairs a tick with each range that holds it, so overlap costs nothing extra.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import DAY_MS, HOUR_MS, floor_to, in_four_digit_years
 from tickloom.functions.ohlc import ohlc_of_bars, ohlc_of_ticks
 from tickloom.operators.series import BLOCK_KEY, before_current, in_blocks, running, up_to_current
+from tickloom.operators.spans import TimeSpans
 from tickloom.operators.ticks import priced
-from tickloom.runtime import broadcast_if_small, materialize
+from tickloom.runtime import BROADCAST_ROWS, broadcast_if_small, materialize
 from tickloom.schemas import BAR_PRICES, TICK_COLUMNS, TICK_KEY
 
+_LONG_SEGMENT_MS = 366 * DAY_MS
+
 
 def _usable(ranges: DataFrame) -> DataFrame:
     return ranges.where(F.col("market_id").isNotNull() & (F.col("start_ms") < F.col("end_ms")))
 
 
 def _bounds(ranges: DataFrame) -> DataFrame:
-    """One row per market and instant at which ranges start or end; ``step`` is starts minus ends."""
+    """Cut each market's time at every instant at which ranges start or end.
+
+    A row has that instant, the number of the ``segment`` that it begins and, if a range holds the
+    segment, the instant ``until`` which it lasts.
+    """
     edges = F.array(
-        F.struct(F.col("start_ms").alias("time_raw"), F.lit(1).alias("step")),
-        F.struct(F.col("end_ms").alias("time_raw"), F.lit(-1).alias("step")),
+        F.struct(F.col("start_ms").alias("time_raw"), F.lit(1).alias("open")),
+        F.struct(F.col("end_ms").alias("time_raw"), F.lit(-1).alias("open")),
+    )
+    bounds = _usable(ranges).select("market_id", F.inline(edges)).groupBy(*TICK_KEY).agg(F.sum("open").alias("open"))
+    bounds = in_blocks(bounds).withColumn("segment", F.lit(1).cast("bigint"))
+    sums = {name: F.sum(name) for name in ("open", "segment")}
+
+    along_market = Window.partitionBy("market_id").orderBy("block")
+    in_block = Window.partitionBy(*BLOCK_KEY).orderBy("time_raw")
+    totals = (total.alias(name) for name, total in sums.items())
+    blocks = bounds.groupBy(*BLOCK_KEY).agg(*totals, F.min("time_raw").alias("first"))
+    earlier = (F.zeroifnull(sums[name].over(before_current(along_market))).alias(f"earlier_{name}") for name in sums)
+    carried = blocks.select(*BLOCK_KEY, *earlier, F.lead("first").over(along_market).alias("next_first"))
+    held, segment = (F.col(f"earlier_{name}") + sums[name].over(up_to_current(in_block)) for name in sums)
+    until = F.when(held > 0, F.coalesce(F.lead("time_raw").over(in_block), "next_first"))
+    numbered = bounds.join(carried, BLOCK_KEY).select(*TICK_KEY, segment.alias("segment"), until.alias("until"))
+    return materialize(numbered)
+
+
+def _in_short_segments(ticks: DataFrame, segments: DataFrame, blocks: int) -> DataFrame:
+    """A segment is listed in each block that it reaches, ``blocks`` in all, and sorted in among the ticks there."""
+    first, last = floor_to("time_raw", HOUR_MS), floor_to(F.col("until") - 1, HOUR_MS)
+    starts = F.array_union(F.array(first), F.sequence(last, first, F.lit(-HOUR_MS)))
+    listed, ticks = segments.withColumn("block", F.explode(starts)), in_blocks(ticks)
+    if blocks <= BROADCAST_ROWS:
+        ticks = ticks.join(F.broadcast(listed.select(*BLOCK_KEY)), BLOCK_KEY, "left_semi")
+    so_far = up_to_current(Window.partitionBy(*BLOCK_KEY).orderBy("time_raw", "is_tick"))
+    return (
+        listed.unionByName(ticks.withColumn("is_tick", F.lit(True)), allowMissingColumns=True)
+        .withColumns({name: F.max(name).over(so_far) for name in ("segment", "until")})
+        .where(F.col("is_tick") & (F.col("time_raw") < F.col("until")))
     )
-    return _usable(ranges).select("market_id", F.inline(edges)).groupBy(*TICK_KEY).agg(F.sum("step").alias("step"))
 
 
-def _sweep(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
-    """The ticks and bounds at which the sum of ``step`` so far, a bound first on a tie, is above zero.
+def _in_long_segments(ticks: DataFrame, segments: DataFrame) -> DataFrame:
+    """Segments do not overlap, so a market has at most one of these per year, and each tick can meet them all."""
+    held = ticks.join(broadcast_if_small(segments.withColumnRenamed("time_raw", "since")), "market_id")
+    return held.where((F.col("since") <= F.col("time_raw")) & (F.col("time_raw") < F.col("until")))
 
-    That sum is constant in a block without bounds, so only blocks with bounds are shuffled and sorted.
-    """
-    ticks = in_blocks(ticks.select(*TICK_COLUMNS, F.lit(True).alias("is_tick")))
-    bounds = in_blocks(bounds.withColumn("is_tick", F.lit(False)))
-    rows = bounds.unionByName(ticks, allowMissingColumns=True)
-
-    earlier_blocks = before_current(Window.partitionBy("market_id").orderBy("block"))
-    blocks = broadcast_if_small(
-        rows.groupBy(*BLOCK_KEY)
-        .agg(F.sum("step").alias("steps"), (F.count("step") > 0).alias("has_bounds"))
-        .select(*BLOCK_KEY, "has_bounds", F.zeroifnull(F.sum("steps").over(earlier_blocks)).alias("carried"))
-        .where(F.col("has_bounds") | (F.col("carried") > 0))
-    )
 
-    block_so_far = up_to_current(Window.partitionBy(*BLOCK_KEY).orderBy("time_raw", "is_tick"))
-    whole = ticks.join(blocks.where(~F.col("has_bounds")), BLOCK_KEY).withColumn("step", F.col("carried"))
-    cut = rows.join(blocks.where("has_bounds"), BLOCK_KEY).withColumn(
-        "step", F.col("carried") + F.zeroifnull(F.sum("step").over(block_so_far))
-    )
-    return whole.unionByName(cut).where(F.col("step") > 0)
+def _with_segment(ticks: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The ticks that some range holds, each with its ``segment``.
 
+    The segments' days, of which one pair of bounds each is collected, are pushed into one scan, and the
+    ticks that are left are shuffled once. Only segments of over a year, if there are any, take a second scan.
+    """
+    segments = bounds.where(F.col("until").isNotNull())
+    duration = F.col("until").cast("double") - F.col("time_raw")
+    is_long, day = duration > _LONG_SEGMENT_MS, F.when(in_four_digit_years("time_raw"), floor_to("time_raw", DAY_MS))
+    blocks = F.sum(duration / HOUR_MS + 2).alias("blocks")
+    extent = F.min("time_raw").alias("start"), F.max("until").alias("end"), blocks
+    days = segments.groupBy(is_long.alias("is_long"), day).agg(*extent).collect()
+    short, long = [day for day in days if not day.is_long], [day for day in days if day.is_long]
 
-def ticks_in_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each tick that lies in a range of its market, once: where more ranges have begun than ended."""
-    return _sweep(ticks, _bounds(ranges)).where("is_tick").select(*TICK_COLUMNS)
+    def scanned(days: list[Row]) -> DataFrame:
+        return ticks.select(*TICK_COLUMNS).where(TimeSpans.of((day.start, day.end) for day in days).coarsened().holds())
 
+    held = _in_short_segments(scanned(short), segments.where(~is_long), sum(day.blocks for day in short))
+    held = held.select(*TICK_COLUMNS, "segment")
+    return held.union(_in_long_segments(scanned(long), segments.where(is_long)).select(*held.columns)) if long else held
 
-def _segments(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Cut each market's time at every bound and number the pieces.
 
-    A piece gives one row for its bound, whose instant is in ``open_order``, and one more with
-    ``is_tick`` set for the bar of its ticks, if it has any.
-    """
-    swept = _sweep(ticks, _bounds(ranges).withColumn("step", F.lit(1)))
-    return swept.groupBy("market_id", F.col("step").alias("segment"), "is_tick").agg(*ohlc_of_ticks("time_raw"))
+def ticks_in_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each tick that lies in a range of its market, once: where more ranges have begun than ended."""
+    return _with_segment(ticks, _bounds(ranges)).drop("segment")
 
 
 def _node(segment: Column) -> Column:
@@ -85,19 +114,17 @@ def _covering_nodes(spans: DataFrame) -> DataFrame:
     )
 
 
-def range_bars(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The bar of every range, by instant; a range without ticks has a count of 0 and null prices.
+def bars_of_ranges(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bar of each range that holds a tick, with the times of the first and last as its order keys.
 
     Ticks are reduced once to the segments between bounds. Segment bars are rolled up in runs of
     1, 2, 4 and so on, which lets a range of any length be put together from a few dozen rows.
     """
-    segments = materialize(_segments(ticks, ranges))
-    depth = (segments.agg(F.max("segment")).first()[0] or 1).bit_length()
+    bounds = _bounds(ranges)
+    depth = (bounds.agg(F.max("segment")).first()[0] or 1).bit_length()
 
     def numbered(bound: str, number: str) -> DataFrame:
-        return segments.where(~F.col("is_tick")).select(
-            "market_id", F.col("open_order").alias(bound), F.col("segment").alias(number)
-        )
+        return bounds.select(*TICK_KEY, "segment").toDF("market_id", bound, number)
 
     spans = (
         _usable(ranges)
@@ -105,15 +132,22 @@ def range_bars(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
         .join(numbered("end_ms", "end"), ["market_id", "end_ms"])
     )
     nodes = (
-        segments.where("is_tick")
+        _with_segment(ticks, bounds)
+        .groupBy("market_id", "segment")
+        .agg(*ohlc_of_ticks("time_raw"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(depth - 1))))
         .groupBy("market_id", "level", _node(F.col("segment")).alias("node"))
         .agg(*ohlc_of_bars())
     )
-    bars = _covering_nodes(spans).join(nodes, ["market_id", "level", "node"]).groupBy("range_id").agg(*ohlc_of_bars())
+    covering = _covering_nodes(spans).join(nodes, ["market_id", "level", "node"])
+    return covering.groupBy("range_id", "market_id").agg(*ohlc_of_bars())
+
+
+def range_bars(ticks: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The bar of every range, by instant; a range without ticks has a count of 0 and null prices."""
     return (
         ranges.select("range_id")
-        .join(bars, "range_id", "left")
+        .join(bars_of_ranges(ticks, ranges), "range_id", "left")
         .select("range_id", F.zeroifnull("ticks").alias("ticks"), *BAR_PRICES)
     )
 

@@ -4,10 +4,10 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS, MINUTE_MS, floor_to, on_calendar
+from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS, MINUTE_MS, floor_to, in_four_digit_years
 from tickloom.runtime import BROADCAST_ROWS
 
 # Dozens of comparisons in one filter make a generated method so long that the JVM never compiles it.
@@ -16,6 +16,13 @@ PUSHDOWN_SPANS = 8
 _MAX_GRID_CELLS = 20_000
 
 
+def _per_day(rows: DataFrame, time: str, *aggregates: Column) -> list[Row]:
+    """Collects the ``first`` and ``last`` time of each day, and of all times before the year 1 and after 9999."""
+    day = F.when(in_four_digit_years(time), floor_to(time, DAY_MS))
+    extent = F.min(time).alias("first"), F.max(time).alias("last")
+    return rows.groupBy(day, F.col(time) < 0).agg(*extent, *aggregates).collect()
+
+
 @dataclass(frozen=True)
 class TimeSpans:
     """Sorted ranges of epoch milliseconds, start included and end excluded, that do not touch."""
@@ -35,6 +42,11 @@ class TimeSpans:
                 merged.append((start, end))
         return TimeSpans(tuple(merged))
 
+    @staticmethod
+    def of_days(rows: DataFrame, time: str = "time_raw") -> "TimeSpans":
+        """From the first to the last of the rows on each of their days."""
+        return TimeSpans.of((day.first, day.last + 1) for day in _per_day(rows, time))
+
     def overlapping(self, start: int, end: int) -> "TimeSpans":
         return TimeSpans(tuple(span for span in self.spans if span[0] < end and start < span[1]))
 
@@ -70,27 +82,31 @@ class TimeSpans:
 class Footprint(TimeSpans):
     """The minutes that a stream's batch touches, which stand for its spans wherever those are accepted.
 
-    Late ticks scatter a batch over months. Its spans let a scan skip files and pages, and a join
-    with its minutes drops the other stored rows before any shuffle.
+    Late ticks scatter a batch over months. Its spans and the ``key_bounds`` of its markets let a scan skip
+    files and pages, and a join with its minutes drops the other stored rows before any shuffle.
     """
 
+    rows: int
     minutes: DataFrame = field(compare=False)
+    key_bounds: dict[str, tuple] = field(compare=False)
 
     @staticmethod
     def of_batch(rows: DataFrame, keys: Sequence[str] = ("market_id",), time: str = "time_raw") -> "Footprint":
-        """Collects one pair of bounds per calendar day, and one each for the times before and after it."""
-        day = F.when(on_calendar(time), floor_to(time, DAY_MS))
-        extent = F.min(time).alias("first"), F.max(time).alias("last"), F.count("*").alias("rows")
-        days = rows.groupBy(day, F.col(time) < 0).agg(*extent).collect()
+        key_ranges = (F.array(F.min(key), F.max(key)).alias(key) for key in keys)
+        days = _per_day(rows, time, F.count("*").alias("rows"), *key_ranges)
         whole_minutes = TimeSpans.of(
             (day.first // MINUTE_MS * MINUTE_MS, (day.last // MINUTE_MS + 1) * MINUTE_MS) for day in days
         )
         minutes = rows.select(*keys, floor_to(time, MINUTE_MS).alias("minute")).distinct()
-        if sum(day.rows for day in days) <= BROADCAST_ROWS or minutes.count() <= BROADCAST_ROWS:
+        count = sum(day.rows for day in days)
+        if count <= BROADCAST_ROWS or minutes.count() <= BROADCAST_ROWS:
             minutes = F.broadcast(minutes)
-        return Footprint(whole_minutes.spans, minutes)
+        bounds = {key: (min(day[key][0] for day in days), max(day[key][1] for day in days)) for key in keys if days}
+        return Footprint(whole_minutes.spans, count, minutes, bounds)
 
     def keep(self, rows: DataFrame, time: str = "time_raw") -> DataFrame:
+        for key, bounds in self.key_bounds.items():
+            rows = rows.where(F.col(key).between(*bounds))
         # A semi join would be pushed into every scan of a union, and the minutes computed for each.
         touched = rows.withColumn("minute", floor_to(time, MINUTE_MS)).join(self.minutes, self.minutes.columns)
         return touched.select(*rows.columns)

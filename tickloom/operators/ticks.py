@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
-from tickloom.functions.clock import NEW_YORK, local_time
+from tickloom.functions.clock import NEW_YORK, local_time, on_calendar
 from tickloom.operators.series import in_blocks, running
 from tickloom.schemas import PRICE, TICK_COLUMNS, TICK_JOIN_KEY, TICK_KEY
 
@@ -24,6 +24,17 @@ def positive(ticks: DataFrame) -> DataFrame:
     return ticks.select(*TICK_COLUMNS).where(F.col("price") > 0)
 
 
+def dated(ticks: DataFrame) -> DataFrame:
+    """The ticks that reports by day, week or month take in. :func:`count_undated` accounts for the others."""
+    return ticks.where(on_calendar("time_raw"))
+
+
+def count_undated(ticks: DataFrame) -> DataFrame:
+    """Per market, all its ticks and those so far from our time, as nanoseconds would be, that they have no date."""
+    undated = F.count_if(~on_calendar("time_raw"))
+    return ticks.groupBy("market_id").agg(F.count("*").alias("ticks"), undated.alias("undated"))
+
+
 def with_local_time(ticks: DataFrame, zone: str = NEW_YORK) -> DataFrame:
     """Add ``time_est``, the wall clock of each tick, daylight saving included."""
     return ticks.withColumn("time_est", local_time("time_raw", zone))
@@ -38,11 +49,12 @@ def check_archive_layout(schema: StructType) -> None:
             raise ArchiveLayoutError(f"column {name} has the type {schema[name].dataType.simpleString()}")
 
 
-def normalize_archive(archive: DataFrame) -> DataFrame:
+def normalize_archive(archive: DataFrame, *kept: str) -> DataFrame:
     """Give raw archive rows the stored types and a ``status``: ok, null_time or bad_price.
 
     Prices go to cents from their shortest decimal form, halves away from zero. NaN means that
-    there is no price; an infinite or oversized price is a fault. ``raw_price`` keeps the input.
+    there is no price; an infinite or oversized price is a fault. ``raw_price`` keeps the input,
+    and of the other columns only those ``kept`` stay.
     """
     check_archive_layout(archive.schema)
     price = F.col("price").try_cast(PRICE)
@@ -58,6 +70,7 @@ def normalize_archive(archive: DataFrame) -> DataFrame:
         price.alias("price"),
         status.alias("status"),
         raw_price.alias("raw_price"),
+        *kept,
     )
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.analytics.activity import rank_widest_hours, weekly_profile
+from tickloom.analytics.backtest import backtest_trades
 from tickloom.analytics.comovement import correlate_returns, group_markets
 from tickloom.analytics.indicators import moving_bands, trend_indicators
 from tickloom.analytics.returns import daily_volatility, deepest_drawdowns, rank_period_returns
@@ -181,3 +182,24 @@ MARKET_GROUPS_SQL = f"""
         SELECT DISTINCT market_id, market_id AS member FROM local_ticks
         UNION SELECT market_id, other FROM reach JOIN links ON one = member)
     SELECT market_id, min(member) AS group_id, count(*) AS group_size FROM reach GROUP BY market_id"""
+
+
+def stop_target_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time range as a trade with a profit target of 2% and a stop of 1%, and which of them it meets first."""
+    data = Dataset(spark, data_dir)
+    return backtest_trades(data["local_ticks"], data["time_ranges"])
+
+
+STOP_TARGET_BACKTEST_SQL = f"""
+    WITH held AS (
+        SELECT range_id, time_raw, price, first(time_raw) OVER w AS entry_time_raw, first(price) OVER w AS entry_price,
+            CASE WHEN CAST(price AS DECIMAL(24, 2)) * 100 >= CAST(entry_price AS DECIMAL(24, 2)) * 102 THEN 'target'
+                 WHEN CAST(price AS DECIMAL(24, 2)) * 100 <= CAST(entry_price AS DECIMAL(24, 2)) * 99 THEN 'stop'
+                 WHEN lead(time_raw) OVER w IS NULL THEN 'expired' END AS outcome
+        FROM time_ranges JOIN {sql.POSITIVE_TICKS} USING (market_id)
+        WHERE time_raw >= start_ms AND time_raw < end_ms
+        WINDOW w AS (PARTITION BY range_id ORDER BY time_raw)),
+    sold AS (SELECT DISTINCT ON (range_id) * FROM held WHERE outcome IS NOT NULL ORDER BY time_raw)
+    SELECT range_id, coalesce(outcome, 'no_trade') AS outcome, entry_time_raw, entry_price,
+        time_raw AS exit_time_raw, price AS exit_price
+    FROM time_ranges LEFT JOIN sold USING (range_id)"""

@@ -23,7 +23,7 @@ def stream_ohlc_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bar table after it was kept current, for the markets that want it, while the feed was stored."""
     work = Workspace(spark, data_dir, "live-bars")
     ticks, bars = work.tick_table("local_ticks"), work.bar_table("stored_bars")
-    keep_bars_current(Ingest(ticks, work.path("feed")).start(work.feed()), ticks, bars, work.markets())
+    keep_bars_current(Ingest(ticks, work.path("feed")).start(work.feed()), ticks, bars, work.data["markets"])
     return bars.read()
 
 

@@ -8,6 +8,7 @@ from tickloom.jobs.history import import_history, rejected_lines_table
 from tickloom.jobs.refresh import run_routine
 from tickloom.jobs.repair import backfill_gaps, consolidate, consolidated_table, dropped_rows_table
 from tickloom.jobs.sync import migrate, sync_and_refresh, sync_requests
+from tickloom.operators.ticks import dated
 from tickloom.plans import sql_parts as sql
 from tickloom.plans.workspace import Workspace
 
@@ -119,7 +120,7 @@ HISTORY_IMPORT_THEN_REFRESH_SQL = sql.upserted_bars(sql.HISTORY_BARS, sql.calend
 
 def _export(spark: SparkSession, data_dir: str, file_format: str) -> DataFrame:
     work = Workspace(spark, data_dir, "export")
-    return export_ticks(work.data["local_ticks"], work.markets(), work.folder, file_format).read_back()
+    return export_ticks(work.data["local_ticks"], work.data["markets"], work.folder, file_format).rows
 
 
 def export_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +149,7 @@ def backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     restore(work.path("backup"), restored)
     verify_copy(source, restored.read())
     return (
-        restored.with_month(restored.read())
+        restored.with_month(dated(restored.read()))
         .groupBy("market_id", "local_month")
         .agg(
             F.count("*").alias("ticks"),

@@ -5,16 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.analytics.quality import audit_bars, coverage_by_day, find_frozen_runs, find_spikes
 from tickloom.analytics.replicas import outages, plan_sync_days, preview_requests, reconcile
 from tickloom.analytics.sketches import estimate_distinct_ticks
+from tickloom.functions.clock import LAST_CALENDAR_MS
+from tickloom.operators.ticks import count_undated
 from tickloom.plans import sql_parts as sql
 from tickloom.sources.dataset import Dataset
-from tickloom.sources.markets import market_settings
 
 
 def sync_transfer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of each sync request: whether it is valid, and its ticks per configured market."""
     data = Dataset(spark, data_dir)
-    market_ids = [market.market_id for market in market_settings(data["markets"])]
-    return preview_requests(data["sync_requests"], market_ids, data["local_ticks"], data["remote_ticks"])
+    return preview_requests(data["sync_requests"], data["markets"], data["local_ticks"], data["remote_ticks"])
 
 
 SYNC_TRANSFER_COUNTS_SQL = f"""
@@ -145,3 +145,14 @@ def distinct_ticks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many ticks a merge of both stores and the archives would hold."""
     data = Dataset(spark, data_dir)
     return estimate_distinct_ticks(data["local_ticks"], data["remote_ticks"], data["archive_ticks"])
+
+
+def undated_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each market's ticks lie beyond any date, and so in no bar and no report by calendar period."""
+    return count_undated(Dataset(spark, data_dir)["local_ticks"])
+
+
+UNDATED_TICKS_SQL = f"""
+    SELECT market_id, count(*) AS ticks,
+        count(*) FILTER (time_raw NOT BETWEEN -{LAST_CALENDAR_MS} AND {LAST_CALENDAR_MS}) AS undated
+    FROM local_ticks GROUP BY 1"""

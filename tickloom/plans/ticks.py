@@ -1,6 +1,7 @@
 """Looking at, checking and selecting ticks."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.operators.days import review_requests, selected_spans
 from tickloom.operators.ranges import prices_as_of, ticks_in_ranges
@@ -13,6 +14,7 @@ from tickloom.operators.ticks import (
     with_local_time,
 )
 from tickloom.plans import sql_parts as sql
+from tickloom.plans.workspace import Workspace
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.sources.dataset import Dataset
 
@@ -76,7 +78,10 @@ MARKET_INVENTORY_SQL = """
 
 def market_has_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each configured market has a tick, which is what bars it from a history load."""
-    return market_inventory(spark, data_dir).select("market_id", "has_ticks")
+    work = Workspace(spark, data_dir, "stock")
+    table, markets = work.tick_table("local_ticks"), work.data["markets"].select("market_id")
+    empty = table.without_ticks(markets, table.snapshot()).withColumn("has_ticks", F.lit(False))
+    return markets.join(empty, "market_id", "left").fillna(True)
 
 
 MARKET_HAS_TICKS_SQL = "SELECT market_id, market_id IN (SELECT market_id FROM local_ticks) AS has_ticks FROM markets"

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.runtime import new_work_folder
 from tickloom.sources.dataset import Dataset
 from tickloom.sources.feed import replay_frames
-from tickloom.sources.markets import Market, market_settings
 from tickloom.sources.stores import BarTable, ParquetTicks, TickTable
 
 # The market in whose units the plans state cross rates.
@@ -23,9 +22,6 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def markets(self) -> list[Market]:
-        return market_settings(self.data["markets"])
-
     def source(self, table: str) -> ParquetTicks:
         return ParquetTicks(self.spark, self.data.path(table))
 

@@ -1,20 +1,25 @@
 """The Spark session, its shared scratch space and a few size-aware DataFrame helpers."""
 
+import logging
 import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+log = logging.getLogger(__name__)
+
 # So many rows of a few keys and numbers, or so many paths, make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 500_000
 _BROADCAST_NAMES = 100_000
@@ -53,6 +58,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def retried[T](step: Callable[[], T], attempts: int = 3) -> T:
+    """Run a step that is safe to repeat again if Spark fails at it; the last failure is raised."""
+    for _ in range(attempts - 1):
+        try:
+            return step()
+        except SPARK_ERRORS:
+            log.warning("a step failed and is tried again")
+    return step()
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
+    """Apply ``work``, which mostly waits for a store or for Spark, to several items at a time."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [outcome.result() for outcome in running]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

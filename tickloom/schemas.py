@@ -14,6 +14,7 @@ BAR_COLUMNS = [*BAR_KEY, *BAR_PRICES]
 OHLC = f"open {PRICE}, high {PRICE}, low {PRICE}, close {PRICE}"
 BARS = f"market_id string, period_date date, period_type string, {OHLC}"
 
+ARCHIVE_FILES = "file_id bigint, parquet_file string, content binary"
 EXPORTED_TICKS = f"time_raw bigint, price {PRICE}"
 FRAMES = "seq bigint, market_id string, received_at timestamp, frame string"
 HISTORY_LINES = "market_id string, file_name string, line_no bigint, line string"

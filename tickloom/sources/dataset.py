@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "local_ticks": schemas.TICKS,
     "remote_ticks": schemas.TICKS,
     "archive_ticks": None,
+    "archive_files": schemas.ARCHIVE_FILES,
     "feed_frames": schemas.FRAMES,
     "stored_bars": schemas.BARS,
     "bar_history_lines": schemas.HISTORY_LINES,

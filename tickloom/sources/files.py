@@ -45,6 +45,15 @@ class Location:
     def absolute(self) -> str:
         return self._system.makeQualified(self._hadoop_path).toString()
 
+    def uri(self) -> str:
+        """The location as ``input_file_name`` spells it."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toString()
+
+    @staticmethod
+    def glob_of(uri: str) -> str:
+        """The pattern by which Spark's readers find exactly this file."""
+        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
+
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
@@ -56,14 +65,24 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> list["Location"]:
+        """This file, or the visible files in and below this folder."""
+        if self._system.getFileStatus(self._hadoop_path).isFile():
+            return [self]
+        return [file for name in self.names() for file in (self / name).files()]
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest entry that matches a glob, without handing the listing to Python."""
         matches = self._system.globStatus((self / pattern)._hadoop_path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_bytes(self) -> bytes:
+    def read_end(self, length: int) -> bytes:
+        return self.read_bytes(max(self.size() - length, 0))
+
+    def read_bytes(self, start: int = 0) -> bytes:
         stream = self._system.open(self._hadoop_path)
         try:
+            stream.seek(start)
             return bytes(stream.readAllBytes())
         finally:
             stream.close()

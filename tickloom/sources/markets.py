@@ -1,35 +1,33 @@
-"""The market settings: which markets are collected, where their history lies and who gets bars."""
+"""The market settings: which markets are collected, where their history lies and who gets bars.
 
-from dataclasses import dataclass
+Settings stay a DataFrame of ``schemas.MARKETS``, of any length, and meet ticks only in joins. Their rows are
+fetched just where each names a file or a database table to work on.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-MAX_CONFIGURED_MARKETS = 100_000
-
-
-@dataclass(frozen=True)
-class Market:
-    market_id: str
-    table_name: str
-    parquet_file: str | None = None
-    run_aggregation: bool = False
-
-
-def market_settings(settings: DataFrame) -> list[Market]:
-    """Read the settings table. Only the flag ``true``, in any case but untrimmed, turns bars on.
-
-    Settings are configuration and name files, so they are held in memory; a table too long to
-    be one is refused instead of being cut short.
-    """
-    rows = settings.take(MAX_CONFIGURED_MARKETS + 1)
-    if len(rows) > MAX_CONFIGURED_MARKETS:
-        raise ValueError(f"one job handles the settings of at most {MAX_CONFIGURED_MARKETS} markets")
-    markets = [
-        Market(row.market_id, row.table_name, row.parquet_file or None, str(row.run_aggregation).lower() == "true")
-        for row in rows
-    ]
-    if any(market.market_id is None or market.table_name is None for market in markets):
-        raise ValueError("every market needs a market_id and a table_name")
-    if len({market.market_id for market in markets}) < len(markets):
-        raise ValueError("a market is configured twice")
-    return sorted(markets, key=lambda market: market.market_id)
+from tickloom.runtime import BROADCAST_ROWS
+
+
+def require_unique(markets: DataFrame, *columns: str) -> None:
+    """Raise ``ValueError`` unless every market has a value of its own in each of the columns."""
+    rows, *distinct = markets.agg(F.count("*"), *map(F.count_distinct, columns)).first()
+    for column, values in zip(columns, distinct):
+        if values < rows:
+            raise ValueError(f"every market needs a {column} of its own")
+
+
+def with_bars(markets: DataFrame) -> DataFrame:
+    """The markets whose flag is ``true``, in any case but untrimmed."""
+    return markets.where(F.col("run_aggregation").rlike(r"(?i)\Atrue\z"))
+
+
+def with_archive(markets: DataFrame) -> DataFrame:
+    return markets.where(F.col("parquet_file") != "")
+
+
+def market_ids(markets: DataFrame) -> DataFrame:
+    """The ids to join ticks with, broadcast if they are counted to be few."""
+    ids = markets.select("market_id")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids

@@ -1,18 +1,19 @@
 """The tick table, the bar table and what jobs expect of any other store of ticks."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK
-from tickloom.operators.spans import TimeSpans
+from tickloom.operators.spans import Footprint, TimeSpans
 from tickloom.operators.ticks import absent_from, with_local_time
 from tickloom.runtime import materialize
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS, TICK_COLUMNS, TICK_KEY, TICKS
 from tickloom.sources.table import Table
-from tickloom.sources.versions import Snapshot, WriteConflict
+from tickloom.sources.versions import NO_MONTH, Part, Snapshot, WriteConflict
 
 
 class TickSource(Protocol):
@@ -68,11 +69,13 @@ class TickTable(Table):
         ``within`` must hold all of ``ticks``; only that part of the table is searched for their keys.
         """
         base = self.snapshot()
-        return self.insert_new(absent_from(ticks, self.scan(base.parts, within)), base)
+        is_small = isinstance(within, Footprint) and within.rows <= self.max_month_folder_rows
+        by_day = () if is_small else self.large_months(ticks)
+        return self.insert_new(absent_from(ticks, self.scan(base.parts, within)), base, by_day)
 
-    def insert_new(self, ticks: DataFrame, base: Snapshot) -> DataFrame:
+    def insert_new(self, ticks: DataFrame, base: Snapshot, by_day: Collection[str] | None = None) -> DataFrame:
         """Store ticks that version ``base`` lacks, less any that another writer adds meanwhile."""
-        staged = self.stage(ticks)
+        staged = self.stage(ticks, by_day)
         while staged:
             try:
                 self.merge_small_parts(self.publish(base, staged))
@@ -84,9 +87,23 @@ class TickTable(Table):
                     staged = self.stage(absent_from(ours, theirs))
         return with_local_time(self.scan(staged), self.zone)
 
+    def without_ticks(self, markets: DataFrame, base: Snapshot) -> DataFrame:
+        """The ids among ``markets`` that have no tick in version ``base``.
+
+        The newest folder settles this for markets that are being collected. Older ones are read in ever
+        larger groups, only while markets are left, and only for the range of their ids.
+        """
+        missing, group = markets.select("market_id"), 1
+        parts = sorted(base.parts, key=lambda part: (part.bounds[0], part.size_bytes or 0), reverse=True)
+        while parts and (left := missing.agg(F.min("market_id"), F.max("market_id")).first())[0] is not None:
+            seen = self.scan(parts[:group]).select("market_id").where(F.col("market_id").between(*left)).distinct()
+            missing, parts, group = missing.join(seen, "market_id", "left_anti"), parts[group:], 8 * group
+            missing = materialize(missing) if parts else missing
+        return missing
+
 
 class BarTable(Table):
-    """Daily, weekly and monthly bars. All grains of a write become visible together.
+    """Daily, weekly and monthly bars, in a folder per month. All grains of a write become visible together.
 
     A bar made from ticks also stores ``close_order``, the place of its closing tick, so that
     later ticks can be merged in without reading the earlier ones again.
@@ -95,6 +112,14 @@ class BarTable(Table):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, f"{BARS}, close_order bigint")
 
+    def folder_month(self) -> Column:
+        return F.when(F.year("period_date").between(1, 9999), F.trunc("period_date", "month"))
+
+    def parts_for(self, bars: DataFrame, base: Snapshot) -> list[Part]:
+        """The parts of version ``base`` that may hold any of these bars' keys."""
+        months = {str(month or NO_MONTH) for (month,) in bars.select(self.folder_month()).distinct().collect()}
+        return [part for part in base.parts if months and part.month in {None, *months}]
+
     def read(self) -> DataFrame:
         return super().read().select(*BAR_COLUMNS)
 

@@ -9,26 +9,29 @@ Nothing is ever overwritten or deleted; :meth:`Table.unused_folders` names what
 import math
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 from itertools import batched
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import NEW_YORK, local_month
+from tickloom.functions.clock import DAY_MS, NEW_YORK, floor_to, in_four_digit_years, local_month
+from tickloom.functions.numbers import quotient
 from tickloom.operators.spans import PUSHDOWN_SPANS, TimeSpans
 from tickloom.runtime import settings_frame
 from tickloom.sources.files import Location
-from tickloom.sources.versions import Part, Snapshot, Versions, WriteConflict
+from tickloom.sources.versions import NO_MONTH, Part, Snapshot, Versions, WriteConflict
 
 MONTH = "local_month"
+DAY = "utc_day"
 
-# Streams add a folder with every batch. So many small ones of a month are merged into one.
+# Streams add a folder with every batch. So many small ones of a month or day are merged into one.
 SMALL_PART_BYTES = 64 * 2**20
 SMALL_PARTS_PER_MONTH = 24
 
@@ -53,7 +56,10 @@ def _group_by_cover(parts: Iterable[Part], within: TimeSpans) -> Iterator[tuple[
 
 
 class Table:
-    """A table at ``path``. With a ``time`` column of epoch milliseconds it has a folder per month."""
+    """A table at ``path``. With a ``time`` column of epoch milliseconds it has folders by month and day."""
+
+    # A write of more rows in one month gets a folder per day, so a folder that spans several days is small.
+    max_month_folder_rows = 1_000_000
 
     def __init__(self, spark: SparkSession, path: str, schema: str, time: str | None = None, zone: str = NEW_YORK):
         self.spark = spark
@@ -68,7 +74,7 @@ class Table:
         return self._versions.latest()
 
     def scan(self, parts: Iterable[Part], within: TimeSpans | None = None) -> DataFrame:
-        """The stored rows of some parts. Months outside ``within`` are not even listed."""
+        """The stored rows of some parts. Months and days outside ``within`` are not even listed."""
         if within is not None:
             scans = [self.scan(group).where(cover.holds(self.time)) for group, cover in _group_by_cover(parts, within)]
             return within.keep(reduce(DataFrame.union, scans or [self.scan([])]), self.time)
@@ -96,35 +102,70 @@ class Table:
         return self
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows. A stream passes its ``batch`` number, which makes a replay do nothing."""
+        """Add rows. A stream passes its ``batch`` number, which makes a replay do nothing.
+
+        A batch is not counted first; it gets its folders per day when it is merged with others.
+        """
         base = self.snapshot()
         if not base.holds_batch(batch):
-            self.merge_small_parts(self.publish(base, self.stage(rows), batch=batch))
+            self.merge_small_parts(self.publish(base, self.stage(rows, None if batch is None else ()), batch=batch))
 
     def overwrite(self, rows: DataFrame, base: Snapshot, **marks: object) -> None:
         """Make ``rows``, which were computed from version ``base``, the whole table."""
         self.publish(base, self.stage(rows), base.parts, **marks)
 
-    def stage(self, rows: DataFrame) -> list[Part]:
-        """Write rows without publishing them. Adaptive execution splits large months over tasks."""
+    def stage(self, rows: DataFrame, by_day: Collection[str] | None = None) -> list[Part]:
+        """Write rows without publishing them. Adaptive execution splits large folders over tasks.
+
+        ``by_day`` names the months that get a folder per day; by default the rows are counted for that.
+        """
         rows = rows.select(*self.columns).to(StructType.fromDDL(self.schema))
-        return self.write_parts(self.with_month(rows).hint("rebalance", MONTH) if self.time else rows)
+        if self.folder_month() is None:
+            return self.write_parts(rows)
+        rows = self.with_folders(rows, self.large_months(rows) if by_day is None else by_day)
+        return self.write_parts(rows.hint("rebalance", *rows.drop(*self.columns).columns))
 
     def with_month(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(MONTH, local_month(self.time, self.zone))
 
+    def folder_month(self) -> Column | None:
+        """The month in whose folder a row lies. Times outside the years 1 to 9999 share the folder of null."""
+        return None if self.time is None else F.when(in_four_digit_years(self.time), local_month(self.time, self.zone))
+
+    def large_months(self, rows: DataFrame) -> list[str]:
+        if self.time is None:
+            return []
+        months = rows.groupBy(self.folder_month().alias(MONTH)).count()
+        months = months.where(F.col("count") > self.max_month_folder_rows)
+        return [month.isoformat() for month, _ in months.dropna().collect()]
+
+    def with_folders(self, rows: DataFrame, by_day: Collection[str]) -> DataFrame:
+        rows = rows.withColumn(MONTH, self.folder_month())
+        if not by_day:
+            return rows
+        in_large_month = F.col(MONTH).isin([date.fromisoformat(month) for month in by_day])
+        return rows.withColumn(DAY, F.when(in_large_month, quotient(floor_to(self.time, DAY_MS), DAY_MS)))
+
+    def _leaves(self, folder: str) -> list[str]:
+        """The folders with files that a write has made."""
+        below = [] if f"/{DAY}=" in folder else (self.root / folder).names()
+        below = [name for name in below if name.startswith((f"{MONTH}=", f"{DAY}="))]
+        return [leaf for name in below for leaf in self._leaves(f"{folder}/{name}")] or [folder]
+
     def write_parts(self, rows: DataFrame) -> list[Part]:
-        """Write rows into a new folder as they are partitioned, sorted by market and time."""
+        """Write rows into a new folder as they are partitioned, by any folder columns and sorted by market and time."""
         folder = f"data/{uuid.uuid4().hex}"
-        target = self.root / folder
-        if self.time is None:
-            rows.write.parquet(target.path)
-            return [Part(folder, size_bytes=target.size())]
-        rows.sortWithinPartitions(MONTH, "market_id", self.time).write.partitionBy(MONTH).parquet(target.path)
-        return [
-            Part(f"{folder}/{name}", name.removeprefix(f"{MONTH}="), size_bytes=(target / name).size())
-            for name in target.names()
-        ]
+        levels = rows.drop(*self.columns).columns
+        if levels:
+            rows = rows.sortWithinPartitions(*levels, "market_id", self.time or self.columns[1])
+        rows.write.partitionBy(*levels).parquet(self.root.resolve(folder))
+
+        def part(leaf: str) -> Part:
+            values = dict(level.split("=") for level in leaf.split("/")[2:])
+            day = None if values.get(DAY, NO_MONTH) == NO_MONTH else int(values[DAY])
+            return Part(leaf, values.get(MONTH), size_bytes=(self.root / leaf).size(), day=day)
+
+        return [part(leaf) for leaf in self._leaves(folder) if leaf != folder or not levels]
 
     def publish(self, base: Snapshot, added: Sequence[Part], removed: Iterable[Part] = (), **marks: object) -> Snapshot:
         """Make the version after ``base`` visible, unless another writer has done so already."""
@@ -151,7 +192,7 @@ class Table:
         by_month = defaultdict(list)
         for part in snapshot.parts:
             if not part.compacted and part.size_bytes is not None and part.size_bytes < SMALL_PART_BYTES:
-                by_month[part.month].append(part)
+                by_month[part.month, part.day].append(part)
         crowded = [part for parts in by_month.values() if len(parts) >= SMALL_PARTS_PER_MONTH for part in parts]
         if crowded:
             self.swap(crowded, self.stage(self.resolve(self.scan(crowded))))
@@ -162,8 +203,8 @@ class Table:
         used = {part.folder for part in self.snapshot().parts}
         unused = []
         for write in data.names() if data.exists() else []:
-            months = [f"data/{write}/{name}" for name in (data / write).names() if name.startswith(f"{MONTH}=")]
-            candidates = months if used.intersection(months) else [f"data/{write}"]
+            leaves = self._leaves(f"data/{write}")
+            candidates = leaves if used.intersection(leaves) else [f"data/{write}"]
             unused += [self.root.resolve(folder) for folder in candidates if folder not in used]
         return unused + self._versions.outdated()
 
@@ -184,4 +225,5 @@ class RevisedTable(Table):
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Write the rows of a batch. A replay writes equal rows again, which reading folds away."""
-        self.append(rows.withColumn("revision", F.lit(batch)))
+        staged = self.stage(rows.withColumn("revision", F.lit(batch)), by_day=())
+        self.merge_small_parts(self.publish(self.snapshot(), staged))

@@ -10,7 +10,7 @@ from datetime import date
 from tickloom.functions.clock import DAY_MS, EARLIEST_MS, LATEST_MS
 from tickloom.sources.files import Location
 
-# Spark's name for the partition of nulls, here that of times outside the calendar.
+# Spark's name for the partition of nulls, here that of times outside the years 1 to 9999.
 NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -20,17 +20,23 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """One folder of Parquet files: of one ``month`` or of any, with rows up to table ``version``."""
+    """One folder of Parquet files: of one ``month`` or of any, with rows up to table ``version``.
+
+    A large month is cut further, by the ``day`` in UTC, counted from 1970.
+    """
 
     folder: str
     month: str | None = None
     version: int | None = None
     size_bytes: int | None = None
     compacted: bool = False
+    day: int | None = None
 
     @property
     def bounds(self) -> tuple[int, int]:
         """Instants between which the rows lie, in whichever zone the month was taken."""
+        if self.day is not None:
+            return self.day * DAY_MS, (self.day + 1) * DAY_MS
         if self.month in (None, NO_MONTH):
             return EARLIEST_MS, LATEST_MS + 1
         month = date.fromisoformat(self.month)

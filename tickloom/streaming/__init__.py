@@ -1,6 +1,6 @@
 """Structured Streaming jobs over the feed's frames.
 
-No tick is ever too late to count, so these jobs use no watermark unless told to. State
+No tick is ever too late to count, so these jobs use no watermark. State
 that grows with the ticks lives in tables instead of executor memory, and each batch reads only
 the stretch of them that it touches. Every job resumes from its folder after a stop.
 """

@@ -1,17 +1,15 @@
 """The whole collector: history first, then the live feed and its bars."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import NEW_YORK
-from tickloom.jobs.load import FAILED, SKIPPED, LoadOutcome, load_archives
+from tickloom.jobs.load import FAILED, SKIPPED, load_archives
 from tickloom.jobs.refresh import DEFAULT_ROUTINE, Routine, find_routine
 from tickloom.operators.ticks import count_per_market
-from tickloom.runtime import settings_frame
-from tickloom.sources.markets import Market
+from tickloom.sources.markets import require_unique
 from tickloom.sources.stores import BarTable, TickTable
 from tickloom.streaming.ingest import REFRESH_SECONDS, Ingest, keep_bars_current
 
@@ -21,14 +19,14 @@ log = logging.getLogger(__name__)
 class Collector:
     """An installation under ``home``: the tables ``ticks`` and ``bars`` and the state of the feed."""
 
-    def __init__(self, spark: SparkSession, home: str, markets: Sequence[Market], zone: str = NEW_YORK):
+    def __init__(self, spark: SparkSession, home: str, markets: DataFrame, zone: str = NEW_YORK):
         if not home:
             raise ValueError("a home folder is required")
-        self.spark = spark
+        require_unique(markets, "market_id")
         self.markets = markets
         self.ticks = TickTable(spark, f"{home}/ticks", zone)
         self.bars = BarTable(spark, f"{home}/bars")
-        self.ingest = Ingest(self.ticks, f"{home}/feed", [market.market_id for market in markets])
+        self.ingest = Ingest(self.ticks, f"{home}/feed", markets)
 
     def boot(
         self,
@@ -49,7 +47,7 @@ class Collector:
         refresh = find_routine(routine)
         self.ticks.create()
         self.bars.create()
-        outcomes = self._import_history(archive_root)
+        imports = self._import_history(archive_root)
         before_feed = self.ticks.read()
 
         stream = self.ingest.start(frames, every)
@@ -57,21 +55,19 @@ class Collector:
             keep_bars_current(stream, self.ticks, self.bars, self.markets, refresh, refresh_seconds)
         finally:
             stream.stop()
-        return self._report(outcomes, before_feed)
+        return self._report(imports, before_feed)
 
-    def _import_history(self, archive_root: str) -> list[LoadOutcome]:
+    def _import_history(self, archive_root: str) -> DataFrame:
         try:
-            return load_archives(self.ticks, self.markets, archive_root).outcomes
+            report = load_archives(self.ticks, self.markets, archive_root).report
+            imports = report.select("market_id", "status", "rows_loaded")
         except Exception:
             log.exception("the history import failed as a whole; starting the feed without it")
-        return [LoadOutcome(market.market_id, FAILED if market.parquet_file else SKIPPED) for market in self.markets]
+            status = F.when(F.col("parquet_file") != "", FAILED).otherwise(SKIPPED)
+            imports = self.markets.select("market_id", status, F.lit(0).cast("bigint"))
+        return imports.toDF("market_id", "import_status", "imported")
 
-    def _report(self, outcomes: Sequence[LoadOutcome], before_feed: DataFrame) -> DataFrame:
-        imports = settings_frame(
-            self.spark,
-            [(outcome.market_id, outcome.status, outcome.rows) for outcome in outcomes],
-            "market_id string, import_status string, imported bigint",
-        )
+    def _report(self, imports: DataFrame, before_feed: DataFrame) -> DataFrame:
         ticks = self.ticks.read()
         stored = ticks.groupBy("market_id").agg(F.count("*").alias("ticks"), F.max("time_raw").alias("last"))
         counts = count_per_market(before_feed=before_feed, bars=self.bars.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import MINUTE_MS, floor_to
+from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tickloom.operators.arrivals import in_arrival_blocks, with_newest_earlier_time
 from tickloom.operators.frames import MALFORMED, TICK, arrival_delay, classify_frames, feed_ticks
 from tickloom.operators.series import merge_intervals
@@ -12,70 +12,77 @@ from tickloom.operators.ticks import first_arrivals
 from tickloom.runtime import cached
 from tickloom.schemas import PRICE, TICK_KEY, TICKS
 from tickloom.sources.stores import TickTable
-from tickloom.sources.table import RevisedTable, Table
+from tickloom.sources.table import Table
 from tickloom.streaming.job import FeedJob
 
+_HOUR = ["market_id", "hour_ms"]
+_HEALTH_COUNTS = ["frames", "ticks", "null_prices", "malformed"]
+
+
+class _HourlyHealth(Table):
+    def __init__(self, spark: SparkSession, path: str):
+        counts = ", ".join(f"{name} bigint" for name in _HEALTH_COUNTS)
+        super().__init__(spark, path, f"market_id string, hour_ms bigint, {counts}, max_delay_ms bigint", "hour_ms")
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in _HEALTH_COUNTS)
+        return rows.groupBy(*_HOUR).agg(*sums, F.max("max_delay_ms").alias("max_delay_ms"))
+
 
 class FeedHealth(FeedJob):
     """Frames, usable ticks, garbage and the worst delay per connection and hour of arrival.
 
-    The state is one small row per market and hour, and by default every frame counts. Setting
-    ``arrival_disorder`` (such as ``"1 day"``) adds a watermark that releases older hours; frames
-    whose arrival stamp lags further than that, or lies before 1970, are then ignored.
+    Each batch appends its own counts, and reading adds them up. The stream so keeps no state,
+    and every frame counts however late it is.
     """
 
-    state_partitions = 8
-
-    def __init__(self, spark: SparkSession, folder: str, arrival_disorder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrival_disorder = arrival_disorder
-        counts = "frames bigint, ticks bigint, null_prices bigint, malformed bigint"
-        schema = f"market_id string, hour_ms bigint, {counts}, max_delay_ms bigint"
-        self.output = RevisedTable(spark, f"{folder}/output", schema, ["market_id", "hour_ms"])
+        self.output = _HourlyHealth(spark, f"{folder}/output")
 
-    def transform(self, frames: DataFrame) -> DataFrame:
-        classified = classify_frames(frames)
-        if self.arrival_disorder:
-            classified = classified.withWatermark("received_at", self.arrival_disorder)
-        is_tick = F.col("outcome") == TICK
-        return classified.groupBy("market_id", F.window("received_at", "1 hour")).agg(
+    def write_batch(self, rows: DataFrame, batch: int) -> None:
+        is_tick, hour = F.col("outcome") == TICK, floor_to(F.unix_millis("received_at"), HOUR_MS)
+        hours = classify_frames(rows).groupBy("market_id", hour.alias("hour_ms"))
+        counts = hours.agg(
             F.count("*").alias("frames"),
             F.count_if(is_tick).alias("ticks"),
             F.count_if(is_tick & F.col("price").isNull()).alias("null_prices"),
             F.count_if(F.col("outcome").isin(*MALFORMED)).alias("malformed"),
             F.max(arrival_delay()).alias("max_delay_ms"),
         )
+        self.output.append(counts, batch)
 
-    def write_batch(self, rows: DataFrame, batch: int) -> None:
-        self.output.upsert(rows.withColumn("hour_ms", F.unix_millis("window.start")), batch)
+
+class _Sessions(Table):
+    def __init__(self, spark: SparkSession, path: str, max_pause_ms: int):
+        super().__init__(spark, path, "market_id string, first_ms bigint, last_ms bigint, frames bigint", "first_ms")
+        self.max_pause_ms = max_pause_ms
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        return merge_intervals(rows, "first_ms", "last_ms", self.max_pause_ms, sums=["frames"])
 
 
 class FeedSessions(FeedJob):
     """The stretches in which each connection sent anything at all, the open one included.
 
     Frames are first counted in cells as wide as the longest pause, inside which no session can
-    end. Those cells and the stored sessions are then merged, whatever order they came in.
+    end. Each batch appends its own sessions without looking at the stored ones, and reading joins
+    those that meet, whatever order they came in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_pause_ms: int = 30 * MINUTE_MS):
         super().__init__(spark, folder)
         self.max_pause_ms = max_pause_ms
-        schema = "market_id string, first_ms bigint, last_ms bigint, frames bigint"
-        self.output = Table(spark, f"{folder}/output", schema)
+        self.output = _Sessions(spark, f"{folder}/output", max_pause_ms)
 
     def transform(self, frames: DataFrame) -> DataFrame:
         return frames.select("market_id", F.unix_millis("received_at").alias("arrival_ms"))
 
     def write_batch(self, rows: DataFrame, batch: int) -> None:
-        base = self.output.snapshot()
-        if base.holds_batch(batch):
-            return
         cells = rows.groupBy("market_id", floor_to("arrival_ms", self.max_pause_ms)).agg(
             F.min("arrival_ms").alias("first_ms"), F.max("arrival_ms").alias("last_ms"), F.count("*").alias("frames")
         )
-        pieces = cells.select(*self.output.columns).unionByName(self.output.scan(base.parts))
-        sessions = merge_intervals(pieces, "first_ms", "last_ms", self.max_pause_ms, sums=["frames"])
-        self.output.overwrite(sessions, base, batch=batch)
+        self.output.append(self.output.resolve(cells), batch)
 
 
 class LateTicks(FeedJob):
