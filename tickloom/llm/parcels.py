@@ -6,12 +6,12 @@ and, after a failure, recomputes these rows like any others.
 
 import math
 import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import as_rows, bucket_of, offsets_of, run_starts, stable_order
@@ -22,6 +22,7 @@ type Records = Sequence[np.ndarray]
 # More parcels than this from one chunk of records would be too small to pay off.
 FAN_OUT = 512
 
+_RECORDS_PASSED_ON = 1_000_000
 _MERGE_FAN_IN = 8
 
 
@@ -50,20 +51,28 @@ def unpack(parcel: bytes) -> np.ndarray:
 
 
 def _send(source: DataFrame, emit: Callable[[Batches], Iterable[Records]], stride: int) -> DataFrame:
-    """Make one parcel for each run of ``stride`` buckets, addressed to any one bucket of that run."""
+    """Make one parcel for each run of ``stride`` buckets, addressed to one bucket of that run.
+
+    The task's partition picks that bucket. A task that runs again so sends every record the same way, even
+    if it meets them in another order.
+    """
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
         for records in emit(batches):
             runs, by_row = records[0] // stride, as_rows(records)
             sizes = np.bincount(runs)
             members = np.split(stable_order(runs), offsets_of(sizes[sizes > 0]))[1:-1]
-            parcels = [pack(by_row.take(rows, axis=0).T) for rows in members]
-            spread = np.array([zlib.crc32(parcel) % stride for parcel in parcels], dtype=np.int64)
-            yield pa.record_batch({"bucket": np.flatnonzero(sizes) * stride + spread, "parcel": pa.array(parcels, pa.binary())})
+            parcels = pa.array([pack(by_row.take(rows, axis=0).T) for rows in members], pa.binary())
+            addresses = np.flatnonzero(sizes) * stride + TaskContext.get().partitionId() % stride
+            yield pa.record_batch({"bucket": addresses, "parcel": parcels})
 
     return source.mapInArrow(run, "bucket long, parcel binary")
 
 
+def _passed_on(batches: Batches) -> Iterator[Records]:
+    return (records for _, records in receive(batches, limit=_RECORDS_PASSED_ON))
+
+
 def send(source: DataFrame, emit: Callable[[Batches], Iterable[Records]], buckets: int) -> DataFrame:
     """Rows of ``bucket`` and ``parcel`` from the chunks of records that ``emit`` makes of each partition.
 
@@ -75,7 +84,7 @@ def send(source: DataFrame, emit: Callable[[Batches], Iterable[Records]], bucket
         stride *= FAN_OUT
     parcels = _send(source, emit, stride)
     while stride := stride // FAN_OUT:
-        parcels = _send(by_bucket(parcels), lambda batches: (records for _, records in receive(batches)), stride)
+        parcels = _send(by_bucket(parcels), _passed_on, stride)
     return parcels
 
 
