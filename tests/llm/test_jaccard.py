@@ -5,7 +5,8 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpora import edited, last_if_null, lower_ascii, make_docs, prose, results, with_odd_rows, words
-from tickloom.llm.jaccard import drop_near_duplicates, group_near_duplicates
+from tests.support import assert_same_rows, rows_of
+from tickloom.llm.jaccard import drop_near_duplicates, group_near_duplicates, similar_pairs
 from tickloom.llm.shingles import Similarity
 
 
@@ -49,6 +50,16 @@ def test_links_that_no_hub_finds(spark, tiny_arrow_batches):
     assert_matches_all_pairs(spark, list(enumerate(texts)), Similarity(1, 0.7))
 
 
+def test_every_link_between_different_sets_is_listed_and_copies_hang_on_the_first(spark):
+    rng = random.Random(4)
+    sets = [set(rng.sample("abcdefghij", rng.randrange(1, 9))) for _ in range(120)]
+    firsts = [number for number, members in enumerate(sets) if sets.index(members) == number]
+    links = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    links += [(sets.index(members), number, 1.0) for number, members in enumerate(sets) if number not in firsts]
+    pairs = similar_pairs(make_docs(spark, enumerate(map(" ".join, sets))), Similarity(1, 0.75))
+    assert_same_rows(rows_of(pairs), [link for link in links if link[2] >= 0.75])
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     nine = "a b c d e f g h i"
     rows = [(5, nine), (4, f"{nine} j"), (4, f"{nine} j"), (6, "a b c d e f g h"), (7, None), (8, None), (None, nine)]

@@ -68,7 +68,7 @@ class _Join:
         partial_overlap = F.size(F.array_intersect("low_segment", "high_segment"))
         overlaps = fragments.groupBy("low", "high", "sizes").agg(F.sum(partial_overlap).alias("overlap"))
         linked = self.similarity.reached(F.col("overlap"), F.col("sizes") - F.col("overlap"))
-        return overlaps.where(linked).select("low", "high")
+        return overlaps.where(linked)
 
     def roots(self) -> DataFrame:
         """The ``root`` of each linked node but the roots, found without pairing up a group of near copies.
@@ -87,7 +87,7 @@ class _Join:
         shares = shares.agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("roots"))
         divided = entries.join(self.scratch.table(shares.where(F.col("roots") > 1)), "shingle")
         outsiders = self.scratch.table(divided.where(F.col("root") != F.col("largest")))
-        late = self.links(outsiders, entries, "root")
+        late = self.links(outsiders, entries, "root").select("low", "high")
         return roots if late.isEmpty() else connected_components(late.union(roots), "low", "high")
 
 
@@ -95,18 +95,21 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _distinct_sets(sets: DataFrame) -> DataFrame:
+    """One ``node`` for each set that may have a link, with the ``first`` document that has this set."""
+    contents = (F.any_value(name).alias(name) for name in ("size", "parity", "segments"))
+    nodes = sets.where(F.col("digest").isNotNull()).groupBy("digest").agg(F.min("doc_id").alias("first"), *contents)
+    return nodes.withColumn("node", F.monotonically_increasing_id())
+
+
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         sets = shingle_sets(keyed(docs), similarity, scratch)
-        may_link = sets.where(F.col("digest").isNotNull())
-        contents = (F.any_value(name).alias(name) for name in ("size", "parity", "segments"))
-        nodes = may_link.groupBy("digest").agg(F.min("doc_id").alias("first"), *contents)
-        nodes = scratch.table(nodes.withColumn("node", F.monotonically_increasing_id()))
-
+        nodes = scratch.table(_distinct_sets(sets))
         members = _with_roots(nodes.select("digest", "first", "node"), _Join(nodes, similarity, scratch).roots())
         names = scratch.table(members.groupBy("root").agg(F.min("first").alias("component_id")))
         components = members.join(names, "root").select("digest", "component_id")
-        linked = may_link.join(components, "digest").select(*KEY, "size", "component_id")
+        linked = sets.join(components, "digest").select(*KEY, "size", "component_id")
         alone = sets.where(F.col("digest").isNull()).select(*KEY, "size", F.col("doc_id").alias("component_id"))
         return scratch.result(linked.union(alone).distinct())
 
@@ -133,3 +136,25 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Of rows with the same id and text, any one stays. Null ids count as one last id.
     """
     return one_row_each(docs, _components(docs, similarity).where(F.col("doc_id") == F.col("component_id")))
+
+
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The links themselves, as ``doc_id``, a later ``other_id`` and their ``jaccard`` similarity.
+
+    The first document with a set stands for it: it is paired with the first of every similar set, and with
+    each of its own copies. Rows are treated as in :func:`group_near_duplicates`, which is the one to use
+    where large groups of near copies would make the list of links itself quadratic.
+    """
+    with Scratch(docs.sparkSession, "jaccard") as scratch:
+        sets = shingle_sets(keyed(docs), similarity, scratch)
+        nodes = scratch.table(_distinct_sets(sets))
+        join = _Join(nodes, similarity, scratch)
+        links = join.links(entries := join.prefixes(), entries, "node")
+        for end in ("low", "high"):
+            links = links.join(nodes.select("node", "first").toDF(end, f"{end}_id"), end)
+        jaccard = F.col("overlap") / (F.col("sizes") - F.col("overlap"))
+        near = links.select(F.least("low_id", "high_id"), F.greatest("low_id", "high_id"), jaccard)
+        copies = sets.join(nodes.select("digest", "first"), "digest").where(F.col("doc_id") > F.col("first"))
+        pairs = near.union(copies.select("first", "doc_id", F.lit(1.0))).toDF("doc_id", "other_id", "jaccard")
+        ids = {name: F.nullif(name, F.lit(NO_ID)) for name in ("doc_id", "other_id")}
+        return scratch.result(pairs.distinct().withColumns(ids))
