@@ -16,8 +16,8 @@ ODD_TEXTS = [
 
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING_COLUMNS = [
-    "_row", "_ROW_", "_found", "_computed", "_doc_id", "_text_key", "text_key", "row", "words", "count", "leaf", "piece",
-    "draw", "line", "terms", "facts", "a.b",
+    "_row", "_ROW_", "_found", "_computed", "_doc_id", "_text_key", "text_key", "row", "words", "count", "leaf",
+    "piece", "draw", "line", "terms", "facts", "a.b",
 ]
 
 

@@ -27,7 +27,8 @@ def test_unlabelled_documents_are_judged_right(spark):
     rows = [page(*row) for row in truth]
     rows += [rows[0], *((None, text, None, None) for text in ODD_TEXTS)]
     labels = make_labels(spark, [*truth[:600], truth[1], (2, None, None), (None, 1, 1), (9999, 0, 0)])
-    classifier = train_classifier(make_docs(spark, rows, SCHEMA), labels, CoTraining(pseudo_labels=30, max_labelled=500))
+    settings = CoTraining(pseudo_labels=30, max_labelled=500)
+    classifier = train_classifier(make_docs(spark, rows, SCHEMA), labels, settings)
     found = results(classifier.score(make_docs(spark, rows, SCHEMA)))
     verdicts = {row["doc_id"]: row["keep"] for row in found}
     assert sum(verdicts[number] == (quality and not toxic) for number, quality, toxic in truth[600:]) >= 0.97 * 600
@@ -45,7 +46,7 @@ def test_the_metadata_view_teaches_the_content_view_words_that_no_label_shows(sp
     rows = [page(n, [], "library") if n % 2 else page(n, [SPAM[n >= 300]] * 5, "farm") for n in range(700)]
     docs, labels = make_docs(spark, rows, SCHEMA), make_labels(spark, [(n, n % 2, 0) for n in range(300)])
     probe = make_docs(spark, [page(0, [SPAM[1]] * 5, "elsewhere")], SCHEMA)
-    alone, taught = (train_classifier(docs, labels, CoTraining(rounds=rounds)).score(probe).first() for rounds in (0, 1))
+    alone, taught = (train_classifier(docs, labels, CoTraining(rounds=n)).score(probe).first() for n in (0, 1))
     assert alone.keep and not taught.keep
 
 

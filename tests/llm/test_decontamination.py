@@ -47,11 +47,13 @@ def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     question = [f"term{number}" for number in range(30)]
     texts = [question[:18] + ["is", "forty-two"], question[:23], question[:17] + ["forty two"], question[:24]]
     benchmark = make_benchmark(spark, [(1, " ".join(question), "Forty two")], "item_id long, text string, key string")
-    found = results(find_contamination(make_docs(spark, enumerate(hidden(rng, text) for text in texts)), benchmark, "key"))
+    docs = make_docs(spark, enumerate(hidden(rng, text) for text in texts))
+    found = results(find_contamination(docs, benchmark, "key"))
     assert [row["overlap"] for row in found] == [0.6, 0, 0, 0.8]
 
 
 def test_empty_tables(spark):
     benchmark = make_benchmark(spark, [(1, "a b c d e f g h")])
     assert results(find_contamination(make_docs(spark, []), benchmark)) == []
-    assert not results(find_contamination(make_docs(spark, [(1, "a b c d e f g h")]), benchmark.limit(0)))[0]["contaminated"]
+    (judged,) = results(find_contamination(make_docs(spark, [(1, "a b c d e f g h")]), benchmark.limit(0)))
+    assert not judged["contaminated"]

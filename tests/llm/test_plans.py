@@ -83,7 +83,8 @@ def test_quality_verdicts(spark, folder, rows):
     verdicts = plans.quality_verdicts(spark, folder)
     assert rows_of(verdicts, "doc_id", *measures("")) == [(doc_id, *measures(text).values()) for doc_id, text in rows]
     kept = dict(rows_of(verdicts.where("NOT base_failed"), "doc_id", "kept"))
-    right = [kept[doc_id] == quality for doc_id, quality in table(folder, "labels", "doc_id", "quality") if doc_id in kept]
+    labels = table(folder, "labels", "doc_id", "quality")
+    right = [kept[doc_id] == quality for doc_id, quality in labels if doc_id in kept]
     assert sum(right) > 0.98 * len(right)
 
 
@@ -103,5 +104,6 @@ def test_language_model_scores(spark, folder, rows):
     scores, expected = plans.language_model_scores(spark, folder), [(row[0], *plain.result(row[1])) for row in rows]
     assert dict(rows_of(scores, "doc_id", "held_out")) == held_out
     assert_same_rows(rows_of(scores, *COLUMNS[:-1]), [row[:-1] for row in expected])
-    assert all(abs(score - row[-1]) <= row[1] / 128 for (_, score), row in zip(rows_of(scores, "doc_id", "score"), expected))
+    for (_, score), (_, tokens, *_, exact) in zip(rows_of(scores, "doc_id", "score"), expected):
+        assert abs(score - exact) <= tokens / 128
     assert sum(score - base for score, base in rows_of(scores.where("held_out"), "score", "base_score")) > 0

@@ -23,7 +23,8 @@ def measures(text: str | None) -> dict[str, object]:
 
 def test_measures_match_plain_loops(spark):
     rng = random.Random(5)
-    texts = ["".join(rng.choices(["a ", "b ", "ab ", "\n", "\r\n", "#", "🙂<"], k=rng.randrange(150))) for _ in range(200)]
+    parts = ["a ", "b ", "ab ", "\n", "\r\n", "#", "🙂<"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(150))) for _ in range(200)]
     rows = with_odd_rows([*texts, "a a a", "a a a a", " ".join(prose(rng, 200_000))])
     found = results(apply_quality_rules(make_docs(spark, rows)))
     assert len(found) == len(rows)
@@ -46,7 +47,8 @@ def test_bad_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
 
 def test_a_value_on_a_threshold_passes(spark):
     docs = make_docs(spark, enumerate(["a b c.\nxyz", "a b c.\nwxyz", "a b c.", "a b c a b c d e f g h i."]))
-    assert [row["kept"] for row in results(apply_quality_rules(docs, QualityRules(min_words=4)))] == [True, False, False, True]
+    judged = results(apply_quality_rules(docs, QualityRules(min_words=4)))
+    assert [row["kept"] for row in judged] == [True, False, False, True]
 
 
 def test_filtering_evaluates_the_rules_once_without_python_or_a_shuffle(spark):

@@ -16,7 +16,10 @@ def removed_places(rows: list[tuple], window: int) -> dict[tuple, set[int]]:
             first.setdefault(content, doc_id)
     return {
         (doc_id, text): {
-            start + step for start, content in enumerate(windows(text)) if first[content] != doc_id for step in range(window)
+            start + step
+            for start, content in enumerate(windows(text))
+            if first[content] != doc_id
+            for step in range(window)
         }
         for doc_id, text in rows
     }
@@ -40,7 +43,7 @@ def test_copies_and_passages_around_the_window_length(spark):
     rng = random.Random(1)
     base, long = prose(rng, 400), prose(rng, 30_000)
     texts = [base, long, base, edited(rng, base, 4), edited(rng, long, 200), prose(rng, 60) * 3]
-    texts += [prose(rng, 9) + base[start : start + size] + ["end"] for size in (49, 50, 51) for start in range(0, 300, 7)]
+    texts += [[*prose(rng, 9), *base[at : at + size], "end"] for size in (49, 50, 51) for at in range(0, 300, 7)]
     assert_matches_brute_force(spark, with_odd_rows([rng.choice([" ", "\n", " \t"]).join(text) for text in texts]), 50)
 
 

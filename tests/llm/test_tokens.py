@@ -17,7 +17,8 @@ def library_tokenizer() -> sentencepiece.SentencePieceProcessor:
 @pytest.mark.parametrize("sizes", [{}, {"table_size": 20, "cache_size": 10}, {"table_size": 0}])
 def test_counts_equal_the_library_whichever_tier_answers(spark, tiny_arrow_batches, sizes):
     rng = random.Random(4)
-    parts = [" ", "  ", " " * 19, "▁", "\n", "\r", ";", "the", "é", "漢", "🙂", "<s>", "</s>", "<unk>", "<0x41>", "12", "\x00"]
+    parts = [" ", "  ", " " * 19, "▁", "\n", "\r", ";", "the", "é", "漢", "🙂", "12", "\x00"]
+    parts += ["<s>", "</s>", "<unk>", "<0x41>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(400)] + [" ".join(prose(rng, 300_000))]
     rows, tokenizer = with_odd_rows(texts), library_tokenizer()
     counted = count_tokens(make_docs(spark, rows), TOKENIZER, **sizes)

@@ -179,5 +179,6 @@ def train_classifier(docs: DataFrame, labels: DataFrame, settings: CoTraining =
         pages = scratch.table(pages.withColumns({"row": F.monotonically_increasing_id(), "bytes": size}))
         first = (F.min_by(name, F.coalesce("doc_id", F.lit(NO_ID))).alias(name) for name in ("row", "bytes"))
         majorities = ((F.nullifzero(F.sum(trait)) > 0).alias(trait) for trait in TRAITS)
-        texts = scratch.table(pages.join(scratch.table(votes), "doc_id", "left").groupBy("draw").agg(*first, *majorities))
+        voted = pages.join(scratch.table(votes), "doc_id", "left")
+        texts = scratch.table(voted.groupBy("draw").agg(*first, *majorities))
         return _Trainer(pages, settings, scratch).train(texts)

@@ -106,7 +106,8 @@ class _BenchmarkBlock:
             slack = len(wanted) // 2 + len(answer) // wanted.itemsize
             around = terms[offsets[row] : offsets[row + 1]][max(origin - slack, 0) : origin + len(wanted) + slack]
             overlap = common_subsequence(wanted.tolist(), around.tolist()) / len(wanted)
-            if overlap >= (self._search.paraphrase_overlap if answer in around.tobytes() else self._search.copy_overlap):
+            needed = self._search.paraphrase_overlap if answer in around.tobytes() else self._search.copy_overlap
+            if overlap >= needed:
                 yield row, self._ids[item], overlap
 
 
@@ -153,7 +154,8 @@ def find_contamination(
     benchmark. An overlap exactly on a threshold counts. Null ids and repeated rows are judged by their texts;
     an item with a null id contaminates but is not listed.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text", (F.col(answer) if answer else F.lit("")).alias("answer"))
+    answers = F.col(answer) if answer else F.lit("")
+    items = benchmark.select(F.col("item_id").cast("long"), "text", answers.alias("answer"))
     with Scratch(docs.sparkSession, "decontamination") as scratch:
         leaks = reduce(DataFrame.union, _leaks(docs, items, search, scratch), settings_frame(scratch.spark, [], _LEAKS))
         summary = F.sort_array(F.collect_set("item_id")).alias("items"), F.max("overlap").alias("overlap")

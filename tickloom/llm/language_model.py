@@ -76,7 +76,12 @@ class _Layout:
         return bucket_of(word << 42 ^ previous << 21 ^ spread, self.shards)
 
     def value(
-        self, word: np.ndarray, previous: np.ndarray, pairs: np.ndarray, triples: np.ndarray | int = 0, each: np.ndarray | int = 1
+        self,
+        word: np.ndarray,
+        previous: np.ndarray,
+        pairs: np.ndarray,
+        triples: np.ndarray | int = 0,
+        each: np.ndarray | int = 1,
     ) -> np.ndarray:
         """The quantised log probabilities for pairs seen so often, of which ``each`` has so many of the ``triples``."""
         draws = self.smoothing.trigram_prior
@@ -186,7 +191,12 @@ class TrigramModel:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, training: Column, home: Scratch, smoothing: Smoothing = Smoothing(), shard_tokens: int = 800_000
+        cls,
+        docs: DataFrame,
+        training: Column,
+        home: Scratch,
+        smoothing: Smoothing = Smoothing(),
+        shard_tokens: int = 800_000,
     ) -> "TrigramModel":
         """Learn from all rows for which ``training`` is true. ``shard_tokens`` affects only memory and speed."""
         with Scratch(home.spark, "word-blocks") as scratch:

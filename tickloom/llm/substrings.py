@@ -67,7 +67,7 @@ def _merged(starts: Column, window: int) -> Column:
     """The longest spans that windows with these ascending starts cover without a gap."""
 
     def far_from_neighbour(side: int) -> Column:
-        return F.filter(starts, lambda start, at: F.ifnull(F.abs(F.get(starts, at + side) - start) > window, F.lit(True)))
+        return F.filter(starts, lambda start, at: F.nvl(F.abs(F.get(starts, at + side) - start) > window, F.lit(True)))
 
     def span(first: Column, last: Column) -> Column:
         return F.struct(first.alias("start"), (last + window).alias("end"))
