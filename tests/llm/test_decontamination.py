@@ -45,11 +45,11 @@ def test_the_index_recalls_the_paraphrases(spark):
 def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     rng = random.Random(15)
     question = [f"term{number}" for number in range(30)]
-    texts = [question[:18] + ["is", "forty-two"], question[:23], question[:17] + ["forty two"], question[:24]]
+    texts = [question[:18] + ["is", "forty-two"], question[:20], question[:17] + ["forty two"], question[:21]]
     benchmark = make_benchmark(spark, [(1, " ".join(question), "Forty two")], "item_id long, text string, key string")
     docs = make_docs(spark, enumerate(hidden(rng, text) for text in texts))
     found = results(find_contamination(docs, benchmark, "key"))
-    assert [row["overlap"] for row in found] == [0.6, 0, 0, 0.8]
+    assert [row["overlap"] for row in found] == [0.6, 0, 0, 0.7]
 
 
 def test_empty_tables(spark):

@@ -40,7 +40,7 @@ class LeakSearch:
     power_iterations: int = 0
     filings: int | None = 4
     min_cosine: float = 0.65
-    copy_overlap: float = 0.8
+    copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.6
     block_words: int = 100_000
     seed: int = 0
