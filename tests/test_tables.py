@@ -1,6 +1,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
@@ -141,6 +142,18 @@ def test_small_appends_are_merged_and_keep_the_latest_revision(spark, tmp_path,
     assert rows_of(table.read()) == [("A", 0, 5), *(("B", batch, None) for batch in range(6))]
 
 
+def test_ticks_are_stored_on_while_their_small_parts_are_merged(spark, ticks, monkeypatch):
+    monkeypatch.setattr(table_module, "SMALL_PARTS_PER_MONTH", 2)
+    swap, go_on = ticks.swap, Event()
+    monkeypatch.setattr(ticks, "swap", lambda old, new: go_on.wait(60) and swap(old, new))
+    for time in range(3):
+        ticks.insert_absent(make_ticks(spark, [("A", time, 1)]))
+    assert len(ticks.snapshot().parts) == 3
+    go_on.set()
+    ticks.merging.join()
+    assert (len(ticks.snapshot().parts), ticks.read().count()) == (2, 3)
+
+
 def test_compaction_orders_the_files_and_changes_no_tick(fragmented):
     before = tick_rows(fragmented.read())
     report = compact(fragmented, ticks_per_file=40).collect()
@@ -181,6 +194,7 @@ def test_compaction_leaves_a_month_that_a_stream_rewrites_meanwhile(spark, fragm
 
     def write_while_the_stream_merges(rows):
         stream_side.insert_absent(make_ticks(spark, [live_tick]))
+        stream_side.merging.join()
         return write_parts(rows)
 
     monkeypatch.setattr(table_module, "SMALL_PARTS_PER_MONTH", 4)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from threading import Thread
 from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tickloom.operators.spans import Footprint, TimeSpans
 from tickloom.operators.ticks import absent_from, with_local_time
 from tickloom.runtime import materialize
 from tickloom.schemas import BAR_COLUMNS, BAR_KEY, BARS, TICK_COLUMNS, TICK_KEY, TICKS
-from tickloom.sources.table import Table
+from tickloom.sources.table import Table, crowded_parts
 from tickloom.sources.versions import NO_MONTH, Part, Snapshot, WriteConflict
 
 
@@ -59,6 +60,13 @@ class TickTable(Table):
 
     def __init__(self, spark: SparkSession, path: str, zone: str = NEW_YORK, schema: str = TICKS):
         super().__init__(spark, path, schema, "time_raw", zone)
+        self.merging: Thread | None = None
+
+    def _merge_aside(self, snapshot: Snapshot) -> None:
+        """Merge small parts in the background, one merge at a time, so that no batch of a stream waits for it."""
+        if crowded_parts(snapshot) and not (self.merging and self.merging.is_alive()):
+            self.merging = Thread(target=self.merge_small_parts, args=[snapshot])
+            self.merging.start()
 
     def read(self, within: TimeSpans | None = None) -> DataFrame:
         return with_local_time(super().read(within), self.zone)
@@ -78,7 +86,7 @@ class TickTable(Table):
         staged = self.stage(ticks, by_day)
         while staged:
             try:
-                self.merge_small_parts(self.publish(base, staged))
+                self._merge_aside(self.publish(base, staged))
                 break
             except WriteConflict:
                 checked, base = base.version, self.snapshot()

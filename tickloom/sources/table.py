@@ -55,6 +55,15 @@ def _group_by_cover(parts: Iterable[Part], within: TimeSpans) -> Iterator[tuple[
         yield [part for bounds in group for part in months[bounds]], spans.coarsened()
 
 
+def crowded_parts(snapshot: Snapshot) -> list[Part]:
+    """The small parts of every month or day that has too many of them."""
+    small = defaultdict(list)
+    for part in snapshot.parts:
+        if not part.compacted and part.size_bytes is not None and part.size_bytes < SMALL_PART_BYTES:
+            small[part.month, part.day].append(part)
+    return [part for parts in small.values() if len(parts) >= SMALL_PARTS_PER_MONTH for part in parts]
+
+
 class Table:
     """A table at ``path``. With a ``time`` column of epoch milliseconds it has folders by month and day."""
 
@@ -188,13 +197,8 @@ class Table:
         return False
 
     def merge_small_parts(self, snapshot: Snapshot) -> None:
-        """Keep a table that is appended to every few seconds down to few folders per month."""
-        by_month = defaultdict(list)
-        for part in snapshot.parts:
-            if not part.compacted and part.size_bytes is not None and part.size_bytes < SMALL_PART_BYTES:
-                by_month[part.month, part.day].append(part)
-        crowded = [part for parts in by_month.values() if len(parts) >= SMALL_PARTS_PER_MONTH for part in parts]
-        if crowded:
+        """Keep a table that is appended to every few seconds down to few folders per month or day."""
+        if crowded := crowded_parts(snapshot):
             self.swap(crowded, self.stage(self.resolve(self.scan(crowded))))
 
     def unused_folders(self) -> list[str]:
