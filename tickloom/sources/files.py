@@ -17,6 +17,16 @@ def safe_name(name: str) -> str:
     return _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
 
 
+def literal_glob(path: str) -> str:
+    """The pattern by which Spark's readers find exactly this path."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def input_file_names(scan: DataFrame) -> dict[str, str]:
+    """How ``input_file_name`` spells each file of a scan, by the file's :meth:`Location.absolute` path."""
+    return {unquote(uri).replace(":///", ":/", 1): uri for uri in scan.inputFiles()}
+
+
 def with_folder_name(scan: DataFrame, column: str) -> DataFrame:
     """Add to a file scan each row's ``file`` and the name of its folder before :func:`safe_name`."""
     folders = [(uri, unquote(unquote(uri.split("/")[-2]))) for uri in scan.inputFiles()]
@@ -45,15 +55,6 @@ class Location:
     def absolute(self) -> str:
         return self._system.makeQualified(self._hadoop_path).toString()
 
-    def uri(self) -> str:
-        """The location as ``input_file_name`` spells it."""
-        return self._system.makeQualified(self._hadoop_path).toUri().toString()
-
-    @staticmethod
-    def glob_of(uri: str) -> str:
-        """The pattern by which Spark's readers find exactly this file."""
-        return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
-
     def exists(self) -> bool:
         return self._system.exists(self._hadoop_path)
 
