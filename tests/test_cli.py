@@ -1,11 +1,12 @@
 import json
 import logging
+import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, table_rows
+from tests.support import at, rows_of, table_rows
 from tickloom.cli import main
 
 NOON = at("2025-01-06 12:00")
@@ -64,3 +65,22 @@ def test_mistakes_end_with_a_message(run, capsys):
     assert capsys.readouterr().err.count("error: ") == 2
     with pytest.raises(SystemExit):
         run("load --ticks ~/copy")
+
+
+def test_an_installation_in_databases_with_a_table_per_market(spark, run, tmp_path, caplog):
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    urls = {name: f"jdbc:derby:memory:{uuid.uuid4().hex};create=true" for name in ("remote", "local")}
+    for name, url in urls.items():
+        (tmp_path / f"{name}.json").write_text(json.dumps({"url": url}))
+    for line in (
+        "load --ticks ~/remote.json --archives ~",
+        "ingest --target ~/remote.json --feed ~/feed --feed-format json --state ~/state --bars BARS",
+        "load --ticks ~/local.json --archives ~/feed",
+        "sync --source ~/remote.json --target ~/local.json --days 2025-01-06",
+        "refresh --ticks ~/local.json --bars BARS",
+        "export --source ~/local.json --folder ~/exports",
+    ):
+        assert run(f"{line} --markets ~/markets.csv") == 0, line
+    for url in urls.values():
+        assert rows_of(spark.read.jdbc(url, "BARS"), "open", "close") == [(1, 2)] * 3
+    assert "export_name=a_prices.parquet, exported=2" in caplog.text
