@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.documents import KEY, attach, bind, keyed, with_computed
+from tickloom.llm.documents import KEY, attach, beside_texts, bind, keyed, with_computed
 from tickloom.llm.scratch import Scratch
 
 # Tokens that are variable whatever their context: those with a digit, mail addresses and links.
@@ -40,16 +40,29 @@ def _masked(line: Column) -> Column:
     return F.trim(F.when(needs_work, rewritten).otherwise(line))
 
 
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The lines that have a token, with their ``leaf`` and the ``shape``, a hash of their ``masked`` text."""
+def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines that have a token, with their ``leaf`` and the ``shape``, a hash of their masked text."""
 
     def columns(masked: Column) -> dict[str, Column]:
-        tokens = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" "))) + 1
-        leaf = F.xxhash64(tokens, F.substring_index(masked, " ", tree.depth))
-        return {"masked": masked, "fields": tokens - tree.depth, "leaf": leaf, "shape": F.xxhash64(masked)}
+        spaces = F.octet_length(masked) - F.octet_length(F.replace(masked, F.lit(" ")))
+        leaf = F.xxhash64(spaces, F.substring_index(masked, " ", tree.depth))
+        return {"is_blank": masked == "", "leaf": leaf, "shape": F.xxhash64(masked)}
 
-    lines = keyed(docs).select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return with_computed(lines, _masked(F.col("line")), columns).where(F.col("masked") != "")
+    lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return with_computed(lines, _masked(F.col("line")), columns).where("NOT is_blank").select(*KEY, "line_no", *_SHAPE)
+
+
+def _varied_shapes(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The shapes that are not alone in their leaf, each with its ``masked`` text, which one document supplies."""
+    leaves = lines.groupBy("leaf").agg((F.min("shape") < F.max("shape")).alias("varies"))
+    varied = lines.join(scratch.table(leaves.where("varies")).hint("shuffle_hash"), "leaf", "left_semi")
+    examples = varied.dropDuplicates(_SHAPE).groupBy(*KEY).agg(F.collect_list(F.struct("line_no", *_SHAPE)).alias("at"))
+
+    def spelled_out(lines: Column) -> Column:
+        return F.transform("at", lambda at: at.withField("masked", _masked(lines[at["line_no"]])))
+
+    holders = texts.join(beside_texts(scratch.table(examples)), KEY)
+    return holders.select(F.inline(bind(F.split("text", "\n"), spelled_out))).distinct()
 
 
 def _generalise(shapes: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
@@ -59,8 +72,9 @@ def _generalise(shapes: DataFrame, tree: TemplateTree, scratch: Scratch) -> Data
     a share of ``similarity`` of a line's tokens reach tells the size of its family, and a token that at most
     half of that family has is a variable field.
     """
-    fields = F.slice(F.split("masked", " "), tree.depth + 1, F.greatest("fields", F.lit(0)))
-    cells = shapes.select(*_SHAPE, "fields", F.posexplode(fields).alias("position", "token"))
+    tokens = shapes.select(*_SHAPE, F.split("masked", " ").alias("tokens"))
+    fields = F.posexplode(F.slice("tokens", tree.depth + 1, F.size("tokens"))).alias("position", "token")
+    cells = tokens.withColumn("fields", F.size("tokens") - tree.depth).select(*_SHAPE, "fields", fields)
     cells = cells.select(*_SHAPE, "fields", F.xxhash64("leaf", "position", "token").alias("cell"))
     supports = scratch.table(cells.groupBy("cell").agg(F.count("*").alias("support")).where(F.col("support") > 1))
 
@@ -73,11 +87,9 @@ def _generalise(shapes: DataFrame, tree: TemplateTree, scratch: Scratch) -> Data
 
 
 def _line_templates(docs: DataFrame, tree: TemplateTree, scratch: Scratch) -> DataFrame:
-    parsed = _parsed_lines(docs, tree)
-    lines = scratch.table(parsed.select(*KEY, "line_no", *_SHAPE))
-    leaves = lines.groupBy("leaf").agg((F.min("shape") < F.max("shape")).alias("varies"))
-    varied = parsed.select(*_SHAPE, "fields", "masked").join(scratch.table(leaves.where("varies")), "leaf", "left_semi")
-    templates = scratch.table(_generalise(scratch.table(varied.distinct()), tree, scratch))
+    lines = scratch.table(_parsed_lines(keyed(docs), tree))
+    shapes = scratch.table(_varied_shapes(keyed(docs), lines, scratch))
+    templates = scratch.table(_generalise(shapes, tree, scratch))
     template = F.coalesce("template", "shape").alias("template")
     return scratch.table(lines.join(templates, _SHAPE, "left").select(*KEY, "line_no", "leaf", template))
 
