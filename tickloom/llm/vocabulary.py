@@ -1,7 +1,8 @@
-"""Exact word counts, and a corpus as word ids, for a vocabulary too large for any one machine.
+"""Word counts, and a corpus as word ids, for a vocabulary too large for any one machine.
 
 The corpus is cut into blocks of whole documents. Only a block's distinct words are shuffled, so a word that
-makes up a third of the corpus weighs no more there than one that occurs once per block.
+makes up a third of the corpus weighs no more there than one that occurs once per block. Words are told
+apart by 64-bit hashes.
 """
 
 from collections.abc import Iterator
@@ -19,9 +20,9 @@ from tickloom.llm.documents import text_or_empty
 from tickloom.llm.ordering import with_rank
 from tickloom.llm.parcels import Batches, pack, unpack
 from tickloom.llm.scratch import Scratch
-from tickloom.llm.words import chunks, split_words
+from tickloom.llm.words import chunks, hash_words
 
-# The token that ends a document, and the context of its first word. It is spelled as the empty word.
+# The token that ends a document, and the context of its first word. This is both its hash and its id.
 END = 0
 
 _BLOCK_BYTES = 6 << 20
@@ -30,7 +31,7 @@ _BLOCK_BYTES = 6 << 20
 _LOW_BITS = 38
 
 _BLOCKS = """block long, doc_ids array<long>, training array<boolean>, codes binary,
-    words array<string>, counts array<int>"""
+    words array<long>, counts array<int>"""
 _CORPUS = """block long, doc_ids array<long>, training array<boolean>, tokens binary,
     n_tokens array<long>, n_known array<long>, base_score array<double>"""
 
@@ -77,17 +78,19 @@ def _one_row(**columns: object) -> pa.RecordBatch:
 def _cut_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << _LOW_BITS
     for chunk in chunks(batches, size=_BLOCK_BYTES):
-        words, offsets = split_words(pc.ascii_lower(chunk["text"].cast(pa.string())))
-        coded = words.dictionary_encode()
-        codes = np.insert(coded.indices.to_numpy() + 1, offsets[1:], END)
-        in_training = np.repeat(chunk["training"].to_numpy(zero_copy_only=False), np.diff(offsets) + 1)
+        hashed = (hash_words(pc.ascii_lower(part["text"])) for part in chunks([chunk]))
+        tokens = [np.insert(hashes.view(np.int64), offsets[1:], END) for hashes, offsets in hashed]
+        coded = pa.array(np.concatenate([[END], *tokens])).dictionary_encode()
+        codes = coded.indices.to_numpy()[1:]
+        lengths = np.diff(np.flatnonzero(codes == END), prepend=-1)
+        in_training = np.repeat(chunk["training"].to_numpy(zero_copy_only=False), lengths)
         yield _one_row(
             block=number,
             doc_ids=chunk["doc_id"],
             training=chunk["training"],
             codes=pack([codes]),
-            words=pa.concat_arrays([pa.array([""]), coded.dictionary]),
-            counts=np.bincount(codes[in_training], minlength=len(coded.dictionary) + 1).astype(np.int32),
+            words=coded.dictionary,
+            counts=np.bincount(codes[in_training], minlength=len(coded.dictionary)).astype(np.int32),
         )
         number += chunk.num_rows
 
@@ -114,7 +117,7 @@ class Vocabulary:
         uses = blocks.select(F.inline(F.arrays_zip("words", "counts"))).where(F.col("counts") > 0)
         counts = uses.groupBy(F.col("words").alias("word")).agg((-F.sum("counts")).alias("rarity"))
         with Scratch(home.spark, "vocabulary") as scratch:
-            counts = scratch.table(counts.withColumn("is_word", F.col("word") != ""))
+            counts = scratch.table(counts.withColumn("is_word", F.col("word") != END))
             ids = home.table(with_rank(counts, "id", ["is_word", "rarity", "word"], scratch).select("word", "id"))
             steps = counts.groupBy("is_word", "rarity").count().toArrow()
         steps = steps.sort_by([("is_word", "ascending"), ("rarity", "ascending")])
