@@ -55,8 +55,10 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 def _varied_shapes(texts: DataFrame, lines: DataFrame, scratch: Scratch) -> DataFrame:
     """The shapes that are not alone in their leaf, each with its ``masked`` text, which one document supplies."""
     leaves = lines.groupBy("leaf").agg((F.min("shape") < F.max("shape")).alias("varies"))
-    varied = lines.join(scratch.table(leaves.where("varies")).hint("shuffle_hash"), "leaf", "left_semi")
-    examples = varied.dropDuplicates(_SHAPE).groupBy(*KEY).agg(F.collect_list(F.struct("line_no", *_SHAPE)).alias("at"))
+    varied = lines.dropDuplicates(_SHAPE).join(
+        scratch.table(leaves.where("varies")).hint("shuffle_hash"), "leaf", "left_semi"
+    )
+    examples = varied.groupBy(*KEY).agg(F.collect_list(F.struct("line_no", *_SHAPE)).alias("at"))
 
     def spelled_out(lines: Column) -> Column:
         return F.transform("at", lambda at: at.withField("masked", _masked(lines[at["line_no"]])))
