@@ -97,6 +97,14 @@ def test_records_reach_their_bucket_in_any_number_of_hops(spark, monkeypatch, bu
     assert sorted(map(tuple, totals.collect())) == sorted(expected.items())
 
 
+def test_summaries_are_merged_in_the_order_of_their_partitions(spark, monkeypatch):
+    def listed(batches):
+        return [number for batch in batches for number in batch["id"].to_pylist()]
+
+    monkeypatch.setattr(parcels, "_MERGE_FAN_IN", 3)
+    assert parcels.summarize(spark.range(40, numPartitions=11), listed, list.__add__) == list(range(40))
+
+
 def test_running_totals_carry_across_partitions_and_scratch_goes_afterwards(spark):
     rows = spark.range(600).withColumn("group", F.when(F.col("id") % 3 == 0, "thirds"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -7,12 +7,14 @@ and, after a failure, recomputes these rows like any others.
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import as_rows, bucket_of, offsets_of, run_starts, stable_order
 
@@ -131,15 +133,22 @@ def sum_by_key(source: DataFrame, emit: Callable[[Batches], Iterable[Records]],
 
 
 def summarize[T](rows: DataFrame, summary: Callable[[Batches], T], merge: Callable[[T, T], T]) -> T:
-    """Merge summaries of a bounded size, one per partition, in a tree, so that no process takes in many."""
+    """Merge summaries of a bounded size, one per partition, in a fixed tree, so that no process takes in many."""
 
-    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"summary": [pickle.dumps(summary(batches))]})
+    def as_row(number: int, value: T) -> pa.Table:
+        return pa.table({"number": [number], "summary": [pickle.dumps(value)]})
+
+    def merged(summaries: pa.Table) -> T:
+        return reduce(merge, (pickle.loads(cell.as_buffer()) for cell in summaries.sort_by("number")["summary"]))
 
-    def either(one: T | None, other: T | None) -> T | None:
-        return other if one is None else one if other is None else merge(one, other)
+    def of_partition(batches: Batches) -> Iterator[pa.RecordBatch]:
+        yield from as_row(TaskContext.get().partitionId(), summary(batches)).to_batches()
 
-    summaries = rows.mapInArrow(run, "summary binary").rdd.map(lambda row: pickle.loads(row[0]))
-    depth = math.ceil(math.log(max(summaries.getNumPartitions(), 2), _MERGE_FAN_IN))
-    merged = summaries.treeAggregate(None, either, either, depth)
-    return summary([]) if merged is None else merged
+    schema, count = "number long, summary binary", rows.rdd.getNumPartitions()
+    summaries = rows.mapInArrow(of_partition, schema)
+    while count > _MERGE_FAN_IN:
+        siblings = summaries.groupBy(F.expr(f"number div {_MERGE_FAN_IN}"))
+        summaries = siblings.applyInArrow(lambda key, group: as_row(key[0].as_py(), merged(group)), schema)
+        count = math.ceil(count / _MERGE_FAN_IN)
+    last = summaries.toArrow()
+    return merged(last) if last.num_rows else summary([])
