@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from tests.llm.corpora import edited, make_docs, prose, results, with_odd_rows
 from tickloom.llm.decontamination import LeakSearch, find_contamination
 from tickloom.runtime import settings_frame
@@ -52,6 +54,23 @@ def test_a_loose_paraphrase_leaks_only_with_the_answer(spark):
     assert [row["overlap"] for row in found] == [0.6, 0, 0, 0.7]
 
 
+def test_a_long_quotation_leaks_however_long_the_item_is(spark):
+    rng = random.Random(20)
+    item = [f"term{number}" for number in range(400)]
+    quoting = [" ".join(prose(rng, lead) + item[200:230] + prose(rng, 40)) for lead in range(8)]
+    quoting += [" ".join(item[:30]), " ".join(item[-30:])]
+    clean = [hidden(rng, item[200:229]), hidden(rng, [*item[200:220], "other", *item[221:240]])]
+    docs = make_docs(spark, enumerate(quoting + clean))
+    found = results(find_contamination(docs, make_benchmark(spark, [(1, " ".join(item))])))
+    expected = [(True, 30 / 400)] * len(quoting) + [(False, 0)] * len(clean)
+    assert [(row["contaminated"], row["overlap"]) for row in found] == expected
+
+
+def test_a_quotation_too_short_to_be_always_met_is_refused():
+    with pytest.raises(ValueError, match="whole passage"):
+        LeakSearch(passage_words=7, quoted_words=12)
+
+
 def test_empty_tables(spark):
     benchmark = make_benchmark(spark, [(1, "a b c d e f g h")])
     assert results(find_contamination(make_docs(spark, []), benchmark)) == []

@@ -1,14 +1,20 @@
 import os
 import random
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+import tokenizers
 
 from tests.llm.corpora import make_docs, prose, results, with_odd_rows
 from tests.support import physical_plan
 from tickloom.llm.plans import TOKENIZER
+from tickloom.llm.tokenizer_files import load_tokenizer
 from tickloom.llm.tokens import count_tokens
 
+BYTE_LEVEL = "byte_bpe_50k.json"
+
 
 def library_tokenizer() -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
@@ -28,5 +34,52 @@ def test_counts_equal_the_library_whichever_tier_answers(spark, tiny_arrow_batch
     assert [row["n_tokens"] for row in found] == [len(tokenizer.encode(row["text"] or "")) for row in found]
 
 
+def json_path(name: str) -> Path:
+    return Path(os.environ["TOKENIZER_DIR"], name)
+
+
+def awkward_texts(count: int) -> list[str]:
+    rng = random.Random(21)
+    parts = [" ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\x85", "\u1680", "\u2003", "\u3000", "\x1c", "\u0301"]
+    parts += ["the", "The", "'s", "'", "é", "漢", "🙂", "12", "!", "\x00", "<", "<|endoftext|>"]
+    return ["".join(rng.choices(parts, k=rng.randrange(14))) for _ in range(count)]
+
+
+@pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
+def test_counts_equal_the_library_for_json_files(spark, name):
+    rows = with_odd_rows([*awkward_texts(500), " ".join(prose(random.Random(22), 20_000))])
+    library = tokenizers.Tokenizer.from_file(str(json_path(name)))
+    found = results(count_tokens(make_docs(spark, rows), name, table_size=200, cache_size=100))
+    expected = [len(library.encode(row["text"] or "", add_special_tokens=False)) for row in found]
+    assert len(found) == len(rows) and [row["n_tokens"] for row in found] == expected
+
+
+def test_byte_level_pre_tokens_give_the_very_tokens_of_their_text():
+    library, texts = tokenizers.Tokenizer.from_file(str(json_path(BYTE_LEVEL))), awkward_texts(10_000)
+
+    def ids(*parts: str) -> list[int]:
+        return [token for part in parts for token in library.encode(part, add_special_tokens=False).ids]
+
+    pre_tokens, offsets = load_tokenizer(json_path(BYTE_LEVEL)).split(pa.array(texts))
+    assert len(pre_tokens) > len(texts)
+    for text, start, end in zip(texts, offsets, offsets[1:]):
+        assert ids(*pre_tokens[start:end].to_pylist()) == ids(text)
+
+
+def test_a_file_that_truncates_pads_or_has_a_token_of_two_words_still_counts_whole_texts(spark, tmp_path):
+    library = tokenizers.Tokenizer.from_file(str(json_path(BYTE_LEVEL)))
+    library.add_tokens(["of the"])
+    library.enable_truncation(2)
+    library.enable_padding(length=2)
+    library.save(str(tmp_path / "changed.json"))
+    docs = make_docs(spark, enumerate(["of the", "one two three"]))
+    assert [row["n_tokens"] for row in results(count_tokens(docs, "changed.json", str(tmp_path)))] == [1, 3]
+
+
+def test_an_unknown_kind_of_file_is_refused():
+    with pytest.raises(ValueError, match="ends in .model or .json"):
+        load_tokenizer(Path("vocabulary.txt"))
+
+
 def test_empty_table(spark):
     assert results(count_tokens(make_docs(spark, []), TOKENIZER)) == []

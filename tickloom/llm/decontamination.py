@@ -31,8 +31,8 @@ class LeakSearch:
     """Settings of :func:`find_contamination`.
 
     A text leaks an item if it has a share of ``copy_overlap`` of the item's words in order, or a share of
-    ``paraphrase_overlap`` and the answer as well. The benchmark is searched in blocks of ``block_words``,
-    which bounds what is broadcast.
+    ``paraphrase_overlap`` and the answer as well, or ``quoted_words`` of them in a row, however long the item
+    is. The benchmark is searched in blocks of ``block_words``, which bounds what is broadcast.
     """
 
     passage_words: int = 7
@@ -42,9 +42,16 @@ class LeakSearch:
     min_cosine: float = 0.65
     copy_overlap: float = 0.7
     paraphrase_overlap: float = 0.6
+    quoted_words: int = 30
     block_words: int = 100_000
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.passage_words, self.rank, self.block_words) < 1:
+            raise ValueError("passage_words, rank and block_words must be at least 1")
+        if self.quoted_words < 2 * self.passage_words - 1:
+            raise ValueError("quoted_words must hold a whole passage wherever a text is cut")
+
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table held in one integer."""
@@ -58,6 +65,14 @@ def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
     return len(one) - row.bit_count()
 
 
+def longest_quotation(item: np.ndarray, text: np.ndarray, origin: int) -> int:
+    """The most words in a row that agree if the item begins at ``origin``, which may lie before the text."""
+    item, text = item[max(-origin, 0) :], text[max(origin, 0) :]
+    shared = min(len(item), len(text))
+    breaks = np.flatnonzero(item[:shared] != text[:shared])
+    return int(np.diff(breaks, prepend=-1, append=shared).max()) - 1
+
+
 def _with_terms(rows: DataFrame, **hashed: str) -> DataFrame:
     """Replace text columns by the 32-bit hashes of their terms, under new names."""
     others = rows.drop(*hashed.values())
@@ -100,14 +115,17 @@ class _BenchmarkBlock:
 
     def leaks(self, terms: np.ndarray, offsets: np.ndarray, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Each text, item id and overlap that passes the checks."""
+        search = self._search
         for row, item, origin in self._candidates(*passages.cut(terms, offsets)):
             wanted = self._terms[self._offsets[item] : self._offsets[item + 1]]
             answer = self._answers[item] or wanted[-max(len(wanted) // 5, 4) :].tobytes()
             slack = len(wanted) // 2 + len(answer) // wanted.itemsize
-            around = terms[offsets[row] : offsets[row + 1]][max(origin - slack, 0) : origin + len(wanted) + slack]
-            overlap = common_subsequence(wanted.tolist(), around.tolist()) / len(wanted)
-            needed = self._search.paraphrase_overlap if answer in around.tobytes() else self._search.copy_overlap
-            if overlap >= needed:
+            text = terms[offsets[row] : offsets[row + 1]]
+            around = text[max(origin - slack, 0) : origin + len(wanted) + slack]
+            common = common_subsequence(wanted.tolist(), around.tolist())
+            needed = search.paraphrase_overlap if answer in around.tobytes() else search.copy_overlap
+            quotes = common >= search.quoted_words and longest_quotation(wanted, text, origin) >= search.quoted_words
+            if (overlap := common / len(wanted)) >= needed or quotes:
                 yield row, self._ids[item], overlap
 
 
@@ -148,7 +166,8 @@ def find_contamination(
 
     ``benchmark`` has an integer ``item_id``, a ``text`` and optionally an ``answer`` column. Where there is no
     answer, the last fifth of the text, at least four words, stands in. Case and ASCII punctuation are ignored.
-    Every verbatim copy is found, wherever it lies; a paraphrase is found if one of its passages stays near.
+    Every verbatim copy and long quotation is found, wherever it lies in a text of any length; a paraphrase is
+    found if one of its passages stays near.
 
     Texts and items shorter than one passage, null and empty ones included, match nothing, and so does an empty
     benchmark. An overlap exactly on a threshold counts. Null ids and repeated rows are judged by their texts;

@@ -1,60 +1,41 @@
 """Token counts by a two-tier lookup on the map side.
 
-No piece of a SentencePiece BPE model reaches across the start of a run of spaces. A text therefore falls into
-pre-tokens, each some spaces and then other characters, whose token counts add up. Frequent pre-tokens are
-answered by a broadcast table and the others by a cache in each worker, so few ever reach the tokenizer.
+A text falls into pre-tokens, about one per word, whose token counts add up. Frequent pre-tokens are answered
+by a broadcast table and the others by a cache in each worker, so few ever reach the tokenizer.
 """
 
 import os
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bucket_of, offsets_of
 from tickloom.llm.documents import text_or_empty
 from tickloom.llm.parcels import Batches, summarize
-from tickloom.llm.words import binary_lists, chunks, hash_slices, raw_bytes
-
-# SentencePiece writes a space as this character, and reads this character as a space.
-_SPACE_MARK = "▁"
-
-# A model that rewrites none of these characters and keeps all of these spaces has no normalisation rules.
-_NORMALISATION_PROBE = " A  ﬁ\t é\n "
+from tickloom.llm.tokenizer_files import Splitter, Tokenizer, load_tokenizer
+from tickloom.llm.words import chunks, hash_slices, raw_bytes
 
 # Longer pre-tokens seldom repeat. Leaving them out bounds the bytes of the table and the caches.
 _LONGEST_REMEMBERED = 64
 
 
-def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All pre-tokens and each text's offset in them. The model reads a space before a text that is not empty."""
-    texts = texts.cast(pa.string())
-    texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-    data, bounds = raw_bytes(pc.replace_substring(texts, _SPACE_MARK, " "))
-    is_space = data == ord(" ")
-    is_cut = np.zeros(len(data) + 1, dtype=bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    return binary_lists(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
-
-
 def _most_frequent(*tallies: pa.Table, size: int) -> pa.Table:
     totals = pa.concat_tables(tallies).group_by("values", use_threads=False).aggregate([("counts", "sum")])
     totals = totals.rename_columns({"counts_sum": "counts"})
     return totals.take(np.argsort(-totals["counts"].to_numpy())[:size])
 
 
-def _tally(batches: Batches, size: int) -> pa.Table:
+def _tally(batches: Batches, split: Splitter, size: int) -> pa.Table:
     """The about most frequent pre-tokens of a partition, found in bounded memory."""
     tallies = [pa.table({"values": pa.array([], pa.string()), "counts": pa.array([], pa.int64())})]
     for chunk in chunks(batches, size=4 << 20):
-        tally = pa.Table.from_struct_array(_pre_tokens(chunk["text"])[0].value_counts())
+        tally = pa.Table.from_struct_array(split(chunk["text"])[0].value_counts())
         tallies.append(tally.filter(pc.less_equal(pc.binary_length(tally["values"]), _LONGEST_REMEMBERED)))
         if sum(map(len, tallies)) > 4 * size:
             tallies = [_most_frequent(*tallies, size=size)]
@@ -70,7 +51,7 @@ class LengthTable:
 
     @classmethod
     def build(cls, hashes: np.ndarray, lengths: np.ndarray) -> "LengthTable":
-        table = cls(np.zeros(3 * len(hashes) + 1, np.uint64), np.zeros(3 * len(hashes) + 1, np.uint8))
+        table = cls(np.zeros(3 * len(hashes) + 1, np.uint64), np.zeros(3 * len(hashes) + 1, np.uint16))
         pending, slots = np.arange(len(hashes)), bucket_of(hashes, len(table.hashes))
         while len(pending):
             free = table.lengths[slots] == 0
@@ -95,33 +76,23 @@ class LengthTable:
 class TokenCounter:
     """Both tiers. A worker keeps a broadcast value from task to task, and with it the cache."""
 
-    def __init__(self, model: bytes, frequent: pa.Array, cache_size: int):
-        self._model, self._cache_size = model, cache_size
+    def __init__(self, tokenizer: Tokenizer, frequent: pa.Array, cache_size: int):
+        self._tokenizer, self._cache_size = tokenizer, cache_size
         self._cache: dict[str, int] = {}
-        lengths = np.array(self._encode(load_model(model), frequent.to_pylist()), dtype=np.int64)
-        self._table = LengthTable.build(hash_slices(*raw_bytes(frequent)), lengths)
-
-    @cached_property
-    def _processor(self) -> sentencepiece.SentencePieceProcessor:
-        return sentencepiece.SentencePieceProcessor(model_proto=self._model)
-
-    @staticmethod
-    def _encode(processor: sentencepiece.SentencePieceProcessor, pre_tokens: list[str]) -> list[int]:
-        """The model supplies a pre-token's first space itself, except for a lone space, which is one token."""
-        encoded = processor.encode([pre_token[1:] for pre_token in pre_tokens], num_threads=1) if pre_tokens else []
-        return [len(ids) or 1 for ids in encoded]
+        lengths = np.array(tokenizer.lengths(frequent.to_pylist()), dtype=np.int64)
+        self._table = LengthTable.build(hash_slices(*raw_bytes(frequent))[lengths > 0], lengths[lengths > 0])
 
     def _through_cache(self, pre_tokens: list[str]) -> np.ndarray:
         lengths = np.array([self._cache.get(pre_token, 0) for pre_token in pre_tokens], dtype=np.int64)
         unknown = [pre_tokens[at] for at in np.flatnonzero(lengths == 0).tolist()]
-        lengths[lengths == 0] = fresh = self._encode(self._processor, unknown)
+        lengths[lengths == 0] = fresh = self._tokenizer.lengths(unknown)
         if len(self._cache) > self._cache_size:
             self._cache.clear()
         self._cache.update(entry for entry in zip(unknown, fresh) if len(entry[0]) <= _LONGEST_REMEMBERED)
         return lengths
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        pre_tokens, offsets = _pre_tokens(texts)
+        pre_tokens, offsets = self._tokenizer.split(texts)
         lengths = self._table.lookup(hash_slices(*raw_bytes(pre_tokens)))
         missed = np.flatnonzero(lengths == 0)
         distinct = pre_tokens.take(missed).dictionary_encode()
@@ -129,35 +100,25 @@ class TokenCounter:
         return np.diff(offsets_of(lengths)[offsets])
 
 
-def load_model(model: bytes) -> sentencepiece.SentencePieceProcessor:
-    """Load a model, refusing one whose counts would not add up over pre-tokens."""
-    processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-    pieces = processor.id_to_piece(list(range(len(processor))))
-    keeps_text = processor.normalize(_NORMALISATION_PROBE) == f" {_NORMALISATION_PROBE}".replace(" ", _SPACE_MARK)
-    joins_words = any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
-    if not keeps_text or joins_words or _SPACE_MARK not in pieces:
-        raise ValueError("the model must leave texts unnormalised and have no piece that spans two words")
-    return processor
-
-
 def count_tokens(
     docs: DataFrame, model_file: str, folder: str | None = None, table_size: int = 1 << 17, cache_size: int = 1 << 18
 ) -> DataFrame:
-    """Add ``n_tokens``: exactly what SentencePiece gives for the whole text, without begin and end tokens.
+    """Add ``n_tokens``: exactly what the file's library gives for the whole text, with no special tokens added.
 
-    ``model_file`` is looked up on the submitting machine in ``folder``, by default ``$TOKENIZER_DIR``. A first
-    pass finds the ``table_size`` most frequent pre-tokens; each task hands on only one summary of that size.
-    A worker caches about ``cache_size`` more. Both sizes affect only speed.
+    ``model_file`` is a SentencePiece ``.model`` or a ``.json`` of the ``tokenizers`` library. It is looked up on
+    the submitting machine in ``folder``, by default ``$TOKENIZER_DIR``. A first pass finds the ``table_size``
+    most frequent pre-tokens; each task hands on only one summary of that size. A worker caches about
+    ``cache_size`` more. Both sizes affect only speed.
 
-    Null and empty texts have 0 tokens, special strings such as ``<s>`` are ordinary text, and bytes that are
-    not UTF-8 count as U+FFFD. Only ``text`` is read, so null ids and repeated rows are counted like any others.
+    Null and empty texts have 0 tokens, no text is truncated or padded, and bytes that are not UTF-8 count as
+    U+FFFD. Special strings are ordinary text to SentencePiece and one token each to ``tokenizers``. Only
+    ``text`` is read, so null ids and repeated rows are counted like any others.
     """
-    with open(os.path.join(folder or os.environ.get("TOKENIZER_DIR", ""), model_file), "rb") as file:
-        model = file.read()
-    load_model(model)
+    tokenizer = load_tokenizer(Path(folder or os.environ.get("TOKENIZER_DIR", ""), model_file))
     text = F.make_valid_utf8(text_or_empty()).alias("text")
-    frequent = summarize(docs.select(text), partial(_tally, size=table_size), partial(_most_frequent, size=table_size))
-    counter = TokenCounter(model, frequent["values"].combine_chunks(), cache_size)
+    tally = partial(_tally, split=tokenizer.split, size=table_size)
+    frequent = summarize(docs.select(text), tally, partial(_most_frequent, size=table_size))
+    counter = TokenCounter(tokenizer, frequent["values"].combine_chunks(), cache_size)
     shared = docs.sparkSession.sparkContext.broadcast(counter)
 
     @F.arrow_udf("long")
