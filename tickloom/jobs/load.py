@@ -133,6 +133,7 @@ def load_archives(table: TickTable, markets: DataFrame, archive_root: str) -> Lo
     with session_settings(spark, EXACT_COLUMN_NAMES):
         outcomes = validate_archives(spark, archives)
         sound = [archive for archive, outcome in zip(archives, outcomes) if outcome.status == LOADED]
-        loaded = retried(lambda: table.insert_new(read_archives(spark, sound), base))
+        by_day = () if sum(archive.rows for archive in sound) <= table.max_month_folder_rows else None
+        loaded = retried(lambda: table.insert_new(read_archives(spark, sound), base, by_day))
     outcomes += [Outcome(market_id, SKIPPED, "not_empty") for market_id in locations.keys() - empty]
     return LoadResult(load_report(markets, outcomes, count_per_market(rows_loaded=loaded)), loaded)
