@@ -18,7 +18,7 @@ from tickloom.analytics.comovement import pair_correlations
 from tickloom.analytics.returns import deepest_drawdowns
 from tickloom.analytics.simplify import simplify_series, turning_points
 from tickloom.analytics.sketches import estimate_distinct_ticks, monthly_price_quantiles
-from tickloom.analytics.smoothing import decayed_average
+from tickloom.analytics.smoothing import decayed_average, trailing_stats
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS
 from tickloom.operators.graph import connected_components
 from tickloom.plans import sql_parts
@@ -40,6 +40,23 @@ def priced_rows(ticks) -> list[tuple]:
     return [row for row in tick_rows(ticks) if row[2] is not None]
 
 
+def windows_one_by_one(rows, window_ms):
+    for series in grouped(rows, lambda row: row[0]).values():
+        for market, end, _ in series:
+            prices = [price for _, time, price in series if end - window_ms < time <= end and price is not None]
+            stats = (float(sum(prices)) / len(prices), max(prices), min(prices)) if prices else (None, None, None)
+            yield market, end, len(prices), *stats
+
+
+def test_trailing_stats_spread_a_burst_over_tasks_and_keep_every_window(spark):
+    chance = random.Random(3)
+    prices = [None if 300 <= time < 400 else chance.randrange(-500, 500) / 100 for time in range(2_000)]
+    burst = make_ticks(spark, [("A", time - 100, price) for time, price in enumerate(prices)])
+    rows = rows_of(trailing_stats(burst, window_ms=30, ticks_per_task=100).withColumn("task", F.spark_partition_id()))
+    assert_same_rows([row[:-1] for row in rows], windows_one_by_one(tick_rows(burst), 30))
+    assert max(map(len, grouped(rows, lambda row: row[-1]).values())) <= 500
+
+
 def averages_one_by_one(rows, half_life_ms):
     for series in grouped(rows, lambda row: row[0]).values():
         _, previous, average = series[0]

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import data_folder, physical_plan
+from tickloom.analytics.smoothing import trailing_stats
 from tickloom.plans.catalog import PLANS
 
 AGGREGATED_BEFORE_ANY_SHUFFLE = ["ohlc_all_periods", "ohlc_by_time_zone", "market_inventory", "widest_hours"]
@@ -44,6 +45,16 @@ def test_ticks_are_only_shuffled_by_time_block_and_stay_in_the_jvm(spark, name):
         assert not shuffled or "partial_" in first_shuffle or re.match(r" hashpartitioning\([^)]*block#", first_shuffle)
 
 
+@pytest.mark.parametrize("count", [50_000_000, 500_000_000])
+def test_trailing_stats_take_more_tasks_for_more_ticks(spark, count):
+    ticks = spark.range(count).selectExpr("'A' AS market_id", "id AS time_raw", "1.25 AS price")
+    plan = physical_plan(trailing_stats(ticks))
+    ((tasks, origin),) = re.findall(r"Exchange hashpartitioning.*, (\d+)\), (\w+)", plan)
+    assert count / int(tasks) <= 500_000
+    # Adaptive execution would merge the partitions of any other shuffle again.
+    assert origin == "REPARTITION_BY_NUM"
+
+
 def test_selected_days_reach_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(time_raw", plan_of(spark, "calendar_day_filter"))
 

@@ -1,5 +1,6 @@
 """Averages that follow every single tick."""
 
+import math
 from functools import partial
 
 import numpy as np
@@ -11,36 +12,45 @@ from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_to
 from tickloom.operators.groups import map_sorted_groups
 from tickloom.operators.series import BLOCK_KEY, in_blocks, up_to_current
 from tickloom.operators.ticks import priced
-from tickloom.schemas import TICK_COLUMNS, TICK_KEY
+from tickloom.schemas import TICK_KEY
 
+# A tick takes about 400 bytes in the sorts of a trailing window, so a task holds some 200 MB.
+TICKS_PER_TASK = 500_000
 
-def _heads_and_tails(ticks: DataFrame, window_ms: int) -> DataFrame:
+
+def _heads_and_tails(ticks: DataFrame, window_ms: int, ticks_per_task: int) -> DataFrame:
     """Each tick twice: in its own ``cell`` as a head, and in the next cell as a tail.
 
     Cells are shuffled in blocks and the rows doubled afterwards, so only a block's last cell travels twice.
+    The number of tasks comes from a count. Spark would go by the compressed bytes, far fewer than are sorted.
     """
-    block_ms = window_ms * max(1, HOUR_MS // window_ms)
+    tasks = max(math.ceil(ticks.count() / ticks_per_task), ticks.sparkSession.sparkContext.defaultParallelism, 2)
+    # A market has one tick per millisecond at most, so a block's width bounds its ticks even in a burst.
+    block_ms = window_ms * max(1, min(HOUR_MS, ticks_per_task) // window_ms)
     cell = floor_to("time_raw", window_ms)
     next_cell = F.try_add(cell, F.lit(window_ms))
-    blocks = F.array_distinct(F.array(floor_to(cell, block_ms), floor_to(next_cell, block_ms)))
+    # The market is unpacked with its block: Spark would drop a constant one from the windows and shuffle again.
+    blocks = [F.struct("market_id", floor_to(start, block_ms).alias("block")) for start in (cell, next_cell)]
     roles = F.array(
         F.struct(cell.alias("cell"), F.lit(True).alias("is_head")),
         F.struct(next_cell.alias("cell"), F.lit(False).alias("is_head")),
     )
     return (
-        ticks.select(*TICK_COLUMNS, F.explode(blocks).alias("block"))
-        .repartition(*BLOCK_KEY)
+        ticks.select(F.inline(F.array_distinct(F.array(*blocks))), "time_raw", "price")
+        .repartition(tasks, *BLOCK_KEY)
         .select("*", F.pmod("time_raw", F.lit(window_ms)).alias("offset"), F.inline(roles))
         .where(floor_to("cell", block_ms).eqNullSafe(F.col("block")))
     )
 
 
-def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
+def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS, ticks_per_task: int = TICKS_PER_TASK) -> DataFrame:
     """Count, mean, high and low of the prices in the ``window_ms`` up to and including each tick.
 
     Spark recomputes a sliding frame for every row, which is quadratic in a burst. Instead, time
     is cut into cells of the window's width. A window is then the head of its tick's cell plus
     the tail of the cell before, and both are plain running aggregates.
+
+    The ticks are counted at once, to give each task about ``ticks_per_task`` however many there are.
     """
 
     def totals(part: str, member: Column, order: WindowSpec) -> dict[str, Column]:
@@ -53,7 +63,7 @@ def trailing_stats(ticks: DataFrame, window_ms: int = MINUTE_MS) -> DataFrame:
     count = F.col("head_count") + F.col("tail_count")
     total = F.zeroifnull("head_sum") + F.zeroifnull("tail_sum")
     return (
-        _heads_and_tails(ticks, window_ms)
+        _heads_and_tails(ticks, window_ms, ticks_per_task)
         .withColumns(totals("tail", ~is_head, in_cell.orderBy(F.desc("offset"), F.desc("is_head"))))
         .where(is_head)
         .withColumns(totals("head", is_head, in_cell.orderBy("offset")))
